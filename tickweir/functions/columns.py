@@ -1,6 +1,8 @@
 """Small helpers for building expressions."""
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -16,10 +18,15 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def once(value: ColumnOrName) -> Column:
-    """``value``, computed once per row even if later steps filter on it.
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but ``value`` is computed once per row even if later steps filter on it.
 
     Spark pushes a filter below a projection by copying the projected expression into every place
     where the filter mentions it. It cannot do that through a generator.
     """
-    return F.explode(F.array(value))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -1,94 +1,125 @@
-"""Strict, typed access to JSON texts through Spark's VARIANT type.
+"""Strict, typed access to JSON texts.
 
 ``from_json`` cannot serve here: it confuses keys that differ only in case, turns numbers into
-strings, and reads an absent key like a null one. A variant field is SQL null only if its key is
-absent, and it remembers which JSON type it had.
+strings, and reads an absent key like a null one. Instead, an object is split into *tokens*, the JSON
+texts of its members. A token shows its type in its spelling (``"5"``, ``5``, ``5.0``, ``null``)
+and is SQL null only if its key is absent.
+
+There are two ways to get tokens, and they agree wherever both apply. ``tokens_by_layout`` is one
+regular expression for texts in their usual layout. ``tokens_of`` works on any parsed document, at
+several times the cost.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickweir.functions.columns import is_true
+from tickweir.functions.columns import bind, is_true
 from tickweir.functions.numbers import finite_decimal
 
+# Far narrower than JSON: ASCII strings without spaces or escapes, and positive whole numbers.
+PLAIN_STRING = r'"[#-\[\]-~]*"'
+_PLAIN_VALUE = PLAIN_STRING + "|[1-9][0-9]{0,17}|true|false|null"
+
 
-def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the variant column ``name``: null unless ``text`` is exactly one JSON value.
+def parse(text: Column) -> Column:
+    """``text`` as a variant; null unless it is exactly one JSON value.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore
     parsed as ``[text,seal]``: its hash comes back as the second element only if nothing trails it.
     """
     seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), F.col(text), F.lit(","), seal.cast("string"), F.lit("]"))
-    intact = F.try_variant_get(name, "$[1]", "bigint") == seal
-    return rows.withColumn(name, F.try_parse_json(wrapped)).withColumn(
-        name, F.when(intact, F.try_variant_get(name, "$[0]", "variant"))
+    return bind(
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))),
+        lambda pair: F.when(
+            F.try_variant_get(pair, "$[1]", "bigint") == seal,
+            F.try_variant_get(pair, "$[0]", "variant"),
+        ),
     )
 
 
-def fields(value: Column, names: Mapping[str, str], path: str = "$") -> Column:
-    """The object at ``path`` as a struct of variants; null if there is no object.
+def has_key(document: Column, key: str) -> Column:
+    """Whether a variant is an object with that key, even if the key holds null."""
+    return F.try_variant_get(document, f"$.{key}", "variant").isNotNull()
 
-    ``names`` maps case-sensitive JSON keys to the names of the struct's fields.
-    """
-    return F.try_variant_get(value, path, _variants(names)).cast(_variants(names.values()))
 
+def tokens_of(document: Column, keys: Sequence[str], path: str = "$") -> Column:
+    """The tokens of ``keys`` in the object at ``path`` of a variant; null if there is no object."""
 
-def has_key(value: Column, key: str) -> Column:
-    """Whether ``value`` is an object with that key, even if the key holds null."""
-    return F.try_variant_get(value, f"$.{key}", "variant").isNotNull()
+    def pick(members: Column) -> Column:
+        tokens = F.transform(F.lit(list(keys)), lambda key: bind(members[key], _token))
+        return F.when(members.isNotNull(), tokens)
 
+    return bind(F.try_variant_get(document, path, "map<string,variant>"), pick)
 
-def is_string(value: Column) -> Column:
-    """Whether ``value`` is a JSON string."""
-    return F.schema_of_variant(value).eqNullSafe("STRING")
 
+def object_layout(keys: Sequence[str]) -> str:
+    """A regular expression for an object of exactly these keys that captures their plain values."""
+    return r"\{" + ", ?".join(f'"{key}": ?({_PLAIN_VALUE})' for key in keys) + r"\}"
 
-def is_number(value: Column) -> Column:
-    """Whether ``value`` is an unquoted number of any size."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return is_true(kind.isin("BIGINT", "DECIMAL", "DOUBLE"))
 
+def tokens_by_layout(text: Column, layout: str, count: int) -> Column:
+    """The ``count`` tokens that ``layout`` captures; null unless it matches the whole text."""
+    one_per_line = "\n".join(f"${group + 1}" for group in range(count))
+    lines = F.regexp_replace(text, rf"\A{layout}\z", one_per_line)
+    return F.split(F.nullif(lines, text), "\n")
 
-def typed(value: Column, sql_type: str) -> Column:
-    """``value`` as a string, bigint or boolean if it is of exactly that type, else null."""
-    return F.when(F.schema_of_variant(value) == sql_type.upper(), value.try_cast(sql_type))
 
+def is_string(token: Column) -> Column:
+    """Whether a token is a JSON string."""
+    return token.startswith('"')
 
-def decimal(value: Column) -> Column:
-    """The finite double in a bare or quoted number, else null."""
-    return finite_decimal(value.try_cast("string"))
 
+def is_number(token: Column) -> Column:
+    """Whether a token is an unquoted number of any size."""
+    return F.lit("-0123456789").contains(F.left(token, F.lit(1)))
 
-def truthy(value: Column) -> Column:
-    """False if ``value`` is absent, null, false, zero or empty. The text 'false' is true."""
-    return is_true(~F.to_json(value).isin("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}"))
 
+def string(token: Column) -> Column:
+    """The value of a JSON string, else null."""
+    return F.when(is_string(token), unquoted(token))
 
-def json_text(value: Column) -> Column:
-    """``value`` as JSON of the same type; an absent value becomes ``null``.
 
-    Left to itself, Spark writes 5.0 as the integer 5 and an overflowing number as a string.
-    """
-    kind, text = F.schema_of_variant(value), F.to_json(value)
-    return (
-        F.when(value.isNull(), "null")
-        .when(kind == "DOUBLE", F.regexp_replace(text, '"(-?)Infinity"', "$11e999"))
-        .when(
-            kind.startswith("DECIMAL") & text.try_cast("bigint").isNotNull(),
-            F.concat(text, F.lit(".0")),
-        )
-        .otherwise(text)
-    )
+def integer(token: Column) -> Column:
+    """The value of an unquoted integer that fits 64 bits, else null."""
+    return F.when(is_number(token), token.try_cast("bigint"))
+
+
+def boolean(token: Column) -> Column:
+    """The value of ``true`` or ``false``, else null."""
+    return F.when(token.isin("true", "false"), token == "true")
 
 
-def json_object(members: Mapping[str, Column]) -> Column:
-    """A one-line JSON object of the given variants, in the given order."""
-    pairs = [F.concat(F.lit(f'"{key}":'), json_text(value)) for key, value in members.items()]
+def decimal(token: Column) -> Column:
+    """The finite double in a bare or quoted number, else null."""
+    return finite_decimal(unquoted(token))
+
+
+def unquoted(token: Column) -> Column:
+    """The value of a JSON string; any other token as it is."""
+    escaped = is_string(token) & token.contains("\\")
+    return F.when(escaped, F.parse_json(token).cast("string")).otherwise(F.btrim(token, F.lit('"')))
+
+
+def truthy(token: Column) -> Column:
+    """False if a token is absent, null, false, zero or empty. The string "false" is true."""
+    zero = is_number(token) & (token.try_cast("double") == 0)
+    return is_true(~token.isin("null", "false", '""', "[]", "{}") & ~zero)
+
+
+def json_object(tokens: Mapping[str, Column]) -> Column:
+    """A one-line JSON object of the given tokens, in order. An absent one is written as null."""
+    pairs = [F.concat(F.lit(f'"{key}":'), F.nvl(t, F.lit("null"))) for key, t in tokens.items()]
     return F.concat(F.lit("{"), F.concat_ws(",", *pairs), F.lit("}"))
 
 
-def _variants(names) -> str:
-    return "struct<" + ",".join(f"`{name}`:variant" for name in names) + ">"
+def _token(value: Column) -> Column:
+    """A variant as a token. Spark alone would write 5.0 as 5, and 1e999 as a string."""
+    kind, text = F.schema_of_variant(value), F.to_json(value)
+    lost_its_point = kind.startswith("DECIMAL") & text.try_cast("bigint").isNotNull()
+    return (
+        F.when(kind == "DOUBLE", F.replace(F.btrim(text, F.lit('"')), F.lit("Infinity"), F.lit("1e999")))
+        .when(lost_its_point, F.concat(text, F.lit(".0")))
+        .otherwise(text)
+    )

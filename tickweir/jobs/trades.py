@@ -39,21 +39,22 @@ def merge_messages(table: Table, messages: DataFrame, quarantine: str) -> list[d
     days = _changed_days(stored.join(winners, _TRADE_KEY, "left_semi"), winners)
     kept = stored.where(F.col(DAY).isin(days)).join(winners, _TRADE_KEY, "left_anti")
     added = winners.where(clock.utc_day("traded_at").isin(days))
-    table.replace_partitions(kept.unionByName(added, allowMissingColumns=True), DAY, days)
+    merged = kept.unionByName(added, allowMissingColumns=True)
+    table.replace_partitions(table.gathered(merged), DAY, days)
     return days
 
 
 def rewrite_without_replays(trades: DataFrame, output: str) -> Table:
     """Write a copy of ``trades`` with one row per trade, replacing any earlier one at ``output``."""
     table = trade_store(trades.sparkSession, output, "copies bigint")
-    table.overwrite(landing.drop_replays(trades))
+    table.overwrite(table.gathered(landing.drop_replays(trades)))
     return table
 
 
 def store_rollups(trades: DataFrame, output: str) -> Table:
     """Write the rollups of ``trades``, replacing any earlier ones at ``output``."""
     table = rollup_store(trades.sparkSession, output)
-    table.overwrite(rollups.rollups(trades))
+    table.overwrite(table.gathered(rollups.rollups(trades)))
     return table
 
 

@@ -6,8 +6,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweir.functions import clock, market
+from tickweir.functions import clock
 from tickweir.functions.columns import is_true
+from tickweir.operators import moments
 from tickweir.workspace import staged
 
 _HOUR = ["symbol", "bucket_start"]
@@ -16,26 +17,27 @@ _HOUR = ["symbol", "bucket_start"]
 def clipped_baseline(trades: DataFrame, sigmas: float = 5.0) -> DataFrame:
     """Per symbol and hour, the mean and spread of the prices that survive repeated clipping.
 
-    Each pass is one distributed aggregation, over only the hours that still had an outlier.
+    The trades are read once, into a histogram of each hour's prices. Every pass is a distributed
+    aggregation of that histogram, over only the hours that still had an outlier.
     """
-    prices = trades.where(F.col("price").isNotNull()).select(
-        "symbol", clock.bucket_start("traded_at", clock.HOUR).alias("bucket_start"), "price"
-    )
+    hour = clock.bucket_start("traded_at", clock.HOUR).alias("bucket_start")
+    priced = trades.where(F.col("price").isNotNull())
+    histogram = staged(priced.groupBy("symbol", hour, "price").count(), "histogram")
 
     def is_outlier(price: str) -> Column:
         distance = F.try_divide(F.abs(F.col(price) - F.col("mean_price")), F.col("std_price"))
         return is_true((distance > sigmas) & (F.round(distance, 6) > sigmas))
 
     passes = []
-    kept = prices
+    kept = histogram
     for number in count():
         spread = staged(_spread(kept), "clipping")
         passes.append(spread.withColumn("rounds", F.lit(number)))
-        unsettled = spread.where(is_outlier("low") | is_outlier("high"))
+        unsettled = spread.where(is_outlier("min_price") | is_outlier("max_price"))
         if unsettled.isEmpty():
             break
-        still_in = F.col("price").between(F.col("low"), F.col("high"))
-        kept = prices.join(unsettled, _HOUR).where(still_in & ~is_outlier("price"))
+        still_in = F.col("price").between(F.col("min_price"), F.col("max_price"))
+        kept = histogram.join(unsettled, _HOUR).where(still_in & ~is_outlier("price"))
 
     return (
         reduce(DataFrame.union, passes)
@@ -50,11 +52,7 @@ def clipped_baseline(trades: DataFrame, sigmas: float = 5.0) -> DataFrame:
     )
 
 
-def _spread(prices: DataFrame) -> DataFrame:
-    return prices.groupBy(*_HOUR).agg(
-        F.count("*").alias("price_count"),
-        F.avg("price").alias("mean_price"),
-        market.volatility().alias("std_price"),
-        F.min("price").alias("low"),
-        F.max("price").alias("high"),
-    )
+def _spread(histogram: DataFrame) -> DataFrame:
+    """Spark has no weighted variance, but prices that occur equally often need no weights."""
+    equally_common = histogram.groupBy(*_HOUR, "count").agg(*moments.of_prices(F.col("count")))
+    return moments.merged(equally_common, _HOUR)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweir.defaults import SUBSCRIBED_TOPICS, TOPIC_PREFIX
-from tickweir.functions import clock, json_values
+from tickweir.functions import clock
 from tickweir.operators import messages
 from tickweir.operators.slicing import Slices
 from tickweir.workspace import staged
@@ -118,8 +118,8 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
 
 def order_audit(records: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFrame:
     """Per partition, the records without a key, in the wrong topic, or out of time order."""
-    trade_time = json_values.typed(messages.raw_field("trade_time"), "bigint")
-    checked = messages.parse(records, "trade_time").select(
+    trade_time = messages.typed_field("trade_time")
+    checked = messages.parse(records).select(
         *PARTITION,
         "record_offset",
         F.isnull("record_key").alias("keyless"),

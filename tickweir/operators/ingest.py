@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tickweir.defaults import TOPIC_PREFIX
 from tickweir.functions import json_values
-from tickweir.functions.columns import is_true, once
-from tickweir.operators.messages import FIELDS, PARSED, raw_field, route, typed_fields
+from tickweir.functions.columns import bind, computed_once, is_true
+from tickweir.operators.messages import FIELDS, PARSED, route, token, typed_field, typed_fields
 
 PUBLISHED = "published"
 BAD_JSON = "bad_json"
@@ -27,16 +27,21 @@ REQUIRED_FIELDS = ("price", "quantity", "trade_time")
 
 def classify(frames: DataFrame) -> DataFrame:
     """Add each frame's ``outcome`` and, where it has one, its parsed trade."""
-    document = F.col("document")
-    trade = json_values.fields(document, {f.feed_key: f.column for f in FIELDS}, "$.data")
-    holds_trade = F.col(PARSED).isNotNull() & json_values.has_key(document, "stream")
-    outcome = F.when(holds_trade, _trade_outcome()).otherwise(_stray_outcome(document))
-    return (
-        json_values.with_json(frames, "payload", "document")
-        .withColumn(PARSED, trade)
-        .withColumn("outcome", once(outcome))
-        .drop("document")
+    keys, payload = [field.feed_key for field in FIELDS], F.col("payload")
+    layout = rf'\{{"stream":{json_values.PLAIN_STRING},"data":{json_values.object_layout(keys)}\}}'
+
+    def enveloped_trade(document: Column) -> Column:
+        trade = json_values.tokens_of(document, keys, "$.data")
+        return F.when(json_values.has_key(document, "stream"), trade)
+
+    tokens = F.coalesce(
+        json_values.tokens_by_layout(payload, layout, len(keys)),
+        bind(json_values.parse(payload), enveloped_trade),
+    )
+    outcome = F.when(F.col(PARSED).isNotNull(), _trade_outcome()).otherwise(
+        bind(json_values.parse(payload), _stray_outcome)
     )
+    return computed_once(frames.withColumn(PARSED, tokens), "outcome", outcome)
 
 
 def is_published() -> Column:
@@ -51,9 +56,9 @@ def normalize(classified: DataFrame) -> DataFrame:
 
 def to_records(classified: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFrame:
     """The published frames as records: fields renamed, values and their JSON types untouched."""
-    message = json_values.json_object({f.message_key: raw_field(f.column) for f in FIELDS})
+    message = json_values.json_object({f.message_key: token(f.column) for f in FIELDS})
     return classified.where(is_published()).select(
-        *route(json_values.typed(raw_field("symbol"), "string"), prefix),
+        *route(typed_field("symbol"), prefix),
         F.col("frame_id").alias("record_offset"),
         F.col("received_at").alias("appended_at"),
         message.alias("payload"),
@@ -81,8 +86,8 @@ def load_per_topic(records: DataFrame) -> DataFrame:
 
 def _trade_outcome() -> Column:
     """The outcome of a proper envelope. A symbol that cannot name a topic is the graver fault."""
-    symbol = raw_field("symbol")
-    incomplete = reduce(or_, [raw_field(name).isNull() for name in REQUIRED_FIELDS])
+    symbol = token("symbol")
+    incomplete = reduce(or_, [token(name).isNull() for name in REQUIRED_FIELDS])
     return (
         F.when(symbol.isNotNull() & ~json_values.is_string(symbol), OTHER_ERROR)
         .when(incomplete, MISSING_FIELDS)

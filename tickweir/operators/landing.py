@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tickweir.defaults import UNKNOWN_SYMBOL
 from tickweir.functions import clock, json_values
-from tickweir.functions.columns import is_true, once
+from tickweir.functions.columns import computed_once, is_true
 from tickweir.functions.numbers import finite_decimal, is_integer_text
 from tickweir.operators import messages
-from tickweir.operators.messages import PARSED, raw_field
+from tickweir.operators.messages import PARSED, token
 from tickweir.schemas import ADDRESS_COLUMNS, TRADE_COLUMNS
 
 UNREADABLE = "unreadable"
@@ -18,8 +18,6 @@ WRITE_FAILED = "write_failed"
 # One trade in line protocol: measurement and tag, fields, then the time in epoch nanoseconds.
 LINE_FORMAT = "trades,symbol=%s price=%s,quantity=%s,is_buyer_maker=%si %s"
 
-_LANDED_FIELDS = ("symbol", "trade_id", "price", "quantity", "trade_time", "is_buyer_maker")
-
 
 def coerce(records: DataFrame) -> DataFrame:
     """Add the columns of a trade to each topic record, and a ``reason`` if it cannot land.
@@ -28,28 +26,30 @@ def coerce(records: DataFrame) -> DataFrame:
     which unlike the clock is the same in a replay. A price, quantity or time that is no number is
     an ``invalid_field``. A symbol or time that the table cannot hold is a ``write_failed``.
     """
-    time = raw_field("trade_time")
-    time_is_number = json_values.is_number(time) | is_integer_text(time.try_cast("string"))
+    time = token("trade_time")
+    time_text = json_values.unquoted(time)
     values = {
-        "symbol": _if_present(
-            "symbol", F.upper(json_values.typed(raw_field("symbol"), "string")), UNKNOWN_SYMBOL
-        ),
-        "price": _if_present("price", json_values.decimal(raw_field("price")), 0.0),
-        "quantity": _if_present("quantity", json_values.decimal(raw_field("quantity")), 0.0),
-        "is_buyer_maker": json_values.truthy(raw_field("is_buyer_maker")).cast("int"),
-        "traded_at": _if_present(
-            "trade_time", clock.from_epoch_ms(time.try_cast("bigint")), F.col("appended_at")
-        ),
-        "trade_id": json_values.typed(raw_field("trade_id"), "bigint"),
+        "symbol": _if_present("symbol", F.upper(messages.typed_field("symbol")), UNKNOWN_SYMBOL),
+        "price": _if_present("price", json_values.decimal(token("price")), 0.0),
+        "quantity": _if_present("quantity", json_values.decimal(token("quantity")), 0.0),
+        "is_buyer_maker": json_values.truthy(token("is_buyer_maker")).cast("int"),
+        "trade_id": messages.typed_field("trade_id"),
+        "millis": F.when(json_values.is_number(time) | is_integer_text(time_text), time_text),
     }
+    # A double holds every storable millisecond exactly, and the cast cuts a fraction off.
+    sent_at = clock.from_epoch_ms(F.col("millis").try_cast("double").try_cast("bigint"))
     reason = (
         F.when(F.col(PARSED).isNull(), UNREADABLE)
         .when(F.col("price").isNull() | F.col("quantity").isNull(), INVALID_FIELD)
-        .when(time.isNotNull() & ~is_true(time_is_number), INVALID_FIELD)
+        .when(time.isNotNull() & F.col("millis").isNull(), INVALID_FIELD)
         .when(F.col("symbol").isNull() | F.col("traded_at").isNull(), WRITE_FAILED)
     )
-    parsed = messages.parse(records, *_LANDED_FIELDS)
-    return parsed.withColumns(values).withColumn("reason", once(reason)).drop(PARSED)
+    trades = (
+        messages.parse(records)
+        .withColumns(values)
+        .withColumn("traded_at", _if_present("trade_time", sent_at, F.col("appended_at")))
+    )
+    return computed_once(trades, "reason", reason).drop(PARSED, "millis")
 
 
 def is_accepted() -> Column:
@@ -89,7 +89,7 @@ def convert_messages(typed_messages: DataFrame) -> DataFrame:
     complete = F.lit(True)
     for name in ("symbol", "price", "quantity", "traded_at"):
         complete &= F.col("trade")[name].isNotNull()
-    converted = typed_messages.withColumn("trade", once(trade))
+    converted = computed_once(typed_messages, "trade", trade)
     return converted.withColumn("trade", F.when(complete, F.col("trade")))
 
 
@@ -129,4 +129,4 @@ def line_protocol(trades: DataFrame) -> DataFrame:
 
 
 def _if_present(field: str, value: Column, default) -> Column:
-    return F.coalesce(value, F.when(raw_field(field).isNull(), default))
+    return F.coalesce(value, F.when(token(field).isNull(), default))

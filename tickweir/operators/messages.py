@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickweir.defaults import TOPIC_PREFIX, UNKNOWN_KEY
 from tickweir.functions import clock, json_values
-from tickweir.functions.columns import is_true, once
+from tickweir.functions.columns import computed_once, is_true
 from tickweir.functions.numbers import finite_decimal
 
 
@@ -34,25 +34,40 @@ FIELDS = (
     Field("m", "is_buyer_maker", "is_buyer_maker", "boolean"),
 )
 
-# The column that holds a parsed trade: a struct with one variant per typed column.
+# The column that holds a parsed trade: the JSON tokens of its fields, in that order.
 PARSED = "parsed"
 
+_PLACES = {field.column: place for place, field in enumerate(FIELDS)}
+_READERS = {
+    "string": json_values.string,
+    "bigint": json_values.integer,
+    "boolean": json_values.boolean,
+}
 
-def raw_field(column: str) -> Column:
-    """A field of the parsed trade as it was sent; SQL null only if its key was absent."""
-    return F.col(PARSED)[column]
+
+def token(column: str) -> Column:
+    """A field of the parsed trade as JSON text; SQL null only if its key was absent."""
+    return F.col(PARSED)[_PLACES[column]]
+
+
+def typed_field(column: str) -> Column:
+    """A field of the parsed trade; null if it is of the wrong JSON type."""
+    return _READERS[FIELDS[_PLACES[column]].sql_type](token(column))
 
 
 def typed_fields() -> list[Column]:
-    """The ten typed columns. A field of the wrong JSON type is null and spoils no other."""
-    return [json_values.typed(raw_field(f.column), f.sql_type).alias(f.column) for f in FIELDS]
+    """The ten typed columns. One bad field spoils no other."""
+    return [typed_field(field.column).alias(field.column) for field in FIELDS]
 
 
-def parse(records: DataFrame, *columns: str) -> DataFrame:
-    """Add ``PARSED`` with the given fields (default: all); null if ``payload`` is no object."""
-    names = {f.message_key: f.column for f in FIELDS if not columns or f.column in columns}
-    documents = json_values.with_json(records, "payload", PARSED)
-    return documents.withColumn(PARSED, once(json_values.fields(F.col(PARSED), names)))
+def parse(records: DataFrame) -> DataFrame:
+    """Add ``PARSED``, which is null if ``payload`` is no JSON object."""
+    keys, payload = [field.message_key for field in FIELDS], F.col("payload")
+    tokens = F.coalesce(
+        json_values.tokens_by_layout(payload, json_values.object_layout(keys), len(keys)),
+        json_values.tokens_of(json_values.parse(payload), keys),
+    )
+    return computed_once(records, PARSED, tokens)
 
 
 def decode(records: DataFrame, *keep: str) -> DataFrame:
@@ -69,11 +84,11 @@ def decode_for_scoring(records: DataFrame) -> DataFrame:
         .when(~is_true(clock.is_storable_ms("trade_time")), "no_trade_time")
     )
     decoded = {
-        "symbol": json_values.typed(raw_field("symbol"), "string"),
-        "trade_time": json_values.typed(raw_field("trade_time"), "bigint"),
-        "price": json_values.decimal(raw_field("price")),
+        "symbol": typed_field("symbol"),
+        "trade_time": typed_field("trade_time"),
+        "price": json_values.decimal(token("price")),
     }
-    return parse(records, *decoded).withColumns(decoded).withColumn("reason", reason).drop(PARSED)
+    return parse(records).withColumns(decoded).withColumn("reason", reason).drop(PARSED)
 
 
 def route(symbol: Column, prefix: str = TOPIC_PREFIX) -> list[Column]:

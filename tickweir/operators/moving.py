@@ -33,7 +33,7 @@ def moving_statistics(
     ``order`` must be unique within a symbol. A frame is the row itself and those just before it.
     Rows with a null price or z-score take their place in a frame but add nothing to it.
     """
-    padded = Slices(trades, ["symbol"], order).with_lookback(trades, price_frame + z_frame - 2)
+    padded = Slices(trades, ["symbol"], order, price_frame + z_frame - 2).with_lookback(trades)
     in_order = padded.drop(SLICE).sortWithinPartitions("symbol", *order)
     schema = StructType(trades.schema.fields + [StructField(s, DoubleType()) for s in STATISTICS])
     return in_order.mapInArrow(partial(_fill_slice, price_frame, z_frame), schema)

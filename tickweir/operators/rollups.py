@@ -1,9 +1,10 @@
 """Rollups at four bucket widths, from which panels can be drawn over long ranges."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweir.functions import clock, market
+from tickweir.operators import moments
 
 WIDTHS = {"1m": clock.MINUTE, "5m": clock.FIVE_MINUTES, "1h": clock.HOUR, "1d": clock.DAY}
 
@@ -11,10 +12,7 @@ _ADDITIVE = ("trade_count", "whale_count", "volume", "buy_volume", "sell_volume"
 
 
 def rollups(trades: DataFrame) -> DataFrame:
-    """One row per symbol, width and bucket. The trades are read once; wider buckets merge minutes.
-
-    Volatility is merged exactly, as the scatter within the minutes plus the scatter between them.
-    """
+    """One row per symbol, width and bucket. The trades are read once; wider buckets merge minutes."""
     widths = [
         F.struct(
             F.lit(label).alias("bucket_width"),
@@ -22,30 +20,13 @@ def rollups(trades: DataFrame) -> DataFrame:
         )
         for label, seconds in WIDTHS.items()
     ]
-    keys = ["symbol", "bucket_width", "bucket_start"]
-    bucket = Window.partitionBy(*keys)
-    count, mean = F.col("price_count"), F.col("mean_price")
-    bucket_mean = F.try_divide(F.sum(count * mean).over(bucket), F.sum(count).over(bucket))
-    scatter = F.col("scatter") + count * F.pow(mean - bucket_mean, 2)
-    volatility = (
-        F.when(F.sum(count) < 2, None)
-        .when(F.min("min_price") == F.max("max_price"), 0.0)
-        .otherwise(F.sqrt(F.sum("scatter") / (F.sum(count) - 1)))
-    )
-    return (
-        _minutes(trades)
-        .select("*", F.inline(F.array(*widths)))
-        .withColumn("scatter", scatter)
-        .groupBy(*keys)
-        .agg(
-            *[F.sum(name).alias(name) for name in _ADDITIVE],
-            F.min("first_point")["value"].alias("first_price"),
-            F.max("last_point")["value"].alias("last_price"),
-            F.min("min_price").alias("min_price"),
-            F.max("max_price").alias("max_price"),
-            volatility.alias("volatility"),
-        )
-    )
+    return moments.merged(
+        _minutes(trades).select("*", F.inline(F.array(*widths))),
+        ["symbol", "bucket_width", "bucket_start"],
+        *[F.sum(name).alias(name) for name in _ADDITIVE],
+        F.min("first_point")["value"].alias("first_price"),
+        F.max("last_point")["value"].alias("last_price"),
+    ).withColumnRenamed("std_price", "volatility")
 
 
 def _minutes(trades: DataFrame) -> DataFrame:
@@ -58,9 +39,5 @@ def _minutes(trades: DataFrame) -> DataFrame:
         (-market.side_volume(market.SELLING)).alias("sell_volume"),
         F.min(market.point("price")).alias("first_point"),
         F.max(market.point("price")).alias("last_point"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-        F.count("price").alias("price_count"),
-        F.avg("price").alias("mean_price"),
-        (F.var_pop("price") * F.count("price")).alias("scatter"),
+        *moments.of_prices(),
     )

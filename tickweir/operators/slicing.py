@@ -3,7 +3,7 @@
 A window partitioned by symbol gives one task every trade of the busiest symbol. Time buckets do
 not help, since a burst can put any number of trades into one instant. ``Slices`` instead cuts the
 complete sort order into pieces of about equal row count. Each piece is one task, and the little it
-needs from earlier pieces (a few rows, or a running total) is handed over separately.
+needs from earlier pieces (their last rows, or a running total) is handed over to it.
 
 The cut points are constants in the plan. A row's slice thus depends on nothing but the row, and a
 task that is run again after a failure sees exactly the same input.
@@ -11,27 +11,34 @@ task that is run again after a failure sees exactly the same input.
 
 import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tickweir.functions.columns import ColumnOrName, is_true, once
+from tickweir.functions.columns import ColumnOrName, computed_once, is_true
 from tickweir.workspace import staged
 
 SLICE_ROWS_SETTING = "spark.tickweir.sliceRows"
 DEFAULT_SLICE_ROWS = 2_000_000
 MAX_SLICES = 1 << 17
-MAX_LOOKBACK = 256
 
 SLICE = "_slice"
 BORROWED = "_borrowed"
 
-_MIN_ROWS_PER_CORE = 2048
+_KEYS_DRAWN_PER_SLICE = 4096
 _CUT_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
+class _Cut(NamedTuple):
+    """The last key of a slice, and the first key that it lends to the next one, both as JSON."""
+
+    last: str
+    lent_from: str
+
+
 class Slices:
     """Cuts through the rows of all series, sorted by ``by`` and then ``order`` (nulls first).
 
@@ -41,39 +48,37 @@ class Slices:
     cheaper form of the data. Creating the object reads the key columns.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]):
+    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str], lookback: int = 1):
         self.by = list(by)
         self.order = list(order)
-        self.keys = self.by + self.order
-        keys = rows.select(*self.keys)
+        keys = rows.select(*by, *order)
+        self._key = F.struct(*by, *order)
         self._key_type = keys.schema
-        self._cuts = _choose_cuts(keys)
+        self._cuts = _choose_cuts(keys, lookback)
 
     def __len__(self) -> int:
         return len(self._cuts) + 1
 
-    def with_lookback(self, rows: DataFrame, lookback: int) -> DataFrame:
-        """One partition per slice, which also holds the ``lookback`` rows that precede the slice.
+    def with_lookback(self, rows: DataFrame) -> DataFrame:
+        """One partition per slice, which also holds at least ``lookback`` rows from before it.
 
         Those extra rows are marked in the ``BORROWED`` column.
         """
-        if lookback > MAX_LOOKBACK:
-            raise ValueError(f"cannot look back {lookback} rows; the limit is {MAX_LOOKBACK}")
-        labeled = self._label(rows)
-        padded = labeled.withColumn(BORROWED, F.lit(False))
-        if self._cuts:
-            handing_over = labeled.where(F.col(SLICE) < len(self._cuts))
-            tails = last_rows(handing_over, [SLICE], self.keys, lookback)
-            padded = padded.unionByName(
-                tails.withColumns({SLICE: F.col(SLICE) + 1, BORROWED: F.lit(True)})
-            )
-        return padded.repartitionById(len(self), SLICE)
+        own = F.col(SLICE)
+        is_lent = self._key >= F.get(self._literal([cut.lent_from for cut in self._cuts]), own)
+        homes = F.when(is_lent, F.array(own, own + 1)).otherwise(F.array(own))
+        return (
+            self._label(rows)
+            .select(*rows.columns, F.posexplode(homes).alias(BORROWED, SLICE))
+            .withColumn(BORROWED, F.col(BORROWED) > 0)
+            .repartitionById(len(self), SLICE)
+        )
 
     def with_previous(self, rows: DataFrame, columns: Mapping[str, ColumnOrName]) -> DataFrame:
         """Add ``columns`` as they were in the previous row of the series; null in its first."""
         previous = {name: F.lag(value).over(self._window()) for name, value in columns.items()}
         return (
-            self.with_lookback(rows, 1)
+            self.with_lookback(rows)
             .withColumns(previous)
             .where(~F.col(BORROWED))
             .drop(SLICE, BORROWED)
@@ -91,7 +96,7 @@ class Slices:
 
     def _accumulate(self, rows, value, name, aggregate, combine) -> DataFrame:
         """Combine a running aggregate inside each slice with the total of the earlier slices."""
-        labeled = self._label(rows)
+        labeled = computed_once(self._label(rows), SLICE, F.col(SLICE))
         earlier_rows = self._window().rowsBetween(Window.unboundedPreceding, -1)
         inside = labeled.repartitionById(len(self), SLICE).withColumn(
             name, aggregate(value).over(earlier_rows)
@@ -123,15 +128,16 @@ class Slices:
 
     def _label(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``, the number of cuts below the row, one binary digit at a time."""
-        rows = rows.withColumns({SLICE: F.lit(0), "_key": F.struct(*self.keys)})
-        for digit in reversed(range(len(self._cuts).bit_length())):
-            midpoints = self._literal(self._cuts[(1 << digit) - 1 :: 2 << digit])
+        rows = rows.withColumns({SLICE: F.lit(0), "_key": self._key})
+        ends = [cut.last for cut in self._cuts]
+        for digit in reversed(range(len(ends).bit_length())):
+            midpoints = self._literal(ends[(1 << digit) - 1 :: 2 << digit])
             above = is_true(F.col("_key") > F.get(midpoints, SLICE))
             rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + above.cast("int"))
-        return rows.drop("_key").withColumn(SLICE, once(SLICE))
+        return rows.drop("_key")
 
-    def _literal(self, cuts: Sequence[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self._key_type), _CUT_FORMAT)
+    def _literal(self, keys: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(self._key_type), _CUT_FORMAT)
 
 
 def last_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
@@ -160,26 +166,34 @@ def _with_place_in_file(rows: DataFrame, name: str) -> DataFrame:
         return staged(rows, "numbering").withColumn(name, F.col("_metadata.row_index"))
 
 
-def _choose_cuts(keys: DataFrame) -> list[str]:
-    """Ascending cut points as JSON: every ``MAX_LOOKBACK``-th key of a sorted random draw.
+def _choose_cuts(keys: DataFrame, lookback: int) -> list[_Cut]:
+    """Fewer than ``MAX_SLICES`` cuts, in order: where the ranges of a random draw of keys end.
 
-    The draw decides only where the work is divided, never what comes out. Because the keys between
-    two cuts are real rows, each slice but the last is long enough to serve as the next one's past.
+    The draw decides only where the work is divided, never what comes out. Drawn keys belong to real
+    rows, so lending from the ``lookback``-th last key of a range lends at least that many rows.
     """
     spark = keys.sparkSession
     row_count = keys.count()
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    busy_cores = min(spark.sparkContext.defaultParallelism, row_count // _MIN_ROWS_PER_CORE)
-    wanted = min(max(math.ceil(row_count / slice_rows), busy_cores), MAX_SLICES)
+    drawn_per_slice = max(_KEYS_DRAWN_PER_SLICE, 16 * lookback)
+    for_all_cores = min(spark.sparkContext.defaultParallelism, row_count // drawn_per_slice)
+    for_size = math.ceil(row_count / max(slice_rows, 2 * lookback))
+    wanted = min(max(for_all_cores, for_size), MAX_SLICES)
     if wanted <= 1:
         return []
 
-    drawn = keys.sample(min(1.0, wanted * MAX_LOOKBACK / row_count), seed=1).distinct()
-    # These ids count up inside each partition, starting from a multiple of MAX_LOOKBACK.
-    place = F.pmod(F.monotonically_increasing_id(), MAX_LOOKBACK)
-    cuts = (
-        drawn.orderBy(*keys.columns)
-        .where(place == MAX_LOOKBACK - 1)
-        .select(F.to_json(F.struct(*keys.columns), _CUT_FORMAT).alias("cut"))
+    # The lower 33 bits of these ids number the rows of each partition.
+    from_end = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    ends = (
+        keys.sample(min(1.0, wanted * drawn_per_slice / row_count), seed=1)
+        .distinct()
+        .repartitionByRange(wanted, *keys.columns)
+        .sortWithinPartitions(*[F.desc(name) for name in keys.columns])
+        .select(F.spark_partition_id(), from_end, F.struct(*keys.columns))
+        .toDF("part", "from_end", "key")
+        .where(F.col("from_end").isin(0, lookback - 1))
+        .withColumn("key", F.to_json("key", _CUT_FORMAT))
     )
-    return [row.cut for row in cuts.collect()][: MAX_SLICES - 1]
+    found = {(part, place): key for part, place, key in ends.collect()}
+    long_enough = sorted(part for part, place in found if place == lookback - 1)
+    return [_Cut(found[part, 0], found[part, lookback - 1]) for part in long_enough[:-1]]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickweir.defaults import WHALE_LIMIT
 from tickweir.functions import clock
-from tickweir.functions.columns import once
+from tickweir.functions.columns import computed_once
 from tickweir.functions.numbers import finite_decimal
 from tickweir.operators import panels
 from tickweir.operators.messages import arrival, names_a_trade
@@ -60,11 +60,10 @@ def large_orders(messages: DataFrame, limit: float = WHALE_LIMIT) -> DataFrame:
     maker_bought = F.col("is_buyer_maker")
     taking_order = F.when(maker_bought, F.col("seller_id")).otherwise(F.col("buyer_id"))
     fill = arrival("is_buyer_maker", taking_order.alias("order_id"), "trade_time", "value")
+    usable = names_a_trade() & maker_bought.isNotNull() & clock.is_storable_ms("trade_time")
+    value = finite_decimal("price") * finite_decimal("quantity")
     fills = (
-        messages.where(
-            names_a_trade() & maker_bought.isNotNull() & clock.is_storable_ms("trade_time")
-        )
-        .withColumn("value", once(finite_decimal("price") * finite_decimal("quantity")))
+        computed_once(messages.where(usable), "value", value)
         .where(F.col("value").isNotNull())
         .groupBy("trade_id", "symbol")
         .agg(F.min(fill).alias("fill"))

@@ -34,7 +34,8 @@ class BatchId:
 class Table:
     """The files under ``path``. ``schema`` includes the partition columns.
 
-    ``partitions`` maps each partition column to the expression that derives it from a row.
+    ``partitions`` maps each partition column to the expression that derives it from a row. Rows
+    are written by the tasks that hold them; see ``gathered`` for when that makes too many files.
     """
 
     file_format = "parquet"
@@ -63,7 +64,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by ``rows``."""
-        self._writer(self._arranged(rows), "static").save(self.path)
+        self._writer(self._as_stored(rows), "static").save(self.path)
 
     def append_once(self, rows: DataFrame, batch: BatchId) -> None:
         """Add the rows of a micro-batch. Running the same batch again adds only what is missing.
@@ -73,7 +74,7 @@ class Table:
         """
         aside = f"{_INCOMING}/{batch.query}"
         if self.folder.read_note(f"{aside}.batch") != str(batch.number):
-            self._writer(self._arranged(rows), "static").save(f"{self.path}/{aside}")
+            self._writer(self._as_stored(rows), "static").save(f"{self.path}/{aside}")
             self.folder.write_note(f"{aside}.batch", str(batch.number))
         self._move_in(aside, f"batch-{batch.number:010d}-")
 
@@ -91,10 +92,10 @@ class Table:
         pattern = "/".join(f"{n}={choices if n == column else '*'}" for n in self.partitions)
         stored = self.folder.glob(pattern)
         if not stored:
-            self._writer(self._arranged(rows), "dynamic").save(self.path)
+            self._writer(self._as_stored(rows), "dynamic").save(self.path)
             return
         aside = f"{self.path}/{_REPLACEMENT}"
-        self._writer(self._arranged(rows), "static").save(aside)
+        self._writer(self._as_stored(rows), "static").save(aside)
         emptied = sorted(set(stored) - set(Folder(self.spark, aside).glob(pattern)))
         self.folder.write_note(_JOURNAL, json.dumps({"emptied": emptied}))
         self.recover()
@@ -121,12 +122,14 @@ class Table:
         ((column, derived),) = self.partitions.items()
         touched = rows.agg(F.collect_set(derived)).first()[0]
         kept = self.read().where(F.col(column).isin(touched)).join(rows, list(keys), "left_anti")
-        self.replace_partitions(rows.unionByName(kept.select(*rows.columns)), column, touched)
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """The table's columns, with small partitions gathered and large ones split over tasks."""
-        rows = self._as_stored(rows)
-        return rows.hint("rebalance", *self.partitions) if self.partitions else rows
+        merged = rows.unionByName(kept.select(*rows.columns))
+        self.replace_partitions(self.gathered(merged), column, touched)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle scattered ``rows`` so that they make few files. Large partitions are split."""
+        names = [f"_{name}" for name in self.partitions]
+        keyed = rows.withColumns(dict(zip(names, self.partitions.values())))
+        return keyed.hint("rebalance", *names).drop(*names)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[self.partitions.get(n, F.col(n)).alias(n) for n in self.schema.names])

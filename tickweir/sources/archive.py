@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A gzip file cannot be split among readers, so none may grow large.
-_LINES_PER_FILE = 500_000
+_LINES_PER_FILE = 200_000
 
 
 def write_archive(records: DataFrame, path: str) -> None:

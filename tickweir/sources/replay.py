@@ -5,6 +5,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A delivery may come from only a few tasks; small files let the job read it with many.
+_ROWS_PER_FILE = 200_000
+
 
 class Replay:
     """A folder that a job streams from, and that receives parts of ``rows`` one after another."""
@@ -22,7 +25,8 @@ class Replay:
 
     def deliver(self, condition: Column) -> None:
         """Add the rows that meet ``condition``, unchanged."""
-        self._rows.where(condition).write.mode("append").parquet(self.folder)
+        writer = self._rows.where(condition).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        writer.parquet(self.folder, mode="append")
 
     def stream(self) -> DataFrame:
         """Everything delivered, as a stream."""

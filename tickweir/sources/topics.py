@@ -106,7 +106,12 @@ class KafkaTopics(Topics):
 
     def consumer_options(self, subscription: Subscription) -> dict[str, str]:
         """``subscription`` in the connector's terms."""
-        options = {"kafka.bootstrap.servers": self.location, "startingOffsets": subscription.start}
+        options = {
+            "kafka.bootstrap.servers": self.location,
+            "startingOffsets": subscription.start,
+            # Without this, all records of the busiest symbol would be read by one task.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+        }
         if subscription.positions is not None:
             offsets = defaultdict(dict)
             for row in subscription.positions.where(subscription.covers(F.col("topic"))).collect():
@@ -224,11 +229,10 @@ class TopicFolders(_FileTopics):
 class _TopicTable(Table):
     file_format = "json"
     # A gzip file cannot be split among readers, so none may grow large.
-    options = {"compression": "gzip", "maxRecordsPerFile": "500000"}
+    options = {"compression": "gzip", "maxRecordsPerFile": "200000"}
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
         """Sorted by range, so that a busy topic is written by many tasks and still in order."""
         extra = {"exact_topic": F.col("topic"), "appended_us": F.unix_micros("appended_at")}
-        return self._as_stored(rows.withColumns(extra)).orderBy(
-            "topic", "appended_us", "record_offset"
-        )
+        lines = super()._as_stored(rows.withColumns(extra))
+        return lines.orderBy("topic", "appended_us", "record_offset")

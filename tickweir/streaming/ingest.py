@@ -33,7 +33,8 @@ def start_ingest(
             rejected.append_once(ingest.rejects(rows), batch)
             destination.publish(ingest.to_records(rows, topic_prefix), batch)
 
-    writer = runner.each_batch(_classified(frames), handle)
+    only_if_rejected = F.when(~ingest.is_published(), F.col("payload"))
+    writer = runner.each_batch(_classified(frames).withColumn("payload", only_if_rejected), handle)
     return runner.launch(writer, "ingest", checkpoint, continuous)
 
 

@@ -14,7 +14,6 @@ from tickweir.operators import panels
 from tickweir.sinks.stores import DAY
 from tickweir.sinks.table import BatchId, Table
 from tickweir.streaming import runner
-from tickweir.workspace import cached
 
 CLOSED_WIDTHS = {"5m": clock.FIVE_MINUTES, "1h": clock.HOUR}
 
@@ -166,10 +165,12 @@ def _start_upserts(
     table = Table(updates.sparkSession, output, updates.withColumns(partition).schema, partition)
     table.create()
 
+    # The upsert reads the changes several times, and the stateful stage should run only once.
+    changes = Table(updates.sparkSession, f"{checkpoint}/changes", updates.schema)
+
     def handle(rows: DataFrame, batch: BatchId) -> None:
-        # Spark fails to cache a batch that comes sorted out of an aggregation; a shuffle unsorts it.
-        with cached(rows.repartition(*keys)) as changed:
-            table.upsert(changed, keys)
+        changes.overwrite(rows)
+        table.upsert(changes.read(), keys)
 
     writer = runner.each_batch(updates, handle).outputMode("update")
     return runner.launch(writer, "panel", checkpoint, continuous)

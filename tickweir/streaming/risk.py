@@ -1,6 +1,7 @@
 """The risk jobs: score streamed trades and store indicators and alerts, each exactly once."""
 
 import logging
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,10 @@ def start_topic_scoring(
     settings: ScoringSettings = DEFAULT_SCORING,
     continuous: bool = False,
 ) -> StreamingQuery:
-    """Score the JSON trades in the topics. Unusable and late records go to ``quarantine``."""
+    """Score the JSON trades in the topics into an indicator store at ``output``.
+
+    ``quarantine`` gets the unusable records, and the addresses of those that came too late.
+    """
     indicators = topic_indicators(source.spark, output)
     rejected = record_quarantine(source.spark, quarantine)
     indicators.create()
@@ -59,8 +63,10 @@ def start_topic_scoring(
             late = step.late.withColumn("reason", F.lit(LATE))
             rejected.append_once(landing.rejects(rows).union(landing.rejects(late)), batch)
 
-    decoded = messages.decode_for_scoring(source.stream(subscription, checkpoint)).observe(
-        "scoring", F.count("*").alias("received"), F.count("reason").alias("unusable")
+    decoded = (
+        messages.decode_for_scoring(source.stream(subscription, checkpoint))
+        .withColumn("payload", F.when(~landing.is_accepted(), F.col("payload")))
+        .observe("scoring", F.count("*").alias("received"), F.count("reason").alias("unusable"))
     )
     writer = runner.each_batch(decoded, handle)
     return runner.launch(writer, "topic_scoring", checkpoint, continuous, CHECKPOINT_INTERVAL)
@@ -93,12 +99,13 @@ def start_message_scoring(
     indicators, alert_table = opened(IndicatorStore, indicators_path), opened(alert_store, alerts_path)
     trades, late = opened(message_trades, trades_path), opened(late_messages, late_path)
     scorer = Scorer(checkpoint, "arrived_at", ["message_id"], settings)
+    reusable = cached if indicators and alert_table else nullcontext
 
     def handle(rows: DataFrame, batch: BatchId) -> None:
         with (
             cached(risk.scorable(rows, "arrived_at")) as arrivals,
             scorer.step(arrivals, batch.number) as step,
-            cached(step.scored) as scored,
+            reusable(step.scored) as scored,
         ):
             if indicators:
                 indicators.append_once(scored, batch)

@@ -11,10 +11,11 @@ import zlib
 from collections import Counter
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickweir.defaults import REFRESH_INTERVAL
+from tickweir.session import scoped_defaults
 from tickweir.sinks.table import BatchId
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,10 @@ BatchHandler = Callable[[DataFrame, BatchId], None]
 
 _POLL_SECONDS = 1
 
+# A batch is often a few large files among many tiny ones. With Spark's default charge of 4 MB per
+# file, the tiny ones would fill most tasks and the large ones would share a single task.
+_FILE_PACKING = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 def launch(
     writer: DataStreamWriter,
@@ -34,7 +39,8 @@ def launch(
     """Start a query that saves its progress in ``checkpoint`` after every micro-batch."""
     trigger = {"processingTime": interval} if continuous else {"availableNow": True}
     unique_name = f"{name}_{zlib.crc32(checkpoint.encode()):08x}"
-    return writer.queryName(unique_name).trigger(**trigger).start(checkpointLocation=checkpoint)
+    with scoped_defaults(SparkSession.active(), _FILE_PACKING):
+        return writer.queryName(unique_name).trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 def each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
