@@ -18,6 +18,15 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def filled(template: str, *values: ColumnOrName) -> Column:
+    """``template`` with each ``%s`` replaced. ``format_string`` would parse it anew for every row."""
+    first, *others = template.split("%s")
+    pieces = [F.lit(first)]
+    for value, text in zip(values, others, strict=True):
+        pieces += [as_column(value).cast("string"), F.lit(text)]
+    return F.concat(*pieces)
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but ``value`` is computed once per row even if later steps filter on it.
 
@@ -30,3 +39,17 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def with_rank(rows: DataFrame, name: str, value: Column, ladder: Column, size: int) -> DataFrame:
+    """Add ``name``: how many elements of the sorted array ``ladder`` lie strictly below ``value``.
+
+    This is a binary search in plain expressions. The array has at most ``size`` elements.
+    """
+    rank = F.col(name)
+    rows = rows.withColumns({name: F.lit(0), "_sought": value})
+    for digit in reversed(range(size.bit_length())):
+        step = 1 << digit
+        passed = F.get(ladder, rank + (step - 1)) < F.col("_sought")
+        rows = rows.withColumn(name, F.when(passed, rank + step).otherwise(rank))
+    return rows.drop("_sought")

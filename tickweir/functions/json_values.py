@@ -1,13 +1,13 @@
 """Strict, typed access to JSON texts.
 
-``from_json`` cannot serve here: it confuses keys that differ only in case, turns numbers into
-strings, and reads an absent key like a null one. Instead, an object is split into *tokens*, the JSON
-texts of its members. A token shows its type in its spelling (``"5"``, ``5``, ``5.0``, ``null``)
-and is SQL null only if its key is absent.
-
-There are two ways to get tokens, and they agree wherever both apply. ``tokens_by_layout`` is one
-regular expression for texts in their usual layout. ``tokens_of`` works on any parsed document, at
-several times the cost.
+``from_json`` cannot serve here: it turns numbers into strings, reads an absent key like a null one,
+and overlooks text after the closing brace. Instead, the members of an object are read as *tokens*,
+their JSON texts. A token shows its type in its spelling (``"5"``, ``5``, ``5.0``, ``null``) and is
+SQL null only if its key is absent.
+
+``tokens_of`` gets them from any document, through Spark's variant type. Nearly all messages share one
+layout, though, and for those ``split_members`` and ``cut_tokens`` give the same at a fifth of the
+cost.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from tickweir.functions.columns import bind, is_true
 from tickweir.functions.numbers import finite_decimal
 
-# Far narrower than JSON: ASCII strings without spaces or escapes, and positive whole numbers.
-PLAIN_STRING = r'"[#-\[\]-~]*"'
-_PLAIN_VALUE = PLAIN_STRING + "|[1-9][0-9]{0,17}|true|false|null"
+# Values that are safe to cut out of a text: strings hold no quotes, commas or escapes.
+PLAIN_VALUES = {
+    "string": r'"[\--\[\]-\x{D7FF}]*"',
+    "bigint": "[1-9][0-9]{0,17}",
+    "boolean": "(?:true|false)",
+}
 
 
 def parse(text: Column) -> Column:
@@ -54,16 +57,25 @@ def tokens_of(document: Column, keys: Sequence[str], path: str = "$") -> Column:
     return bind(F.try_variant_get(document, path, "map<string,variant>"), pick)
 
 
-def object_layout(keys: Sequence[str]) -> str:
-    """A regular expression for an object of exactly these keys that captures their plain values."""
-    return r"\{" + ", ?".join(f'"{key}": ?({_PLAIN_VALUE})' for key in keys) + r"\}"
+def object_layout(types: Mapping[str, str]) -> str:
+    """A regular expression for plain values under exactly these keys, compact or with spaces."""
+    spellings = [
+        f",{space}".join(f'"{key}":{space}{PLAIN_VALUES[kind]}' for key, kind in types.items())
+        for space in ("", " ")
+    ]
+    return rf"\{{(?:{'|'.join(spellings)})\}}"
 
 
-def tokens_by_layout(text: Column, layout: str, count: int) -> Column:
-    """The ``count`` tokens that ``layout`` captures; null unless it matches the whole text."""
-    one_per_line = "\n".join(f"${group + 1}" for group in range(count))
-    lines = F.regexp_replace(text, rf"\A{layout}\z", one_per_line)
-    return F.split(F.nullif(lines, text), "\n")
+def split_members(text: Column, layout: str) -> Column:
+    """The parts of ``text`` between its commas; null unless all of it matches ``layout``."""
+    return F.when(text.rlike(rf"\A{layout}\z"), F.split(text, ","))
+
+
+def cut_tokens(members: Column, count: int) -> Column:
+    """The tokens in the last ``count`` of the ``split_members``. The very last is no string."""
+    parts = [F.element_at(members, place) for place in range(-count, 0)]
+    parts[-1] = F.substring_index(parts[-1], "}", 1)
+    return F.array(*[F.ltrim(F.substring_index(part, '":', -1)) for part in parts])
 
 
 def is_string(token: Column) -> Column:
@@ -72,13 +84,15 @@ def is_string(token: Column) -> Column:
 
 
 def is_number(token: Column) -> Column:
-    """Whether a token is an unquoted number of any size."""
-    return F.lit("-0123456789").contains(F.left(token, F.lit(1)))
+    """Whether a token is an unquoted number. No other token sorts from '-' up to the digits."""
+    return (token >= "-") & (token < ":")
 
 
 def string(token: Column) -> Column:
     """The value of a JSON string, else null."""
-    return F.when(is_string(token), unquoted(token))
+    inner = F.substring(token, 2, F.length(token) - 2)
+    value = F.when(token.contains("\\"), F.parse_json(token).cast("string")).otherwise(inner)
+    return F.when(is_string(token), value)
 
 
 def integer(token: Column) -> Column:
@@ -91,17 +105,16 @@ def boolean(token: Column) -> Column:
     return F.when(token.isin("true", "false"), token == "true")
 
 
+def unquoted(token: Column) -> Column:
+    """The value of a JSON string; any other token as it is."""
+    return F.coalesce(string(token), token)
+
+
 def decimal(token: Column) -> Column:
     """The finite double in a bare or quoted number, else null."""
     return finite_decimal(unquoted(token))
 
 
-def unquoted(token: Column) -> Column:
-    """The value of a JSON string; any other token as it is."""
-    escaped = is_string(token) & token.contains("\\")
-    return F.when(escaped, F.parse_json(token).cast("string")).otherwise(F.btrim(token, F.lit('"')))
-
-
 def truthy(token: Column) -> Column:
     """False if a token is absent, null, false, zero or empty. The string "false" is true."""
     zero = is_number(token) & (token.try_cast("double") == 0)
@@ -110,16 +123,21 @@ def truthy(token: Column) -> Column:
 
 def json_object(tokens: Mapping[str, Column]) -> Column:
     """A one-line JSON object of the given tokens, in order. An absent one is written as null."""
-    pairs = [F.concat(F.lit(f'"{key}":'), F.nvl(t, F.lit("null"))) for key, t in tokens.items()]
-    return F.concat(F.lit("{"), F.concat_ws(",", *pairs), F.lit("}"))
+    pieces = []
+    for key, token in tokens.items():
+        opening = "," if pieces else "{"
+        pieces += [F.lit(f'{opening}"{key}":'), F.coalesce(token, F.lit("null"))]
+    return F.concat(*pieces, F.lit("}"))
 
 
 def _token(value: Column) -> Column:
     """A variant as a token. Spark alone would write 5.0 as 5, and 1e999 as a string."""
     kind, text = F.schema_of_variant(value), F.to_json(value)
-    lost_its_point = kind.startswith("DECIMAL") & text.try_cast("bigint").isNotNull()
+    bare_double = F.replace(F.btrim(text, F.lit('"')), F.lit("Infinity"), F.lit("1e999"))
+    looks_whole = ~text.contains(".") & text.try_cast("bigint").isNotNull()
+    lost_its_point = kind.startswith("DECIMAL") & looks_whole
     return (
-        F.when(kind == "DOUBLE", F.replace(F.btrim(text, F.lit('"')), F.lit("Infinity"), F.lit("1e999")))
+        F.when(kind == "DOUBLE", bare_double)
         .when(lost_its_point, F.concat(text, F.lit(".0")))
         .otherwise(text)
     )

@@ -7,21 +7,19 @@ from pyspark.sql import functions as F
 
 from tickweir.functions.columns import ColumnOrName, as_column
 
-# Spark's own cast also takes 'NaN', '1.5d' and hexadecimal floats, so the spelling is checked first.
-_DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+# Spark's own cast also takes 'NaN', '1.5d' and hexadecimal floats, so the characters are checked
+# first. The usual spelling is too short to overflow, which spares it a second check.
+_USUAL = r"\A[.-9]{1,300}+\z"
+_DECIMAL = r"\A[0-9.eE +-]++\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 
 
-def finite(number: Column) -> Column:
-    """``number``, or null if it is NaN or infinite."""
-    # Both factors are always evaluated, which lets Spark compute ``number`` only once.
-    return number * F.when(F.abs(number) <= sys.float_info.max, 1.0)
-
-
 def finite_decimal(text: ColumnOrName) -> Column:
     """The double in a decimal text (sign, exponent and outer spaces allowed), else null."""
     text = as_column(text)
-    return finite(F.when(text.rlike(_DECIMAL), text).try_cast("double"))
+    number = text.try_cast("double")
+    finite = F.abs(number) <= sys.float_info.max
+    return F.when(text.rlike(_USUAL) | (text.rlike(_DECIMAL) & finite), number)
 
 
 def is_integer_text(text: Column) -> Column:

@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweir.functions import clock
-from tickweir.operators import landing, rollups
+from tickweir.operators import id_blocks, landing, rollups
 from tickweir.operators.messages import arrival
 from tickweir.schemas import TRADE_COLUMNS
 from tickweir.sinks.stores import DAY, rollup_store, trade_store
 from tickweir.sinks.table import Table
-from tickweir.workspace import staged
-
-_TRADE_KEY = ["symbol", "trade_id"]
+from tickweir.workspace import side_by_side, staged
 
 
 def merge_messages(table: Table, messages: DataFrame, quarantine: str) -> list[date]:
@@ -26,28 +24,23 @@ def merge_messages(table: Table, messages: DataFrame, quarantine: str) -> list[d
     table.recover()
     converted = landing.convert_messages(messages)
     usable = F.col("trade.trade_id").isNotNull()
-    converted.where(~usable).drop("trade").write.parquet(quarantine, mode="overwrite")
-    winners = staged(
-        converted.where(usable)
-        .groupBy("trade.trade_id", "trade.symbol")
-        .agg(F.max_by("trade", arrival()).alias("trade"))
-        .select("trade.*"),
-        "winners",
-    )
-
-    stored = table.read()
-    days = _changed_days(stored.join(winners, _TRADE_KEY, "left_semi"), winners)
-    kept = stored.where(F.col(DAY).isin(days)).join(winners, _TRADE_KEY, "left_anti")
+    with side_by_side(table.spark) as start:
+        start(Table(table.spark, quarantine, messages.schema).overwrite, converted.where(~usable))
+        arrivals = converted.where(usable).select("trade.*", arrival().alias("arrival"))
+        winners = _last_arrivals(staged(arrivals, "arrivals"))
+
+    stored = id_blocks.with_membership(table.read(), id_blocks.present(winners), "_replaced")
+    days = _changed_days(stored.where("_replaced"), winners)
+    kept = stored.where(F.col(DAY).isin(days) & ~F.col("_replaced"))
     added = winners.where(clock.utc_day("traded_at").isin(days))
-    merged = kept.unionByName(added, allowMissingColumns=True)
-    table.replace_partitions(table.gathered(merged), DAY, days)
+    table.replace_partitions(kept.unionByName(added, allowMissingColumns=True), DAY, days)
     return days
 
 
 def rewrite_without_replays(trades: DataFrame, output: str) -> Table:
     """Write a copy of ``trades`` with one row per trade, replacing any earlier one at ``output``."""
     table = trade_store(trades.sparkSession, output, "copies bigint")
-    table.overwrite(table.gathered(landing.drop_replays(trades)))
+    table.overwrite(landing.drop_replays(trades))
     return table
 
 
@@ -65,11 +58,25 @@ def export_lines(trades: DataFrame, output: str) -> DataFrame:
     return rendered
 
 
+def _last_arrivals(arrivals: DataFrame) -> DataFrame:
+    single, suspects = id_blocks.split_repeats(arrivals)
+    last = F.max_by(F.struct(*TRADE_COLUMNS), "arrival").alias("trade")
+    winners = suspects.groupBy("trade_id", "symbol").agg(last).select("trade.*")
+    return single.select(*TRADE_COLUMNS).union(staged(winners.orderBy("traded_at"), "winners"))
+
+
 def _changed_days(leaving: DataFrame, entering: DataFrame) -> list[date]:
-    """The days on which the rows that leave and the rows that enter do not cancel out."""
-    changes = leaving.select(*TRADE_COLUMNS, F.lit(-1).alias("change")).union(
-        entering.select(*TRADE_COLUMNS, F.lit(1).alias("change"))
+    """The days on which the rows that leave and the rows that enter do not cancel out.
+
+    Counting settles most days. Only the others are compared row by row.
+    """
+    changes = (
+        leaving.select(*TRADE_COLUMNS, F.lit(-1).alias("change"))
+        .union(entering.select(*TRADE_COLUMNS, F.lit(1).alias("change")))
+        .withColumn(DAY, clock.utc_day("traded_at"))
     )
-    net = changes.groupBy(*TRADE_COLUMNS).agg(F.sum("change").alias("change"))
-    days = net.where(F.col("change") != 0).agg(F.collect_set(clock.utc_day("traded_at")))
-    return sorted(days.first()[0])
+    balances = dict(changes.groupBy(DAY).sum("change").collect())
+    changed = [day for day, balance in balances.items() if balance]
+    unsure = changes.where(F.col(DAY).isin([day for day in balances if not balances[day]]))
+    net = unsure.groupBy(DAY, *TRADE_COLUMNS).agg(F.sum("change").alias("change"))
+    return sorted(changed + net.where(F.col("change") != 0).agg(F.collect_set(DAY)).first()[0])

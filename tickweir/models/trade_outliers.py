@@ -59,8 +59,10 @@ def score(messages: DataFrame, min_trades: int = 30, refits: int = 2) -> DataFra
 
 def _features(messages: DataFrame) -> DataFrame:
     """Log price change, log value in dollars, and log trades per second since the last trade."""
-    trades = risk.scorable(messages, finite_decimal("quantity").alias("quantity"))
-    trades = staged(trades.where((F.col("price") > 0) & (F.col("quantity") > 0)), "trades")
+    scorable = risk.scorable(messages, finite_decimal("quantity").alias("quantity"))
+    size = F.log("price") + F.log("quantity")
+    trades = computed_once(scorable, "size", size).where("size is not null").drop("quantity")
+    trades = staged(trades, "trades")
     wait_ms = F.col("trade_time") - F.col("previous_time")
     return (
         Slices(trades, ["symbol"], ["trade_time", "message_id"])
@@ -70,7 +72,7 @@ def _features(messages: DataFrame) -> DataFrame:
             "symbol",
             clock.event_time("trade_time").alias("event_time"),
             (F.log("price") - F.log("previous_price")).alias("price_move"),
-            (F.log("price") + F.log("quantity")).alias("size"),
+            "size",
             F.log(1000 / (wait_ms + 1)).alias("pace"),
         )
     )

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweir.functions import clock
+from tickweir.functions.columns import filled
 from tickweir.operators.risk import DEFAULT_RULES, RiskRules
 
 # The labels that readers of the alert store match on.
 ALERT_TYPE = "EXPERT_ONLINE_ML_ANOMALY"
 CRITICAL = "CRITICAL: Market Outlier"
 WARNING = "WARNING: Unusual Volatility"
+DESCRIPTION = "Risk=%s, Z=%s"
 
 SWEEP_FACTORS = (3, 10, 30, 60, 100)
 
@@ -20,12 +22,6 @@ def alerts(
     scored: DataFrame, keep: Sequence[str] = ("message_id",), rules: RiskRules = DEFAULT_RULES
 ) -> DataFrame:
     """One alert per trade above its threshold, led by the identifying columns in ``keep``."""
-    description = F.concat(
-        F.lit("Risk="),
-        F.col("risk_score").cast("string"),
-        F.lit(", Z="),
-        F.col("z_score").cast("string"),
-    )
     return scored.where(_is_alert()).select(
         *keep,
         "symbol",
@@ -33,7 +29,7 @@ def alerts(
         F.col("event_time").alias("window_start"),
         F.lit(ALERT_TYPE).alias("alert_type"),
         _risk_level(rules),
-        description.alias("description"),
+        filled(DESCRIPTION, "risk_score", "z_score").alias("description"),
     )
 
 

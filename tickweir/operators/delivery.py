@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickweir.defaults import LATENESS_SECONDS, UNKNOWN_SYMBOL
 from tickweir.functions import clock
+from tickweir.operators import id_blocks
 from tickweir.operators.messages import arrival, names_a_trade
 from tickweir.operators.risk import is_scorable
 from tickweir.operators.slicing import Slices
@@ -33,14 +34,12 @@ def late_messages(messages: DataFrame, lateness_seconds: int = LATENESS_SECONDS)
 
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     """The trades that were delivered more than once, and in how many different versions."""
-    versions = (
-        messages.where(names_a_trade())
-        .groupBy("trade_id", "symbol", "price", "quantity", "trade_time", "is_buyer_maker")
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.min(arrival()).alias("first"),
-            F.max("arrived_at").alias("last_arrived_at"),
-        )
+    _, suspects = id_blocks.split_repeats(messages)
+    values = ("price", "quantity", "trade_time", "is_buyer_maker")
+    versions = suspects.groupBy("trade_id", "symbol", *values).agg(
+        F.count("*").alias("deliveries"),
+        F.min(arrival()).alias("first"),
+        F.max("arrived_at").alias("last_arrived_at"),
     )
     return (
         versions.groupBy("trade_id", "symbol")
@@ -64,13 +63,18 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
 
 
 def trade_id_gaps(trades: DataFrame) -> DataFrame:
-    """The ranges of ids that are missing between the landed trades of each symbol."""
+    """The ranges of ids that are missing between the landed trades of each symbol.
+
+    Only the ids at the ends of unbroken runs are sorted. ``runs_on`` marks those that start a run,
+    since the ids between them and the next end are not missing.
+    """
     known = trades.where(F.col("trade_id").isNotNull() & (F.col("symbol") != UNKNOWN_SYMBOL))
-    ids = known.groupBy("symbol", "trade_id").agg(F.min("traded_at").alias("after_at"))
+    ids = staged(id_blocks.run_ends(known, F.min("traded_at").alias("after_at")), "run-ends")
     first, last = F.col("previous_id") + 1, F.col("trade_id") - 1
+    end_of_run = F.when(~F.col("runs_on"), F.col("trade_id"))
     return (
-        Slices(known, ["symbol"], ["trade_id"])
-        .with_previous(ids, {"previous_id": "trade_id", "before_at": "after_at"})
+        Slices(ids, ["symbol"], ["trade_id"])
+        .with_previous(ids, {"previous_id": end_of_run, "before_at": "after_at"})
         .where(first < F.col("trade_id"))
         .select(
             "symbol",

@@ -1,0 +1,89 @@
+"""Sets of trade ids as bitmaps.
+
+Ids count up per symbol, so 64 neighbors fit into one row of ``symbol``, ``block`` and ``bits``.
+Asking which ids repeat, are missing, or occur in another table then shuffles a small fraction of
+the trades, and none of their values. Scattered ids make the sets larger but no less exact.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickweir.functions.columns import is_true
+from tickweir.operators.messages import names_a_trade
+from tickweir.workspace import staged
+
+_BLOCK = ["symbol", "block"]
+_PLACE_BITS = 6
+
+
+def present(trades: DataFrame) -> DataFrame:
+    """The set of the ids in ``trades``."""
+    return _blocks(trades).select(*_BLOCK, "bits")
+
+
+def repeated(trades: DataFrame) -> DataFrame:
+    """A set with every id that occurs more than once, and perhaps some of its neighbors.
+
+    Ids that occur an even number of times cancel out under XOR. If one more row for each of them
+    accounts for all rows of a block, they are its only repeats; otherwise all of it is suspect.
+    """
+    even = F.col("bits").bitwiseXOR(F.col("odd"))
+    surplus = F.col("rows") - F.bit_count("bits")
+    suspects = F.when(surplus == F.bit_count(even), even).otherwise(F.col("bits"))
+    return _blocks(trades).where(surplus > 0).select(*_BLOCK, suspects.alias("bits"))
+
+
+def with_membership(trades: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: whether a trade's id is in the set ``ids``. False if it has none."""
+    return _with_bits(trades, ids).select(*trades.columns, _is_in(F.col("bits")).alias(name))
+
+
+def run_ends(trades: DataFrame, *aggregates: Column) -> DataFrame:
+    """``aggregates`` per id that starts or ends a run of consecutive ids within its block.
+
+    ``runs_on`` says whether the run goes on after the id.
+    """
+    follows, runs_on = _is_in(F.shiftleft("bits", 1)), _is_in(F.shiftrightunsigned("bits", 1))
+    ends = _with_bits(trades, present(trades)).where(~(follows & runs_on))
+    return ends.groupBy("symbol", "trade_id", runs_on.alias("runs_on")).agg(*aggregates)
+
+
+def split_repeats(
+    trades: DataFrame, matchable: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that are sure to have no copy, and the others.
+
+    ``matchable`` narrows the search for copies to some symbols.
+    """
+    searched = trades if matchable is None else trades.where(matchable)
+    marked = with_membership(trades, repeated(searched), "_suspect")
+    return marked.where("not _suspect").drop("_suspect"), marked.where("_suspect").drop("_suspect")
+
+
+def _blocks(trades: DataFrame) -> DataFrame:
+    return (
+        trades.where(names_a_trade())
+        .groupBy("symbol", _block().alias("block"))
+        .agg(
+            F.bit_or(_bit()).alias("bits"),
+            F.bit_xor(_bit()).alias("odd"),
+            F.count("*").alias("rows"),
+        )
+    )
+
+
+def _with_bits(trades: DataFrame, ids: DataFrame) -> DataFrame:
+    return trades.withColumn("block", _block()).join(staged(ids, "ids"), _BLOCK, "left")
+
+
+def _is_in(bits: Column) -> Column:
+    return is_true(bits.bitwiseAND(_bit()) != 0)
+
+
+def _block() -> Column:
+    return F.shiftright("trade_id", _PLACE_BITS)
+
+
+def _bit() -> Column:
+    place = F.col("trade_id").bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)

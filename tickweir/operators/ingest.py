@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tickweir.defaults import TOPIC_PREFIX
 from tickweir.functions import json_values
 from tickweir.functions.columns import bind, computed_once, is_true
-from tickweir.operators.messages import FIELDS, PARSED, route, token, typed_field, typed_fields
+from tickweir.operators import messages
+from tickweir.operators.messages import FIELDS, is_readable, token
 
 PUBLISHED = "published"
 BAD_JSON = "bad_json"
@@ -26,22 +27,19 @@ REQUIRED_FIELDS = ("price", "quantity", "trade_time")
 
 
 def classify(frames: DataFrame) -> DataFrame:
-    """Add each frame's ``outcome`` and, where it has one, its parsed trade."""
-    keys, payload = [field.feed_key for field in FIELDS], F.col("payload")
-    layout = rf'\{{"stream":{json_values.PLAIN_STRING},"data":{json_values.object_layout(keys)}\}}'
+    """Add each frame's ``outcome`` and the tokens of its trade."""
+    types = {field.feed_key: field.sql_type for field in FIELDS}
+    stream, trade = json_values.PLAIN_VALUES["string"], json_values.object_layout(types)
+    layout = rf'\{{"stream":{stream},"data":{trade}\}}'
+    document = json_values.parse(F.col("payload"))
 
-    def enveloped_trade(document: Column) -> Column:
-        trade = json_values.tokens_of(document, keys, "$.data")
-        return F.when(json_values.has_key(document, "stream"), trade)
+    def enveloped_trade(envelope: Column) -> Column:
+        tokens = json_values.tokens_of(envelope, list(types), "$.data")
+        return F.when(json_values.has_key(envelope, "stream"), tokens)
 
-    tokens = F.coalesce(
-        json_values.tokens_by_layout(payload, layout, len(keys)),
-        bind(json_values.parse(payload), enveloped_trade),
-    )
-    outcome = F.when(F.col(PARSED).isNotNull(), _trade_outcome()).otherwise(
-        bind(json_values.parse(payload), _stray_outcome)
-    )
-    return computed_once(frames.withColumn(PARSED, tokens), "outcome", outcome)
+    parsed = messages.with_tokens(frames, layout, bind(document, enveloped_trade))
+    outcome = F.when(is_readable(), _trade_outcome()).otherwise(bind(document, _stray_outcome))
+    return computed_once(parsed, "outcome", outcome)
 
 
 def is_published() -> Column:
@@ -51,20 +49,30 @@ def is_published() -> Column:
 
 def normalize(classified: DataFrame) -> DataFrame:
     """The published frames as typed messages with readable column names."""
-    return classified.where(is_published()).select("frame_id", *typed_fields())
+    return classified.where(is_published()).select("frame_id", *messages.typed_fields())
+
 
+def route(classified: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFrame:
+    """Each frame with its topic and key. In a published one, ``payload`` becomes its message.
 
-def to_records(classified: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFrame:
-    """The published frames as records: fields renamed, values and their JSON types untouched."""
+    The message has the readable field names; the values and their JSON types are untouched.
+    """
     message = json_values.json_object({f.message_key: token(f.column) for f in FIELDS})
-    return classified.where(is_published()).select(
-        *route(typed_field("symbol"), prefix),
-        F.col("frame_id").alias("record_offset"),
-        F.col("received_at").alias("appended_at"),
-        message.alias("payload"),
+    return classified.select(
+        "frame_id",
+        "received_at",
+        "outcome",
+        *messages.route(messages.typed_field("symbol"), prefix),
+        F.when(is_published(), message).otherwise(F.col("payload")).alias("payload"),
     )
 
 
+def to_records(routed: DataFrame) -> DataFrame:
+    """The published ones among routed frames, as topic records."""
+    names = {"frame_id": "record_offset", "received_at": "appended_at"}
+    return routed.where(is_published()).drop("outcome").withColumnsRenamed(names)
+
+
 def rejects(classified: DataFrame) -> DataFrame:
     """The frames that are not published, as they came, with their outcome."""
     return classified.where(~is_published()).select("frame_id", "received_at", "outcome", "payload")

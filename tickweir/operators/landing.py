@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tickweir.defaults import UNKNOWN_SYMBOL
 from tickweir.functions import clock, json_values
-from tickweir.functions.columns import computed_once, is_true
+from tickweir.functions.columns import computed_once, filled, is_true
 from tickweir.functions.numbers import finite_decimal, is_integer_text
-from tickweir.operators import messages
-from tickweir.operators.messages import PARSED, token
+from tickweir.operators import id_blocks, messages
+from tickweir.operators.messages import UNREADABLE, token
 from tickweir.schemas import ADDRESS_COLUMNS, TRADE_COLUMNS
 
-UNREADABLE = "unreadable"
+# Why a readable record cannot land.
 INVALID_FIELD = "invalid_field"
 WRITE_FAILED = "write_failed"
 
@@ -39,7 +39,7 @@ def coerce(records: DataFrame) -> DataFrame:
     # A double holds every storable millisecond exactly, and the cast cuts a fraction off.
     sent_at = clock.from_epoch_ms(F.col("millis").try_cast("double").try_cast("bigint"))
     reason = (
-        F.when(F.col(PARSED).isNull(), UNREADABLE)
+        F.when(~messages.is_readable(), UNREADABLE)
         .when(F.col("price").isNull() | F.col("quantity").isNull(), INVALID_FIELD)
         .when(time.isNotNull() & F.col("millis").isNull(), INVALID_FIELD)
         .when(F.col("symbol").isNull() | F.col("traded_at").isNull(), WRITE_FAILED)
@@ -49,7 +49,8 @@ def coerce(records: DataFrame) -> DataFrame:
         .withColumns(values)
         .withColumn("traded_at", _if_present("trade_time", sent_at, F.col("appended_at")))
     )
-    return computed_once(trades, "reason", reason).drop(PARSED, "millis")
+    judged = computed_once(trades, "reason", reason)
+    return judged.select(*records.columns, *TRADE_COLUMNS, "reason")
 
 
 def is_accepted() -> Column:
@@ -96,9 +97,10 @@ def convert_messages(typed_messages: DataFrame) -> DataFrame:
 def drop_replays(trades: DataFrame) -> DataFrame:
     """The earliest row of each trade, with the number of ``copies`` that it stands for.
 
-    Rows without a trade id or a real symbol cannot be matched, so they all stay.
+    Rows without a trade id or a real symbol cannot be matched, so they all stay. Only rows that
+    may have a copy are aggregated; the others keep their place, and with it their time order.
     """
-    matchable = F.col("trade_id").isNotNull() & (F.col("symbol") != UNKNOWN_SYMBOL)
+    single, suspects = id_blocks.split_repeats(trades, F.col("symbol") != UNKNOWN_SYMBOL)
     preference = F.struct(
         "traded_at",
         F.isnull("price").alias("no_price"),
@@ -107,14 +109,16 @@ def drop_replays(trades: DataFrame) -> DataFrame:
         "quantity",
         "is_buyer_maker",
     )
-    matched = (
-        trades.where(matchable)
-        .groupBy("trade_id", "symbol")
+    kept = (
+        suspects.groupBy("trade_id", "symbol")
         .agg(F.min(preference).alias("kept"), F.count("*").alias("copies"))
         .select("symbol", "trade_id", "kept.*", "copies")
+        .withColumn("day", clock.utc_day("traded_at"))
+        .hint("rebalance", "day")
+        .drop("day")
     )
-    unmatched = trades.where(~matchable).withColumn("copies", F.lit(1).cast("bigint"))
-    return matched.select(*TRADE_COLUMNS, "copies").union(unmatched.select(*TRADE_COLUMNS, "copies"))
+    single = single.select(*TRADE_COLUMNS, F.lit(1).cast("bigint").alias("copies"))
+    return single.unionByName(kept)
 
 
 def line_protocol(trades: DataFrame) -> DataFrame:
@@ -124,7 +128,7 @@ def line_protocol(trades: DataFrame) -> DataFrame:
         trades.where(F.col("price").isNotNull() & F.col("quantity").isNotNull())
         .withColumn("time_ns", F.unix_micros("traded_at") * 1000)
         .select("symbol", *values)
-        .withColumn("line", F.format_string(LINE_FORMAT, F.upper("symbol"), *values))
+        .withColumn("line", filled(LINE_FORMAT, F.upper("symbol"), *values))
     )
 
 

@@ -1,5 +1,6 @@
 """The ten-field trade message: its JSON form, its typed form, and the topic it belongs to."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -44,10 +45,31 @@ _READERS = {
     "boolean": json_values.boolean,
 }
 
+# Why a record cannot be scored.
+UNREADABLE = "unreadable"
+NO_SYMBOL = "no_symbol"
+NO_TRADE_TIME = "no_trade_time"
+
+
+def with_tokens(rows: DataFrame, layout: str, otherwise: Column) -> DataFrame:
+    """Add ``PARSED``: cut from each ``payload`` that matches ``layout``, else ``otherwise``."""
+    members = F.col("_members")
+    tokens = F.when(members.isNull(), otherwise).otherwise(
+        json_values.cut_tokens(members, len(FIELDS))
+    )
+    split = rows.withColumn("_members", json_values.split_members(F.col("payload"), layout))
+    parsed = split.withColumn(PARSED, tokens).drop("_members")
+    return computed_once(parsed, "readable", F.col(PARSED).isNotNull())
+
+
+def is_readable() -> Column:
+    """Whether a parsed payload holds a trade at all."""
+    return F.col("readable")
+
 
 def token(column: str) -> Column:
     """A field of the parsed trade as JSON text; SQL null only if its key was absent."""
-    return F.col(PARSED)[_PLACES[column]]
+    return F.get(PARSED, _PLACES[column])
 
 
 def typed_field(column: str) -> Column:
@@ -62,33 +84,30 @@ def typed_fields() -> list[Column]:
 
 def parse(records: DataFrame) -> DataFrame:
     """Add ``PARSED``, which is null if ``payload`` is no JSON object."""
-    keys, payload = [field.message_key for field in FIELDS], F.col("payload")
-    tokens = F.coalesce(
-        json_values.tokens_by_layout(payload, json_values.object_layout(keys), len(keys)),
-        json_values.tokens_of(json_values.parse(payload), keys),
-    )
-    return computed_once(records, PARSED, tokens)
+    types = {field.message_key: field.sql_type for field in FIELDS}
+    any_layout = json_values.tokens_of(json_values.parse(F.col("payload")), list(types))
+    return with_tokens(records, json_values.object_layout(types), any_layout)
 
 
 def decode(records: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns, whether the payload is ``readable``, and the ten typed columns."""
-    readable = F.col(PARSED).isNotNull().alias("readable")
-    return parse(records).select(*keep, readable, *typed_fields())
+    return parse(records).select(*keep, is_readable(), *typed_fields())
 
 
 def decode_for_scoring(records: DataFrame) -> DataFrame:
     """Add ``symbol``, ``trade_time`` and a numeric ``price``, or a ``reason`` not to score."""
     reason = (
-        F.when(F.col(PARSED).isNull(), "unreadable")
-        .when(F.col("symbol").isNull(), "no_symbol")
-        .when(~is_true(clock.is_storable_ms("trade_time")), "no_trade_time")
+        F.when(~is_readable(), UNREADABLE)
+        .when(F.col("symbol").isNull(), NO_SYMBOL)
+        .when(~is_true(clock.is_storable_ms("trade_time")), NO_TRADE_TIME)
     )
     decoded = {
         "symbol": typed_field("symbol"),
         "trade_time": typed_field("trade_time"),
         "price": json_values.decimal(token("price")),
     }
-    return parse(records).withColumns(decoded).withColumn("reason", reason).drop(PARSED)
+    trades = parse(records).withColumns(decoded)
+    return trades.select(*records.columns, *decoded, reason.alias("reason"))
 
 
 def route(symbol: Column, prefix: str = TOPIC_PREFIX) -> list[Column]:

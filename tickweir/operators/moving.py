@@ -26,14 +26,19 @@ STATISTICS = ("adapted_mean", "adapted_std", "z_score", "mean_abs_z")
 
 
 def moving_statistics(
-    trades: DataFrame, order: Sequence[str], price_frame: int, z_frame: int
+    trades: DataFrame,
+    order: Sequence[str],
+    price_frame: int,
+    z_frame: int,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add ``STATISTICS`` to rows with a non-null ``symbol`` and a double ``price``.
 
     ``order`` must be unique within a symbol. A frame is the row itself and those just before it.
     Rows with a null price or z-score take their place in a frame but add nothing to it.
     """
-    padded = Slices(trades, ["symbol"], order, price_frame + z_frame - 2).with_lookback(trades)
+    slices = Slices(trades, ["symbol"], order, price_frame + z_frame - 2, row_count)
+    padded = slices.with_lookback(trades)
     in_order = padded.drop(SLICE).sortWithinPartitions("symbol", *order)
     schema = StructType(trades.schema.fields + [StructField(s, DoubleType()) for s in STATISTICS])
     return in_order.mapInArrow(partial(_fill_slice, price_frame, z_frame), schema)

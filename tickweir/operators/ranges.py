@@ -1,45 +1,40 @@
 """Answers for many overlapping time ranges, without pairing each range with its trades.
 
-Both ends of every request are put as marks on a timeline beside the trades, which are aggregated
-per instant. One running sum along that timeline tells each mark where it stands. The work thus
-grows with trades plus requests, not with their product.
+Both ends of every request are marks on a timeline, and one running sum along it tells each mark
+where it stands. The work thus grows with trades plus requests, not with their product.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweir.defaults import DEFAULT_RANGE_SECONDS
-from tickweir.functions import clock
-from tickweir.operators.slicing import Slices
-from tickweir.workspace import staged
+from tickweir.functions import clock, market
+from tickweir.operators.timeline import Timeline, just_after
 
-# At one instant, ranges open before the trades and close after them: both ends are inclusive.
-_OPENS, _TRADES, _CLOSES = -1, 0, 1
-_TIMELINE_ORDER = ("at", "kind", "request_id")
+_OPENS, _CLOSES = -1, 1
+
+# Real symbols get a prefix on the timeline, so that none is taken for the series of all symbols.
+_ALL_SYMBOLS, _ONE_SYMBOL = "*", "="
 
 
 def trade_totals(trades: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request, the trades in its range: of all symbols, and of its own.
 
     Each count is the number of trades before the closing mark minus that before the opening one.
-    The timeline of all symbols together is the one whose symbol is null.
     """
-    own_and_all = F.explode(F.array("symbol", F.lit(None)))
-    instants = (
-        trades.withColumn("symbol", own_and_all)
-        .groupBy("symbol", F.col("traded_at").alias("at"))
-        .agg(F.count("*").alias("trade_count"))
-    )
-    timeline = _timeline(instants, _marks(requests).withColumn("symbol", own_and_all))
-    counted = Slices(timeline, ["symbol"], _TIMELINE_ORDER).with_sum_before(
-        timeline, "trade_count", "trades_before"
-    )
-    signed = F.col("kind") * F.col("trades_before")
+    both = F.explode(F.array(F.lit(_ALL_SYMBOLS), F.concat(F.lit(_ONE_SYMBOL), "symbol")))
+    counted = Timeline(
+        trades.withColumn("symbol", both),
+        [F.count("*").alias("trade_count")],
+        _marks(requests).withColumn("symbol", both),
+        ["request_id"],
+    ).with_sum_before("trade_count", "trades_before")
+    signed, of_all = F.col("kind") * F.col("trades_before"), F.col("symbol") == _ALL_SYMBOLS
     return _per_request(
         requests,
-        counted.where(F.col("kind") != _TRADES),
-        F.zeroifnull(F.sum(F.when(F.col("symbol").isNull(), signed))).alias("trades_total"),
-        F.zeroifnull(F.sum(F.when(F.col("symbol").isNotNull(), signed))).alias("symbol_trades"),
+        counted.where("not is_trades"),
+        F.zeroifnull(F.sum(F.when(of_all, signed))).alias("trades_total"),
+        F.zeroifnull(F.sum(F.when(~of_all, signed))).alias("symbol_trades"),
     )
 
 
@@ -73,27 +68,23 @@ def price_legends(trades: DataFrame, requests: DataFrame) -> DataFrame:
         .select("request_id", "symbol", "level", F.explode(unpaired).alias("block"))
     )
     tiled = tiles.join(blocks, ["symbol", "level", "block"])
-    return _per_request(requests, tiled, *_merged_prices()).drop("last_at")
+    legends = _per_request(requests, tiled, *_merged_prices())
+    last_price = F.col("last_point.value").alias("last_price")
+    return legends.select("request_id", "point_count", last_price, "min_price", "max_price")
 
 
 def _price_segments(trades: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per mark, with the prices that lie between it and its symbol's next mark."""
-    instants = (
-        trades.where(F.col("price").isNotNull())
-        .groupBy(F.col("traded_at").alias("at"), "symbol")
-        .agg(
-            F.count("*").alias("point_count"),
-            F.max(F.struct("trade_id", "price"))["price"].alias("last_price"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-        )
-    )
-    timeline = _timeline(instants, _marks(requests))
-    is_mark = F.abs("kind")
+    prices = [
+        F.count("*").alias("point_count"),
+        F.max(market.point("price")).alias("last_point"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    ]
+    is_mark = (~F.col("is_trades")).cast("int")
     return (
-        Slices(timeline, ["symbol"], _TIMELINE_ORDER)
-        .with_sum_before(timeline, is_mark, "marks_before")
-        .withColumn("last_at", F.when(F.col("kind") == _TRADES, F.col("at")))
+        Timeline(trades.where(F.col("price").isNotNull()), prices, _marks(requests), ["request_id"])
+        .with_sum_before(is_mark, "marks_before")
         .groupBy("symbol", (F.col("marks_before") + is_mark).alias("segment"))
         .agg(F.max("request_id").alias("request_id"), *_merged_prices())
         .where(F.col("request_id").isNotNull())
@@ -103,28 +94,22 @@ def _price_segments(trades: DataFrame, requests: DataFrame) -> DataFrame:
 def _merged_prices() -> list[Column]:
     return [
         F.zeroifnull(F.sum("point_count")).alias("point_count"),
-        F.max_by("last_price", "last_at").alias("last_price"),
+        F.max("last_point").alias("last_point"),
         F.min("min_price").alias("min_price"),
         F.max("max_price").alias("max_price"),
-        F.max("last_at").alias("last_at"),
     ]
 
 
 def _marks(requests: DataFrame) -> DataFrame:
-    """The two ends of each request. A reversed range is empty and gets none."""
+    """The two ends of each request, both inclusive. A reversed range is empty and gets none."""
     start = F.coalesce("range_from", clock.plus_seconds("range_to", -DEFAULT_RANGE_SECONDS))
     ends = F.array(
         F.struct(start.alias("at"), F.lit(_OPENS).alias("kind")),
-        F.struct(F.col("range_to").alias("at"), F.lit(_CLOSES).alias("kind")),
+        F.struct(just_after("range_to").alias("at"), F.lit(_CLOSES).alias("kind")),
     )
     return requests.where(start <= F.col("range_to")).select("request_id", "symbol", F.inline(ends))
 
 
-def _timeline(instants: DataFrame, marks: DataFrame) -> DataFrame:
-    trades = instants.withColumn("kind", F.lit(_TRADES))
-    return staged(trades.unionByName(marks, allowMissingColumns=True), "timeline")
-
-
 def _per_request(requests: DataFrame, parts: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate ``parts`` by request, with a row also for the requests that have none."""
     padded = parts.unionByName(requests.select("request_id"), allowMissingColumns=True)

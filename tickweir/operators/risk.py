@@ -64,14 +64,16 @@ def score(
     trades: DataFrame,
     tie_breakers: Sequence[str] = ("message_id",),
     rules: RiskRules = DEFAULT_RULES,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add the moving statistics, ``risk_score``, ``dynamic_threshold`` and ``event_time``.
 
     ``trades`` holds scorable rows with a numeric ``price``. ``tie_breakers`` identify a row and
-    order the trades of one millisecond.
+    order the trades of one millisecond. A rough ``row_count``, if known, saves one pass.
     """
     order = ["trade_time", *tie_breakers]
-    return moving_statistics(trades, order, rules.price_frame, rules.threshold_frame).withColumns(
+    framed = moving_statistics(trades, order, rules.price_frame, rules.threshold_frame, row_count)
+    return framed.withColumns(
         {
             "risk_score": F.abs("z_score") * rules.risk_scale,
             "dynamic_threshold": F.col("mean_abs_z") * rules.threshold_factor,

@@ -28,7 +28,9 @@ MAX_SLICES = 1 << 17
 SLICE = "_slice"
 BORROWED = "_borrowed"
 
-_KEYS_DRAWN_PER_SLICE = 4096
+_MIN_SLICE_ROWS = 4096
+_MIN_KEYS_PER_SLICE = 512
+_KEYS_PER_SORT_TASK = 1_000_000
 _CUT_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -45,20 +47,33 @@ class Slices:
     ``by`` names a series and may be empty. Rows that are equal in all these columns stay together,
     so ``order`` should end in a tie-breaker, or equal rows should be aggregated first. The methods
     take any DataFrame with the same set of keys as ``rows``, so the cuts can be chosen from a
-    cheaper form of the data. Creating the object reads the key columns.
+    cheaper form of the data. Creating the object reads the key columns: once if their rough
+    ``row_count`` is given, else twice.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str], lookback: int = 1):
+    def __init__(
+        self,
+        rows: DataFrame,
+        by: Sequence[str],
+        order: Sequence[str],
+        lookback: int = 1,
+        row_count: int | None = None,
+    ):
         self.by = list(by)
         self.order = list(order)
         keys = rows.select(*by, *order)
         self._key = F.struct(*by, *order)
         self._key_type = keys.schema
-        self._cuts = _choose_cuts(keys, lookback)
+        self._cuts = _choose_cuts(keys, keys.count() if row_count is None else row_count, lookback)
 
     def __len__(self) -> int:
         return len(self._cuts) + 1
 
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        """Like ``orderBy``, which would compute all columns an extra time to find its ranges."""
+        sliced = self._label(rows).repartitionById(len(self), SLICE).drop(SLICE)
+        return sliced.sortWithinPartitions(*self.by, *self.order)
+
     def with_lookback(self, rows: DataFrame) -> DataFrame:
         """One partition per slice, which also holds at least ``lookback`` rows from before it.
 
@@ -166,34 +181,37 @@ def _with_place_in_file(rows: DataFrame, name: str) -> DataFrame:
         return staged(rows, "numbering").withColumn(name, F.col("_metadata.row_index"))
 
 
-def _choose_cuts(keys: DataFrame, lookback: int) -> list[_Cut]:
-    """Fewer than ``MAX_SLICES`` cuts, in order: where the ranges of a random draw of keys end.
+def _choose_cuts(keys: DataFrame, row_count: int, lookback: int) -> list[_Cut]:
+    """Fewer than ``MAX_SLICES`` cuts, in order: evenly spaced keys of a sorted random draw.
 
     The draw decides only where the work is divided, never what comes out. Drawn keys belong to real
-    rows, so lending from the ``lookback``-th last key of a range lends at least that many rows.
+    rows, so lending from the ``lookback``-th last drawn key of a slice lends at least that many.
     """
     spark = keys.sparkSession
-    row_count = keys.count()
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    drawn_per_slice = max(_KEYS_DRAWN_PER_SLICE, 16 * lookback)
-    for_all_cores = min(spark.sparkContext.defaultParallelism, row_count // drawn_per_slice)
-    for_size = math.ceil(row_count / max(slice_rows, 2 * lookback))
-    wanted = min(max(for_all_cores, for_size), MAX_SLICES)
+    for_all_cores = min(spark.sparkContext.defaultParallelism, row_count // _MIN_SLICE_ROWS)
+    for_size = math.ceil(row_count / slice_rows)
+    wanted = min(max(for_all_cores, for_size), row_count // (2 * lookback), MAX_SLICES)
     if wanted <= 1:
         return []
 
+    stride = min(max(_MIN_KEYS_PER_SLICE, 32 * lookback), row_count // wanted)
     # The lower 33 bits of these ids number the rows of each partition.
     from_end = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    ends = (
-        keys.sample(min(1.0, wanted * drawn_per_slice / row_count), seed=1)
+    picked = (
+        keys.sample(0.98 * wanted * stride / row_count, seed=1)
+        .repartitionByRange(math.ceil(wanted * stride / _KEYS_PER_SORT_TASK), *keys.columns)
         .distinct()
-        .repartitionByRange(wanted, *keys.columns)
         .sortWithinPartitions(*[F.desc(name) for name in keys.columns])
         .select(F.spark_partition_id(), from_end, F.struct(*keys.columns))
         .toDF("part", "from_end", "key")
-        .where(F.col("from_end").isin(0, lookback - 1))
+        .where((F.col("from_end") % stride).isin(0, lookback - 1))
         .withColumn("key", F.to_json("key", _CUT_FORMAT))
     )
-    found = {(part, place): key for part, place, key in ends.collect()}
-    long_enough = sorted(part for part, place in found if place == lookback - 1)
-    return [_Cut(found[part, 0], found[part, lookback - 1]) for part in long_enough[:-1]]
+    found = {(part, -from_end): key for part, from_end, key in picked.collect()}
+    cuts = [
+        _Cut(found[part, place], found[part, place + 1 - lookback])
+        for part, place in sorted(found)
+        if place % stride == 0 and (part, place + 1 - lookback) in found
+    ]
+    return cuts[:MAX_SLICES][:-1]

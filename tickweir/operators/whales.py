@@ -4,50 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweir.defaults import WHALE_LIMIT
-from tickweir.functions import clock
+from tickweir.functions import clock, market
 from tickweir.functions.columns import computed_once
 from tickweir.functions.numbers import finite_decimal
-from tickweir.operators import panels
+from tickweir.operators import id_blocks, panels
 from tickweir.operators.messages import arrival, names_a_trade
-from tickweir.operators.slicing import Slices
+from tickweir.operators.timeline import Timeline, just_after
 from tickweir.workspace import staged
 
-# At one instant, the look back comes before the trades and the look ahead after them.
-_BEFORE, _TRADES, _AFTER = -1, 0, 1
-
 
 def price_impact(
     trades: DataFrame, limit: float = WHALE_LIMIT, horizon_seconds: int = clock.MINUTE
 ) -> DataFrame:
     """Each whale with the last price before it and the last one ``horizon_seconds`` later.
 
-    This is an as-of join. Two probes per whale join the prices on one timeline, and a running
-    maximum hands each probe the newest price before it, however old that is.
+    This is an as-of join. Each whale puts two marks on a timeline, and a running maximum hands
+    every mark the newest price before it, however old that is.
     """
-    found = panels.whales(trades, limit)
-    at = F.col("traded_at")
-    looks = F.array(
-        F.struct(at.alias("at"), F.lit(_BEFORE).alias("kind")),
-        F.struct(clock.plus_seconds(at, horizon_seconds).alias("at"), F.lit(_AFTER).alias("kind")),
-    )
-    probes = found.select("symbol", "traded_at").distinct().select("*", F.inline(looks))
-    prices = (
-        trades.where(F.col("price") > 0)
-        .groupBy(at.alias("at"), "symbol")
-        .agg(F.max(F.struct("trade_id", "price"))["price"].alias("price"))
-        .withColumn("kind", F.lit(_TRADES))
-    )
-    timeline = staged(prices.unionByName(probes, allowMissingColumns=True), "timeline")
-
-    kind = F.col("kind")
+    found = staged(panels.whales(trades, limit), "whales")
+    horizon = just_after(clock.plus_seconds("traded_at", horizon_seconds))
+    looks = F.posexplode(F.array("traded_at", horizon)).alias("look", "at")
+    marks = found.select("symbol", "traded_at").distinct().select("*", looks)
+    priced, last_point = trades.where(F.col("price") > 0), F.max(market.point("price"))
+    look, price = F.col("look"), F.col("newest.value")
     answers = (
-        Slices(timeline, ["symbol"], ["at", "kind"])
-        .with_max_before(timeline, F.when(kind == _TRADES, F.struct("at", "price")), "newest")
-        .where(kind != _TRADES)
+        Timeline(priced, [last_point.alias("last_point")], marks, ["look"])
+        .with_max_before("last_point", "newest")
+        .where("not is_trades")
         .groupBy("symbol", "traded_at")
         .agg(
-            F.max(F.when(kind == _BEFORE, F.col("newest.price"))).alias("price_before"),
-            F.max(F.when(kind == _AFTER, F.col("newest.price"))).alias("price_after"),
+            F.max(F.when(look == 0, price)).alias("price_before"),
+            F.max(F.when(look == 1, price)).alias("price_after"),
         )
     )
     return found.join(staged(answers, "answers"), ["symbol", "traded_at"]).withColumn(
@@ -59,16 +46,15 @@ def large_orders(messages: DataFrame, limit: float = WHALE_LIMIT) -> DataFrame:
     """Taking orders whose fills add up to more than ``limit``. A redelivered fill counts once."""
     maker_bought = F.col("is_buyer_maker")
     taking_order = F.when(maker_bought, F.col("seller_id")).otherwise(F.col("buyer_id"))
-    fill = arrival("is_buyer_maker", taking_order.alias("order_id"), "trade_time", "value")
     usable = names_a_trade() & maker_bought.isNotNull() & clock.is_storable_ms("trade_time")
     value = finite_decimal("price") * finite_decimal("quantity")
-    fills = (
-        computed_once(messages.where(usable), "value", value)
-        .where(F.col("value").isNotNull())
-        .groupBy("trade_id", "symbol")
-        .agg(F.min(fill).alias("fill"))
-        .select("symbol", "fill.*")
+    fill = arrival("is_buyer_maker", taking_order.alias("order_id"), "trade_time", "value")
+    single, repeated = (
+        computed_once(part, "value", value).where("value is not null").withColumn("fill", fill)
+        for part in id_blocks.split_repeats(messages.where(usable))
     )
+    firsts = repeated.groupBy("trade_id", "symbol").agg(F.min("fill").alias("fill"))
+    fills = single.select("symbol", "fill.*").union(firsts.select("symbol", "fill.*"))
     return (
         fills.where(F.col("order_id").isNotNull())
         .groupBy("symbol", "is_buyer_maker", "order_id")

@@ -32,7 +32,7 @@ def raw_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the published frames spread over topics and keys."""
-    return ingest.load_per_topic(ingest.to_records(_classified(spark, data_dir)))
+    return ingest.load_per_topic(ingest.to_records(ingest.route(_classified(spark, data_dir))))
 
 
 def trade_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,26 @@
-"""Spark session settings. Results do not depend on them; speed and file layout do."""
+"""Spark settings. Results do not depend on them; speed and file layout do."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+TUNING = {
     # The default, INT96, carries no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A few symbols have large files and most have tiny ones. With the default charge of 4 MB per
+    # file, the tiny ones would fill most tasks and the large ones would share a single task.
+    "spark.sql.files.openCostInBytes": "128k",
+    # Rows sent to Python are narrow, and any lower limit is checked anew after every single row.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    # A cached micro-batch lives for seconds; compressing it costs more than it saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+_AT_START = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -19,19 +29,26 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     app_name: str = "tickweir", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the recommended settings, overridden by ``settings``."""
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    """A session for the jobs. ``settings`` and those of the cluster take precedence over TUNING."""
+    builder = SparkSession.builder.appName(app_name).config(map={**_AT_START, **(settings or {})})
+    spark = builder.getOrCreate()
+    _apply_unset(spark, TUNING)
+    return spark
 
 
 @contextmanager
-def scoped_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+def tuned(spark: SparkSession, defaults: Mapping[str, str] = TUNING) -> Iterator[None]:
     """For the length of a ``with`` block, apply those ``defaults`` that the user has not set."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    applied = _apply_unset(spark, defaults)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
+
+
+def _apply_unset(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset

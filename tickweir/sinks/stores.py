@@ -41,6 +41,13 @@ class IndicatorStore(Table):
     The files repeat the symbol, so that it comes back exactly whatever its folder is called.
     """
 
+    # Scores hardly ever repeat, so building dictionaries of them is wasted.
+    options = {
+        **Table.options,
+        "parquet.enable.dictionary#risk_score": "false",
+        "parquet.enable.dictionary#dynamic_threshold": "false",
+    }
+
     def __init__(self, spark: SparkSession, path: str, lineage: str = "message_id bigint"):
         super().__init__(
             spark,

@@ -11,11 +11,12 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickweir.files import Folder
+from tickweir.session import tuned
 
 _INCOMING = "_incoming"
 _REPLACEMENT = f"{_INCOMING}/replacement"
@@ -39,7 +40,8 @@ class Table:
     """
 
     file_format = "parquet"
-    options: Mapping[str, str] = {}
+    # Row groups are the unit in which a file is split among tasks and skipped by filters.
+    options: Mapping[str, str] = {"parquet.block.size": str(16 << 20)}
 
     def __init__(
         self,
@@ -64,7 +66,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by ``rows``."""
-        self._writer(self._as_stored(rows), "static").save(self.path)
+        self._write(self._as_stored(rows), self.path)
 
     def append_once(self, rows: DataFrame, batch: BatchId) -> None:
         """Add the rows of a micro-batch. Running the same batch again adds only what is missing.
@@ -74,7 +76,7 @@ class Table:
         """
         aside = f"{_INCOMING}/{batch.query}"
         if self.folder.read_note(f"{aside}.batch") != str(batch.number):
-            self._writer(self._as_stored(rows), "static").save(f"{self.path}/{aside}")
+            self._write(self._as_stored(rows), f"{self.path}/{aside}")
             self.folder.write_note(f"{aside}.batch", str(batch.number))
         self._move_in(aside, f"batch-{batch.number:010d}-")
 
@@ -92,10 +94,10 @@ class Table:
         pattern = "/".join(f"{n}={choices if n == column else '*'}" for n in self.partitions)
         stored = self.folder.glob(pattern)
         if not stored:
-            self._writer(self._as_stored(rows), "dynamic").save(self.path)
+            self._write(self._as_stored(rows), self.path, "dynamic")
             return
         aside = f"{self.path}/{_REPLACEMENT}"
-        self._writer(self._as_stored(rows), "static").save(aside)
+        self._write(self._as_stored(rows), aside)
         emptied = sorted(set(stored) - set(Folder(self.spark, aside).glob(pattern)))
         self.folder.write_note(_JOURNAL, json.dumps({"emptied": emptied}))
         self.recover()
@@ -106,7 +108,7 @@ class Table:
         if not journal:
             return
         replacement = self._load(f"{self.path}/{_REPLACEMENT}")
-        self._writer(replacement, "dynamic").save(self.path)
+        self._write(replacement, self.path, "dynamic")
         nothing = replacement.drop(*self.partitions).limit(0)
         for partition in json.loads(journal)["emptied"]:
             nothing.write.save(f"{self.path}/{partition}", self.file_format, "overwrite")
@@ -134,13 +136,10 @@ class Table:
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[self.partitions.get(n, F.col(n)).alias(n) for n in self.schema.names])
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        return (
-            rows.write.format(self.file_format)
-            .options(partitionOverwriteMode=overwrite_mode, **self.options)
-            .partitionBy(*self.partitions)
-            .mode("overwrite")
-        )
+    def _write(self, rows: DataFrame, path: str, overwrite_mode: str = "static") -> None:
+        writer = rows.write.options(partitionOverwriteMode=overwrite_mode, **self.options)
+        with tuned(rows.sparkSession):
+            writer.save(path, self.file_format, "overwrite", list(self.partitions))
 
     def _load(self, path: str) -> DataFrame:
         return self.spark.read.load(path, self.file_format, self.schema, **self.options)

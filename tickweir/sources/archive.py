@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A gzip file cannot be split among readers, so none may grow large.
-_LINES_PER_FILE = 200_000
+GZIP_LINES = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": "100000",
+}
 
 
 def write_archive(records: DataFrame, path: str) -> None:
     """Add the payloads of ``records`` to the archive, with line breaks replaced by spaces."""
-    lines = records.where(F.col("payload").isNotNull()).select(
-        "topic", F.regexp_replace("payload", r"[\r\n]", " ").alias("value")
-    )
+    one_line = F.regexp_replace("payload", r"[\r\n]", " ")
+    lines = records.where(F.col("payload").isNotNull()).select("topic", one_line.alias("value"))
     writer = lines.hint("rebalance", "topic").write.mode("append").partitionBy("topic")
-    writer.option("maxRecordsPerFile", _LINES_PER_FILE).text(path, compression="gzip")
+    writer.options(**GZIP_LINES).text(path)
 
 
 def stream_archive(spark: SparkSession, path: str, **options: str) -> DataFrame:

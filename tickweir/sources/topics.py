@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from tickweir import schemas
 from tickweir.files import Folder
 from tickweir.operators import broker
+from tickweir.operators.slicing import Slices
 from tickweir.sinks.stores import folder_name
 from tickweir.sinks.table import BatchId, Table
+from tickweir.sources.archive import GZIP_LINES
 from tickweir.sources.tables import stream_parquet
 
 EARLIEST = "earliest"
@@ -185,21 +187,17 @@ class TopicDump(_FileTopics):
 
 
 class TopicFolders(_FileTopics):
-    """One folder of gzip-compressed JSON lines per topic, written exactly once.
+    """One folder of gzip-compressed text lines per topic, written exactly once.
 
-    Each topic has one partition, and a record's offset is the id that it had before publishing.
-    Reading a folder's files in name order gives its records in arrival order.
+    A line holds topic, offset, append time in epoch microseconds, key and message, separated by
+    tabs; topic and key are URL-encoded. Each topic has one partition, and a record's offset is the
+    id that it had before publishing. A folder's files, in name order, are in arrival order.
     """
 
     def __init__(self, spark: SparkSession, location: str, **options: str):
         super().__init__(spark, location, **options)
-        self._table = _TopicTable(
-            spark,
-            location,
-            "exact_topic string, record_offset bigint, appended_us bigint, record_key string, "
-            "payload string, topic string",
-            {"topic": folder_name(F.col("topic"))},
-        )
+        folders = {"topic": folder_name(F.col("topic"))}
+        self._table = _TopicTable(spark, location, "value string, topic string", folders)
 
     def create(self) -> None:
         self._table.create()
@@ -212,27 +210,35 @@ class TopicFolders(_FileTopics):
 
     def _stream_everything(self) -> DataFrame:
         reader = self.spark.readStream.schema(self._table.schema).options(**self.options)
-        return self._as_records(reader.json(self.location))
+        return self._as_records(reader.text(self.location))
 
     @staticmethod
     def _as_records(lines: DataFrame) -> DataFrame:
-        return lines.select(
-            F.col("exact_topic").alias("topic"),
+        cells = F.col("cells")
+        return lines.select(F.split("value", "\t", 5).alias("cells")).select(
+            F.url_decode(cells[0]).alias("topic"),
             F.lit(0).cast("bigint").alias("partition_id"),
-            "record_offset",
-            F.timestamp_micros("appended_us").alias("appended_at"),
-            "record_key",
-            "payload",
+            cells[1].cast("bigint").alias("record_offset"),
+            F.timestamp_micros(cells[2].cast("bigint")).alias("appended_at"),
+            F.url_decode(cells[3]).alias("record_key"),
+            cells[4].alias("payload"),
         )
 
 
 class _TopicTable(Table):
-    file_format = "json"
-    # A gzip file cannot be split among readers, so none may grow large.
-    options = {"compression": "gzip", "maxRecordsPerFile": "200000"}
+    file_format = "text"
+    options = GZIP_LINES
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
-        """Sorted by range, so that a busy topic is written by many tasks and still in order."""
-        extra = {"exact_topic": F.col("topic"), "appended_us": F.unix_micros("appended_at")}
-        lines = super()._as_stored(rows.withColumns(extra))
-        return lines.orderBy("topic", "appended_us", "record_offset")
+        """Sorted in slices, so that a busy topic is written by many tasks and still in order."""
+        line = F.concat_ws(
+            "\t",
+            F.url_encode("topic"),
+            "record_offset",
+            F.unix_micros("appended_at"),
+            F.url_encode("record_key"),
+            "payload",
+        )
+        filed = rows.withColumn("folder", self.partitions["topic"])
+        in_order = Slices(filed, ["folder"], ["appended_at", "record_offset"]).in_order(filed)
+        return in_order.select(line.alias("value"), F.col("folder").alias("topic"))

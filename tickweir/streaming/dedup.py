@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickweir.operators.messages import arrival, names_a_trade
-from tickweir.session import scoped_defaults
+from tickweir.session import tuned
 from tickweir.sinks.table import Table
 from tickweir.streaming import runner
 
@@ -56,5 +56,5 @@ def start_dedup(
     )
     passing = first_arrivals.union(messages.where(~names_a_trade()).select(*first_arrivals.columns))
     writer = runner.each_batch(passing, table.append_once).outputMode("update")
-    with scoped_defaults(messages.sparkSession, _STATE_ON_DISK):
+    with tuned(messages.sparkSession, _STATE_ON_DISK):
         return runner.launch(writer, "dedup", checkpoint, continuous)

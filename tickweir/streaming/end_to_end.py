@@ -1,11 +1,13 @@
 """Ingest, landing and risk scoring together: from raw frames to both stores."""
 
 from collections import Counter
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweir.operators.delivery import count_side_by_side
+from tickweir.session import tuned
 from tickweir.sources.topics import TopicFolders, Topics
 from tickweir.streaming import runner
 from tickweir.streaming.ingest import start_ingest
@@ -49,19 +51,18 @@ def run_all(
     topics = topics or TopicFolders(frames.sparkSession, layout.topics)
 
     def start(job, name: str, *arguments):
-        return job(*arguments, layout.rejects(name), layout.checkpoint(name), continuous=continuous)
+        folders = layout.rejects(name), layout.checkpoint(name)
+        query = job(*arguments, *folders, continuous=continuous)
+        running.callback(runner.stop, query)
+        return query
 
-    queries = [start(start_ingest, "ingest", frames, topics)]
-    try:
+    with tuned(frames.sparkSession), ExitStack() as running:
+        ingest = start(start_ingest, "ingest", frames, topics)
         if not continuous:
-            queries[0].awaitTermination()
-        queries.append(start(start_landing, "landing", topics, layout.trades))
-        queries.append(start(start_topic_scoring, "scoring", topics, layout.indicators))
-    except BaseException:
-        for query in queries:
-            runner.stop(query)
-        raise
-    return runner.follow(*queries)
+            ingest.awaitTermination()
+        scoring = start(start_topic_scoring, "scoring", topics, layout.indicators)
+        landing = start(start_landing, "landing", topics, layout.trades)
+        return runner.follow(ingest, landing, scoring)
 
 
 def account(spark: SparkSession, layout: Layout, topics: Topics | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from tickweir.sinks.stores import frame_quarantine
 from tickweir.sinks.table import BatchId
 from tickweir.sources.topics import Topics
 from tickweir.streaming import live, runner
-from tickweir.workspace import cached
+from tickweir.workspace import cached, side_by_side
 
 
 def start_ingest(
@@ -29,12 +29,11 @@ def start_ingest(
     destination.create()
 
     def handle(rows: DataFrame, batch: BatchId) -> None:
-        with cached(rows):
-            rejected.append_once(ingest.rejects(rows), batch)
-            destination.publish(ingest.to_records(rows, topic_prefix), batch)
+        with cached(rows), side_by_side(rows.sparkSession) as start:
+            start(rejected.append_once, ingest.rejects(rows), batch)
+            start(destination.publish, ingest.to_records(rows), batch)
 
-    only_if_rejected = F.when(~ingest.is_published(), F.col("payload"))
-    writer = runner.each_batch(_classified(frames).withColumn("payload", only_if_rejected), handle)
+    writer = runner.each_batch(ingest.route(_classified(frames), topic_prefix), handle)
     return runner.launch(writer, "ingest", checkpoint, continuous)
 
 

@@ -9,13 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickweir.defaults import CHECKPOINT_INTERVAL
 from tickweir.operators import alerts, landing, messages, risk
+from tickweir.operators.risk import INDICATOR_COLUMNS
 from tickweir.schemas import ADDRESS_COLUMNS, RECORD_ADDRESS
 from tickweir.sinks.stores import IndicatorStore, alert_store, record_quarantine, trade_store
 from tickweir.sinks.table import BatchId, Table
 from tickweir.sources.topics import ALL_TOPICS, Subscription, Topics
 from tickweir.streaming import runner
 from tickweir.streaming.scorer import DEFAULT_SCORING, Scorer, ScoringSettings
-from tickweir.workspace import cached
+from tickweir.workspace import cached, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -58,10 +59,14 @@ def start_topic_scoring(
     scorer = Scorer(checkpoint, "appended_at", ADDRESS_COLUMNS, settings)
 
     def handle(rows: DataFrame, batch: BatchId) -> None:
-        with cached(rows), scorer.step(rows.where(landing.is_accepted()), batch.number) as step:
-            indicators.append_once(step.scored, batch)
+        with (
+            cached(rows),
+            scorer.step(rows.where(landing.is_accepted()), batch.number) as step,
+            side_by_side(rows.sparkSession) as start,
+        ):
             late = step.late.withColumn("reason", F.lit(LATE))
-            rejected.append_once(landing.rejects(rows).union(landing.rejects(late)), batch)
+            start(indicators.append_once, step.scored, batch)
+            start(rejected.append_once, landing.rejects(rows).union(landing.rejects(late)), batch)
 
     decoded = (
         messages.decode_for_scoring(source.stream(subscription, checkpoint))
@@ -103,21 +108,24 @@ def start_message_scoring(
 
     def handle(rows: DataFrame, batch: BatchId) -> None:
         with (
-            cached(risk.scorable(rows, "arrived_at")) as arrivals,
-            scorer.step(arrivals, batch.number) as step,
-            reusable(step.scored) as scored,
+            scorer.step(risk.scorable(rows, "arrived_at"), batch.number) as step,
+            reusable(step.scored.select("message_id", "z_score", *INDICATOR_COLUMNS)) as scored,
+            side_by_side(rows.sparkSession) as start,
         ):
             if indicators:
-                indicators.append_once(scored, batch)
+                start(indicators.append_once, scored, batch)
             if alert_table:
-                alert_table.append_once(alerts.alerts(scored, rules=settings.rules), batch)
+                start(alert_table.append_once, alerts.alerts(scored, rules=settings.rules), batch)
+            if trades:
+                start(trades.append_once, _as_trades(rows), batch)
             if late:
-                late.append_once(step.late, batch)
+                start(late.append_once, step.late, batch)
             log.info("batch %d: discarded %d late messages", batch.number, step.late.count())
-        if trades:
-            converted = landing.convert_messages(rows).where(F.col("trade").isNotNull())
-            as_sent = F.col("symbol").alias("message_symbol")
-            trades.append_once(converted.select("trade.*", "message_id", as_sent), batch)
 
     writer = runner.each_batch(typed_messages.where(risk.is_scorable()), handle)
     return runner.launch(writer, "message_scoring", checkpoint, continuous, CHECKPOINT_INTERVAL)
+
+
+def _as_trades(typed_messages: DataFrame) -> DataFrame:
+    converted = landing.convert_messages(typed_messages).where(F.col("trade").isNotNull())
+    return converted.select("trade.*", "message_id", F.col("symbol").alias("message_symbol"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickweir.defaults import REFRESH_INTERVAL
-from tickweir.session import scoped_defaults
+from tickweir.session import tuned
 from tickweir.sinks.table import BatchId
 
 log = logging.getLogger(__name__)
@@ -24,10 +24,6 @@ BatchHandler = Callable[[DataFrame, BatchId], None]
 
 _POLL_SECONDS = 1
 
-# A batch is often a few large files among many tiny ones. With Spark's default charge of 4 MB per
-# file, the tiny ones would fill most tasks and the large ones would share a single task.
-_FILE_PACKING = {"spark.sql.files.openCostInBytes": "128k"}
-
 
 def launch(
     writer: DataStreamWriter,
@@ -39,7 +35,7 @@ def launch(
     """Start a query that saves its progress in ``checkpoint`` after every micro-batch."""
     trigger = {"processingTime": interval} if continuous else {"availableNow": True}
     unique_name = f"{name}_{zlib.crc32(checkpoint.encode()):08x}"
-    with scoped_defaults(SparkSession.active(), _FILE_PACKING):
+    with tuned(SparkSession.active()):
         return writer.queryName(unique_name).trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
@@ -69,10 +65,12 @@ def follow(*queries: StreamingQuery) -> Counter:
     tallies = [_Tally(query) for query in queries]
     try:
         running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-            for tally in tallies:
-                tally.update()
+        # File sources plan their reads with the settings of the session that opened them.
+        with tuned(SparkSession.active()):
+            while running:
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+                for tally in tallies:
+                    tally.update()
     finally:
         for tally in tallies:
             stop(tally.query)

@@ -23,7 +23,7 @@ from tickweir.functions import clock
 from tickweir.functions.columns import is_true
 from tickweir.operators import risk
 from tickweir.operators.slicing import Slices, last_rows
-from tickweir.workspace import cached
+from tickweir.workspace import cached, side_by_side
 
 
 class Watermark(Enum):
@@ -84,14 +84,13 @@ class Scorer:
             if self.settings.watermark is Watermark.PER_SYMBOL:
                 stack.enter_context(cached(judged))
             pool = carry.unionByName(self._as_pending(judged.where(~F.col("late"))))
-            pool = self._with_due(pool, number)
+            row_count, newest = pool.agg(F.count("*"), F.unix_seconds(F.max("event_time"))).first()
+            pool = self._with_due(pool, F.timestamp_seconds(F.lit(newest or 0)), number)
             due, waiting = pool.where("due").drop("due"), pool.where("not due").drop("due")
 
-            history = last_rows(due, ["symbol"], self._order, self.settings.rules.lookback)
-            next_carry = history.withColumn("scored", F.lit(True)).unionByName(waiting)
-            next_carry.hint("rebalance").write.parquet(self._carry_path(number), mode="overwrite")
-
-            scored = risk.score(due, self.tie_breakers, self.settings.rules)
+            start = stack.enter_context(side_by_side(arrivals.sparkSession))
+            start(self._save_carry, due, waiting, number)
+            scored = risk.score(due, self.tie_breakers, self.settings.rules, row_count)
             yield Step(scored.where(~F.col("scored")), judged.where("late"))
 
     @property
@@ -105,6 +104,11 @@ class Scorer:
     def _carry_path(self, number: int) -> str:
         return f"{self.checkpoint}/carry/{number % 2}"
 
+    def _save_carry(self, due: DataFrame, waiting: DataFrame, number: int) -> None:
+        history = last_rows(due, ["symbol"], self._order, self.settings.rules.lookback)
+        carry = history.withColumn("scored", F.lit(True)).unionByName(waiting)
+        carry.hint("rebalance").write.parquet(self._carry_path(number), mode="overwrite")
+
     def _load_carry(self, like: DataFrame, number: int) -> DataFrame:
         if number < 0:
             return like.limit(0)
@@ -118,7 +122,8 @@ class Scorer:
     def _with_lateness(self, arrivals: DataFrame, carry: DataFrame) -> DataFrame:
         """Add ``late`` to the batch's trades."""
         if self.settings.watermark is Watermark.SHARED_STRICT:
-            return arrivals.withColumn("late", self._is_behind(F.lit(clock.newest(carry, "event_time"))))
+            newest_before = F.lit(clock.newest(carry, "event_time"))
+            return arrivals.withColumn("late", self._is_behind(newest_before))
 
         if self.settings.watermark is Watermark.SHARED:
             place = F.struct(*self._order)
@@ -132,10 +137,10 @@ class Scorer:
             ranked = by_arrival.with_max_before(arrivals, "event_time", "newest_before")
         return ranked.join(marks, "symbol", "left").select(*arrivals.columns, late.alias("late"))
 
-    def _with_due(self, pool: DataFrame, number: int) -> DataFrame:
+    def _with_due(self, pool: DataFrame, newest: Column, number: int) -> DataFrame:
         """Add ``due``: whether the watermark after this batch has passed a trade."""
         if self.settings.watermark is not Watermark.PER_SYMBOL:
-            return pool.withColumn("due", self._is_behind(F.lit(clock.newest(pool, "event_time"))))
+            return pool.withColumn("due", self._is_behind(newest))
         # Stored, the marks have a known size, and Spark can broadcast them if they are small.
         path = f"{self.checkpoint}/marks/{number % 2}"
         marks = pool.groupBy("symbol").agg(F.max("event_time").alias("mark"))

@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tickweir.session import tuned
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -32,9 +36,11 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, so a costly result that is used several times is computed once. It also
     tells Spark the true size, so a join broadcasts the result only if it is really small.
     """
-    path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = scratch_folder(spark, label)
+    with tuned(spark):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -45,3 +51,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., None]]:
+    """Yield ``start(action, *arguments)``, which runs independent Spark actions at the same time.
+
+    The block ends once all of them have, and raises the first failure among them.
+    """
+    started = []
+    with ThreadPoolExecutor() as pool:
+
+        def start(action: Callable, *arguments) -> None:
+            started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+
+        yield start
+    for action in started:
+        action.result()
