@@ -115,7 +115,7 @@ def drop_replays(trades: DataFrame) -> DataFrame:
         .select("symbol", "trade_id", "kept.*", "copies")
         .withColumn("day", clock.utc_day("traded_at"))
         .hint("rebalance", "day")
-        .drop("day")
+        .select(*TRADE_COLUMNS, "copies")
     )
     single = single.select(*TRADE_COLUMNS, F.lit(1).cast("bigint").alias("copies"))
     return single.unionByName(kept)

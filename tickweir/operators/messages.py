@@ -1,6 +1,5 @@
 """The ten-field trade message: its JSON form, its typed form, and the topic it belongs to."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
