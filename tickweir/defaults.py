@@ -19,3 +19,6 @@ REFRESH_INTERVAL = "5 seconds"
 # How far event time may run backwards in a stream, and how often the risk job saves its progress.
 LATENESS_SECONDS = 1
 CHECKPOINT_INTERVAL = "10 seconds"
+
+# How long a failed streaming job waits before it starts again.
+RETRY_PAUSE_SECONDS = 5

@@ -1,5 +1,7 @@
 """Small file operations on whichever file system Spark reads and writes."""
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,11 @@ class Folder:
         """Whether the path names a single file instead of a folder."""
         return self._system.isFile(self._root)
 
+    def contains(self, uri: str) -> bool:
+        """Whether a file, as ``DataFrame.inputFiles`` names it, lies in the folder."""
+        ours, theirs = urlsplit(self._root.toUri().toString()), urlsplit(uri)
+        return ours.netloc == theirs.netloc and f"{theirs.path}/".startswith(f"{ours.path}/")
+
     def glob(self, pattern: str) -> list[str]:
         """The names that match ``pattern``, sorted."""
         prefix = len(self._root.toString()) + 1

@@ -19,7 +19,7 @@ def is_true(condition: Column) -> Column:
 
 
 def filled(template: str, *values: ColumnOrName) -> Column:
-    """``template`` with each ``%s`` replaced. ``format_string`` would parse it anew for every row."""
+    """``template`` with each ``%s`` replaced. ``format_string`` would parse it for every row."""
     first, *others = template.split("%s")
     pieces = [F.lit(first)]
     for value, text in zip(values, others, strict=True):

@@ -5,9 +5,8 @@ and overlooks text after the closing brace. Instead, the members of an object ar
 their JSON texts. A token shows its type in its spelling (``"5"``, ``5``, ``5.0``, ``null``) and is
 SQL null only if its key is absent.
 
-``tokens_of`` gets them from any document, through Spark's variant type. Nearly all messages share one
-layout, though, and for those ``split_members`` and ``cut_tokens`` give the same at a fifth of the
-cost.
+``tokens_of`` gets them from any document, through Spark's variant type. Nearly all messages share
+one layout, though, and those can simply be split at their commas, at a fraction of the cost.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,14 +15,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickweir.functions.columns import bind, is_true
-from tickweir.functions.numbers import finite_decimal
 
-# Values that are safe to cut out of a text: strings hold no quotes, commas or escapes.
-PLAIN_VALUES = {
-    "string": r'"[\--\[\]-\x{D7FF}]*"',
-    "bigint": "[1-9][0-9]{0,17}",
-    "boolean": "(?:true|false)",
-}
+# Values that are safe to cut out of a text: their strings hold none of " , : \ }
+PLAIN_VALUE = r'(?:"[ !#-+\--9;-\[\]-|~-\x{D7FF}]*"|-?(?:[1-9]\d*|0)(?:\.\d+)?|true|false|null)'
+
+# Narrower kinds of plain values, which are quicker to recognize.
+WORD = r'"\w*"'
+QUOTED_DIGITS = '"[.-9]*"'
+POSITIVE_INTEGER = r"[1-9]\d*"
+FLAG = "(?:true|false)"
 
 
 def parse(text: Column) -> Column:
@@ -57,25 +57,19 @@ def tokens_of(document: Column, keys: Sequence[str], path: str = "$") -> Column:
     return bind(F.try_variant_get(document, path, "map<string,variant>"), pick)
 
 
-def object_layout(types: Mapping[str, str]) -> str:
-    """A regular expression for plain values under exactly these keys, compact or with spaces."""
+def object_layout(values: Mapping[str, str]) -> str:
+    """A regular expression for an object of exactly these keys and values, compact or spaced."""
     spellings = [
-        f",{space}".join(f'"{key}":{space}{PLAIN_VALUES[kind]}' for key, kind in types.items())
+        f",{space}".join(f'"{key}":{space}{value}' for key, value in values.items())
         for space in ("", " ")
     ]
     return rf"\{{(?:{'|'.join(spellings)})\}}"
 
 
-def split_members(text: Column, layout: str) -> Column:
-    """The parts of ``text`` between its commas; null unless all of it matches ``layout``."""
-    return F.when(text.rlike(rf"\A{layout}\z"), F.split(text, ","))
-
-
-def cut_tokens(members: Column, count: int) -> Column:
-    """The tokens in the last ``count`` of the ``split_members``. The very last is no string."""
-    parts = [F.element_at(members, place) for place in range(-count, 0)]
-    parts[-1] = F.substring_index(parts[-1], "}", 1)
-    return F.array(*[F.ltrim(F.substring_index(part, '":', -1)) for part in parts])
+def member_token(member: Column, is_last: bool) -> Column:
+    """The token in one comma-separated part of a text of plain values."""
+    token = F.substring_index(member, ":", -1)
+    return F.ltrim(F.substring_index(token, "}", 1) if is_last else token)
 
 
 def is_string(token: Column) -> Column:
@@ -110,11 +104,6 @@ def unquoted(token: Column) -> Column:
     return F.coalesce(string(token), token)
 
 
-def decimal(token: Column) -> Column:
-    """The finite double in a bare or quoted number, else null."""
-    return finite_decimal(unquoted(token))
-
-
 def truthy(token: Column) -> Column:
     """False if a token is absent, null, false, zero or empty. The string "false" is true."""
     zero = is_number(token) & (token.try_cast("double") == 0)

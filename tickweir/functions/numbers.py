@@ -22,6 +22,12 @@ def finite_decimal(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_USUAL) | (text.rlike(_DECIMAL) & finite), number)
 
 
+def rounded(number: ColumnOrName, decimals: int) -> Column:
+    """A non-negative number rounded half up. ``round`` would build a big decimal for every row."""
+    scale = 10**decimals
+    return F.floor(as_column(number) * scale + 0.5) / scale
+
+
 def is_integer_text(text: Column) -> Column:
     """Whether a text spells a whole number of any size (sign and outer spaces allowed)."""
     return text.rlike(_INTEGER)

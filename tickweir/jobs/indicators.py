@@ -18,11 +18,14 @@ def rebuild(
     store: IndicatorStore, messages: DataFrame, rules: risk.RiskRules = risk.DEFAULT_RULES
 ) -> None:
     """Replace the whole store by the indicators of ``messages``."""
-    store.overwrite(risk.score(risk.scorable(messages), rules=rules))
+    store.overwrite(risk.score_messages(messages, rules=rules))
 
 
 def backfill_day(
-    store: IndicatorStore, messages: DataFrame, day: date, rules: risk.RiskRules = risk.DEFAULT_RULES
+    store: IndicatorStore,
+    messages: DataFrame,
+    day: date,
+    rules: risk.RiskRules = risk.DEFAULT_RULES,
 ) -> None:
     """Recompute one UTC day and replace it in the store, leaving all other days as they are.
 
@@ -31,7 +34,8 @@ def backfill_day(
     """
     start_ms = (day - clock.EPOCH.date()).days * _MS_PER_DAY
     trades, time = risk.scorable(messages), F.col("trade_time")
-    past = last_rows(trades.where(time < start_ms), ["symbol"], ["trade_time", "message_id"], rules.lookback)
+    order = ["trade_time", "message_id"]
+    past = last_rows(trades.where(time < start_ms), ["symbol"], order, rules.lookback)
     of_day = trades.where((time >= start_ms) & (time < start_ms + _MS_PER_DAY))
     scored = risk.score(of_day.union(staged(past, "warm-up")), rules=rules)
     store.replace_partitions(scored.where(time >= start_ms), DAY, [day])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickweir.functions import clock
 from tickweir.operators import id_blocks, landing, rollups
-from tickweir.operators.messages import arrival
+from tickweir.operators.messages import ARRIVAL_ORDER, arrival
 from tickweir.schemas import TRADE_COLUMNS
 from tickweir.sinks.stores import DAY, rollup_store, trade_store
 from tickweir.sinks.table import Table
@@ -19,15 +19,21 @@ def merge_messages(table: Table, messages: DataFrame, quarantine: str) -> list[d
 
     The last arrival of a trade replaces all stored rows of it, on whichever days they lie. Days
     whose content would come out the same are not written, so merging the same messages again
-    changes nothing. Messages that cannot land, or name no trade, are written to ``quarantine``.
+    changes nothing. Messages that cannot land, or name no trade, are added to ``quarantine``.
     """
     table.recover()
-    converted = landing.convert_messages(messages)
     usable = F.col("trade.trade_id").isNotNull()
+    judged = landing.convert_messages(messages).select(
+        "trade.*",
+        *ARRIVAL_ORDER,
+        usable.alias("usable"),
+        F.when(~usable, F.struct(*messages.columns)).alias("message"),
+    )
+    judged = staged(judged, "arrivals")
+    rejected = Table(table.spark, quarantine, messages.schema)
     with side_by_side(table.spark) as start:
-        start(Table(table.spark, quarantine, messages.schema).overwrite, converted.where(~usable))
-        arrivals = converted.where(usable).select("trade.*", arrival().alias("arrival"))
-        winners = _last_arrivals(staged(arrivals, "arrivals"))
+        start(rejected.append_new, judged.where("not usable").select("message.*"), "message_id")
+        winners = _last_arrivals(judged.where("usable"))
 
     stored = id_blocks.with_membership(table.read(), id_blocks.present(winners), "_replaced")
     days = _changed_days(stored.where("_replaced"), winners)
@@ -38,7 +44,7 @@ def merge_messages(table: Table, messages: DataFrame, quarantine: str) -> list[d
 
 
 def rewrite_without_replays(trades: DataFrame, output: str) -> Table:
-    """Write a copy of ``trades`` with one row per trade, replacing any earlier one at ``output``."""
+    """Write ``trades`` with one row per trade to ``output``, replacing any earlier such copy."""
     table = trade_store(trades.sparkSession, output, "copies bigint")
     table.overwrite(landing.drop_replays(trades))
     return table
@@ -52,15 +58,15 @@ def store_rollups(trades: DataFrame, output: str) -> Table:
 
 
 def export_lines(trades: DataFrame, output: str) -> DataFrame:
-    """Write the trades as line-protocol text files, and return them with their lines."""
+    """Write the trades as line protocol into a new folder, and return them with their lines."""
     rendered = landing.line_protocol(trades)
-    rendered.select("line").write.mode("overwrite").text(output)
+    rendered.select("line").write.text(output)
     return rendered
 
 
 def _last_arrivals(arrivals: DataFrame) -> DataFrame:
     single, suspects = id_blocks.split_repeats(arrivals)
-    last = F.max_by(F.struct(*TRADE_COLUMNS), "arrival").alias("trade")
+    last = F.max_by(F.struct(*TRADE_COLUMNS), arrival()).alias("trade")
     winners = suspects.groupBy("trade_id", "symbol").agg(last).select("trade.*")
     return single.select(*TRADE_COLUMNS).union(staged(winners.orderBy("traded_at"), "winners"))
 

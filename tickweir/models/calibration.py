@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweir.functions import clock
+from tickweir.functions.numbers import rounded
 
 
 def risk_limits(scored: DataFrame, test_day: date, percentile: int = 99) -> DataFrame:
@@ -17,7 +18,7 @@ def risk_limits(scored: DataFrame, test_day: date, percentile: int = 99) -> Data
     in_test = clock.utc_day("event_time") >= F.lit(test_day)
     histogram = (
         scored.where(F.col("risk_score").isNotNull())
-        .groupBy("symbol", F.round("risk_score", 3).alias("score"))
+        .groupBy("symbol", rounded("risk_score", 3).alias("score"))
         .agg(F.count_if(~in_test).alias("train"), F.count_if(in_test).alias("test"))
     )
     symbol = Window.partitionBy("symbol")

@@ -26,13 +26,14 @@ def fit(trades: DataFrame, min_pairs: int = 10) -> DataFrame:
     y_varies = F.min("move") < F.max("move")
     covariance = F.covar_pop("imbalance", "move")
     slope = F.when(x_varies, F.try_divide(covariance, F.var_pop("imbalance")))
+    reverse_slope = F.try_divide(covariance, F.var_pop("move"))
     return (
         pairs.groupBy("symbol")
         .agg(
             F.count("*").alias("pair_count"),
             slope.alias("slope"),
             (F.avg("move") - slope * F.avg("imbalance")).alias("intercept"),
-            F.when(y_varies, slope * F.try_divide(covariance, F.var_pop("move"))).alias("r_squared"),
+            F.when(y_varies, slope * reverse_slope).alias("r_squared"),
         )
         .where(F.col("pair_count") >= min_pairs)
     )
@@ -44,18 +45,26 @@ def _minutes(trades: DataFrame) -> DataFrame:
     The median is read off the running count of a price histogram. Unlike Spark's ``median``, this
     never holds all prices of a minute in memory.
     """
-    used = trades.where((F.col("price") > 0) & (F.col("quantity") > 0)).withColumn(
-        "bucket_start", clock.bucket_start("traded_at", clock.MINUTE)
+    minute = clock.bucket_start("traded_at", clock.MINUTE).alias("bucket_start")
+    histogram = staged(
+        trades.where((F.col("price") > 0) & (F.col("quantity") > 0))
+        .groupBy(minute, "symbol", "price")
+        .agg(
+            F.count("*").alias("at_price"),
+            F.zeroifnull(market.side_volume(market.BUYING)).alias("bought"),
+            F.zeroifnull(market.side_volume(market.SELLING)).alias("sold"),
+        ),
+        "histogram",
     )
-    bought, sold = (F.zeroifnull(market.side_volume(s)) for s in (market.BUYING, market.SELLING))
-    totals = used.groupBy(*_MINUTE).agg(
-        (F.count("*") / 2).alias("half"), ((bought - sold) / (bought + sold)).alias("imbalance")
+    bought, sold = F.sum("bought"), F.sum("sold")
+    totals = histogram.groupBy(*_MINUTE).agg(
+        (F.sum("at_price") / 2).alias("half"),
+        ((bought - sold) / (bought + sold)).alias("imbalance"),
     )
-    histogram = used.groupBy(*_MINUTE, "price").agg(F.count("*").alias("at_price"))
-    below = F.col("below")
+    counts, below = histogram.drop("bought", "sold"), F.col("below")
     return (
-        Slices(used, _MINUTE, ["price"])
-        .with_sum_before(histogram, "at_price", "below")
+        Slices(counts, _MINUTE, ["price"])
+        .with_sum_before(counts, "at_price", "below")
         .join(staged(totals, "minutes"), _MINUTE)
         .where(F.col("half").between(below, below + F.col("at_price")))
         .groupBy(*_MINUTE, "imbalance")

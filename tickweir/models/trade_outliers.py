@@ -62,10 +62,9 @@ def _features(messages: DataFrame) -> DataFrame:
     scorable = risk.scorable(messages, finite_decimal("quantity").alias("quantity"))
     size = F.log("price") + F.log("quantity")
     trades = computed_once(scorable, "size", size).where("size is not null").drop("quantity")
-    trades = staged(trades, "trades")
     wait_ms = F.col("trade_time") - F.col("previous_time")
     return (
-        Slices(trades, ["symbol"], ["trade_time", "message_id"])
+        Slices(trades, ["symbol"], ["trade_time", "message_id"], row_count=messages.count())
         .with_previous(trades, {"previous_price": "price", "previous_time": "trade_time"})
         .select(
             "message_id",

@@ -55,8 +55,8 @@ def held_out_errors(forecasts: DataFrame) -> Errors:
     def error(column: str) -> Column:
         return F.avg(F.pow(F.log(F.col(column) / F.col("volatility")), 2))
 
-    held_out = forecasts.where("held_out")
-    return Errors(*held_out.agg(F.count("*"), error("forecast"), error("previous_volatility")).first())
+    figures = F.count("*"), error("forecast"), error("previous_volatility")
+    return Errors(*forecasts.where("held_out").agg(*figures).first())
 
 
 def _examples(trades: DataFrame) -> DataFrame:

@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A volatility that lies exactly on a step may be computed a hair below it, depending on the order in
+# which the prices were added up. This much relative slack keeps its color from flickering.
+ROUNDING_SLACK = {"volatility": 1e-9}
+
 
 def with_band(rows: DataFrame, band_steps: DataFrame, metric: str) -> DataFrame:
     """Add ``band``: the color of the highest step that the column ``metric`` reaches.
@@ -16,7 +20,7 @@ def with_band(rows: DataFrame, band_steps: DataFrame, metric: str) -> DataFrame:
         .groupBy("symbol")
         .agg(F.collect_list(F.struct("step_from", "step_id", "color")).alias("steps"))
     )
-    value = F.col(metric)
+    value = F.col(metric) * (1 + ROUNDING_SLACK.get(metric, 0))
     reached = F.filter("steps", lambda step: F.coalesce(step.step_from, value) <= value)
     return (
         rows.join(ladders, "symbol", "left")

@@ -59,7 +59,7 @@ def committed_offsets(commits: DataFrame) -> DataFrame:
 
 
 def resume_positions(records: DataFrame, committed: DataFrame) -> DataFrame:
-    """Where one group goes on in each partition: at its position, or at the end if that is unusable."""
+    """Where one group goes on in each partition: at its position if usable, else at the end."""
     position = F.col("committed_offset")
     usable = position.between(F.col("first_offset"), F.col("end_offset"))
     return (

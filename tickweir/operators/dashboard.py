@@ -1,7 +1,8 @@
 """All panel series at once, and the figures that their legends show."""
 
+import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -44,13 +45,12 @@ class View:
     start: datetime | None = None
     end: datetime | None = None
 
-    def in_range(self, trades: DataFrame) -> DataFrame:
-        """The trades of all symbols in the range. Its ends are constants that reach the scan."""
-        start = self.start
-        if start is None:
-            end = self.end or clock.newest(trades, "traded_at")
-            start = end and end - timedelta(seconds=DEFAULT_RANGE_SECONDS)
-        return panels.Selection(start=start, end=self.end).apply(trades)
+    def pinned(self, trades: DataFrame) -> "View":
+        """The view with its start filled in, as a constant that lets scans skip older data."""
+        if self.start is not None:
+            return self
+        end = self.end or _newest_trade_time(trades) or clock.EPOCH
+        return replace(self, start=end - timedelta(seconds=DEFAULT_RANGE_SECONDS))
 
 
 DEFAULT_VIEW = View()
@@ -58,7 +58,8 @@ DEFAULT_VIEW = View()
 
 def refresh(trades: DataFrame, view: View = DEFAULT_VIEW) -> DataFrame:
     """Every point that the dashboard draws. The last prices ignore the time range."""
-    last_prices = panels.last_price(panels.Selection(view.symbols).apply(trades)).select(
+    view = view.pinned(trades)
+    last_prices = _last_prices(trades, view).select(
         F.lit("last_price").alias("series"),
         "symbol",
         F.col("traded_at").alias("point_time"),
@@ -78,7 +79,7 @@ def legends(trades: DataFrame, view: View = DEFAULT_VIEW) -> DataFrame:
         for reducer, column in _SUMMARY_COLUMN.items()
     ]
     return (
-        _summarize(_ranged_points(trades, view))
+        _summarize(_ranged_points(trades, view.pinned(trades)))
         .select("series", "symbol", F.inline(F.array(*figures)))
         .where("shown")
         .drop("shown")
@@ -101,9 +102,27 @@ def series_summary(trades: DataFrame) -> DataFrame:
     )
 
 
+def _newest_trade_time(trades: DataFrame) -> datetime | None:
+    """In a table partitioned by day, only the newest day that has trades is opened."""
+    if "day" in trades.columns:
+        days = {day for name in trades.inputFiles() for day in re.findall(r"/day=([\d-]+)/", name)}
+        for day in sorted(days, reverse=True):
+            if newest := clock.newest(trades.where(F.col("day") == day), "traded_at"):
+                return newest
+    return clock.newest(trades, "traded_at")
+
+
+def _last_prices(trades: DataFrame, view: View) -> DataFrame:
+    """The history before the range is searched only for symbols that have not traded since."""
+    since = panels.Selection(view.symbols, view.start).apply(trades)
+    active = since.agg(F.collect_set("symbol")).first()[0]
+    quiet = panels.Selection([symbol for symbol in view.symbols if symbol not in active])
+    return panels.last_price(since.union(quiet.apply(trades)))
+
+
 def _ranged_points(trades: DataFrame, view: View) -> DataFrame:
     """The points of all series that follow the time range."""
-    recent = view.in_range(trades)
+    recent = panels.Selection(start=view.start, end=view.end).apply(trades)
     shown = F.col("symbol").isin(list(view.symbols))
     no_symbol = F.lit(None).cast("string")
     per_trade = _unstack(

@@ -1,21 +1,19 @@
 """Checks on delivery: which trades came late, twice or not at all, and when the feed was down."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweir.defaults import LATENESS_SECONDS, UNKNOWN_SYMBOL
 from tickweir.functions import clock
 from tickweir.operators import id_blocks
-from tickweir.operators.messages import arrival, names_a_trade
+from tickweir.operators.messages import ARRIVAL_ORDER, arrival
 from tickweir.operators.risk import is_scorable
 from tickweir.operators.slicing import Slices
 from tickweir.workspace import staged
 
-ARRIVAL_ORDER = ("arrived_at", "message_id")
-
 
 def late_messages(messages: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """The messages that arrive at or behind their symbol's watermark, and by how much."""
@@ -24,10 +22,11 @@ def late_messages(messages: DataFrame, lateness_seconds: int = LATENESS_SECONDS)
     )
     behind = F.unix_seconds("watermark_at") - F.unix_seconds("event_time")
     return (
-        Slices(events, ["symbol"], ARRIVAL_ORDER)
+        Slices(events, ["symbol"], ARRIVAL_ORDER, row_count=messages.count())
         .with_max_before(events, "event_time", "newest_before")
         .withColumn("watermark_at", clock.plus_seconds("newest_before", -lateness_seconds))
-        .select("message_id", "symbol", "event_time", "watermark_at", behind.alias("seconds_behind"))
+        .withColumn("seconds_behind", behind)
+        .select("message_id", "symbol", "event_time", "watermark_at", "seconds_behind")
         .where(F.col("seconds_behind") >= 0)
     )
 
@@ -88,29 +87,50 @@ def trade_id_gaps(trades: DataFrame) -> DataFrame:
 
 
 def reconcile(messages: DataFrame, trades: DataFrame) -> DataFrame:
-    """Per symbol and hour, the trades that are in the stream, in the table, or in both."""
+    """Per symbol and hour, the trades that are in the stream, in the table, or in both.
+
+    Each side is reduced to one id bitmap per hour. A trade counts for the first hour that shows it.
+    """
     key = [F.upper("symbol").alias("symbol"), "trade_id"]
-    streamed = messages.where(names_a_trade() & clock.is_storable_ms("trade_time")).select(
-        *key, F.timestamp_millis("trade_time").alias("at"), F.lit(False).alias("landed")
+    streamed = messages.where(clock.is_storable_ms("trade_time")).select(
+        *key, F.timestamp_millis("trade_time").alias("traded_at")
     )
-    landed = trades.where(names_a_trade()).select(
-        *key, F.col("traded_at").alias("at"), F.lit(True).alias("landed")
+    landed = trades.select(*key, "traded_at")
+    hour = clock.bucket_start("traded_at", clock.HOUR).alias("bucket_start")
+    sets = {
+        "streamed": id_blocks.present(streamed, hour),
+        "landed": id_blocks.present(landed, hour),
+        "repeated": id_blocks.repeated(landed),
+    }
+    bitmaps = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        [ids.withColumn(name, F.col("bits")) for name, ids in sets.items()],
     )
-    in_stream, landings = F.col("in_stream"), F.col("landings")
+
+    by_hour = Window.partitionBy(*id_blocks.BLOCK).orderBy(F.asc_nulls_last("bucket_start"))
+    earlier = by_hour.rowsBetween(Window.unboundedPreceding, -1)
+    ever = by_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def without(ids: str, others: Column) -> Column:
+        return F.col(ids).bitwiseAND(F.bitwise_not(others))
+
+    def new_among(ids: Column) -> Column:
+        return F.sum(F.bit_count(F.col("new").bitwiseAND(ids)))
+
     return (
-        streamed.unionByName(landed)
-        .groupBy("symbol", "trade_id")
-        .agg(
-            F.min("at").alias("at"),
-            F.bool_or(~F.col("landed")).alias("in_stream"),
-            F.count_if("landed").alias("landings"),
+        bitmaps.select(
+            "symbol",
+            "bucket_start",
+            without("bits", F.zeroifnull(F.bit_or("bits").over(earlier))).alias("new"),
+            *[F.zeroifnull(F.bit_or(name).over(ever)).alias(name) for name in sets],
         )
-        .groupBy("symbol", clock.bucket_start("at", clock.HOUR).alias("bucket_start"))
+        .where(F.col("new") != 0)
+        .groupBy("symbol", "bucket_start")
         .agg(
-            F.count_if(in_stream & (landings > 0)).alias("in_both"),
-            F.count_if(landings == 0).alias("only_in_messages"),
-            F.count_if(~in_stream).alias("only_in_table"),
-            F.count_if(landings > 1).alias("landed_repeatedly"),
+            new_among(F.col("streamed").bitwiseAND(F.col("landed"))).alias("in_both"),
+            new_among(without("streamed", F.col("landed"))).alias("only_in_messages"),
+            new_among(without("landed", F.col("streamed"))).alias("only_in_table"),
+            new_among(F.col("repeated")).alias("landed_repeatedly"),
         )
     )
 

@@ -8,29 +8,24 @@ the trades, and none of their values. Scattered ids make the sets larger but no
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweir.functions.columns import is_true
+from tickweir.functions.columns import ColumnOrName, is_true
 from tickweir.operators.messages import names_a_trade
 from tickweir.workspace import staged
 
-_BLOCK = ["symbol", "block"]
+BLOCK = ["symbol", "block"]
+
 _PLACE_BITS = 6
 
 
-def present(trades: DataFrame) -> DataFrame:
-    """The set of the ids in ``trades``."""
-    return _blocks(trades).select(*_BLOCK, "bits")
+def present(trades: DataFrame, *by: ColumnOrName) -> DataFrame:
+    """The set of the ids in ``trades``, or one set for each of the groups ``by``."""
+    return _blocks(trades, *by).drop("odd", "rows")
 
 
 def repeated(trades: DataFrame) -> DataFrame:
-    """A set with every id that occurs more than once, and perhaps some of its neighbors.
-
-    Ids that occur an even number of times cancel out under XOR. If one more row for each of them
-    accounts for all rows of a block, they are its only repeats; otherwise all of it is suspect.
-    """
-    even = F.col("bits").bitwiseXOR(F.col("odd"))
-    surplus = F.col("rows") - F.bit_count("bits")
-    suspects = F.when(surplus == F.bit_count(even), even).otherwise(F.col("bits"))
-    return _blocks(trades).where(surplus > 0).select(*_BLOCK, suspects.alias("bits"))
+    """The set of the ids that occur more than once."""
+    _, suspects = split_repeats(trades)
+    return present(suspects.groupBy("trade_id", "symbol").count().where(F.col("count") > 1))
 
 
 def with_membership(trades: DataFrame, ids: DataFrame, name: str) -> DataFrame:
@@ -56,14 +51,26 @@ def split_repeats(
     ``matchable`` narrows the search for copies to some symbols.
     """
     searched = trades if matchable is None else trades.where(matchable)
-    marked = with_membership(trades, repeated(searched), "_suspect")
+    marked = with_membership(trades, _suspects(searched), "_suspect")
     return marked.where("not _suspect").drop("_suspect"), marked.where("_suspect").drop("_suspect")
 
 
-def _blocks(trades: DataFrame) -> DataFrame:
+def _suspects(trades: DataFrame) -> DataFrame:
+    """A set with every id that occurs more than once, and perhaps some of its neighbors.
+
+    Ids that occur an even number of times cancel out under XOR. If one more row for each of them
+    accounts for all rows of a block, they are its only repeats; otherwise all of it is suspect.
+    """
+    even = F.col("bits").bitwiseXOR(F.col("odd"))
+    surplus = F.col("rows") - F.bit_count("bits")
+    suspects = F.when(surplus == F.bit_count(even), even).otherwise(F.col("bits"))
+    return _blocks(trades).where(surplus > 0).select(*BLOCK, suspects.alias("bits"))
+
+
+def _blocks(trades: DataFrame, *by: ColumnOrName) -> DataFrame:
     return (
         trades.where(names_a_trade())
-        .groupBy("symbol", _block().alias("block"))
+        .groupBy("symbol", _block().alias("block"), *by)
         .agg(
             F.bit_or(_bit()).alias("bits"),
             F.bit_xor(_bit()).alias("odd"),
@@ -73,7 +80,7 @@ def _blocks(trades: DataFrame) -> DataFrame:
 
 
 def _with_bits(trades: DataFrame, ids: DataFrame) -> DataFrame:
-    return trades.withColumn("block", _block()).join(staged(ids, "ids"), _BLOCK, "left")
+    return trades.withColumn("block", _block()).join(staged(ids, "ids"), BLOCK, "left")
 
 
 def _is_in(bits: Column) -> Column:

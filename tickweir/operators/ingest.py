@@ -25,19 +25,19 @@ OTHER_ERROR = "other_error"
 # A trade is published only if it has these keys; their values may be null.
 REQUIRED_FIELDS = ("price", "quantity", "trade_time")
 
+_USUAL_ENVELOPE = rf'\{{"stream": ?{json_values.PLAIN_VALUE}, ?"data": ?%s\}}'
+
 
 def classify(frames: DataFrame) -> DataFrame:
     """Add each frame's ``outcome`` and the tokens of its trade."""
-    types = {field.feed_key: field.sql_type for field in FIELDS}
-    stream, trade = json_values.PLAIN_VALUES["string"], json_values.object_layout(types)
-    layout = rf'\{{"stream":{stream},"data":{trade}\}}'
+    keys = [field.feed_key for field in FIELDS]
     document = json_values.parse(F.col("payload"))
 
     def enveloped_trade(envelope: Column) -> Column:
-        tokens = json_values.tokens_of(envelope, list(types), "$.data")
+        tokens = json_values.tokens_of(envelope, keys, "$.data")
         return F.when(json_values.has_key(envelope, "stream"), tokens)
 
-    parsed = messages.with_tokens(frames, layout, bind(document, enveloped_trade))
+    parsed = messages.with_tokens(frames, keys, bind(document, enveloped_trade), _USUAL_ENVELOPE)
     outcome = F.when(is_readable(), _trade_outcome()).otherwise(bind(document, _stray_outcome))
     return computed_once(parsed, "outcome", outcome)
 
@@ -80,7 +80,7 @@ def rejects(classified: DataFrame) -> DataFrame:
 
 def count_outcomes(classified: DataFrame, *by: Column) -> DataFrame:
     """The number of frames per outcome, within the groups ``by``."""
-    return classified.groupBy(*by, "outcome").agg(F.count("*").alias("frame_count"))
+    return classified.groupBy("outcome", *by).agg(F.count("*").alias("frame_count"))
 
 
 def load_per_topic(records: DataFrame) -> DataFrame:

@@ -30,8 +30,8 @@ def coerce(records: DataFrame) -> DataFrame:
     time_text = json_values.unquoted(time)
     values = {
         "symbol": _if_present("symbol", F.upper(messages.typed_field("symbol")), UNKNOWN_SYMBOL),
-        "price": _if_present("price", json_values.decimal(token("price")), 0.0),
-        "quantity": _if_present("quantity", json_values.decimal(token("quantity")), 0.0),
+        "price": _if_present("price", F.col("price"), 0.0),
+        "quantity": _if_present("quantity", F.col("quantity"), 0.0),
         "is_buyer_maker": json_values.truthy(token("is_buyer_maker")).cast("int"),
         "trade_id": messages.typed_field("trade_id"),
         "millis": F.when(json_values.is_number(time) | is_integer_text(time_text), time_text),
@@ -45,7 +45,7 @@ def coerce(records: DataFrame) -> DataFrame:
         .when(F.col("symbol").isNull() | F.col("traded_at").isNull(), WRITE_FAILED)
     )
     trades = (
-        messages.parse(records)
+        messages.with_numbers(messages.parse(records), "price", "quantity")
         .withColumns(values)
         .withColumn("traded_at", _if_present("trade_time", sent_at, F.col("appended_at")))
     )

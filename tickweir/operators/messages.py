@@ -1,5 +1,7 @@
 """The ten-field trade message: its JSON form, its typed form, and the topic it belongs to."""
 
+from collections.abc import Iterable, Sequence
+from itertools import repeat
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,57 +10,76 @@ from pyspark.sql import functions as F
 from tickweir.defaults import TOPIC_PREFIX, UNKNOWN_KEY
 from tickweir.functions import clock, json_values
 from tickweir.functions.columns import computed_once, is_true
+from tickweir.functions.json_values import FLAG, PLAIN_VALUE, POSITIVE_INTEGER, QUOTED_DIGITS, WORD
 from tickweir.functions.numbers import finite_decimal
 
 
 class Field(NamedTuple):
-    """One field of a trade: its key in the feed, its key in a message, and its typed column."""
+    """One field of a trade: its keys in the feed and in a message, its column, its usual look."""
 
     feed_key: str
     message_key: str
     column: str
     sql_type: str
+    usual_value: str
 
 
 # The message format, in the order in which the keys are written.
 FIELDS = (
-    Field("e", "event_type", "event_type", "string"),
-    Field("E", "timestamp", "event_ts_ms", "bigint"),
-    Field("s", "symbol", "symbol", "string"),
-    Field("t", "trade_id", "trade_id", "bigint"),
-    Field("p", "price", "price", "string"),
-    Field("q", "quantity", "quantity", "string"),
-    Field("b", "buyer_id", "buyer_id", "bigint"),
-    Field("a", "seller_id", "seller_id", "bigint"),
-    Field("T", "trade_time", "trade_time", "bigint"),
-    Field("m", "is_buyer_maker", "is_buyer_maker", "boolean"),
+    Field("e", "event_type", "event_type", "string", WORD),
+    Field("E", "timestamp", "event_ts_ms", "bigint", POSITIVE_INTEGER),
+    Field("s", "symbol", "symbol", "string", WORD),
+    Field("t", "trade_id", "trade_id", "bigint", POSITIVE_INTEGER),
+    Field("p", "price", "price", "string", QUOTED_DIGITS),
+    Field("q", "quantity", "quantity", "string", QUOTED_DIGITS),
+    Field("b", "buyer_id", "buyer_id", "bigint", POSITIVE_INTEGER),
+    Field("a", "seller_id", "seller_id", "bigint", POSITIVE_INTEGER),
+    Field("T", "trade_time", "trade_time", "bigint", POSITIVE_INTEGER),
+    Field("m", "is_buyer_maker", "is_buyer_maker", "boolean", FLAG),
 )
 
-# The column that holds a parsed trade: the JSON tokens of its fields, in that order.
-PARSED = "parsed"
+ARRIVAL_ORDER = ("arrived_at", "message_id")
 
-_PLACES = {field.column: place for place, field in enumerate(FIELDS)}
+# Why a record cannot be scored.
+UNREADABLE = "unreadable"
+NO_SYMBOL = "no_symbol"
+NO_TRADE_TIME = "no_trade_time"
+
+_TYPES = {field.column: field.sql_type for field in FIELDS}
 _READERS = {
     "string": json_values.string,
     "bigint": json_values.integer,
     "boolean": json_values.boolean,
 }
 
-# Why a record cannot be scored.
-UNREADABLE = "unreadable"
-NO_SYMBOL = "no_symbol"
-NO_TRADE_TIME = "no_trade_time"
 
+def with_tokens(
+    rows: DataFrame, keys: Sequence[str], any_layout: Column, wrapping: str = "%s"
+) -> DataFrame:
+    """Add ``readable`` and the token of each field, whose JSON ``keys`` are given in order.
 
-def with_tokens(rows: DataFrame, layout: str, otherwise: Column) -> DataFrame:
-    """Add ``PARSED``: cut from each ``payload`` that matches ``layout``, else ``otherwise``."""
-    members = F.col("_members")
-    tokens = F.when(members.isNull(), otherwise).otherwise(
-        json_values.cut_tokens(members, len(FIELDS))
+    The tokens are cut from each ``payload`` that is a plain trade inside the regular expression
+    ``wrapping``. For all others they come from the array ``any_layout``.
+    """
+    payload, members, others = F.col("payload"), F.col("_members"), F.col("_others")
+    skipped = wrapping.count(",")
+
+    def has_layout(values: Iterable[str]) -> Column:
+        layout = wrapping % json_values.object_layout(dict(zip(keys, values)))
+        return payload.rlike(rf"\A{layout}\z")
+
+    def token_at(place: int) -> Column:
+        cut = json_values.member_token(members[skipped + place], place == len(keys) - 1)
+        return F.coalesce(cut, F.get(others, place))
+
+    plain = has_layout(field.usual_value for field in FIELDS) | has_layout(repeat(PLAIN_VALUE))
+    return (
+        rows.withColumn("_plain", is_true(plain))
+        .withColumn("_others", F.when(~F.col("_plain"), any_layout))
+        .transform(computed_once, "readable", F.col("_plain") | others.isNotNull())
+        .withColumn("_members", F.when(F.col("_plain"), F.split(payload, ",")))
+        .withColumns({f"_{field.column}": token_at(place) for place, field in enumerate(FIELDS)})
     )
-    split = rows.withColumn("_members", json_values.split_members(F.col("payload"), layout))
-    parsed = split.withColumn(PARSED, tokens).drop("_members")
-    return computed_once(parsed, "readable", F.col(PARSED).isNotNull())
 
 
 def is_readable() -> Column:
@@ -68,12 +89,12 @@ def is_readable() -> Column:
 
 def token(column: str) -> Column:
     """A field of the parsed trade as JSON text; SQL null only if its key was absent."""
-    return F.get(PARSED, _PLACES[column])
+    return F.col(f"_{column}")
 
 
 def typed_field(column: str) -> Column:
     """A field of the parsed trade; null if it is of the wrong JSON type."""
-    return _READERS[FIELDS[_PLACES[column]].sql_type](token(column))
+    return _READERS[_TYPES[column]](token(column))
 
 
 def typed_fields() -> list[Column]:
@@ -81,11 +102,17 @@ def typed_fields() -> list[Column]:
     return [typed_field(field.column).alias(field.column) for field in FIELDS]
 
 
+def with_numbers(parsed: DataFrame, *columns: str) -> DataFrame:
+    """Add ``columns``: the finite double in each of these fields, bare or quoted, else null."""
+    texts = parsed.withColumns({name: json_values.unquoted(token(name)) for name in columns})
+    return texts.withColumns({name: finite_decimal(name) for name in columns})
+
+
 def parse(records: DataFrame) -> DataFrame:
-    """Add ``PARSED``, which is null if ``payload`` is no JSON object."""
-    types = {field.message_key: field.sql_type for field in FIELDS}
-    any_layout = json_values.tokens_of(json_values.parse(F.col("payload")), list(types))
-    return with_tokens(records, json_values.object_layout(types), any_layout)
+    """Add the tokens of each ``payload``. It is ``readable`` if it is a JSON object."""
+    keys = [field.message_key for field in FIELDS]
+    any_layout = json_values.tokens_of(json_values.parse(F.col("payload")), keys)
+    return with_tokens(records, keys, any_layout)
 
 
 def decode(records: DataFrame, *keep: str) -> DataFrame:
@@ -100,17 +127,13 @@ def decode_for_scoring(records: DataFrame) -> DataFrame:
         .when(F.col("symbol").isNull(), NO_SYMBOL)
         .when(~is_true(clock.is_storable_ms("trade_time")), NO_TRADE_TIME)
     )
-    decoded = {
-        "symbol": typed_field("symbol"),
-        "trade_time": typed_field("trade_time"),
-        "price": json_values.decimal(token("price")),
-    }
-    trades = parse(records).withColumns(decoded)
-    return trades.select(*records.columns, *decoded, reason.alias("reason"))
+    typed = {name: typed_field(name) for name in ("symbol", "trade_time")}
+    trades = with_numbers(parse(records), "price").withColumns(typed)
+    return trades.select(*records.columns, *typed, "price", reason.alias("reason"))
 
 
 def route(symbol: Column, prefix: str = TOPIC_PREFIX) -> list[Column]:
-    """The ``topic`` and ``record_key`` of a symbol. One key per symbol keeps its trades in order."""
+    """The ``topic`` and ``record_key`` of a symbol. Sharing a key keeps its trades in order."""
     key = F.coalesce(F.lower(symbol), F.lit(UNKNOWN_KEY))
     return [F.concat(F.lit(prefix), key).alias("topic"), key.alias("record_key")]
 
@@ -146,7 +169,7 @@ def features(messages: DataFrame, strict: bool = False) -> DataFrame:
     def number(name: str) -> Column:
         value = F.col(f"{name}_value")
         if strict:
-            complaint = F.format_string(f"message %s has unreadable {name} '%s'", "message_id", name)
+            complaint = F.format_string(f"message %s: unreadable {name} '%s'", "message_id", name)
             value = F.when(failed(name), F.raise_error(complaint)).otherwise(value)
         return value.alias(name)
 
@@ -164,7 +187,7 @@ def features(messages: DataFrame, strict: bool = False) -> DataFrame:
 
 def arrival(*columns: str | Column) -> Column:
     """``columns`` in a struct that sorts by arrival, for use with ``min`` and ``max``."""
-    return F.struct("arrived_at", "message_id", *columns)
+    return F.struct(*ARRIVAL_ORDER, *columns)
 
 
 def names_a_trade() -> Column:

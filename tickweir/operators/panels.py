@@ -17,6 +17,7 @@ from tickweir.schemas import TRADE_COLUMNS
 from tickweir.workspace import staged
 
 _BUCKETS_PER_HOUR = clock.HOUR // clock.FIVE_MINUTES
+_QUOTE_COIN = "USDT"
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,9 @@ def price_series(trades: DataFrame) -> DataFrame:
 
 def quantity_series(trades: DataFrame) -> DataFrame:
     """The quantities of all given symbols on one time axis, in series such as 'BTC Volume'."""
-    coin = F.regexp_replace("symbol", r"USDT\z", "")
+    symbol = F.col("symbol")
+    base = F.left(symbol, F.length(symbol) - len(_QUOTE_COIN))
+    coin = F.when(symbol.endswith(_QUOTE_COIN), base).otherwise(symbol)
     labeled = trades.withColumn("series", F.concat(coin, F.lit(" Volume")))
     order = ["traded_at", "series", "trade_id", "quantity"]
     points = numbered(labeled.select(*order), [], order, "point_no")
@@ -81,6 +84,15 @@ def last_price(trades: DataFrame) -> DataFrame:
     return trades.groupBy("symbol").agg(newest).select("symbol", "newest.*")
 
 
+def newest_instants(trades: DataFrame) -> DataFrame:
+    """The rows at each symbol's newest instant, which are all that ``last_price`` needs.
+
+    Spark sorts its input to find the greatest struct. On a long history, a second scan is cheaper.
+    """
+    newest = trades.groupBy("symbol").agg(F.max("traded_at").alias("traded_at"))
+    return trades.join(staged(newest, "newest"), newest.columns, "left_semi")
+
+
 def latest(trades: DataFrame, count: int = 20) -> DataFrame:
     """The ``count`` newest rows, numbered from the newest."""
     order = ["traded_at", "trade_id", "symbol", "price", "quantity", "is_buyer_maker"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickweir.functions import clock
 from tickweir.functions.columns import is_true
 from tickweir.functions.market import is_whale
-from tickweir.functions.numbers import finite_decimal
+from tickweir.functions.numbers import finite_decimal, rounded
 from tickweir.operators.moving import moving_statistics
 
 INDICATOR_COLUMNS = ("symbol", "price", "risk_score", "dynamic_threshold", "event_time")
@@ -82,17 +82,26 @@ def score(
     )
 
 
+def score_messages(
+    messages: DataFrame, *keep: str | Column, rules: RiskRules = DEFAULT_RULES
+) -> DataFrame:
+    """``score`` for stored typed messages, whose number Parquet knows without reading them."""
+    return score(scorable(messages, *keep), rules=rules, row_count=messages.count())
+
+
 def riskiest_per_day(scored: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` riskiest trades of each symbol and day; near ties go to the lower id."""
     ranking = Window.partitionBy("symbol", "row_date").orderBy(
-        F.round("risk_score", 3).desc(), "message_id"
+        rounded("risk_score", 3).desc(), "message_id"
     )
     return (
         scored.where(F.col("risk_score").isNotNull())
         .withColumn("row_date", clock.row_date("event_time"))
         .withColumn("risk_rank", F.row_number().over(ranking))
         .where(F.col("risk_rank") <= count)
-        .select("symbol", "row_date", "risk_rank", "message_id", "event_time", "price", "risk_score")
+        .select(
+            "symbol", "row_date", "risk_rank", "message_id", "event_time", "price", "risk_score"
+        )
     )
 
 

@@ -12,7 +12,7 @@ _ADDITIVE = ("trade_count", "whale_count", "volume", "buy_volume", "sell_volume"
 
 
 def rollups(trades: DataFrame) -> DataFrame:
-    """One row per symbol, width and bucket. The trades are read once; wider buckets merge minutes."""
+    """One row per symbol, width and bucket. Wider buckets are merged from the minutes."""
     widths = [
         F.struct(
             F.lit(label).alias("bucket_width"),

@@ -28,7 +28,7 @@ MAX_SLICES = 1 << 17
 SLICE = "_slice"
 BORROWED = "_borrowed"
 
-_MIN_SLICE_ROWS = 4096
+_MIN_SLICE_ROWS = 8192
 _MIN_KEYS_PER_SLICE = 512
 _KEYS_PER_SORT_TASK = 1_000_000
 _CUT_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -116,6 +116,8 @@ class Slices:
         inside = labeled.repartitionById(len(self), SLICE).withColumn(
             name, aggregate(value).over(earlier_rows)
         )
+        if len(self) == 1:
+            return inside.withColumn(name, combine(F.col(name), F.lit(None))).drop(SLICE)
 
         slices_of_series = Window.partitionBy(*self.by).orderBy(SLICE)
         earlier_slices = slices_of_series.rowsBetween(Window.unboundedPreceding, -1)
@@ -174,11 +176,13 @@ def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str
 
 
 def _with_place_in_file(rows: DataFrame, name: str) -> DataFrame:
-    """Add each row's index in its Parquet file. Rows from elsewhere are written to one first."""
+    """Add a number made of each row's Parquet file and its index there. Other rows are staged."""
     try:
-        return rows.withColumn(name, rows.metadataColumn("_metadata")["row_index"])
+        origin = rows.metadataColumn("_metadata")
     except AnalysisException:
-        return staged(rows, "numbering").withColumn(name, F.col("_metadata.row_index"))
+        rows = staged(rows, "numbering")
+        origin = rows.metadataColumn("_metadata")
+    return rows.withColumn(name, F.hash(origin["file_name"]) + origin["row_index"])
 
 
 def _choose_cuts(keys: DataFrame, row_count: int, lookback: int) -> list[_Cut]:

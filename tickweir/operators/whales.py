@@ -64,5 +64,5 @@ def large_orders(messages: DataFrame, limit: float = WHALE_LIMIT) -> DataFrame:
             F.sum("value").alias("notional"),
             F.max("value").alias("largest_fill"),
         )
-        .where(F.round("notional", 2) > limit)
+        .where((F.col("notional") > limit - 0.01) & (F.round("notional", 2) > limit))
     )

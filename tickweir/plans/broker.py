@@ -4,17 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickweir.operators import broker
 from tickweir.sources.archive import write_archive
-from tickweir.sources.tables import read_table, table_path
-from tickweir.sources.topics import TopicDump
+from tickweir.sources.tables import read_table
+from tickweir.sources.topics import topic_log
 from tickweir.streaming import decoding, runner
 from tickweir.workspace import scratch_folder
 
 
-def topic_log(spark: SparkSession, data_dir: str) -> TopicDump:
-    """The table ``topic_records`` as a source of topics."""
-    return TopicDump(spark, table_path(data_dir, "topic_records"))
-
-
 def topic_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """All topics, including the subscribed ones that have no records."""
     return broker.topic_list(topic_log(spark, data_dir).read())
@@ -54,7 +49,6 @@ def replay_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "archive")
     archive, output = f"{work}/archive", f"{work}/messages"
     write_archive(topic_log(spark, data_dir).read(), archive)
-    runner.follow(
-        decoding.start_archive_replay(spark, archive, output, f"{work}/rejects", f"{work}/checkpoint")
-    )
+    paths = (archive, output, f"{work}/rejects", f"{work}/checkpoint")
+    runner.follow(decoding.start_archive_replay(spark, *paths))
     return decoding.replayed_messages(spark, output).read()

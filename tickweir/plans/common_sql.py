@@ -7,7 +7,8 @@ def finite_decimal(text: str) -> str:
     """The double in a decimal text, else NULL."""
     spelling = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"try_cast(trim({text}) AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{spelling}') AND isfinite({value}) THEN {value} END"
+    is_decimal = f"regexp_full_match({text}, '{spelling}')"
+    return f"CASE WHEN {is_decimal} AND isfinite({value}) THEN {value} END"
 
 
 def bucket(width: str, at: str = "traded_at") -> str:
@@ -22,7 +23,8 @@ def utc(at: str) -> str:
 
 def json_string(document: str, key: str) -> str:
     """A member that is a JSON string, else NULL."""
-    return f"CASE WHEN json_type({document}, '$.{key}') = 'VARCHAR' THEN {document} ->> '$.{key}' END"
+    path = f"'$.{key}'"
+    return f"CASE WHEN json_type({document}, {path}) = 'VARCHAR' THEN {document} ->> {path} END"
 
 
 def json_integer(document: str, key: str) -> str:

@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweir.defaults import DASHBOARD_SYMBOLS, WHALE_LIMIT
+from tickweir.functions import clock
 from tickweir.jobs.trades import store_rollups
 from tickweir.operators import bands, dashboard, panels, ranges
 from tickweir.operators.dashboard import DEFAULT_VIEW, View
@@ -17,12 +18,16 @@ from tickweir.sources.tables import read_table
 from tickweir.workspace import scratch_folder
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, *, view: View = DEFAULT_VIEW) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, *, view: View = DEFAULT_VIEW
+) -> DataFrame:
     """The points of all fourteen panel queries, by default for the last 30 minutes."""
     return dashboard.refresh(_trades(spark, data_dir), view)
 
 
-def dashboard_legends(spark: SparkSession, data_dir: str, *, view: View = DEFAULT_VIEW) -> DataFrame:
+def dashboard_legends(
+    spark: SparkSession, data_dir: str, *, view: View = DEFAULT_VIEW
+) -> DataFrame:
     """The figures in the panels' legends and tiles, by default for the last 30 minutes."""
     return dashboard.legends(_trades(spark, data_dir), view)
 
@@ -32,12 +37,16 @@ def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.series_summary(_trades(spark, data_dir))
 
 
-def price_series(spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING) -> DataFrame:
+def price_series(
+    spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Each symbol's price points, numbered in time order."""
     return panels.price_series(_trades(spark, data_dir, selection))
 
 
-def quantity_series(spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING) -> DataFrame:
+def quantity_series(
+    spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The quantities of the selected symbols, by default the dashboard's, on one time axis."""
     if selection.symbols is None:
         selection = replace(selection, symbols=DASHBOARD_SYMBOLS)
@@ -57,7 +66,7 @@ def whale_trades(
 
 def last_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest price of every symbol."""
-    return panels.last_price(_trades(spark, data_dir))
+    return panels.last_price(panels.newest_instants(_trades(spark, data_dir)))
 
 
 def latest_20(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,27 +79,51 @@ def count_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.count_by_symbol(_trades(spark, data_dir))
 
 
-def trades_per_minute(spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING) -> DataFrame:
+def trades_per_minute(
+    spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The number of trades per minute."""
     return panels.trade_counts(_trades(spark, data_dir, selection))
 
 
-def volatility_1m(spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING) -> DataFrame:
+def volatility_1m(
+    spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Price volatility per symbol and minute."""
     return panels.volatility(_trades(spark, data_dir, selection))
 
 
-def pressure_1m(spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING) -> DataFrame:
+def volatility_1h(
+    spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING
+) -> DataFrame:
+    """Price volatility per symbol and hour, for symbols that seldom trade twice in a minute."""
+    return panels.volatility(_trades(spark, data_dir, selection), clock.HOUR)
+
+
+def pressure_1m(
+    spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Buying against selling volume per symbol and minute."""
     return panels.pressure(_trades(spark, data_dir, selection))
 
 
-def volume_5m(spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING) -> DataFrame:
+def taker_pressure_1m(
+    spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING
+) -> DataFrame:
+    """Buying against selling volume, with each trade counted for the side that took the order."""
+    return panels.pressure(_trades(spark, data_dir, selection), by_taker=True)
+
+
+def volume_5m(
+    spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Traded quantity per symbol and five minutes."""
     return panels.volume(_trades(spark, data_dir, selection))
 
 
-def volume_1h(spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING) -> DataFrame:
+def volume_1h(
+    spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Traded quantity per symbol and hour, with its five-minute average."""
     return panels.hourly_volume(_trades(spark, data_dir, selection))
 

@@ -35,11 +35,11 @@ SELECT symbol, series, count(*) AS point_count,
 FROM {source} WHERE point_value IS NOT NULL GROUP BY symbol, series"""
 
 
-def _band(metric: str) -> str:
+def _band(metric: str, slack: float = 0) -> str:
     return f"""(
     SELECT color FROM band_steps AS step
     WHERE step.symbol = panel.symbol AND metric = '{metric}' AND panel.{metric} IS NOT NULL
-        AND (step_from IS NULL OR step_from <= panel.{metric})
+        AND (step_from IS NULL OR step_from <= panel.{metric} * (1 + {slack}))
     ORDER BY step_from DESC NULLS LAST, step_id DESC LIMIT 1
 )"""
 
@@ -130,6 +130,11 @@ SELECT symbol, {_MINUTE} AS bucket_start, count(price) AS price_count, {VOLATILI
 FROM trades GROUP BY 1, 2
 """
 
+VOLATILITY_1H = f"""
+SELECT symbol, {_HOUR} AS bucket_start, count(price) AS price_count, {VOLATILITY} AS volatility
+FROM trades GROUP BY 1, 2
+"""
+
 PRESSURE_1M = f"""
 SELECT symbol, {_MINUTE} AS bucket_start,
     sum(quantity) FILTER (is_buyer_maker = 1) AS buy_volume,
@@ -137,6 +142,13 @@ SELECT symbol, {_MINUTE} AS bucket_start,
 FROM trades GROUP BY 1, 2
 """
 
+TAKER_PRESSURE_1M = f"""
+SELECT symbol, {_MINUTE} AS bucket_start,
+    sum(quantity) FILTER (is_buyer_maker = 0) AS buy_volume,
+    -sum(quantity) FILTER (is_buyer_maker = 1) AS sell_volume
+FROM trades GROUP BY 1, 2
+"""
+
 VOLUME_5M = f"""
 SELECT symbol, {_FIVE_MINUTES} AS bucket_start, sum(quantity) AS volume FROM trades GROUP BY 1, 2
 """
@@ -154,7 +166,7 @@ FROM ({VOLUME_5M})
 """
 
 VOLATILITY_BANDS = f"""
-SELECT symbol, bucket_start, volatility, {_band("volatility")} AS band
+SELECT symbol, bucket_start, volatility, {_band("volatility", slack=1e-9)} AS band
 FROM ({VOLATILITY_1M}) AS panel
 """
 

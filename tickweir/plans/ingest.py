@@ -1,15 +1,15 @@
 """Queries on the raw feed and on publishing."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickweir.operators import ingest, messages
 from tickweir.sinks.stores import frame_quarantine
-from tickweir.sinks.table import BatchId, Table
+from tickweir.sinks.table import BatchId
 from tickweir.sources.tables import read_table, stream_table
 from tickweir.sources.topics import TopicFolders
-from tickweir.streaming import end_to_end, runner
-from tickweir.streaming.ingest import start_ingest, start_ingest_metrics
+from tickweir.streaming import end_to_end, live, runner
+from tickweir.streaming.ingest import INGEST_METRICS, start_ingest, start_ingest_metrics
 from tickweir.workspace import scratch_folder
 
 
@@ -38,7 +38,8 @@ def raw_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the typed messages as JSON records for a replay, and read them back."""
     topics = TopicFolders(spark, scratch_folder(spark, "topics"))
-    topics.publish(messages.encode(read_table(spark, data_dir, "trade_messages")), BatchId("replay", 0))
+    records = messages.encode(read_table(spark, data_dir, "trade_messages"))
+    topics.publish(records, BatchId("replay", 0))
     return _published(topics, "message_id")
 
 
@@ -56,8 +57,7 @@ def stream_ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "ingest-metrics")
     frames = stream_table(spark, data_dir, "feed_frames")
     runner.follow(start_ingest_metrics(frames, f"{work}/counts", f"{work}/checkpoint"))
-    counts = Table(spark, f"{work}/counts", "bucket_start timestamp, outcome string, frame_count bigint")
-    return counts.read().select(*counts.schema.names)
+    return live.read_result(spark, f"{work}/counts", StructType.fromDDL(INGEST_METRICS))
 
 
 def feed_to_stores_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +72,5 @@ def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published(topics: TopicFolders, id_column: str) -> DataFrame:
-    return topics.read().select(
-        F.col("record_offset").alias(id_column), "topic", "record_key", F.col("payload").alias("message")
-    )
+    records = topics.read().withColumnsRenamed({"record_offset": id_column, "payload": "message"})
+    return records.select(id_column, "topic", "record_key", "message")

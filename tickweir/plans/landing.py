@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from tickweir.jobs import trades as trade_jobs
 from tickweir.operators import broker, landing
-from tickweir.plans.broker import topic_log
 from tickweir.schemas import ADDRESS_COLUMNS, TRADE_COLUMNS
 from tickweir.sinks.stores import DAY, record_quarantine, trade_store
 from tickweir.sources.tables import read_table
+from tickweir.sources.topics import topic_log
 from tickweir.streaming import runner
-from tickweir.streaming.landing import GroupPositions, landed_table, resume_landing, start_landing
+from tickweir.streaming.landing import (
+    GroupPositions,
+    landed_table,
+    resume_landing,
+    start_landing,
+    start_line_export,
+)
 from tickweir.workspace import scratch_folder
 
 
@@ -28,12 +34,14 @@ def landing_resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame
     work = scratch_folder(spark, "landing-resume")
     source = topic_log(spark, data_dir)
     group = GroupPositions(read_table(spark, data_dir, "offset_commits"), f"{work}/positions")
+    # A DataFrame lists its files when it is made, so this one never sees the job's receipts.
     before = group.resume_from(source).withColumnRenamed("next_offset", "resumed_from")
     runner.follow(
         resume_landing(source, group, f"{work}/trades", f"{work}/rejects", f"{work}/checkpoint")
     )
     counters = ["consumed", "landed"]
-    done = group.receipts.read().groupBy(*broker.PARTITION).agg(*[F.sum(c).alias(c) for c in counters])
+    totals = [F.sum(name).alias(name) for name in counters]
+    done = group.receipts.read().groupBy(*broker.PARTITION).agg(*totals)
     return before.join(done, broker.PARTITION, "left").fillna(0, counters)
 
 
@@ -55,10 +63,19 @@ def line_protocol_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_jobs.export_lines(trades, scratch_folder(spark, "lines"))
 
 
+def stream_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topics straight into line-protocol text files, and read the lines back."""
+    work = scratch_folder(spark, "line-export")
+    source = topic_log(spark, data_dir)
+    runner.follow(start_line_export(source, f"{work}/lines", f"{work}/checkpoint"))
+    return spark.read.text(f"{work}/lines").toDF("line")
+
+
 def trades_dedup_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the landed table without its replayed rows, and read the copy back."""
     trades = read_table(spark, data_dir, "trades")
-    return trade_jobs.rewrite_without_replays(trades, scratch_folder(spark, "trades")).read().drop(DAY)
+    table = trade_jobs.rewrite_without_replays(trades, scratch_folder(spark, "trades"))
+    return table.read().drop(DAY)
 
 
 def trades_replay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,5 +83,6 @@ def trades_replay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "merge")
     table = trade_store(spark, f"{work}/trades")
     table.overwrite(read_table(spark, data_dir, "trades"))
-    trade_jobs.merge_messages(table, read_table(spark, data_dir, "trade_messages"), f"{work}/rejects")
+    messages = read_table(spark, data_dir, "trade_messages")
+    trade_jobs.merge_messages(table, messages, f"{work}/rejects")
     return table.read().drop(DAY)

@@ -1,6 +1,7 @@
 """Live panels, each run over the input as a stream until it is worked off, then read back."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +16,7 @@ Panel = Callable[[DataFrame], DataFrame]
 
 def stream_trades_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live number of trades per minute."""
-    return _run_panel(spark, data_dir, panels.trade_counts, by=[])
+    return _run_panel(spark, data_dir, panels.trade_counts)
 
 
 def stream_volatility_1m(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +62,8 @@ def stream_dedup_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.passed_messages(spark, f"{work}/messages").read()
 
 
-def _run_panel(
-    spark: SparkSession, data_dir: str, panel: Panel, by: Sequence[str] = ("symbol",)
-) -> DataFrame:
-    def start(trades: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-        return live.start_panel(panel(trades), by, output, checkpoint)
-
-    return _run(spark, data_dir, start, panel)
+def _run_panel(spark: SparkSession, data_dir: str, panel: Panel) -> DataFrame:
+    return _run(spark, data_dir, partial(live.start_panel, panel), panel)
 
 
 def _run(
@@ -80,4 +76,4 @@ def _run(
     work = scratch_folder(spark, "live")
     trades = stream_table(spark, data_dir, "trades")
     runner.follow(start(trades, f"{work}/output", f"{work}/checkpoint"))
-    return live.read_result(spark, f"{work}/output", shape(trades))
+    return live.read_result(spark, f"{work}/output", shape(trades).schema)

@@ -12,11 +12,10 @@ from tickweir.models import calibration
 from tickweir.operators import alerts as alerting
 from tickweir.operators import delivery, messages, risk
 from tickweir.operators.risk import INDICATOR_COLUMNS
-from tickweir.plans.broker import topic_log
 from tickweir.sinks.stores import DAY, IndicatorStore, alert_store
 from tickweir.sources.replay import Replay
 from tickweir.sources.tables import read_table, stream_table
-from tickweir.sources.topics import TopicDump
+from tickweir.sources.topics import TopicDump, topic_log
 from tickweir.streaming import runner
 from tickweir.streaming.risk import (
     message_trades,
@@ -82,8 +81,8 @@ def top_risk_trades_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whale_risk_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of very large trades beside that of all others, per symbol and day."""
-    trades = risk.scorable(_messages(spark, data_dir), finite_decimal("quantity").alias("quantity"))
-    return risk.whale_risk_per_day(risk.score(trades))
+    quantity = finite_decimal("quantity").alias("quantity")
+    return risk.whale_risk_per_day(risk.score_messages(_messages(spark, data_dir), quantity))
 
 
 def indicators_readback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +95,9 @@ def partition_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rebuilt_store(spark, data_dir).partition_sizes()
 
 
-def indicators_backfill_day(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
+def indicators_backfill_day(
+    spark: SparkSession, data_dir: str, *, day: date | None = None
+) -> DataFrame:
     """Fill one day of the indicator store, by default the newest, and read it back."""
     store = IndicatorStore(spark, scratch_folder(spark, "indicators"))
     day = day or _newest_day(spark, data_dir)
@@ -142,11 +143,14 @@ def stream_risk_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = clock.utc_day(clock.event_time("trade_time")) < _newest_day(spark, data_dir)
     for backlog in (earlier, ~earlier):
         replay.deliver(backlog)
-        runner.follow(start_message_scoring(replay.stream(), f"{work}/checkpoint", indicators_path=output))
+        query = start_message_scoring(replay.stream(), f"{work}/checkpoint", indicators_path=output)
+        runner.follow(query)
     return IndicatorStore(spark, output).read()
 
 
-def stream_risk_shared_watermark(spark: SparkSession, data_dir: str, *, deliveries: int = 3) -> DataFrame:
+def stream_risk_shared_watermark(
+    spark: SparkSession, data_dir: str, *, deliveries: int = 3
+) -> DataFrame:
     """Score all topics under one strict watermark, and read the stored indicators.
 
     A watermark moves only between micro-batches, so the log is played in as several ``deliveries``,
@@ -155,11 +159,12 @@ def stream_risk_shared_watermark(spark: SparkSession, data_dir: str, *, deliveri
     work = scratch_folder(spark, "shared-watermark")
     records = topic_log(spark, data_dir).read()
     replay = Replay(records, f"{work}/topics")
+    source = TopicDump(spark, replay.folder)
     paths = (f"{work}/indicators", f"{work}/rejects", f"{work}/checkpoint")
     settings = ScoringSettings(watermark=Watermark.SHARED_STRICT)
     for period in replay.periods("appended_at", deliveries):
         replay.deliver(period)
-        runner.follow(start_topic_scoring(TopicDump(spark, replay.folder), *paths, settings=settings))
+        runner.follow(start_topic_scoring(source, *paths, settings=settings))
     return topic_indicators(spark, f"{work}/indicators").read()
 
 
@@ -191,7 +196,7 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.score(risk.scorable(_messages(spark, data_dir)))
+    return risk.score_messages(_messages(spark, data_dir))
 
 
 def _newest_day(spark: SparkSession, data_dir: str) -> date:

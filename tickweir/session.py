@@ -1,7 +1,10 @@
 """Spark settings. Results do not depend on them; speed and file layout do."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -15,9 +18,15 @@ TUNING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     # A cached micro-batch lives for seconds; compressing it costs more than it saves.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Split the join partitions of a busy symbol even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # By default, listing a store starts one task for each symbol's folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
+# Row groups are the unit in which a file is split among tasks and skipped by filters.
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": "131072"}
+
 _AT_START = {
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -25,6 +34,9 @@ _AT_START = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_lock = threading.Lock()
+_users: WeakKeyDictionary[SparkSession, Counter] = WeakKeyDictionary()
+
 
 def build_session(
     app_name: str = "tickweir", settings: Mapping[str, str] | None = None
@@ -32,23 +44,29 @@ def build_session(
     """A session for the jobs. ``settings`` and those of the cluster take precedence over TUNING."""
     builder = SparkSession.builder.appName(app_name).config(map={**_AT_START, **(settings or {})})
     spark = builder.getOrCreate()
-    _apply_unset(spark, TUNING)
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
 @contextmanager
 def tuned(spark: SparkSession, defaults: Mapping[str, str] = TUNING) -> Iterator[None]:
-    """For the length of a ``with`` block, apply those ``defaults`` that the user has not set."""
-    applied = _apply_unset(spark, defaults)
+    """For the length of a ``with`` block, apply those ``defaults`` that the user has not set.
+
+    Blocks may overlap across threads; the last one to end takes a setting back.
+    """
+    with _lock:
+        users = _users.setdefault(spark, Counter())
+        ours = [key for key in defaults if users[key] or spark.conf.get(key, None) is None]
+        for key in ours:
+            spark.conf.set(key, defaults[key])
+        users.update(ours)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
-
-
-def _apply_unset(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    return unset
+        with _lock:
+            users.subtract(ours)
+            for key in ours:
+                if not users[key]:
+                    spark.conf.unset(key)

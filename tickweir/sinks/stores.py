@@ -13,7 +13,9 @@ from tickweir.functions import clock
 from tickweir.sinks.table import Table
 
 DAY = "day"
+DIGEST_MARK = "~"
 
+_MAX_NAME_BYTES = 240
 _INDICATORS = "price double, risk_score double, dynamic_threshold double, event_time timestamp"
 _ALERTS = (
     "symbol string, row_date string, window_start timestamp, alert_type string, "
@@ -31,8 +33,8 @@ def folder_name(name: Column) -> Column:
 
     An empty name would be read back as null, and a very long one would fail the write.
     """
-    plain = name.rlike(r"\A[\p{L}\p{N}][\p{L}\p{N}_ -]{0,59}\z")
-    return F.when(plain, name).otherwise(F.concat(F.lit("~"), F.sha1(name)))
+    plain = name.rlike(r"\A[\w\p{L}][\w\p{L}. -]*\z") & (F.octet_length(name) <= _MAX_NAME_BYTES)
+    return F.when(plain, name).otherwise(F.concat(F.lit(DIGEST_MARK), F.sha1(name)))
 
 
 class IndicatorStore(Table):

@@ -6,6 +6,7 @@ The layout is Spark's ordinary one, so any reader can use it. Work in progress i
 
 import json
 import posixpath
+import re
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickweir.files import Folder
-from tickweir.session import tuned
+from tickweir.session import PARQUET_OPTIONS, tuned
 
 _INCOMING = "_incoming"
 _REPLACEMENT = f"{_INCOMING}/replacement"
@@ -31,6 +32,10 @@ class BatchId:
     query: str
     number: int
 
+    def __post_init__(self):
+        if not re.fullmatch(r"[\w-]+", self.query):
+            raise ValueError(f"{self.query!r} may hold only letters, digits, '_' and '-'")
+
 
 class Table:
     """The files under ``path``. ``schema`` includes the partition columns.
@@ -40,8 +45,7 @@ class Table:
     """
 
     file_format = "parquet"
-    # Row groups are the unit in which a file is split among tasks and skipped by filters.
-    options: Mapping[str, str] = {"parquet.block.size": str(16 << 20)}
+    options: Mapping[str, str] = PARQUET_OPTIONS
 
     def __init__(
         self,
@@ -64,21 +68,49 @@ class Table:
         """The rows that the table holds now."""
         return self._load(self.path)
 
+    def with_stored_columns(self) -> "Table":
+        """The table with any further columns that its files have, so that a rewrite keeps them."""
+        stored = self.spark.read.load(self.path, self.file_format).schema
+        further = [field for field in stored if field.name not in self.schema.names]
+        schema = StructType([*further, *self.schema])
+        return Table(self.spark, self.path, schema, self.partitions)
+
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table by ``rows``."""
+        """Replace the whole table by ``rows``.
+
+        A mistyped path must not cost data, so this refuses a folder that holds anything but such a
+        table, or that ``rows`` are read from.
+        """
+        own = f"{next(iter(self.partitions))}=" if self.partitions else "part-"
+        present = self.folder.glob("[!_.]*")
+        if self.folder.is_file() or not all(name.startswith(own) for name in present):
+            raise ValueError(f"{self.path} holds something other than this table")
+        if present and any(map(self.folder.contains, rows.inputFiles())):
+            raise ValueError(f"{self.path} is the input, so it cannot be the output too")
         self._write(self._as_stored(rows), self.path)
 
-    def append_once(self, rows: DataFrame, batch: BatchId) -> None:
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``."""
+        self._write(self._as_stored(rows), self.path, "append")
+
+    def append_new(self, rows: DataFrame, key: str) -> None:
+        """Add those ``rows`` whose ``key`` the table does not hold yet."""
+        self.create()
+        self.append(rows.join(self.read(), key, "left_anti"))
+
+    def append_once(self, rows: DataFrame, batch: BatchId) -> bool:
         """Add the rows of a micro-batch. Running the same batch again adds only what is missing.
 
         The files are first written aside. A note then records that the batch is complete there,
-        and only after that are they moved into the table.
+        and only after that are they moved into the table. Returns whether ``rows`` were computed.
         """
-        aside = f"{_INCOMING}/{batch.query}"
-        if self.folder.read_note(f"{aside}.batch") != str(batch.number):
+        aside = f"{_INCOMING}/query-{batch.query}"
+        is_new = self.folder.read_note(f"{aside}.batch") != str(batch.number)
+        if is_new:
             self._write(self._as_stored(rows), f"{self.path}/{aside}")
             self.folder.write_note(f"{aside}.batch", str(batch.number))
         self._move_in(aside, f"batch-{batch.number:010d}-")
+        return is_new
 
     def replace_partitions(self, rows: DataFrame, column: str, values: Sequence) -> None:
         """Make ``rows`` the content of the partitions whose ``column`` has one of ``values``.
@@ -94,7 +126,7 @@ class Table:
         pattern = "/".join(f"{n}={choices if n == column else '*'}" for n in self.partitions)
         stored = self.folder.glob(pattern)
         if not stored:
-            self._write(self._as_stored(rows), self.path, "dynamic")
+            self._write(self._as_stored(rows), self.path, whole_table=False)
             return
         aside = f"{self.path}/{_REPLACEMENT}"
         self._write(self._as_stored(rows), aside)
@@ -108,7 +140,7 @@ class Table:
         if not journal:
             return
         replacement = self._load(f"{self.path}/{_REPLACEMENT}")
-        self._write(replacement, self.path, "dynamic")
+        self._write(replacement, self.path, whole_table=False)
         nothing = replacement.drop(*self.partitions).limit(0)
         for partition in json.loads(journal)["emptied"]:
             nothing.write.save(f"{self.path}/{partition}", self.file_format, "overwrite")
@@ -123,7 +155,8 @@ class Table:
         self.recover()
         ((column, derived),) = self.partitions.items()
         touched = rows.agg(F.collect_set(derived)).first()[0]
-        kept = self.read().where(F.col(column).isin(touched)).join(rows, list(keys), "left_anti")
+        stored = self.read().where(F.col(column).isin(touched))
+        kept = stored.join(rows, [stored[key].eqNullSafe(rows[key]) for key in keys], "left_anti")
         merged = rows.unionByName(kept.select(*rows.columns))
         self.replace_partitions(self.gathered(merged), column, touched)
 
@@ -136,10 +169,13 @@ class Table:
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[self.partitions.get(n, F.col(n)).alias(n) for n in self.schema.names])
 
-    def _write(self, rows: DataFrame, path: str, overwrite_mode: str = "static") -> None:
-        writer = rows.write.options(partitionOverwriteMode=overwrite_mode, **self.options)
+    def _write(
+        self, rows: DataFrame, path: str, mode: str = "overwrite", whole_table: bool = True
+    ) -> None:
+        scope = "static" if whole_table else "dynamic"
+        writer = rows.write.options(partitionOverwriteMode=scope, **self.options)
         with tuned(rows.sparkSession):
-            writer.save(path, self.file_format, "overwrite", list(self.partitions))
+            writer.save(path, self.file_format, mode, list(self.partitions))
 
     def _load(self, path: str) -> DataFrame:
         return self.spark.read.load(path, self.file_format, self.schema, **self.options)

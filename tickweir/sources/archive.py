@@ -1,20 +1,32 @@
-"""Topic archives: bare payloads as gzip-compressed text lines, in one folder per topic."""
+"""Topic archives: bare payloads as gzip-compressed text lines, in one folder per topic.
+
+If a folder cannot be named after its topic, each of its lines starts with the URL-encoded topic and
+a tab.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickweir.sinks.stores import DIGEST_MARK, folder_name
+
 # A gzip file cannot be split among readers, so none may grow large.
 GZIP_LINES = {
     "compression": "gzip",
     "zlib.compress.level": "BEST_SPEED",
-    "maxRecordsPerFile": "100000",
+    "maxRecordsPerFile": "250000",
 }
 
 
 def write_archive(records: DataFrame, path: str) -> None:
     """Add the payloads of ``records`` to the archive, with line breaks replaced by spaces."""
-    one_line = F.regexp_replace("payload", r"[\r\n]", " ")
-    lines = records.where(F.col("payload").isNotNull()).select("topic", one_line.alias("value"))
+    line, folder = F.regexp_replace("payload", r"[\r\n]", " "), F.col("folder")
+    named_line = F.concat_ws("\t", F.url_encode("topic"), line)
+    lines = (
+        records.where(F.col("payload").isNotNull())
+        .withColumn("folder", folder_name(F.col("topic")))
+        .select(folder, F.when(folder.startswith(DIGEST_MARK), named_line).otherwise(line))
+        .toDF("topic", "value")
+    )
     writer = lines.hint("rebalance", "topic").write.mode("append").partitionBy("topic")
     writer.options(**GZIP_LINES).text(path)
 
@@ -22,5 +34,8 @@ def write_archive(records: DataFrame, path: str) -> None:
 def stream_archive(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The archive's lines as a stream of ``topic`` and ``payload``."""
     lines = spark.readStream.schema("value string, topic string").options(**options).text(path)
-    # Spark reads the folder of an empty name back as null.
-    return lines.select(F.coalesce("topic", F.lit("")).alias("topic"), F.col("value").alias("payload"))
+    is_named, cells = F.col("topic").startswith(DIGEST_MARK), F.split("value", "\t", 2)
+    return lines.select(
+        F.when(is_named, F.url_decode(cells[0])).otherwise(F.col("topic")).alias("topic"),
+        F.when(is_named, cells[1]).otherwise(F.col("value")).alias("payload"),
+    )

@@ -28,15 +28,16 @@ def register_tables(spark: SparkSession, data_dir: str, database: str) -> None:
         )
     for name in STAGE_TABLES:
         if not spark.catalog.tableExists(f"{database}.{name}"):
-            schema = StructType.fromDDL(INPUT_TABLES[name])
-            spark.catalog.createTable(f"{database}.{name}", table_path(data_dir, name), "parquet", schema)
+            path, schema = table_path(data_dir, name), StructType.fromDDL(INPUT_TABLES[name])
+            spark.catalog.createTable(f"{database}.{name}", path, "parquet", schema)
 
 
 def inventory(spark: SparkSession, database: str) -> DataFrame:
     """The row count and time span of each stage table that the catalog lists."""
     listed = spark.sql("SHOW TABLES IN IDENTIFIER(:name)", {"name": database})
     names = [row.tableName for row in listed.collect() if not row.isTemporary]
-    return reduce(DataFrame.union, [_describe(spark, database, n) for n in names if n in STAGE_TABLES])
+    stages = [_describe(spark, database, name) for name in names if name in STAGE_TABLES]
+    return reduce(DataFrame.union, stages)
 
 
 def _describe(spark: SparkSession, database: str, name: str) -> DataFrame:

@@ -5,8 +5,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A delivery may come from only a few tasks; small files let the job read it with many.
-_ROWS_PER_FILE = 200_000
+from tickweir.session import PARQUET_OPTIONS, tuned
 
 
 class Replay:
@@ -19,14 +18,15 @@ class Replay:
     def periods(self, time_column: str, count: int) -> list[Column]:
         """Conditions that divide the rows into ``count`` consecutive periods of equal length."""
         micros = F.unix_micros(time_column)
-        first, last = self._rows.agg(F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))).first()
+        first, last = self._rows.agg(F.min(micros), F.max(micros)).fillna(0).first()
         edges = [first + (last + 1 - first) * index // count for index in range(count + 1)]
         return [(micros >= start) & (micros < end) for start, end in pairwise(edges)]
 
     def deliver(self, condition: Column) -> None:
         """Add the rows that meet ``condition``, unchanged."""
-        writer = self._rows.where(condition).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
-        writer.parquet(self.folder, mode="append")
+        writer = self._rows.where(condition).write.options(**PARQUET_OPTIONS)
+        with tuned(self._rows.sparkSession):
+            writer.parquet(self.folder, mode="append")
 
     def stream(self) -> DataFrame:
         """Everything delivered, as a stream."""

@@ -15,7 +15,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table. Its files are listed now, so all uses see the same state of it."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
@@ -23,10 +23,17 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str)
     return stream_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name], **options)
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet folder or file. Partition columns, such as ``day``, follow those of ``schema``."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """A Parquet folder or file as a stream. ``options`` go to Spark's file source."""
     if Folder(spark, path).is_file():
         # The file source takes folders and patterns only; this pattern matches the one file.
         parent, name = posixpath.split(path)
         path = posixpath.join(parent, "{" + name + "}")
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    # Partition folders that appear while the stream runs must not add columns to it.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
+    return reader.parquet(path)

@@ -20,7 +20,7 @@ from tickweir.operators.slicing import Slices
 from tickweir.sinks.stores import folder_name
 from tickweir.sinks.table import BatchId, Table
 from tickweir.sources.archive import GZIP_LINES
-from tickweir.sources.tables import stream_parquet
+from tickweir.sources.tables import stream_parquet, table_path
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -35,6 +35,7 @@ PRODUCER_OPTIONS = {
     "kafka.compression.type": "gzip",
 }
 
+_BROKER_SCHEME = "kafka://"
 _PUBLISH_ORDER = ("record_key", "appended_at", "record_offset")
 
 
@@ -57,7 +58,9 @@ class Subscription:
 
     def covers(self, topic: Column) -> Column:
         """Whether a topic is one of the subscribed."""
-        return topic.startswith(self.prefix) if self.topics is None else topic.isin(list(self.topics))
+        if self.topics is None:
+            return topic.startswith(self.prefix)
+        return topic.isin(list(self.topics))
 
 
 ALL_TOPICS = Subscription()
@@ -142,7 +145,7 @@ class KafkaTopics(Topics):
     def as_kafka_rows(records: DataFrame) -> DataFrame:
         """Records as the connector's rows. A key stays in order only if one task sends it."""
         in_order = records.repartition("record_key").sortWithinPartitions(*_PUBLISH_ORDER)
-        return in_order.select("topic", F.col("record_key").alias("key"), F.col("payload").alias("value"))
+        return in_order.select("topic", "record_key", "payload").toDF("topic", "key", "value")
 
 
 class _FileTopics(Topics):
@@ -225,6 +228,20 @@ class TopicFolders(_FileTopics):
         )
 
 
+def open_topics(spark: SparkSession, location: str, **options: str) -> Topics:
+    """The topics at ``kafka://HOST:PORT``, in the dump ``PATH.parquet``, or in any other folder."""
+    if location.startswith(_BROKER_SCHEME):
+        return KafkaTopics(spark, location.removeprefix(_BROKER_SCHEME), **options)
+    if location.rstrip("/").endswith(".parquet"):
+        return TopicDump(spark, location, **options)
+    return TopicFolders(spark, location, **options)
+
+
+def topic_log(spark: SparkSession, data_dir: str) -> TopicDump:
+    """The input table ``topic_records`` as a source of topics."""
+    return TopicDump(spark, table_path(data_dir, "topic_records"))
+
+
 class _TopicTable(Table):
     file_format = "text"
     options = GZIP_LINES

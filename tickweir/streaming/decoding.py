@@ -54,7 +54,7 @@ def start_archive_replay(
     *,
     continuous: bool = False,
 ) -> StreamingQuery:
-    """Decode the archive files not read before. Lines that are no JSON object go to ``quarantine``."""
+    """Decode the archive files not read before. Unreadable lines go to ``quarantine``."""
     replayed, rejected = replayed_messages(spark, output), unreadable_lines(spark, quarantine)
     replayed.create()
     rejected.create()

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickweir.operators.messages import arrival, names_a_trade
 from tickweir.session import tuned
-from tickweir.sinks.table import Table
+from tickweir.sinks.table import BatchId, Table
 from tickweir.streaming import runner
 
 _VALUES = ("price", "quantity", "trade_time", "is_buyer_maker")
@@ -44,7 +44,7 @@ def start_dedup(
     table.create()
     first_arrivals = (
         messages.where(names_a_trade())
-        # In a stream this is the micro-batch's own timestamp, which Spark keeps when it repeats one.
+        # In a stream this is the micro-batch's timestamp, which Spark keeps when it repeats one.
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("trade_id", "symbol")
         .agg(
@@ -55,6 +55,12 @@ def start_dedup(
         .select("symbol", "trade_id", "first.*")
     )
     passing = first_arrivals.union(messages.where(~names_a_trade()).select(*first_arrivals.columns))
-    writer = runner.each_batch(passing, table.append_once).outputMode("update")
+
+    def handle(rows: DataFrame, batch: BatchId) -> None:
+        if not table.append_once(rows, batch):
+            # The rows were stored before a failure, but Spark saves state only by running a batch.
+            rows.write.format("noop").mode("append").save()
+
+    writer = runner.each_batch(passing, handle).outputMode("update")
     with tuned(messages.sparkSession, _STATE_ON_DISK):
         return runner.launch(writer, "dedup", checkpoint, continuous)

@@ -11,7 +11,9 @@ from tickweir.sinks.stores import frame_quarantine
 from tickweir.sinks.table import BatchId
 from tickweir.sources.topics import Topics
 from tickweir.streaming import live, runner
-from tickweir.workspace import cached, side_by_side
+from tickweir.workspace import cached
+
+INGEST_METRICS = "bucket_start timestamp, outcome string, frame_count bigint"
 
 
 def start_ingest(
@@ -29,9 +31,9 @@ def start_ingest(
     destination.create()
 
     def handle(rows: DataFrame, batch: BatchId) -> None:
-        with cached(rows), side_by_side(rows.sparkSession) as start:
-            start(rejected.append_once, ingest.rejects(rows), batch)
-            start(destination.publish, ingest.to_records(rows), batch)
+        with cached(rows):
+            rejected.append_once(ingest.rejects(rows), batch)
+            destination.publish(ingest.to_records(rows), batch)
 
     writer = runner.each_batch(ingest.route(_classified(frames), topic_prefix), handle)
     return runner.launch(writer, "ingest", checkpoint, continuous)
@@ -41,9 +43,12 @@ def start_ingest_metrics(
     frames: DataFrame, output: str, checkpoint: str, *, continuous: bool = False
 ) -> StreamingQuery:
     """Keep the number of frames per minute and outcome current in the table ``output``."""
+    return live.start_panel(_outcomes_per_minute, frames, output, checkpoint, continuous=continuous)
+
+
+def _outcomes_per_minute(frames: DataFrame) -> DataFrame:
     minute = clock.bucket_start("received_at", clock.MINUTE).alias("bucket_start")
-    counts = ingest.count_outcomes(_classified(frames), minute)
-    return live.start_panel(counts, ["outcome"], output, checkpoint, continuous=continuous)
+    return ingest.count_outcomes(_classified(frames), minute)
 
 
 def _classified(frames: DataFrame) -> DataFrame:

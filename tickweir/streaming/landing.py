@@ -12,10 +12,12 @@ from tickweir.sinks.stores import record_quarantine, trade_store
 from tickweir.sinks.table import BatchId, Table
 from tickweir.sources.topics import ALL_TOPICS, POSITIONS, Subscription, Topics
 from tickweir.streaming import runner
-from tickweir.workspace import cached
+from tickweir.workspace import cached, staged
 
 LANDING_GROUP = "landing"
 
+_RECEIPTS = f"{POSITIONS}, consumed bigint, landed bigint"
+
 
 def landed_table(spark: SparkSession, path: str) -> Table:
     """The table that the job fills. Each trade keeps the address of its record."""
@@ -60,6 +62,20 @@ def start_landing(
     return runner.launch(runner.each_batch(coerced, handle), "landing", checkpoint, continuous)
 
 
+def start_line_export(
+    source: Topics,
+    output: str,
+    checkpoint: str,
+    *,
+    subscription: Subscription = ALL_TOPICS,
+    continuous: bool = False,
+) -> StreamingQuery:
+    """Append each record that can land as a line of line protocol, for a time-series database."""
+    trades = landing.coerce(source.stream(subscription, checkpoint)).where(landing.is_accepted())
+    writer = runner.append_to(landing.line_protocol(trades).select("line"), output, "text")
+    return runner.launch(writer, "line_export", checkpoint, continuous)
+
+
 class GroupPositions:
     """How far a consumer group has landed: its ``commits`` on the broker, then its own receipts.
 
@@ -68,7 +84,7 @@ class GroupPositions:
 
     def __init__(self, commits: DataFrame, path: str, group: str = LANDING_GROUP):
         self._commits = commits.where(F.col("group_name") == group)
-        self.receipts = Table(commits.sparkSession, path, f"{POSITIONS}, consumed bigint, landed bigint")
+        self.receipts = Table(commits.sparkSession, path, _RECEIPTS)
         self.receipts.create()
 
     def resume_from(self, source: Topics) -> DataFrame:
@@ -77,10 +93,17 @@ class GroupPositions:
         committed = (
             broker.committed_offsets(self._commits)
             .join(own, broker.PARTITION, "full")
-            .select(*broker.PARTITION, F.coalesce("own", "committed_offset").alias("committed_offset"))
+            .withColumn("committed_offset", F.coalesce("own", "committed_offset"))
         )
         return broker.resume_positions(source.read(), committed)
 
+    def settle(self, source: Topics) -> DataFrame:
+        """Like ``resume_from``, but on record: a start at the end of a partition is taken once."""
+        positions = staged(self.resume_from(source), "positions")
+        nothing_yet = dict.fromkeys(("consumed", "landed"), F.lit(0).cast("bigint"))
+        self.receipts.append(positions.withColumns(nothing_yet))
+        return positions
+
     def save(self, written: DataFrame, batch: BatchId) -> None:
         """Record the positions after a batch. Meant as ``after_write`` of ``start_landing``."""
         receipt = written.groupBy(*broker.PARTITION).agg(
@@ -106,7 +129,7 @@ def resume_landing(
         destination,
         quarantine,
         checkpoint,
-        subscription=Subscription(positions=group.resume_from(source)),
+        subscription=Subscription(positions=group.settle(source)),
         continuous=continuous,
         after_write=group.save,
     )

@@ -1,12 +1,13 @@
 """Dashboard panels that stay current as trades stream in."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tickweir.defaults import DEFAULT_RANGE_SECONDS, LATENESS_SECONDS, WHALE_LIMIT
 from tickweir.functions import clock, market
@@ -20,27 +21,32 @@ CLOSED_WIDTHS = {"5m": clock.FIVE_MINUTES, "1h": clock.HOUR}
 _SHARD = "shard"
 _SHARDS = 8
 
+# Spark's watermark starts in 1970 and would drop anything older, so event time runs this far ahead.
+_FOUR_CENTURIES = 146_097 * clock.DAY
 
-def read_result(spark: SparkSession, output: str, like: DataFrame) -> DataFrame:
-    """The current rows of a job's ``output``, with the columns of ``like``."""
-    return spark.read.schema(like.schema).parquet(output).select(*like.columns)
+
+def read_result(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
+    """The current rows of a job's ``output``, without its partition column."""
+    return spark.read.schema(schema).parquet(output).select(*schema.names)
 
 
 def start_panel(
-    buckets: DataFrame,
-    by: Sequence[str],
+    panel: Callable[[DataFrame], DataFrame],
+    rows: DataFrame,
     output: str,
     checkpoint: str,
     *,
     continuous: bool = False,
 ) -> StreamingQuery:
-    """Keep a streaming aggregation current in a table with one row per ``by`` and ``bucket_start``.
+    """Keep ``panel(rows)`` current in a table. Its columns up to ``bucket_start`` are the key.
 
     Any bucketed function of ``operators.panels`` will do. There is no watermark, so a row counts
     however late it comes; the state holds one entry per bucket, not per trade.
     """
+    buckets = panel(rows)
+    keys = buckets.columns[: buckets.columns.index("bucket_start") + 1]
     partition = {DAY: clock.utc_day("bucket_start")}
-    return _start_upserts(buckets, [*by, "bucket_start"], partition, output, checkpoint, continuous)
+    return _start_upserts(buckets, keys, partition, output, checkpoint, continuous)
 
 
 def start_last_price(
@@ -67,14 +73,15 @@ def start_whales(
 
 def closed_volumes(trades: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """Volumes per symbol and bucket, each final once the watermark has passed its end."""
-    marked = trades.withWatermark("traded_at", f"{lateness_seconds} seconds")
+    shifted = trades.withColumn("traded_at", clock.plus_seconds("traded_at", _FOUR_CENTURIES))
+    marked = shifted.withWatermark("traded_at", f"{lateness_seconds} seconds")
     widths = [
         marked.groupBy("symbol", F.window("traded_at", f"{seconds} seconds"))
         .agg(F.count("*").alias("trade_count"), F.sum("quantity").alias("volume"))
         .select(
             "symbol",
             F.lit(label).alias("bucket_width"),
-            F.col("window.start").alias("bucket_start"),
+            clock.plus_seconds("window.start", -_FOUR_CENTURIES).alias("bucket_start"),
             "trade_count",
             "volume",
         )

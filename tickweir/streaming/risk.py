@@ -1,6 +1,5 @@
 """The risk jobs: score streamed trades and store indicators and alerts, each exactly once."""
 
-import logging
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +17,11 @@ from tickweir.streaming import runner
 from tickweir.streaming.scorer import DEFAULT_SCORING, Scorer, ScoringSettings
 from tickweir.workspace import cached, side_by_side
 
-log = logging.getLogger(__name__)
-
 LATE = "late"
 
+_SCORED_FROM = ("message_id", "arrived_at", "symbol", "trade_time", "price")
+_LANDED_FROM = ("trade_id", "quantity", "is_buyer_maker")
+
 
 def topic_indicators(spark: SparkSession, path: str) -> IndicatorStore:
     """The store that ``start_topic_scoring`` fills. Each row keeps the address of its record."""
@@ -29,13 +29,14 @@ def topic_indicators(spark: SparkSession, path: str) -> IndicatorStore:
 
 
 def message_trades(spark: SparkSession, path: str) -> Table:
-    """The trade store that ``start_message_scoring`` fills, with each symbol also as it was sent."""
+    """The trade store that ``start_message_scoring`` fills. It also keeps each symbol as sent."""
     return trade_store(spark, path, "message_id bigint, message_symbol string")
 
 
 def late_messages(spark: SparkSession, path: str) -> Table:
     """The messages that ``start_message_scoring`` discarded as late."""
-    return Table(spark, path, "message_id bigint, arrived_at timestamp, symbol string, event_time timestamp")
+    schema = "message_id bigint, arrived_at timestamp, symbol string, event_time timestamp"
+    return Table(spark, path, schema)
 
 
 def start_topic_scoring(
@@ -101,8 +102,10 @@ def start_message_scoring(
             table.create()
         return table
 
-    indicators, alert_table = opened(IndicatorStore, indicators_path), opened(alert_store, alerts_path)
-    trades, late = opened(message_trades, trades_path), opened(late_messages, late_path)
+    indicators = opened(IndicatorStore, indicators_path)
+    alert_table = opened(alert_store, alerts_path)
+    trades = opened(message_trades, trades_path)
+    late = opened(late_messages, late_path)
     scorer = Scorer(checkpoint, "arrived_at", ["message_id"], settings)
     reusable = cached if indicators and alert_table else nullcontext
 
@@ -120,9 +123,10 @@ def start_message_scoring(
                 start(trades.append_once, _as_trades(rows), batch)
             if late:
                 start(late.append_once, step.late, batch)
-            log.info("batch %d: discarded %d late messages", batch.number, step.late.count())
 
-    writer = runner.each_batch(typed_messages.where(risk.is_scorable()), handle)
+    # Spark does not prune columns across the boundary of a micro-batch.
+    needed = [*_SCORED_FROM, *(_LANDED_FROM if trades else ())]
+    writer = runner.each_batch(typed_messages.where(risk.is_scorable()).select(*needed), handle)
     return runner.launch(writer, "message_scoring", checkpoint, continuous, CHECKPOINT_INTERVAL)
 
 

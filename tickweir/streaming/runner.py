@@ -11,10 +11,11 @@ import zlib
 from collections import Counter
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickweir.defaults import REFRESH_INTERVAL
+from tickweir.defaults import REFRESH_INTERVAL, RETRY_PAUSE_SECONDS
 from tickweir.session import tuned
 from tickweir.sinks.table import BatchId
 
@@ -52,9 +53,9 @@ def each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
     return stream.writeStream.foreachBatch(with_id)
 
 
-def append_to(stream: DataFrame, path: str) -> DataStreamWriter:
-    """A writer that appends to a Parquet folder. Spark's file sink makes that exactly once."""
-    return stream.writeStream.format("parquet").option("path", path)
+def append_to(stream: DataFrame, path: str, file_format: str = "parquet") -> DataStreamWriter:
+    """A writer that appends to a folder. Spark's file sink makes that exactly once."""
+    return stream.writeStream.format(file_format).option("path", path)
 
 
 def follow(*queries: StreamingQuery) -> Counter:
@@ -79,6 +80,22 @@ def follow(*queries: StreamingQuery) -> Counter:
     return sum((tally.totals for tally in tallies), Counter())
 
 
+def with_retries(
+    run: Callable[[], Counter], retries: int, pause_seconds: float = RETRY_PAUSE_SECONDS
+) -> Counter:
+    """Call ``run``, which starts and follows a job, and again each time that its query fails.
+
+    The job resumes from its checkpoint, so an outage of the broker or a store costs no rows.
+    """
+    for _ in range(retries):
+        try:
+            return run()
+        except StreamingQueryException:
+            log.exception("the job failed; starting it again in %s seconds", pause_seconds)
+            time.sleep(pause_seconds)
+    return run()
+
+
 def stop(query: StreamingQuery, patience_seconds: float = 120) -> None:
     """Stop a query once the micro-batch in progress has been written and committed."""
     deadline = time.monotonic() + patience_seconds
@@ -112,4 +129,4 @@ class _Tally:
                 self.totals.update(counters.asDict())
             for operator in progress.stateOperators:
                 self.totals.update(dropped_late=operator.numRowsDroppedByWatermark)
-            log.info("%s batch %d done; so far %s", progress.name, progress.batchId, dict(self.totals))
+            log.info("%s after batch %d: %s", progress.name, progress.batchId, dict(self.totals))

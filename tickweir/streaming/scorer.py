@@ -9,13 +9,14 @@ The carry is a Parquet folder inside the checkpoint. Batches write to two such f
 a batch that is repeated after a failure still finds what its predecessor left.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from enum import Enum
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickweir.defaults import LATENESS_SECONDS
@@ -25,6 +26,8 @@ from tickweir.operators import risk
 from tickweir.operators.slicing import Slices, last_rows
 from tickweir.workspace import cached, side_by_side
 
+log = logging.getLogger(__name__)
+
 
 class Watermark(Enum):
     """When a trade is released for scoring, and when it is too late.
@@ -83,15 +86,17 @@ class Scorer:
             judged = self._with_lateness(arrivals, carry)
             if self.settings.watermark is Watermark.PER_SYMBOL:
                 stack.enter_context(cached(judged))
+            row_count, late_count, newest = _take_stock(judged, carry)
             pool = carry.unionByName(self._as_pending(judged.where(~F.col("late"))))
-            row_count, newest = pool.agg(F.count("*"), F.unix_seconds(F.max("event_time"))).first()
             pool = self._with_due(pool, F.timestamp_seconds(F.lit(newest or 0)), number)
-            due, waiting = pool.where("due").drop("due"), pool.where("not due").drop("due")
 
             start = stack.enter_context(side_by_side(arrivals.sparkSession))
-            start(self._save_carry, due, waiting, number)
+            start(self._save_carry, pool, number)
+            due = pool.where("due").drop("due", "event_time")
             scored = risk.score(due, self.tie_breakers, self.settings.rules, row_count)
-            yield Step(scored.where(~F.col("scored")), judged.where("late"))
+            late = judged.where("late") if late_count else judged.limit(0)
+            yield Step(scored.where(~F.col("scored")), late)
+        log.info("batch %d: discarded %d late trades", number, late_count)
 
     @property
     def _order(self) -> list[str]:
@@ -104,10 +109,12 @@ class Scorer:
     def _carry_path(self, number: int) -> str:
         return f"{self.checkpoint}/carry/{number % 2}"
 
-    def _save_carry(self, due: DataFrame, waiting: DataFrame, number: int) -> None:
-        history = last_rows(due, ["symbol"], self._order, self.settings.rules.lookback)
-        carry = history.withColumn("scored", F.lit(True)).unionByName(waiting)
-        carry.hint("rebalance").write.parquet(self._carry_path(number), mode="overwrite")
+    def _save_carry(self, pool: DataFrame, number: int) -> None:
+        """Each waiting trade counts as a series of its own, so one pass finds all that is kept."""
+        series = pool.withColumn("waiting", F.when(~F.col("due"), F.struct(*self.tie_breakers)))
+        kept = last_rows(series, ["symbol", "waiting"], self._order, self.settings.rules.lookback)
+        carry = kept.withColumn("scored", F.col("due")).drop("due", "waiting")
+        carry.write.parquet(self._carry_path(number), mode="overwrite")
 
     def _load_carry(self, like: DataFrame, number: int) -> DataFrame:
         if number < 0:
@@ -147,3 +154,9 @@ class Scorer:
         marks.write.parquet(path, mode="overwrite")
         marked = pool.join(pool.sparkSession.read.schema(marks.schema).parquet(path), "symbol")
         return marked.withColumn("due", self._is_behind(F.col("mark"))).drop("mark")
+
+
+def _take_stock(judged: DataFrame, carry: DataFrame) -> Row:
+    """The number of trades at hand, how many are late, and the newest event time in seconds."""
+    trades = judged.unionByName(carry, allowMissingColumns=True)
+    return trades.agg(F.count("*"), F.count_if("late"), F.unix_seconds(F.max("event_time"))).first()

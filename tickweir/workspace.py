@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tickweir.session import tuned
+from tickweir.session import PARQUET_OPTIONS, tuned
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,7 +39,7 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
     with tuned(spark):
-        rows.write.parquet(path)
+        rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
