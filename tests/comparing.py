@@ -1,6 +1,7 @@
 """Comparing results as unordered rows, with a tolerance for doubles."""
 
 import os
+import re
 from pathlib import Path
 
 import duckdb
@@ -37,13 +38,31 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert actual[name].equals(expected[name]), name
 
 
+def as_dicts(rows: DataFrame) -> list[dict]:
+    """The rows, with timestamps in UTC."""
+    return rows.toArrow().to_pylist()
+
+
+def values(rows: DataFrame, column: str) -> list:
+    """The values of one column, sorted."""
+    return sorted(row[column] for row in as_dicts(rows.select(column)))
+
+
+def data_files(folder: str) -> dict[str, bytes]:
+    """The content of each data file that a reader of ``folder`` would see."""
+    names = {str(path.relative_to(folder)): path for path in Path(folder).rglob("*part-*")}
+    hidden = re.compile(r"(^|/)[_.]")
+    return {name: path.read_bytes() for name, path in names.items() if not hidden.search(name)}
+
+
 def _canonical(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     columns = {name: _plain(table[name]) for name in table.column_names}
     exact = {n: c for n, c in columns.items() if not pa.types.is_floating(c.type)}
     coarse = {n: c.cast(pa.float32()) for n, c in columns.items() if n not in exact}
     keys = pa.table(exact | coarse)
-    return pa.table(columns).take(pc.sort_indices(keys, [(n, "ascending") for n in keys.column_names]))
+    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
+    return pa.table(columns).take(order)
 
 
 def _plain(column: pa.ChunkedArray) -> pa.ChunkedArray:
