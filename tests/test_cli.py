@@ -73,7 +73,7 @@ def test_the_remaining_commands_write_their_outputs(spark, work, run):
 
     lines = {
         "monitor-feed --frames ~/feed_frames.parquet --checkpoint ~/c1 --output": 1,
-        "decode --topics ~/topics --checkpoint ~/c2 --output": 3,
+        "decode --topics ~/topics?maxFilesPerTrigger=1 --checkpoint ~/c2 --output": 3,
         "replay-archive --archive ~/archive --quarantine ~/q2 --checkpoint ~/c3 --output": 3,
         "land-lines --topics ~/topics --checkpoint ~/c4 --output": 3,
         f"land-from-commits --topics ~/topics {group} --checkpoint ~/c5 --trades": 2,

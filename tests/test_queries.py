@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, run_sql
 from tickweir.commands import QUERIES
+from tickweir.operators.id_blocks import BROADCAST_BLOCKS_SETTING
 from tickweir.plans import (
     broker,
     broker_sql,
@@ -24,6 +25,7 @@ from tickweir.plans import (
     signals,
     signals_sql,
 )
+from tickweir.session import tuned
 
 STATED_IN_SQL = {
     ingest.raw_normalize: ingest_sql.RAW_NORMALIZE,
@@ -129,6 +131,21 @@ def test_query_matches_its_sql(request, results, query, tables):
     assert_same_rows(results[query, tables].result(), expected)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        health.duplicate_deliveries,
+        health.trade_id_gaps,
+        health.messages_trades_reconciliation,
+        landing.trades_dedup_rewrite,
+        landing.trades_replay_merge,
+    ],
+)
+def test_id_sets_too_large_to_broadcast_change_no_result(spark, odd_dir, query):
+    with tuned(spark, {BROADCAST_BLOCKS_SETTING: "0"}):
+        assert_same_rows(query(spark, odd_dir), run_sql(STATED_IN_SQL[query], odd_dir))
+
+
 @pytest.mark.parametrize("query", [q for q in QUERIES.values() if q not in STATED_IN_SQL])
 def test_other_queries_accept_empty_tables(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

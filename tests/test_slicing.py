@@ -61,6 +61,12 @@ def test_a_wrong_row_count_changes_no_result(rows, row_count):
     assert_same_rows(sliced, rows.withColumn("x", F.lag("id").over(window)))
 
 
+def test_cuts_hold_for_timestamps_far_from_the_present(spark):
+    times = spark.range(-3000, 3000).withColumn("at", F.timestamp_micros(F.col("id") * 10**14 + 1))
+    ranked = Slices(times, [], ["at"]).with_sum_before(times, F.lit(1), "rank")
+    assert ranked.where("rank = id + 3000").count() == 6000
+
+
 def test_a_flood_of_equal_rows_is_numbered_by_many_tasks(rows):
     copies = rows.select("symbol", "at")
     result = numbered(copies, ["symbol"], ["at"], "no")

@@ -9,6 +9,7 @@ from tickweir.schemas import TOPIC_RECORDS
 from tickweir.sources.topics import (
     LATEST,
     POSITIONS,
+    PRODUCER_OPTIONS,
     KafkaTopics,
     Subscription,
     TopicDump,
@@ -36,6 +37,17 @@ def test_subscriptions_become_connector_options(spark):
     assert json.loads(resumed["assign"]) == {"a": [0, 1]}
 
 
+def test_client_settings_reach_both_the_consumer_and_the_producer(spark):
+    given = {"kafka.security.protocol": "SSL", "maxOffsetsPerTrigger": "1000"}
+    topics = open_topics(spark, "kafka://broker.example:9092", **given)
+    assert given.items() <= topics.consumer_options(Subscription()).items()
+    assert topics.producer_options() == {
+        "kafka.bootstrap.servers": "broker.example:9092",
+        "kafka.security.protocol": "SSL",
+        **PRODUCER_OPTIONS,
+    }
+
+
 def test_an_unknown_start_is_refused():
     with pytest.raises(ValueError, match="start must be"):
         Subscription(start="newest")

@@ -1,7 +1,8 @@
 """The jobs in terms of paths and plain settings, for the command line and for schedulers.
 
 Each function is one command, and its keyword parameters are the command's options. Streaming jobs
-return their counters when they end; reports return a DataFrame.
+return their counters when they end; reports return a DataFrame. The location of a stream may end in
+options for Spark's reader, as in ``frames.parquet?maxFilesPerTrigger=1000``.
 """
 
 import inspect
@@ -9,6 +10,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +27,7 @@ from tickweir.sinks.stores import IndicatorStore, trade_store
 from tickweir.sinks.table import BatchId
 from tickweir.sources.archive import write_archive
 from tickweir.sources.tables import read_parquet, stream_parquet
-from tickweir.sources.topics import EARLIEST, Subscription, open_topics
+from tickweir.sources.topics import EARLIEST, Subscription, Topics, open_topics
 from tickweir.streaming import decoding, end_to_end
 from tickweir.streaming import live as live_jobs
 from tickweir.streaming.dedup import start_dedup
@@ -70,9 +72,9 @@ def run_all(
 ) -> Counter:
     """Run ingest, landing and risk scoring together."""
     return end_to_end.run_all(
-        stream_parquet(spark, frames, schemas.FEED_FRAMES),
+        _stream(spark, frames, schemas.FEED_FRAMES),
         end_to_end.Layout(root),
-        topics=open_topics(spark, topics) if topics else None,
+        topics=_topics(spark, topics) if topics else None,
         continuous=continuous,
     )
 
@@ -89,8 +91,8 @@ def ingest_feed(
 ) -> Counter:
     """Validate raw feed frames and publish each trade to its symbol's topic."""
     query = start_ingest(
-        stream_parquet(spark, frames, schemas.FEED_FRAMES),
-        open_topics(spark, topics),
+        _stream(spark, frames, schemas.FEED_FRAMES),
+        _topics(spark, topics),
         quarantine,
         checkpoint,
         topic_prefix=topic_prefix,
@@ -103,7 +105,7 @@ def monitor_feed(
     spark: SparkSession, *, frames: str, output: str, checkpoint: str, continuous: bool = False
 ) -> Counter:
     """Keep a table of published and rejected frames per minute."""
-    stream = stream_parquet(spark, frames, schemas.FEED_FRAMES)
+    stream = _stream(spark, frames, schemas.FEED_FRAMES)
     return follow(start_ingest_metrics(stream, output, checkpoint, continuous=continuous))
 
 
@@ -121,7 +123,7 @@ def land(
 ) -> Counter:
     """Append the trades in the topics to the day-partitioned trade table."""
     query = start_landing(
-        open_topics(spark, topics),
+        _topics(spark, topics),
         trades,
         quarantine,
         checkpoint,
@@ -146,7 +148,7 @@ def land_from_commits(
     """Land trades from where a consumer group stopped."""
     saved = GroupPositions(read_parquet(spark, commits, schemas.OFFSET_COMMITS), positions, group)
     paths = trades, quarantine, checkpoint
-    return follow(resume_landing(open_topics(spark, topics), saved, *paths, continuous=continuous))
+    return follow(resume_landing(_topics(spark, topics), saved, *paths, continuous=continuous))
 
 
 def land_lines(
@@ -162,7 +164,7 @@ def land_lines(
 ) -> Counter:
     """Append the trades in the topics to line-protocol text files."""
     query = start_line_export(
-        open_topics(spark, topics),
+        _topics(spark, topics),
         output,
         checkpoint,
         subscription=Subscription(subscribe, topic_prefix, start),
@@ -187,7 +189,7 @@ def score_topics(
 ) -> Counter:
     """Score the trades in the topics and store their risk indicators by symbol."""
     query = start_topic_scoring(
-        open_topics(spark, topics),
+        _topics(spark, topics),
         indicators,
         quarantine,
         checkpoint,
@@ -214,7 +216,7 @@ def score_messages(
 ) -> Counter:
     """Score typed messages and feed any of the indicator, alert and trade stores."""
     query = start_message_scoring(
-        stream_parquet(spark, messages, schemas.TRADE_MESSAGES),
+        _stream(spark, messages, schemas.TRADE_MESSAGES),
         checkpoint,
         indicators_path=indicators,
         alerts_path=alerts,
@@ -230,7 +232,7 @@ def dedup(
     spark: SparkSession, *, messages: str, output: str, checkpoint: str, continuous: bool = False
 ) -> Counter:
     """Pass on only the first delivery of each trade."""
-    stream = stream_parquet(spark, messages, schemas.TRADE_MESSAGES)
+    stream = _stream(spark, messages, schemas.TRADE_MESSAGES)
     return follow(start_dedup(stream, output, checkpoint, continuous=continuous))
 
 
@@ -245,7 +247,7 @@ def decode(
 ) -> Counter:
     """Turn the records of some topics into typed messages."""
     query = decoding.start_decoding(
-        open_topics(spark, topics),
+        _topics(spark, topics),
         output,
         checkpoint,
         subscription=Subscription(subscribe),
@@ -278,13 +280,13 @@ def live_panel(
     continuous: bool = False,
 ) -> Counter:
     """Keep one dashboard panel current as trades land."""
-    stream = stream_parquet(spark, trades, schemas.TRADES)
+    stream = _stream(spark, trades, schemas.TRADES)
     return follow(LIVE_PANELS[panel](stream, output, checkpoint, continuous=continuous))
 
 
 def archive_topics(spark: SparkSession, *, topics: str, archive: str) -> None:
     """Add what the topics hold to an archive of compressed JSON lines."""
-    write_archive(open_topics(spark, topics).read(), archive)
+    write_archive(_topics(spark, topics).read(), archive)
 
 
 def republish(
@@ -292,7 +294,7 @@ def republish(
 ) -> None:
     """Publish stored typed messages as JSON records, for a replay."""
     records = encode(read_parquet(spark, messages, schemas.TRADE_MESSAGES), topic_prefix)
-    open_topics(spark, topics).publish(records, BatchId(label, 0))
+    _topics(spark, topics).publish(records, BatchId(label, 0))
 
 
 def backfill(
@@ -350,6 +352,16 @@ def run_query(spark: SparkSession, *, name: str, data: str) -> DataFrame:
     return QUERIES[name](spark, data)
 
 
+def _topics(spark: SparkSession, location: str) -> Topics:
+    path, _, options = location.partition("?")
+    return open_topics(spark, path, **dict(parse_qsl(options)))
+
+
+def _stream(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    path, _, options = location.partition("?")
+    return stream_parquet(spark, path, schema, **dict(parse_qsl(options)))
+
+
 def _scoring(watermark: str, lateness: int, threshold_factor: float) -> ScoringSettings:
     rules = RiskRules(threshold_factor=threshold_factor)
     return ScoringSettings(rules, Watermark(watermark), lateness)

@@ -20,5 +20,8 @@ REFRESH_INTERVAL = "5 seconds"
 LATENESS_SECONDS = 1
 CHECKPOINT_INTERVAL = "10 seconds"
 
+# Jobs that do not depend on the order of their input work off a backlog in portions of this size.
+BACKLOG_PORTION = {"maxBytesPerTrigger": str(256 << 30)}
+
 # How long a failed streaming job waits before it starts again.
 RETRY_PAUSE_SECONDS = 5

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweir.functions import clock, market
-from tickweir.operators.slicing import Slices
+from tickweir.operators.slicing import Slices, slice_rows
 from tickweir.workspace import staged
 
 _MINUTE = ["bucket_start", "symbol"]
@@ -45,28 +45,32 @@ def _minutes(trades: DataFrame) -> DataFrame:
     The median is read off the running count of a price histogram. Unlike Spark's ``median``, this
     never holds all prices of a minute in memory.
     """
-    minute = clock.bucket_start("traded_at", clock.MINUTE).alias("bucket_start")
-    histogram = staged(
-        trades.where((F.col("price") > 0) & (F.col("quantity") > 0))
-        .groupBy(minute, "symbol", "price")
-        .agg(
-            F.count("*").alias("at_price"),
-            F.zeroifnull(market.side_volume(market.BUYING)).alias("bought"),
-            F.zeroifnull(market.side_volume(market.SELLING)).alias("sold"),
-        ),
-        "histogram",
-    )
-    bought, sold = F.sum("bought"), F.sum("sold")
-    totals = histogram.groupBy(*_MINUTE).agg(
-        (F.sum("at_price") / 2).alias("half"),
-        ((bought - sold) / (bought + sold)).alias("imbalance"),
+    used = trades.where((F.col("price") > 0) & (F.col("quantity") > 0)).withColumn(
+        "bucket_start", clock.bucket_start("traded_at", clock.MINUTE)
     )
-    counts, below = histogram.drop("bought", "sold"), F.col("below")
+    bought, sold = (F.zeroifnull(market.side_volume(s)) for s in (market.BUYING, market.SELLING))
+    imbalance = ((bought - sold) / (bought + sold)).alias("imbalance")
+    totals = staged(used.groupBy(*_MINUTE).agg(F.count("*").alias("trades"), imbalance), "minutes")
+    busiest = totals.agg(F.zeroifnull(F.max("trades"))).first()[0]
+    below = F.col("below")
     return (
-        Slices(counts, _MINUTE, ["price"])
-        .with_sum_before(counts, "at_price", "below")
-        .join(staged(totals, "minutes"), _MINUTE)
-        .where(F.col("half").between(below, below + F.col("at_price")))
+        _cumulative_histogram(used, busiest)
+        .join(totals, _MINUTE)
+        .where((F.col("trades") / 2).between(below, below + F.col("at_price")))
         .groupBy(*_MINUTE, "imbalance")
         .agg(F.avg("price").alias("level"))
     )
+
+
+def _cumulative_histogram(trades: DataFrame, busiest: int) -> DataFrame:
+    """Per minute and price, the number of trades ``at_price`` and ``below`` it.
+
+    Minutes are cut apart only if the ``busiest`` of them has too many trades for one task.
+    """
+    histogram = trades.groupBy(*_MINUTE, "price").agg(F.count("*").alias("at_price"))
+    if busiest > slice_rows(trades.sparkSession):
+        histogram = staged(histogram, "histogram")
+        slices = Slices.of_staged(histogram, _MINUTE, ["price"])
+        return slices.with_sum_before(histogram, "at_price", "below")
+    lower = Window.partitionBy(*_MINUTE).orderBy("price").rowsBetween(Window.unboundedPreceding, -1)
+    return histogram.withColumn("below", F.zeroifnull(F.sum("at_price").over(lower)))

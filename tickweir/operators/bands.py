@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A volatility that lies exactly on a step may be computed a hair below it, depending on the order in
-# which the prices were added up. This much relative slack keeps its color from flickering.
+# A volatility that lies exactly on a step may be computed a hair below it, depending on the order
+# in which the prices were added up. This much relative slack keeps its color from flickering.
 ROUNDING_SLACK = {"volatility": 1e-9}
 
 

@@ -68,11 +68,12 @@ def trade_id_gaps(trades: DataFrame) -> DataFrame:
     since the ids between them and the next end are not missing.
     """
     known = trades.where(F.col("trade_id").isNotNull() & (F.col("symbol") != UNKNOWN_SYMBOL))
-    ids = staged(id_blocks.run_ends(known, F.min("traded_at").alias("after_at")), "run-ends")
+    ends = id_blocks.run_ends(known, "traded_at").withColumnRenamed("traded_at", "after_at")
+    ids = staged(ends, "run-ends")
     first, last = F.col("previous_id") + 1, F.col("trade_id") - 1
     end_of_run = F.when(~F.col("runs_on"), F.col("trade_id"))
     return (
-        Slices(ids, ["symbol"], ["trade_id"])
+        Slices.of_staged(ids, ["symbol"], ["trade_id"])
         .with_previous(ids, {"previous_id": end_of_run, "before_at": "after_at"})
         .where(first < F.col("trade_id"))
         .select(
@@ -159,7 +160,7 @@ def connection_outages(frames: DataFrame) -> DataFrame:
     connections = staged(connections, "connections")
     silence = clock.seconds_between("heard_until", "first_at")
     return (
-        Slices(connections, [], ["first_at", "connection_id"])
+        Slices.of_staged(connections, [], ["first_at", "connection_id"])
         .with_max_before(connections, "last_at", "heard_until")
         .select(
             "connection_id",

@@ -3,6 +3,9 @@
 Ids count up per symbol, so 64 neighbors fit into one row of ``symbol``, ``block`` and ``bits``.
 Asking which ids repeat, are missing, or occur in another table then shuffles a small fraction of
 the trades, and none of their values. Scattered ids make the sets larger but no less exact.
+
+A set is sent to the tasks that read the trades only if its counted size allows. Beyond that, the
+trades are aggregated by id instead, so that a flood of copies collapses before the shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +17,9 @@ from tickweir.workspace import staged
 
 BLOCK = ["symbol", "block"]
 
+BROADCAST_BLOCKS_SETTING = "spark.tickweir.broadcastBlocks"
+DEFAULT_BROADCAST_BLOCKS = 1_000_000
+
 _PLACE_BITS = 6
 
 
@@ -29,30 +35,49 @@ def repeated(trades: DataFrame) -> DataFrame:
 
 
 def with_membership(trades: DataFrame, ids: DataFrame, name: str) -> DataFrame:
-    """Add ``name``: whether a trade's id is in the set ``ids``. False if it has none."""
-    return _with_bits(trades, ids).select(*trades.columns, _is_in(F.col("bits")).alias(name))
+    """Add ``name``: whether a trade's id is in the set ``ids``. False if it has none.
+
+    Every row is kept, so a large set is joined by shuffle, where Spark splits skewed partitions.
+    """
+    stored, _ = _stored(ids)
+    return _with_bits(trades, stored).select(*trades.columns, _is_in(F.col("bits")).alias(name))
 
 
-def run_ends(trades: DataFrame, *aggregates: Column) -> DataFrame:
-    """``aggregates`` per id that starts or ends a run of consecutive ids within its block.
+def run_ends(trades: DataFrame, time: str) -> DataFrame:
+    """The least ``time`` of each id that starts or ends a run of consecutive ids within its block.
 
     ``runs_on`` says whether the run goes on after the id.
     """
+    first_seen = F.min(time).alias(time)
+    ids, is_small = _stored(present(trades))
+    if not is_small:
+        trades = trades.groupBy("symbol", "trade_id").agg(first_seen)
     follows, runs_on = _is_in(F.shiftleft("bits", 1)), _is_in(F.shiftrightunsigned("bits", 1))
-    ends = _with_bits(trades, present(trades)).where(~(follows & runs_on))
-    return ends.groupBy("symbol", "trade_id", runs_on.alias("runs_on")).agg(*aggregates)
+    ends = _with_bits(trades, ids).where(~(follows & runs_on))
+    return ends.groupBy("symbol", "trade_id", runs_on.alias("runs_on")).agg(first_seen)
 
 
 def split_repeats(
     trades: DataFrame, matchable: Column | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows that are sure to have no copy, and the others.
+    """The rows that are sure to have no copy, and the others, which the caller aggregates by id.
 
     ``matchable`` narrows the search for copies to some symbols.
     """
-    searched = trades if matchable is None else trades.where(matchable)
-    marked = with_membership(trades, _suspects(searched), "_suspect")
-    return marked.where("not _suspect").drop("_suspect"), marked.where("_suspect").drop("_suspect")
+    searched = names_a_trade() if matchable is None else names_a_trade() & matchable
+    suspects, is_small = _stored(_suspects(trades.where(searched)))
+    if not is_small:
+        return trades.where(~searched), trades.where(searched)
+    marked, is_suspect = _with_bits(trades, suspects), _is_in(F.col("bits"))
+    return marked.where(~is_suspect)[trades.columns], marked.where(is_suspect)[trades.columns]
+
+
+def _stored(ids: DataFrame) -> tuple[DataFrame, bool]:
+    """A set, computed once and ready to be joined, and whether that will be by broadcast."""
+    limit = ids.sparkSession.conf.get(BROADCAST_BLOCKS_SETTING, str(DEFAULT_BROADCAST_BLOCKS))
+    ids = staged(ids, "ids")
+    is_small = ids.count() <= int(limit)
+    return ids.hint("broadcast" if is_small else "merge"), is_small
 
 
 def _suspects(trades: DataFrame) -> DataFrame:
@@ -80,7 +105,7 @@ def _blocks(trades: DataFrame, *by: ColumnOrName) -> DataFrame:
 
 
 def _with_bits(trades: DataFrame, ids: DataFrame) -> DataFrame:
-    return trades.withColumn("block", _block()).join(staged(ids, "ids"), BLOCK, "left")
+    return trades.withColumn("block", _block()).join(ids, BLOCK, "left")
 
 
 def _is_in(bits: Column) -> Column:

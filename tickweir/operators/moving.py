@@ -24,6 +24,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STATISTICS = ("adapted_mean", "adapted_std", "z_score", "mean_abs_z")
 
+# The squares of prices larger or smaller than this power of two would not fit a double.
+_MAX_BINARY_EXPONENT = 400
+
 
 def moving_statistics(
     trades: DataFrame,
@@ -54,7 +57,7 @@ def _fill_slice(
         past = series.slice(max(0, len(series) - price_frame - z_frame)).to_batches()
         depth = _rows_before(series["symbol"])
         mean, std, z_score = _describe_frames(series["price"].to_numpy(), depth, price_frame)
-        mean_abs_z, _, _ = _describe_frames(np.abs(z_score), depth, z_frame)
+        mean_abs_z = _frame_means(np.abs(z_score), depth, z_frame)
         for name, values in zip(STATISTICS, (mean, std, z_score, mean_abs_z)):
             own = values[len(series) - len(batch) :]
             batch = batch.append_column(name, pa.array(own, mask=np.isnan(own)))
@@ -68,7 +71,17 @@ def _rows_before(symbols: pa.ChunkedArray) -> np.ndarray:
     return index - np.maximum.accumulate(np.where(starts, index, 0))
 
 
-class _Spans(NamedTuple):
+class _Sums(NamedTuple):
+    """Per row, the number and the sum of the values in a span of rows ending there."""
+
+    count: np.ndarray
+    total: np.ndarray
+
+    def preceded_by(self, old: "_Sums") -> "_Sums":
+        return _Sums(self.count + old.count, self.total + old.total)
+
+
+class _Moments(NamedTuple):
     """Per row, the values in a span of rows ending there, measured from the newest of them.
 
     Measuring from a value inside the span keeps tiny price moves exact, and no outlier leaves a
@@ -80,14 +93,11 @@ class _Spans(NamedTuple):
     total: np.ndarray
     squares: np.ndarray
 
-    def preceded_by(self, other: "_Spans", distance: int, depth: np.ndarray) -> "_Spans":
-        """Extend each span by the span in ``other`` that ends ``distance`` rows earlier."""
-        same_symbol = depth >= distance
-        old = _Spans(*(np.roll(part, distance) * same_symbol for part in other))
+    def preceded_by(self, old: "_Moments") -> "_Moments":
         newest = np.where(self.count > 0, self.newest, old.newest)
         shift = old.newest - newest
         shifted_total = old.total + old.count * shift
-        return _Spans(
+        return _Moments(
             self.count + old.count,
             newest,
             self.total + shifted_total,
@@ -95,24 +105,42 @@ class _Spans(NamedTuple):
         )
 
 
+def _frame_means(values: np.ndarray, depth: np.ndarray, frame: int) -> np.ndarray:
+    """Each row's frame mean; NaN stands for null."""
+    present = ~np.isnan(values)
+    sums = _widened(_Sums(present.astype(float), np.where(present, values, 0.0)), depth, frame)
+    with np.errstate(invalid="ignore"):
+        return sums.total / sums.count
+
+
 def _describe_frames(values: np.ndarray, depth: np.ndarray, frame: int) -> list[np.ndarray]:
     """Each row's frame mean, sample standard deviation and z-score; NaN stands for null."""
     present = ~np.isnan(values)
     values = np.where(present, values, 0.0)
-    if np.abs(np.frexp(values)[1]).max() > 400:
-        values = values.astype(np.longdouble)  # Their squares would not fit a double.
+    if np.abs(np.frexp(values)[1]).max() > _MAX_BINARY_EXPONENT:
+        values = values.astype(np.longdouble)
     zeros = np.zeros_like(values)
-    spans = single = _Spans(present.astype(values.dtype), values, zeros, zeros)
-
-    # Follow the binary digits of the frame's length: 1, 2, 3, 6, 12, 24, 25, 50, 100, 101 rows.
-    length = 1
-    for digit in f"{frame:b}"[1:]:
-        spans, length = spans.preceded_by(spans, length, depth), length * 2
-        if digit == "1":
-            spans, length = spans.preceded_by(single, length, depth), length + 1
-
+    spans = _widened(_Moments(present.astype(values.dtype), values, zeros, zeros), depth, frame)
     with np.errstate(all="ignore"):
         offset = spans.total / spans.count
         std = np.sqrt((spans.squares - spans.total * offset) / (spans.count - 1))
         z_score = np.where(present & (std > 0), (0.0 - offset) / std, np.nan)
         return [part.astype(np.float64) for part in (spans.newest + offset, std, z_score)]
+
+
+def _widened(single: _Sums | _Moments, depth: np.ndarray, frame: int) -> _Sums | _Moments:
+    """Grow spans of one row to ``frame`` rows along its binary digits: 1, 2, 3, 6, 12, ... 101."""
+
+    def earlier(spans, distance: int):
+        parts = [np.roll(part, distance) for part in spans]
+        of_other_symbol = np.flatnonzero(depth < distance)
+        for part in parts:
+            part[of_other_symbol] = 0
+        return spans._make(parts)
+
+    spans, length = single, 1
+    for digit in f"{frame:b}"[1:]:
+        spans, length = spans.preceded_by(earlier(spans, length)), length * 2
+        if digit == "1":
+            spans, length = spans.preceded_by(earlier(single, length)), length + 1
+    return spans

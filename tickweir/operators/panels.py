@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickweir.defaults import WHALE_LIMIT
 from tickweir.functions import clock, market
-from tickweir.operators.slicing import numbered
+from tickweir.operators.slicing import numbered, staged_and_numbered
 from tickweir.schemas import TRADE_COLUMNS
 from tickweir.workspace import staged
 
@@ -73,9 +73,9 @@ def whales(trades: DataFrame, limit: float = WHALE_LIMIT) -> DataFrame:
 
 def whale_series(trades: DataFrame, limit: float = WHALE_LIMIT) -> DataFrame:
     """The whales of all symbols, numbered in time order."""
-    found = staged(whales(trades, limit), "whales")
+    found = whales(trades, limit)
     order = ["traded_at", "trade_id", "symbol", "notional"]
-    return numbered(found, [], order, "whale_no").select("whale_no", *found.columns)
+    return staged_and_numbered(found, [], order, "whale_no").select("whale_no", *found.columns)
 
 
 def last_price(trades: DataFrame) -> DataFrame:

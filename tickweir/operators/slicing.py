@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -27,8 +27,13 @@ MAX_SLICES = 1 << 17
 
 SLICE = "_slice"
 BORROWED = "_borrowed"
+_PLACE = "_place"
 
+# A small table is still spread over all cores, down to slices of the first size. An intermediate
+# result gets slices of at least the second size, since cutting it costs two more passes.
 _MIN_SLICE_ROWS = 8192
+_MIN_DERIVED_SLICE_ROWS = 200_000
+
 _MIN_KEYS_PER_SLICE = 512
 _KEYS_PER_SORT_TASK = 1_000_000
 _CUT_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -58,13 +63,20 @@ class Slices:
         order: Sequence[str],
         lookback: int = 1,
         row_count: int | None = None,
+        min_rows: int = _MIN_SLICE_ROWS,
     ):
         self.by = list(by)
         self.order = list(order)
         keys = rows.select(*by, *order)
         self._key = F.struct(*by, *order)
         self._key_type = keys.schema
-        self._cuts = _choose_cuts(keys, keys.count() if row_count is None else row_count, lookback)
+        row_count = keys.count() if row_count is None else row_count
+        self._cuts = _choose_cuts(keys, row_count, lookback, min_rows)
+
+    @classmethod
+    def of_staged(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "Slices":
+        """Cuts through an intermediate result, which often is small enough to need none."""
+        return cls(rows, by, order, min_rows=_MIN_DERIVED_SLICE_ROWS)
 
     def __len__(self) -> int:
         return len(self._cuts) + 1
@@ -167,34 +179,50 @@ def last_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: i
 def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add ``name``, which counts the rows of each series from 1.
 
-    Copies of one row are told apart by their place in their file, so that even a flood of them is
-    spread over many slices.
+    Copies of one row are told apart by their place in their Parquet file, so that even a flood of
+    them is spread over many slices. Rows from elsewhere are written to such files first.
     """
-    rows = _with_place_in_file(rows, "_place")
-    counted = Slices(rows, by, [*order, "_place"]).with_sum_before(rows, F.lit(1), name)
-    return counted.withColumn(name, F.col(name) + 1).drop("_place")
-
-
-def _with_place_in_file(rows: DataFrame, name: str) -> DataFrame:
-    """Add a number made of each row's Parquet file and its index there. Other rows are staged."""
     try:
-        origin = rows.metadataColumn("_metadata")
+        placed = _with_place(rows)
     except AnalysisException:
-        rows = staged(rows, "numbering")
-        origin = rows.metadataColumn("_metadata")
-    return rows.withColumn(name, F.hash(origin["file_name"]) + origin["row_index"])
+        return staged_and_numbered(rows, by, order, name)
+    return _counted(placed, Slices(placed, by, [*order, _PLACE]), name)
+
+
+def staged_and_numbered(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """``numbered`` for rows that are few compared with the cost of finding them."""
+    placed = _with_place(staged(rows, "numbering"))
+    return _counted(placed, Slices.of_staged(placed, by, [*order, _PLACE]), name)
+
+
+def slice_rows(spark: SparkSession) -> int:
+    """How many rows of a series one task may be given."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
+def _counted(placed: DataFrame, slices: Slices, name: str) -> DataFrame:
+    counted = slices.with_sum_before(placed, F.lit(1), name)
+    return counted.withColumn(name, F.col(name) + 1).drop(_PLACE)
+
+
+def _with_place(rows: DataFrame) -> DataFrame:
+    origin = rows.metadataColumn("_metadata")
+    # These tell files apart well enough, and cost far less per row than the name.
+    file_mark = F.hash(origin["file_size"], origin["file_modification_time"])
+    return rows.withColumn(_PLACE, file_mark + origin["row_index"])
 
 
-def _choose_cuts(keys: DataFrame, row_count: int, lookback: int) -> list[_Cut]:
+def _choose_cuts(keys: DataFrame, row_count: int, lookback: int, min_rows: int) -> list[_Cut]:
     """Fewer than ``MAX_SLICES`` cuts, in order: evenly spaced keys of a sorted random draw.
 
     The draw decides only where the work is divided, never what comes out. Drawn keys belong to real
     rows, so lending from the ``lookback``-th last drawn key of a slice lends at least that many.
     """
     spark = keys.sparkSession
-    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    for_all_cores = min(spark.sparkContext.defaultParallelism, row_count // _MIN_SLICE_ROWS)
-    for_size = math.ceil(row_count / slice_rows)
+    for_all_cores = min(spark.sparkContext.defaultParallelism, row_count // min_rows)
+    for_size = math.ceil(row_count / slice_rows(spark))
     wanted = min(max(for_all_cores, for_size), row_count // (2 * lookback), MAX_SLICES)
     if wanted <= 1:
         return []

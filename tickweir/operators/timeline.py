@@ -37,7 +37,7 @@ class Timeline:
             marks.withColumn("is_trades", F.lit(False)), allowMissingColumns=True
         )
         self._rows = staged(rows, "timeline")
-        self._slices = Slices(self._rows, ["symbol"], ["at", "is_trades", *tie_breakers])
+        self._slices = Slices.of_staged(self._rows, ["symbol"], ["at", "is_trades", *tie_breakers])
 
     def with_sum_before(self, value: ColumnOrName, name: str) -> DataFrame:
         """All rows, with the sum of ``value`` over the earlier rows of their symbol."""
@@ -55,14 +55,13 @@ def just_after(at: ColumnOrName) -> Column:
 
 def _with_stretch(trades: DataFrame, marks: DataFrame) -> DataFrame:
     """Add ``at``: the last mark up to the trade within its time bucket, or the bucket's start."""
-    instants = marks.select("symbol", "at").distinct()
 
     def by_bucket(width: int):
-        return instants.groupBy("symbol", clock.bucket_start("at", width).alias("bucket"))
+        return marks.groupBy("symbol", clock.bucket_start("at", width).alias("bucket"))
 
     fullest = by_bucket(clock.MINUTE).count().agg(F.zeroifnull(F.max("count"))).first()[0]
     width = clock.MINUTE if fullest <= MAX_MARKS_PER_BUCKET else clock.SECOND
-    ladders = by_bucket(width).agg(F.sort_array(F.collect_list("at")).alias("marks"))
+    ladders = by_bucket(width).agg(F.sort_array(F.collect_set("at")).alias("marks"))
     return (
         trades.withColumn("bucket", clock.bucket_start("traded_at", width))
         .join(staged(ladders, "marks"), ["bucket", "symbol"], "left")

@@ -7,7 +7,7 @@ from tickweir.defaults import WHALE_LIMIT
 from tickweir.functions import clock, market
 from tickweir.functions.columns import computed_once
 from tickweir.functions.numbers import finite_decimal
-from tickweir.operators import id_blocks, panels
+from tickweir.operators import panels
 from tickweir.operators.messages import arrival, names_a_trade
 from tickweir.operators.timeline import Timeline, just_after
 from tickweir.workspace import staged
@@ -49,14 +49,13 @@ def large_orders(messages: DataFrame, limit: float = WHALE_LIMIT) -> DataFrame:
     usable = names_a_trade() & maker_bought.isNotNull() & clock.is_storable_ms("trade_time")
     value = finite_decimal("price") * finite_decimal("quantity")
     fill = arrival("is_buyer_maker", taking_order.alias("order_id"), "trade_time", "value")
-    single, repeated = (
-        computed_once(part, "value", value).where("value is not null").withColumn("fill", fill)
-        for part in id_blocks.split_repeats(messages.where(usable))
-    )
-    firsts = repeated.groupBy("trade_id", "symbol").agg(F.min("fill").alias("fill"))
-    fills = single.select("symbol", "fill.*").union(firsts.select("symbol", "fill.*"))
     return (
-        fills.where(F.col("order_id").isNotNull())
+        computed_once(messages.where(usable), "value", value)
+        .where(F.col("value").isNotNull())
+        .groupBy("trade_id", "symbol")
+        .agg(F.min(fill).alias("fill"))
+        .select("symbol", "fill.*")
+        .where(F.col("order_id").isNotNull())
         .groupBy("symbol", "is_buyer_maker", "order_id")
         .agg(
             F.timestamp_millis(F.min("trade_time")).alias("first_fill_at"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickweir.defaults import BACKLOG_PORTION
 from tickweir.jobs import trades as trade_jobs
 from tickweir.operators import broker, landing
 from tickweir.schemas import ADDRESS_COLUMNS, TRADE_COLUMNS
@@ -23,7 +24,7 @@ from tickweir.workspace import scratch_folder
 def land_topics_to_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the landing job over all topics from their start, and read the table back."""
     work = scratch_folder(spark, "landing")
-    source = topic_log(spark, data_dir)
+    source = topic_log(spark, data_dir, **BACKLOG_PORTION)
     runner.follow(start_landing(source, f"{work}/trades", f"{work}/rejects", f"{work}/checkpoint"))
     landed = landed_table(spark, f"{work}/trades").read()
     return landed.select(*ADDRESS_COLUMNS, *TRADE_COLUMNS).drop("trade_id")
@@ -66,7 +67,7 @@ def line_protocol_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topics straight into line-protocol text files, and read the lines back."""
     work = scratch_folder(spark, "line-export")
-    source = topic_log(spark, data_dir)
+    source = topic_log(spark, data_dir, **BACKLOG_PORTION)
     runner.follow(start_line_export(source, f"{work}/lines", f"{work}/checkpoint"))
     return spark.read.text(f"{work}/lines").toDF("line")
 

@@ -25,7 +25,7 @@ TUNING = {
 }
 
 # Row groups are the unit in which a file is split among tasks and skipped by filters.
-PARQUET_OPTIONS = {"parquet.block.row.count.limit": "131072"}
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": "131072", "parquet.block.size": str(32 << 20)}
 
 _AT_START = {
     "spark.sql.session.timeZone": "UTC",

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from tickweir.files import Folder
 from tickweir.session import PARQUET_OPTIONS, tuned
 
+_VISIBLE = "[!_.]*"
 _INCOMING = "_incoming"
 _REPLACEMENT = f"{_INCOMING}/replacement"
 _JOURNAL = f"{_INCOMING}/replacement.journal"
@@ -64,6 +65,10 @@ class Table:
         """Make an empty table unless there is one."""
         self.folder.create()
 
+    def is_empty(self) -> bool:
+        """Whether nothing has been written to the table yet."""
+        return not self.folder.glob(_VISIBLE)
+
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
         return self._load(self.path)
@@ -82,7 +87,7 @@ class Table:
         table, or that ``rows`` are read from.
         """
         own = f"{next(iter(self.partitions))}=" if self.partitions else "part-"
-        present = self.folder.glob("[!_.]*")
+        present = self.folder.glob(_VISIBLE)
         if self.folder.is_file() or not all(name.startswith(own) for name in present):
             raise ValueError(f"{self.path} holds something other than this table")
         if present and any(map(self.folder.contains, rows.inputFiles())):
@@ -178,7 +183,8 @@ class Table:
             writer.save(path, self.file_format, mode, list(self.partitions))
 
     def _load(self, path: str) -> DataFrame:
-        return self.spark.read.load(path, self.file_format, self.schema, **self.options)
+        with tuned(self.spark):
+            return self.spark.read.load(path, self.file_format, self.schema, **self.options)
 
     def _move_in(self, aside: str, prefix: str) -> None:
         """Move the data files in: partitions side by side, the files of each one in order."""

@@ -102,12 +102,11 @@ class KafkaTopics(Topics):
         return self.as_records(reader.load())
 
     def stream(self, subscription: Subscription, checkpoint: str) -> DataFrame:
-        options = self.consumer_options(subscription) | self.options
+        options = self.consumer_options(subscription)
         return self.as_records(self.spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, records: DataFrame, batch: BatchId) -> None:
-        writer = self.as_kafka_rows(records).write.format("kafka").options(**PRODUCER_OPTIONS)
-        writer.option("kafka.bootstrap.servers", self.location).save()
+        self.as_kafka_rows(records).write.format("kafka").options(**self.producer_options()).save()
 
     def consumer_options(self, subscription: Subscription) -> dict[str, str]:
         """``subscription`` in the connector's terms."""
@@ -127,7 +126,12 @@ class KafkaTopics(Topics):
             options["subscribe"] = ",".join(subscription.topics)
         else:
             options["subscribePattern"] = re.escape(subscription.prefix) + ".*"
-        return options
+        return options | self.options
+
+    def producer_options(self) -> dict[str, str]:
+        """``PRODUCER_OPTIONS``, with the address and any client settings in ``options``."""
+        given = {key: value for key, value in self.options.items() if key.startswith("kafka.")}
+        return {"kafka.bootstrap.servers": self.location, **PRODUCER_OPTIONS, **given}
 
     @staticmethod
     def as_records(kafka_rows: DataFrame) -> DataFrame:
@@ -237,9 +241,9 @@ def open_topics(spark: SparkSession, location: str, **options: str) -> Topics:
     return TopicFolders(spark, location, **options)
 
 
-def topic_log(spark: SparkSession, data_dir: str) -> TopicDump:
+def topic_log(spark: SparkSession, data_dir: str, **options: str) -> TopicDump:
     """The input table ``topic_records`` as a source of topics."""
-    return TopicDump(spark, table_path(data_dir, "topic_records"))
+    return TopicDump(spark, table_path(data_dir, "topic_records"), **options)
 
 
 class _TopicTable(Table):

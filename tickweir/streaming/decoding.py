@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickweir.defaults import SUBSCRIBED_TOPICS
+from tickweir.defaults import BACKLOG_PORTION, SUBSCRIBED_TOPICS
 from tickweir.operators import messages
 from tickweir.schemas import ADDRESS_COLUMNS, RECORD_ADDRESS
 from tickweir.sinks.table import BatchId, Table
@@ -64,7 +64,8 @@ def start_archive_replay(
             replayed.append_once(rows.where("readable"), batch)
             rejected.append_once(rows.where("not readable"), batch)
 
-    decoded = messages.decode(stream_archive(spark, archive), "topic", "payload").withColumn(
+    lines = stream_archive(spark, archive, **BACKLOG_PORTION)
+    decoded = messages.decode(lines, "topic", "payload").withColumn(
         "payload", F.when(~F.col("readable"), F.col("payload"))
     )
     return runner.launch(runner.each_batch(decoded, handle), "replay", checkpoint, continuous)

@@ -176,8 +176,11 @@ def _start_upserts(
     changes = Table(updates.sparkSession, f"{checkpoint}/changes", updates.schema)
 
     def handle(rows: DataFrame, batch: BatchId) -> None:
-        changes.overwrite(rows)
-        table.upsert(changes.read(), keys)
+        if table.is_empty():
+            table.append(table.gathered(rows))
+        else:
+            changes.overwrite(rows)
+            table.upsert(changes.read(), keys)
 
     writer = runner.each_batch(updates, handle).outputMode("update")
     return runner.launch(writer, "panel", checkpoint, continuous)

@@ -9,7 +9,7 @@ import logging
 import time
 import zlib
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,8 @@ log = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, BatchId], None]
 
-_POLL_SECONDS = 1
+_POLL_SECONDS = 0.05
+_REPORT_SECONDS = 2
 
 
 def launch(
@@ -65,11 +66,9 @@ def follow(*queries: StreamingQuery) -> Counter:
     """
     tallies = [_Tally(query) for query in queries]
     try:
-        running = list(queries)
         # File sources plan their reads with the settings of the session that opened them.
         with tuned(SparkSession.active()):
-            while running:
-                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            while not _await_all(queries, _REPORT_SECONDS):
                 for tally in tallies:
                     tally.update()
     finally:
@@ -103,10 +102,23 @@ def stop(query: StreamingQuery, patience_seconds: float = 120) -> None:
     while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
         if _last_batch(query) != finished:
             break
-        time.sleep(0.1)
+        time.sleep(_POLL_SECONDS)
     query.stop()
 
 
+def _await_all(queries: Sequence[StreamingQuery], seconds: float) -> bool:
+    """Whether all queries end in that time. Raises as soon as one of them fails."""
+    deadline = time.monotonic() + seconds
+    while time.monotonic() < deadline:
+        ended = [query for query in queries if not query.isActive]
+        for query in ended:
+            query.awaitTermination()
+        if len(ended) == len(queries):
+            return True
+        time.sleep(_POLL_SECONDS)
+    return False
+
+
 def _last_batch(query: StreamingQuery) -> str | None:
     progress = query.lastProgress
     return progress and progress.timestamp
@@ -121,8 +133,12 @@ class _Tally:
         self._next_batch = 0
 
     def update(self) -> None:
-        for progress in self.query.recentProgress:
-            if progress.batchId < self._next_batch or not progress.numInputRows:
+        latest = self.query.lastProgress
+        if latest is None:
+            return
+        missed_some = latest.batchId > self._next_batch
+        for progress in self.query.recentProgress if missed_some else [latest]:
+            if progress.batchId < self._next_batch or "addBatch" not in progress.durationMs:
                 continue
             self._next_batch = progress.batchId + 1
             for counters in progress.observedMetrics.values():
