@@ -13,7 +13,7 @@ from tests.comparing import as_dicts, assert_same_rows, run_sql, values
 from tests.made_up import MINUTE_MS, add_rows, at, message, trade
 from tickweir.functions import clock
 from tickweir.models import trade_outliers, volatility_forecast
-from tickweir.plans import health, signals
+from tickweir.plans import health, signals, signals_sql
 from tickweir.plans.common_sql import STORABLE, bucket
 from tickweir.sources.tables import read_table
 
@@ -106,6 +106,16 @@ def test_fitted_steps_lie_midway_between_their_bands(spark, tables):
     assert all(len(minutes) < 20 for minutes in logs.values())
 
 
+def test_clipping_uncovers_outliers_that_hide_behind_greater_ones(spark, work):
+    rows = [trade(n, n, 100 + n / 1000, symbol="CALM") for n in range(2000)]
+    rows += [trade(n, n, 100 + n % 50 / 100) for n in range(200)]
+    rows += [trade(None, 0, 10.0**exponent) for exponent in (3, 6, 9, 12)]
+    add_rows(work, "trades", rows)
+    baseline = signals.clipped_price_baseline(spark, work)
+    assert values(baseline, "removed_count") == [0, 4]
+    assert_same_rows(baseline, run_sql(signals_sql.CLIPPED_PRICE_BASELINE, work))
+
+
 def test_steps_need_four_different_volatilities(spark, work):
     spreads = {"THREE": [1, 2, 4] * 8, "FOUR": [1] * 30 + [1.0001, 1.0002, 500]}
     rows = [

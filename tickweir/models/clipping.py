@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 from tickweir.functions import clock
 from tickweir.functions.columns import is_true
 from tickweir.operators import moments
+from tickweir.operators.slicing import slice_rows
 from tickweir.workspace import staged
 
 _HOUR = ["symbol", "bucket_start"]
+_SHRINK_FACTOR = 4
 
 
 def clipped_baseline(trades: DataFrame, sigmas: float = 5.0) -> DataFrame:
     """Per symbol and hour, the mean and spread of the prices that survive repeated clipping.
 
     The trades are read once, into a histogram of each hour's prices. Every pass is a distributed
-    aggregation of that histogram, over only the hours that still had an outlier.
+    aggregation of that histogram, over only the hours that still had an outlier. Once most of a
+    large histogram is settled it is written anew without that part, so late passes read little.
     """
     hour = clock.bucket_start("traded_at", clock.HOUR).alias("bucket_start")
     priced = trades.where(F.col("price").isNotNull())
@@ -29,15 +32,19 @@ def clipped_baseline(trades: DataFrame, sigmas: float = 5.0) -> DataFrame:
         return is_true((distance > sigmas) & (F.round(distance, 6) > sigmas))
 
     passes = []
-    kept = histogram
+    kept, stored_count = histogram, histogram.count()
     for number in count():
         spread = staged(_spread(kept), "clipping")
         passes.append(spread.withColumn("rounds", F.lit(number)))
         unsettled = spread.where(is_outlier("min_price") | is_outlier("max_price"))
-        if unsettled.isEmpty():
+        unsettled_count = unsettled.agg(F.sum("different_prices")).first()[0]
+        if not unsettled_count:
             break
         still_in = F.col("price").between(F.col("min_price"), F.col("max_price"))
         kept = histogram.join(unsettled, _HOUR).where(still_in & ~is_outlier("price"))
+        if stored_count > max(_SHRINK_FACTOR * unsettled_count, slice_rows(trades.sparkSession)):
+            histogram = kept = staged(kept.select(*histogram.columns), "histogram")
+            stored_count = unsettled_count
 
     return (
         reduce(DataFrame.union, passes)
@@ -54,5 +61,7 @@ def clipped_baseline(trades: DataFrame, sigmas: float = 5.0) -> DataFrame:
 
 def _spread(histogram: DataFrame) -> DataFrame:
     """Spark has no weighted variance, but prices that occur equally often need no weights."""
-    equally_common = histogram.groupBy(*_HOUR, "count").agg(*moments.of_prices(F.col("count")))
-    return moments.merged(equally_common, _HOUR)
+    equally_common = histogram.groupBy(*_HOUR, "count").agg(
+        *moments.of_prices(F.col("count")), F.count("*").alias("prices")
+    )
+    return moments.merged(equally_common, _HOUR, F.sum("prices").alias("different_prices"))

@@ -58,10 +58,10 @@ def quantity_series(trades: DataFrame) -> DataFrame:
     symbol = F.col("symbol")
     base = F.left(symbol, F.length(symbol) - len(_QUOTE_COIN))
     coin = F.when(symbol.endswith(_QUOTE_COIN), base).otherwise(symbol)
-    labeled = trades.withColumn("series", F.concat(coin, F.lit(" Volume")))
-    order = ["traded_at", "series", "trade_id", "quantity"]
-    points = numbered(labeled.select(*order), [], order, "point_no")
-    return points.select("point_no", "series", "traded_at", "trade_id", "quantity")
+    series = F.concat(coin, F.lit(" Volume")).alias("series")
+    order = ["traded_at", "symbol", "trade_id", "quantity"]
+    points = numbered(trades.select(*order), [], order, "point_no")
+    return points.select("point_no", series, "traded_at", "trade_id", "quantity")
 
 
 def whales(trades: DataFrame, limit: float = WHALE_LIMIT) -> DataFrame:
