@@ -6,7 +6,6 @@ import pytest
 
 from tests.comparing import assert_same_rows, run_sql
 from tickweir.commands import QUERIES
-from tickweir.operators.id_blocks import BROADCAST_BLOCKS_SETTING
 from tickweir.plans import (
     broker,
     broker_sql,
@@ -26,6 +25,7 @@ from tickweir.plans import (
     signals_sql,
 )
 from tickweir.session import tuned
+from tickweir.workspace import BROADCAST_ROWS_SETTING
 
 STATED_IN_SQL = {
     ingest.raw_normalize: ingest_sql.RAW_NORMALIZE,
@@ -134,15 +134,18 @@ def test_query_matches_its_sql(request, results, query, tables):
 @pytest.mark.parametrize(
     "query",
     [
+        broker.consumer_lag,
         health.duplicate_deliveries,
         health.trade_id_gaps,
         health.messages_trades_reconciliation,
+        landing.landing_resume_from_commits,
         landing.trades_dedup_rewrite,
         landing.trades_replay_merge,
+        risk.stream_risk_on_time,
     ],
 )
-def test_id_sets_too_large_to_broadcast_change_no_result(spark, odd_dir, query):
-    with tuned(spark, {BROADCAST_BLOCKS_SETTING: "0"}):
+def test_lookups_too_large_to_broadcast_change_no_result(spark, odd_dir, query):
+    with tuned(spark, {BROADCAST_ROWS_SETTING: "0"}):
         assert_same_rows(query(spark, odd_dir), run_sql(STATED_IN_SQL[query], odd_dir))
 
 

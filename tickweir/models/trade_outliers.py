@@ -15,7 +15,7 @@ from tickweir.functions.columns import computed_once, is_true
 from tickweir.functions.numbers import finite_decimal
 from tickweir.operators import risk
 from tickweir.operators.slicing import Slices
-from tickweir.workspace import staged
+from tickweir.workspace import fits_broadcast, lookup, staged
 
 FEATURES = ("price_move", "size", "pace")
 
@@ -36,14 +36,15 @@ def score(messages: DataFrame, min_trades: int = 30, refits: int = 2) -> DataFra
     trades = staged(_features(messages), "features")
     known = trades.where(F.col("price_move").isNotNull())
     model = staged(_fit(known).where(F.col("trade_count") >= min_trades), "model")
+    fits = fits_broadcast(model)
     for _ in range(refits):
-        ordinary = known.join(model, "symbol").where(_distance() <= OUTLIER_DISTANCE)
+        ordinary = known.join(lookup(model, fits), "symbol").where(_distance() <= OUTLIER_DISTANCE)
         model = staged(_fit(ordinary), "model")
 
     factors = [F.struct(F.abs(_z(f)).alias("size"), F.lit(f).alias("name")) for f in FEATURES]
     distance = F.col("outlier_score")
     return (
-        trades.join(model, "symbol", "left")
+        trades.join(lookup(model, fits), "symbol", "left")
         .withColumn("outlier_score", _distance())
         .select(
             "message_id",

@@ -9,7 +9,7 @@ from tickweir.defaults import SUBSCRIBED_TOPICS, TOPIC_PREFIX
 from tickweir.functions import clock
 from tickweir.operators import messages
 from tickweir.operators.slicing import Slices
-from tickweir.workspace import staged
+from tickweir.workspace import fits_broadcast, lookup, staged
 
 PARTITION = ["topic", "partition_id"]
 
@@ -83,7 +83,7 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     cuts = positions.groupBy(*PARTITION).agg(F.collect_set("committed_offset").alias("cuts"))
     stretch_from = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("record_offset")))
     partitions = (
-        records.join(cuts, PARTITION, "left")
+        records.join(lookup(cuts, fits_broadcast(positions)), PARTITION, "left")
         .groupBy(*PARTITION, stretch_from.alias("stretch_from"))
         .agg(
             F.count("*").alias("records"),

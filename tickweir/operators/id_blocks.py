@@ -13,13 +13,10 @@ from pyspark.sql import functions as F
 
 from tickweir.functions.columns import ColumnOrName, is_true
 from tickweir.operators.messages import names_a_trade
-from tickweir.workspace import staged
+from tickweir.workspace import fits_broadcast, lookup, staged
 
 BLOCK = ["symbol", "block"]
 
-BROADCAST_BLOCKS_SETTING = "spark.tickweir.broadcastBlocks"
-DEFAULT_BROADCAST_BLOCKS = 1_000_000
-
 _PLACE_BITS = 6
 
 
@@ -39,7 +36,7 @@ def with_membership(trades: DataFrame, ids: DataFrame, name: str) -> DataFrame:
 
     Every row is kept, so a large set is joined by shuffle, where Spark splits skewed partitions.
     """
-    stored, _ = _stored(ids)
+    stored = lookup(staged(ids, "ids"))
     return _with_bits(trades, stored).select(*trades.columns, _is_in(F.col("bits")).alias(name))
 
 
@@ -49,11 +46,12 @@ def run_ends(trades: DataFrame, time: str) -> DataFrame:
     ``runs_on`` says whether the run goes on after the id.
     """
     first_seen = F.min(time).alias(time)
-    ids, is_small = _stored(present(trades))
-    if not is_small:
+    ids = staged(present(trades), "ids")
+    fits = fits_broadcast(ids)
+    if not fits:
         trades = trades.groupBy("symbol", "trade_id").agg(first_seen)
     follows, runs_on = _is_in(F.shiftleft("bits", 1)), _is_in(F.shiftrightunsigned("bits", 1))
-    ends = _with_bits(trades, ids).where(~(follows & runs_on))
+    ends = _with_bits(trades, lookup(ids, fits)).where(~(follows & runs_on))
     return ends.groupBy("symbol", "trade_id", runs_on.alias("runs_on")).agg(first_seen)
 
 
@@ -65,21 +63,13 @@ def split_repeats(
     ``matchable`` narrows the search for copies to some symbols.
     """
     searched = names_a_trade() if matchable is None else names_a_trade() & matchable
-    suspects, is_small = _stored(_suspects(trades.where(searched)))
-    if not is_small:
+    suspects = staged(_suspects(trades.where(searched)), "suspects")
+    if not fits_broadcast(suspects):
         return trades.where(~searched), trades.where(searched)
-    marked, is_suspect = _with_bits(trades, suspects), _is_in(F.col("bits"))
+    marked, is_suspect = _with_bits(trades, F.broadcast(suspects)), _is_in(F.col("bits"))
     return marked.where(~is_suspect)[trades.columns], marked.where(is_suspect)[trades.columns]
 
 
-def _stored(ids: DataFrame) -> tuple[DataFrame, bool]:
-    """A set, computed once and ready to be joined, and whether that will be by broadcast."""
-    limit = ids.sparkSession.conf.get(BROADCAST_BLOCKS_SETTING, str(DEFAULT_BROADCAST_BLOCKS))
-    ids = staged(ids, "ids")
-    is_small = ids.count() <= int(limit)
-    return ids.hint("broadcast" if is_small else "merge"), is_small
-
-
 def _suspects(trades: DataFrame) -> DataFrame:
     """A set with every id that occurs more than once, and perhaps some of its neighbors.
 

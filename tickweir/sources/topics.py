@@ -21,6 +21,7 @@ from tickweir.sinks.stores import folder_name
 from tickweir.sinks.table import BatchId, Table
 from tickweir.sources.archive import GZIP_LINES
 from tickweir.sources.tables import stream_parquet, table_path
+from tickweir.workspace import lookup
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -180,7 +181,7 @@ class _FileTopics(Topics):
         if not folder.read_note("start.saved"):
             saved.overwrite(positions)
             folder.write_note("start.saved", "yes")
-        return saved.read()
+        return lookup(saved.read())
 
 
 class TopicDump(_FileTopics):

@@ -24,7 +24,7 @@ from tickweir.functions import clock
 from tickweir.functions.columns import is_true
 from tickweir.operators import risk
 from tickweir.operators.slicing import Slices, last_rows
-from tickweir.workspace import cached, side_by_side
+from tickweir.workspace import cached, lookup, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -142,17 +142,19 @@ class Scorer:
             late = self._is_behind(F.greatest("mark", "newest_before"))
             by_arrival = Slices(arrivals, ["symbol"], [self.arrival_time, *self.tie_breakers])
             ranked = by_arrival.with_max_before(arrivals, "event_time", "newest_before")
-        return ranked.join(marks, "symbol", "left").select(*arrivals.columns, late.alias("late"))
+        marked = ranked.join(lookup(marks), "symbol", "left")
+        return marked.select(*arrivals.columns, late.alias("late"))
 
     def _with_due(self, pool: DataFrame, newest: Column, number: int) -> DataFrame:
         """Add ``due``: whether the watermark after this batch has passed a trade."""
         if self.settings.watermark is not Watermark.PER_SYMBOL:
             return pool.withColumn("due", self._is_behind(newest))
-        # Stored, the marks have a known size, and Spark can broadcast them if they are small.
+        # The pool is read several times, and its marks should be computed only once.
         path = f"{self.checkpoint}/marks/{number % 2}"
         marks = pool.groupBy("symbol").agg(F.max("event_time").alias("mark"))
         marks.write.parquet(path, mode="overwrite")
-        marked = pool.join(pool.sparkSession.read.schema(marks.schema).parquet(path), "symbol")
+        stored = pool.sparkSession.read.schema(marks.schema).parquet(path)
+        marked = pool.join(lookup(stored), "symbol")
         return marked.withColumn("due", self._is_behind(F.col("mark"))).drop("mark")
 
 
