@@ -1,5 +1,6 @@
 """Slow and obvious versions of what the library computes."""
 
+import json
 import math
 import re
 import statistics
@@ -9,6 +10,7 @@ from collections.abc import Iterable
 import numpy as np
 
 from tickweir.functions.clock import MAX_EPOCH_MS
+from tickweir.operators.messages import FIELDS
 
 
 def decimal(text: str | None) -> float | None:
@@ -17,6 +19,23 @@ def decimal(text: str | None) -> float | None:
     return float(text) if math.isfinite(float(text)) else None
 
 
+def decode(text: str) -> list:
+    """Whether a payload is a JSON object, and its ten typed fields."""
+    try:
+        body = json.loads(text)
+    except ValueError:
+        body = None
+    if not isinstance(body, dict):
+        return [False, *[None] * len(FIELDS)]
+
+    def typed(value, sql_type: str):
+        kind = {"string": str, "bigint": int, "boolean": bool}[sql_type]
+        fits = type(value) is kind and (kind is not int or -(2**63) <= value < 2**63)
+        return value if fits else None
+
+    return [True, *[typed(body.get(field.message_key), field.sql_type) for field in FIELDS]]
+
+
 def is_scorable(message: dict) -> bool:
     time = message["trade_time"]
     return message["symbol"] is not None and time is not None and 0 <= time <= MAX_EPOCH_MS

@@ -3,11 +3,12 @@
 import gzip
 import json
 from collections import defaultdict
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests import odd_tables
+from tests import brute_force, odd_tables
 from tests.comparing import as_dicts, assert_same_rows, data_files, run_sql, values
 from tests.made_up import ABSENT, MIDNIGHT_MS, add_rows, envelope, frame, payload, record
 from tickweir.files import Folder
@@ -19,7 +20,7 @@ from tickweir.sources.archive import write_archive
 from tickweir.sources.tables import read_table, stream_table
 from tickweir.sources.topics import TopicFolders
 from tickweir.streaming import decoding, runner
-from tickweir.streaming.ingest import start_ingest
+from tickweir.streaming.ingest import start_ingest, start_ingest_metrics
 
 OUTCOMES = {
     "published": [
@@ -117,6 +118,28 @@ def test_the_layout_of_a_payload_does_not_change_its_meaning(spark, odd_dir):
     assert_same_rows(*[messages.decode(rows, "record_offset") for rows in (records, indented)])
 
 
+def test_decoding_agrees_with_a_strict_parser_on_randomly_damaged_payloads(spark, work):
+    random, texts = Random(1), []
+    scraps = [*'{}[]",:\\ \t\n0-+.eE/é😀\x00\x7f', "", "null", "true", "\\n", "\\u00e9", "9" * 20]
+    for _ in range(20_000):
+        text = random.choice([payload(), payload().replace(" ", "")])
+        for _ in range(random.choice([1, 1, 2, 3])):
+            place = random.randrange(len(text) + 1)
+            text = text[:place] + random.choice(scraps) + text[place + random.randrange(3) :]
+        texts.append(text)
+    add_rows(work, "topic_records", [record(*pair) for pair in enumerate(texts)])
+    decoded = messages.decode(read_table(spark, work, "topic_records"), "payload")
+    for text, *fields in decoded.collect():
+        assert fields == brute_force.decode(text), text
+
+
+def test_the_monitor_reports_its_totals(spark, work):
+    add_frames(work, [envelope(), envelope(), "pong"])
+    frames = stream_table(spark, work, "feed_frames")
+    query = start_ingest_metrics(frames, f"{work}/counts", f"{work}/checkpoint")
+    assert runner.follow(query) == {"published": 2, "rejected": 1}
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_published_messages_keep_their_values_and_json_types(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

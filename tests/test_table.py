@@ -48,13 +48,25 @@ def test_an_upsert_touches_only_the_partitions_of_its_keys(spark, table):
     assert data_files(f"{table.path}/shard=2") == untouched
 
 
-def test_overwriting_refuses_foreign_folders_and_its_own_input(spark, table):
+def test_an_interrupted_replacement_does_not_undo_later_appends(spark, table, fail_once):
+    table.overwrite(rows(spark, [1]))
+    fail_once(Table, "_write", lambda _, rows, path, **options: path == table.path)
+    with pytest.raises(OSError, match="outage"):
+        table.replace_partitions(rows(spark, [4]), "shard", [1])
+    table.append_once(rows(spark, [7]), BatchId("a", 0))
+    table.recover()
+    assert values(table.read(), "id") == [4, 7]
+
+
+def test_replacing_refuses_foreign_folders_and_its_own_input(spark, table):
     table.overwrite(rows(spark, [1]))
     with pytest.raises(ValueError, match="is the input"):
         table.overwrite(table.read())
     Path(table.path, "notes.txt").write_text("keep me")
     with pytest.raises(ValueError, match="something other"):
         table.overwrite(rows(spark, [2]))
+    with pytest.raises(ValueError, match="something other"):
+        table.replace_partitions(rows(spark, [2]), "shard", [2])
     assert len(data_files(table.path)) == 1
 
 

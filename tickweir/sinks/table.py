@@ -75,27 +75,21 @@ class Table:
 
     def with_stored_columns(self) -> "Table":
         """The table with any further columns that its files have, so that a rewrite keeps them."""
-        stored = self.spark.read.load(self.path, self.file_format).schema
+        stored = self.spark.read.load(self.path, self.file_format, mergeSchema=True).schema
         further = [field for field in stored if field.name not in self.schema.names]
         schema = StructType([*further, *self.schema])
         return Table(self.spark, self.path, schema, self.partitions)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table by ``rows``.
-
-        A mistyped path must not cost data, so this refuses a folder that holds anything but such a
-        table, or that ``rows`` are read from.
-        """
-        own = f"{next(iter(self.partitions))}=" if self.partitions else "part-"
-        present = self.folder.glob(_VISIBLE)
-        if self.folder.is_file() or not all(name.startswith(own) for name in present):
-            raise ValueError(f"{self.path} holds something other than this table")
-        if present and any(map(self.folder.contains, rows.inputFiles())):
+        """Replace the whole table by ``rows``, which must not be read from it."""
+        self._require_own_layout()
+        if not self.is_empty() and any(map(self.folder.contains, rows.inputFiles())):
             raise ValueError(f"{self.path} is the input, so it cannot be the output too")
         self._write(self._as_stored(rows), self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
+        self.recover()
         self._write(self._as_stored(rows), self.path, "append")
 
     def append_new(self, rows: DataFrame, key: str) -> None:
@@ -109,6 +103,7 @@ class Table:
         The files are first written aside. A note then records that the batch is complete there,
         and only after that are they moved into the table. Returns whether ``rows`` were computed.
         """
+        self.recover()
         aside = f"{_INCOMING}/query-{batch.query}"
         is_new = self.folder.read_note(f"{aside}.batch") != str(batch.number)
         if is_new:
@@ -124,6 +119,7 @@ class Table:
         ``recover`` was called before reading it: stored rows are given up only once their
         replacement is complete and recorded in a journal. One job at a time may replace.
         """
+        self._require_own_layout()
         self.recover()
         if not values:
             return
@@ -140,7 +136,10 @@ class Table:
         self.recover()
 
     def recover(self) -> None:
-        """Carry out the replacement that the journal records, if there is one."""
+        """Carry out the replacement that the journal records, if there is one.
+
+        Every change starts with this, since a replacement finished later would undo it.
+        """
         journal = self.folder.read_note(_JOURNAL)
         if not journal:
             return
@@ -171,6 +170,12 @@ class Table:
         keyed = rows.withColumns(dict(zip(names, self.partitions.values())))
         return keyed.hint("rebalance", *names).drop(*names)
 
+    def _require_own_layout(self) -> None:
+        """A mistyped path must not cost data, so only what looks like this table is replaced."""
+        own = f"{next(iter(self.partitions))}=" if self.partitions else "part-"
+        if self.folder.is_file() or not all(n.startswith(own) for n in self.folder.glob(_VISIBLE)):
+            raise ValueError(f"{self.path} holds something other than this table")
+
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[self.partitions.get(n, F.col(n)).alias(n) for n in self.schema.names])
 
