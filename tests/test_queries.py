@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, run_sql
 from tickweir.commands import QUERIES
+from tickweir.operators.joins import BROADCAST_ROWS_SETTING
 from tickweir.plans import (
     broker,
     broker_sql,
@@ -25,7 +26,6 @@ from tickweir.plans import (
     signals_sql,
 )
 from tickweir.session import tuned
-from tickweir.workspace import BROADCAST_ROWS_SETTING
 
 STATED_IN_SQL = {
     ingest.raw_normalize: ingest_sql.RAW_NORMALIZE,
@@ -135,6 +135,9 @@ def test_query_matches_its_sql(request, results, query, tables):
     "query",
     [
         broker.consumer_lag,
+        dashboard.last_price,
+        dashboard.price_legend_by_range,
+        dashboard.trades_total_by_range,
         health.duplicate_deliveries,
         health.trade_id_gaps,
         health.messages_trades_reconciliation,
@@ -142,6 +145,8 @@ def test_query_matches_its_sql(request, results, query, tables):
         landing.trades_dedup_rewrite,
         landing.trades_replay_merge,
         risk.stream_risk_on_time,
+        signals.clipped_price_baseline,
+        signals.whale_price_impact,
     ],
 )
 def test_lookups_too_large_to_broadcast_change_no_result(spark, odd_dir, query):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickweir.functions import clock
 from tickweir.functions.columns import is_true
 from tickweir.operators import moments
+from tickweir.operators.joins import broadcast_rows, look_up
 from tickweir.operators.slicing import slice_rows
 from tickweir.workspace import staged
 
@@ -37,11 +38,12 @@ def clipped_baseline(trades: DataFrame, sigmas: float = 5.0) -> DataFrame:
         spread = staged(_spread(kept), "clipping")
         passes.append(spread.withColumn("rounds", F.lit(number)))
         unsettled = spread.where(is_outlier("min_price") | is_outlier("max_price"))
-        unsettled_count = unsettled.agg(F.sum("different_prices")).first()[0]
-        if not unsettled_count:
+        hour_count, unsettled_count = unsettled.agg(F.count("*"), F.sum("different_prices")).first()
+        if not hour_count:
             break
+        fits = hour_count <= broadcast_rows(trades.sparkSession)
         still_in = F.col("price").between(F.col("min_price"), F.col("max_price"))
-        kept = histogram.join(unsettled, _HOUR).where(still_in & ~is_outlier("price"))
+        kept = look_up(histogram, unsettled, _HOUR, fits).where(still_in & ~is_outlier("price"))
         if stored_count > max(_SHRINK_FACTOR * unsettled_count, slice_rows(trades.sparkSession)):
             histogram = kept = staged(kept.select(*histogram.columns), "histogram")
             stored_count = unsettled_count

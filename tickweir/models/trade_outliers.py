@@ -14,8 +14,9 @@ from tickweir.functions import clock
 from tickweir.functions.columns import computed_once, is_true
 from tickweir.functions.numbers import finite_decimal
 from tickweir.operators import risk
+from tickweir.operators.joins import fits_broadcast, look_up
 from tickweir.operators.slicing import Slices
-from tickweir.workspace import fits_broadcast, lookup, staged
+from tickweir.workspace import staged
 
 FEATURES = ("price_move", "size", "pace")
 
@@ -38,13 +39,13 @@ def score(messages: DataFrame, min_trades: int = 30, refits: int = 2) -> DataFra
     model = staged(_fit(known).where(F.col("trade_count") >= min_trades), "model")
     fits = fits_broadcast(model)
     for _ in range(refits):
-        ordinary = known.join(lookup(model, fits), "symbol").where(_distance() <= OUTLIER_DISTANCE)
+        ordinary = look_up(known, model, ["symbol"], fits).where(_distance() <= OUTLIER_DISTANCE)
         model = staged(_fit(ordinary), "model")
 
     factors = [F.struct(F.abs(_z(f)).alias("size"), F.lit(f).alias("name")) for f in FEATURES]
     distance = F.col("outlier_score")
     return (
-        trades.join(lookup(model, fits), "symbol", "left")
+        look_up(trades, model, ["symbol"], fits)
         .withColumn("outlier_score", _distance())
         .select(
             "message_id",

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tickweir.defaults import SUBSCRIBED_TOPICS, TOPIC_PREFIX
 from tickweir.functions import clock
 from tickweir.operators import messages
+from tickweir.operators.joins import fits_broadcast, look_up
 from tickweir.operators.slicing import Slices
-from tickweir.workspace import fits_broadcast, lookup, staged
+from tickweir.workspace import staged
 
 PARTITION = ["topic", "partition_id"]
 
@@ -83,7 +84,7 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     cuts = positions.groupBy(*PARTITION).agg(F.collect_set("committed_offset").alias("cuts"))
     stretch_from = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("record_offset")))
     partitions = (
-        records.join(lookup(cuts, fits_broadcast(positions)), PARTITION, "left")
+        look_up(records, cuts, PARTITION, fits_broadcast(positions))
         .groupBy(*PARTITION, stretch_from.alias("stretch_from"))
         .agg(
             F.count("*").alias("records"),

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweir.functions.columns import ColumnOrName, is_true
+from tickweir.operators.joins import fits_broadcast, look_up
 from tickweir.operators.messages import names_a_trade
-from tickweir.workspace import fits_broadcast, lookup, staged
+from tickweir.workspace import staged
 
 BLOCK = ["symbol", "block"]
 
@@ -32,12 +33,9 @@ def repeated(trades: DataFrame) -> DataFrame:
 
 
 def with_membership(trades: DataFrame, ids: DataFrame, name: str) -> DataFrame:
-    """Add ``name``: whether a trade's id is in the set ``ids``. False if it has none.
-
-    Every row is kept, so a large set is joined by shuffle, where Spark splits skewed partitions.
-    """
-    stored = lookup(staged(ids, "ids"))
-    return _with_bits(trades, stored).select(*trades.columns, _is_in(F.col("bits")).alias(name))
+    """Add ``name``: whether a trade's id is in the set ``ids``. False if it has none."""
+    marked = _with_bits(trades, staged(ids, "ids"))
+    return marked.select(*trades.columns, _is_in(F.col("bits")).alias(name))
 
 
 def run_ends(trades: DataFrame, time: str) -> DataFrame:
@@ -51,7 +49,7 @@ def run_ends(trades: DataFrame, time: str) -> DataFrame:
     if not fits:
         trades = trades.groupBy("symbol", "trade_id").agg(first_seen)
     follows, runs_on = _is_in(F.shiftleft("bits", 1)), _is_in(F.shiftrightunsigned("bits", 1))
-    ends = _with_bits(trades, lookup(ids, fits)).where(~(follows & runs_on))
+    ends = _with_bits(trades, ids, fits).where(~(follows & runs_on))
     return ends.groupBy("symbol", "trade_id", runs_on.alias("runs_on")).agg(first_seen)
 
 
@@ -66,7 +64,7 @@ def split_repeats(
     suspects = staged(_suspects(trades.where(searched)), "suspects")
     if not fits_broadcast(suspects):
         return trades.where(~searched), trades.where(searched)
-    marked, is_suspect = _with_bits(trades, F.broadcast(suspects)), _is_in(F.col("bits"))
+    marked, is_suspect = _with_bits(trades, suspects, fits=True), _is_in(F.col("bits"))
     return marked.where(~is_suspect)[trades.columns], marked.where(is_suspect)[trades.columns]
 
 
@@ -94,8 +92,8 @@ def _blocks(trades: DataFrame, *by: ColumnOrName) -> DataFrame:
     )
 
 
-def _with_bits(trades: DataFrame, ids: DataFrame) -> DataFrame:
-    return trades.withColumn("block", _block()).join(ids, BLOCK, "left")
+def _with_bits(trades: DataFrame, ids: DataFrame, fits: bool | None = None) -> DataFrame:
+    return look_up(trades.withColumn("block", _block()), ids, BLOCK, fits)
 
 
 def _is_in(bits: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickweir.defaults import WHALE_LIMIT
 from tickweir.functions import clock, market
+from tickweir.operators.joins import look_up
 from tickweir.operators.slicing import numbered, staged_and_numbered
 from tickweir.schemas import TRADE_COLUMNS
 from tickweir.workspace import staged
@@ -89,8 +90,9 @@ def newest_instants(trades: DataFrame) -> DataFrame:
 
     Spark sorts its input to find the greatest struct. On a long history, a second scan is cheaper.
     """
-    newest = trades.groupBy("symbol").agg(F.max("traded_at").alias("traded_at"))
-    return trades.join(staged(newest, "newest"), newest.columns, "left_semi")
+    newest = trades.groupBy("symbol").agg(F.max("traded_at").alias("newest"))
+    marked = look_up(trades, staged(newest, "newest"), ["symbol"])
+    return marked.where(F.col("traded_at") == F.col("newest")).drop("newest")
 
 
 def latest(trades: DataFrame, count: int = 20) -> DataFrame:

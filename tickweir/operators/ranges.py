@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickweir.defaults import DEFAULT_RANGE_SECONDS
 from tickweir.functions import clock, market
+from tickweir.operators.joins import broadcast_rows, look_up
 from tickweir.operators.timeline import Timeline, just_after
 from tickweir.workspace import staged
 
@@ -67,8 +68,11 @@ def price_legends(trades: DataFrame, requests: DataFrame) -> DataFrame:
         spans.withColumn("level", _levels_up_to(F.col("stop") - F.col("first")))
         .where(low <= high)
         .select("request_id", "symbol", "level", F.explode(unpaired).alias("block"))
+        .where(F.col("block").isNotNull())
     )
-    tiled = tiles.join(blocks, ["symbol", "level", "block"])
+    # Each level has half as many blocks as the one below.
+    fits = 2 * segments.count() <= broadcast_rows(trades.sparkSession)
+    tiled = look_up(tiles, blocks, ["symbol", "level", "block"], fits)
     legends = _per_request(requests, tiled, *_merged_prices())
     last_price = F.col("last_point.value").alias("last_price")
     return legends.select("request_id", "point_count", last_price, "min_price", "max_price")

@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 
 from tickweir.functions import clock
 from tickweir.functions.columns import ColumnOrName, with_rank
+from tickweir.operators.joins import broadcast_rows, look_up
 from tickweir.operators.slicing import Slices
 from tickweir.workspace import staged
 
 # A second has this many different timestamps, so no list of marks need ever be longer.
 MAX_MARKS_PER_BUCKET = clock.MICROS_PER_SECOND
 
+# In a list, this many marks take up as much room as one narrow row.
+_MARKS_PER_ROW = 8
+
 
 class Timeline:
     """``marks`` (with ``symbol`` and ``at``) among the ``aggregates`` of the trades between them.
@@ -59,12 +63,15 @@ def _with_stretch(trades: DataFrame, marks: DataFrame) -> DataFrame:
     def by_bucket(width: int):
         return marks.groupBy("symbol", clock.bucket_start("at", width).alias("bucket"))
 
-    fullest = by_bucket(clock.MINUTE).count().agg(F.zeroifnull(F.max("count"))).first()[0]
+    sizes = by_bucket(clock.MINUTE).count().agg(F.count("*"), F.sum("count"), F.max("count"))
+    minute_count, mark_count, fullest = sizes.fillna(0).first()
     width = clock.MINUTE if fullest <= MAX_MARKS_PER_BUCKET else clock.SECOND
     ladders = by_bucket(width).agg(F.sort_array(F.collect_set("at")).alias("marks"))
+    weight = minute_count * clock.MINUTE // width + mark_count // _MARKS_PER_ROW
+    fits = weight <= broadcast_rows(trades.sparkSession)
     return (
         trades.withColumn("bucket", clock.bucket_start("traded_at", width))
-        .join(staged(ladders, "marks"), ["bucket", "symbol"], "left")
+        .transform(look_up, ladders, ["bucket", "symbol"], fits)
         .transform(with_rank, "passed", just_after("traded_at"), F.col("marks"), fullest)
         .withColumn("at", F.coalesce(F.get("marks", F.col("passed") - 1), "bucket"))
     )

@@ -8,6 +8,7 @@ from tickweir.functions import clock, market
 from tickweir.functions.columns import computed_once
 from tickweir.functions.numbers import finite_decimal
 from tickweir.operators import panels
+from tickweir.operators.joins import look_up
 from tickweir.operators.messages import arrival, names_a_trade
 from tickweir.operators.timeline import Timeline, just_after
 from tickweir.workspace import staged
@@ -37,7 +38,7 @@ def price_impact(
             F.max(F.when(look == 1, price)).alias("price_after"),
         )
     )
-    return found.join(staged(answers, "answers"), ["symbol", "traded_at"]).withColumn(
+    return look_up(found, staged(answers, "answers"), ["symbol", "traded_at"]).withColumn(
         "price_change", F.try_divide("price_after", "price_before") - 1
     )
 

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from tickweir import schemas
 from tickweir.files import Folder
 from tickweir.operators import broker
+from tickweir.operators.joins import broadcast_if_small
 from tickweir.operators.slicing import Slices
 from tickweir.sinks.stores import folder_name
 from tickweir.sinks.table import BatchId, Table
 from tickweir.sources.archive import GZIP_LINES
 from tickweir.sources.tables import stream_parquet, table_path
-from tickweir.workspace import lookup
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -181,7 +181,7 @@ class _FileTopics(Topics):
         if not folder.read_note("start.saved"):
             saved.overwrite(positions)
             folder.write_note("start.saved", "yes")
-        return lookup(saved.read())
+        return broadcast_if_small(saved.read())
 
 
 class TopicDump(_FileTopics):

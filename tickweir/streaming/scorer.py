@@ -23,8 +23,9 @@ from tickweir.defaults import LATENESS_SECONDS
 from tickweir.functions import clock
 from tickweir.functions.columns import is_true
 from tickweir.operators import risk
+from tickweir.operators.joins import broadcast_if_small
 from tickweir.operators.slicing import Slices, last_rows
-from tickweir.workspace import cached, lookup, side_by_side
+from tickweir.workspace import cached, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -142,7 +143,7 @@ class Scorer:
             late = self._is_behind(F.greatest("mark", "newest_before"))
             by_arrival = Slices(arrivals, ["symbol"], [self.arrival_time, *self.tie_breakers])
             ranked = by_arrival.with_max_before(arrivals, "event_time", "newest_before")
-        marked = ranked.join(lookup(marks), "symbol", "left")
+        marked = ranked.join(broadcast_if_small(marks), "symbol", "left")
         return marked.select(*arrivals.columns, late.alias("late"))
 
     def _with_due(self, pool: DataFrame, newest: Column, number: int) -> DataFrame:
@@ -154,7 +155,7 @@ class Scorer:
         marks = pool.groupBy("symbol").agg(F.max("event_time").alias("mark"))
         marks.write.parquet(path, mode="overwrite")
         stored = pool.sparkSession.read.schema(marks.schema).parquet(path)
-        marked = pool.join(lookup(stored), "symbol")
+        marked = pool.join(broadcast_if_small(stored), "symbol")
         return marked.withColumn("due", self._is_behind(F.col("mark"))).drop("mark")
 
 

@@ -11,9 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickweir.session import PARQUET_OPTIONS, tuned
 
-BROADCAST_ROWS_SETTING = "spark.tickweir.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -46,22 +43,6 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Count narrow ``rows``, and say whether they are few enough to send to every executor."""
-    limit = rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
-    return rows.count() <= int(limit)
-
-
-def lookup(rows: DataFrame, fits: bool | None = None) -> DataFrame:
-    """``rows`` as the smaller side of a join. ``fits`` is ``fits_broadcast``, if already known.
-
-    A broadcast leaves the larger side where it is, so a busy key does no harm. Too many rows for
-    that are joined by shuffle, where Spark splits the partitions of busy keys.
-    """
-    fits = fits_broadcast(rows) if fits is None else fits
-    return rows.hint("broadcast" if fits else "merge")
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a ``with`` block. Lost blocks are recomputed."""
