@@ -53,7 +53,7 @@ class Slices:
     so ``order`` should end in a tie-breaker, or equal rows should be aggregated first. The methods
     take any DataFrame with the same set of keys as ``rows``, so the cuts can be chosen from a
     cheaper form of the data. Creating the object reads the key columns: once if their rough
-    ``row_count`` is given, else twice.
+    ``row_count`` is given, else twice. ``max_rows`` replaces the session's slice size, for wide rows.
     """
 
     def __init__(
@@ -64,6 +64,7 @@ class Slices:
         lookback: int = 1,
         row_count: int | None = None,
         min_rows: int = _MIN_SLICE_ROWS,
+        max_rows: int | None = None,
     ):
         self.by = list(by)
         self.order = list(order)
@@ -71,7 +72,8 @@ class Slices:
         self._key = F.struct(*by, *order)
         self._key_type = keys.schema
         row_count = keys.count() if row_count is None else row_count
-        self._cuts = _choose_cuts(keys, row_count, lookback, min_rows)
+        max_rows = max_rows or slice_rows(rows.sparkSession)
+        self._cuts = _choose_cuts(keys, row_count, lookback, min_rows, max_rows)
 
     @classmethod
     def of_staged(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "Slices":
@@ -214,16 +216,23 @@ def _with_place(rows: DataFrame) -> DataFrame:
     return rows.withColumn(_PLACE, file_mark + origin["row_index"])
 
 
-def _choose_cuts(keys: DataFrame, row_count: int, lookback: int, min_rows: int) -> list[_Cut]:
-    """Fewer than ``MAX_SLICES`` cuts, in order: evenly spaced keys of a sorted random draw.
+def _choose_cuts(
+    keys: DataFrame, row_count: int, lookback: int, min_rows: int, max_rows: int
+) -> list[_Cut]:
+    """The cuts, in order: evenly spaced keys of a sorted random draw.
 
     The draw decides only where the work is divided, never what comes out. Drawn keys belong to real
     rows, so lending from the ``lookback``-th last drawn key of a slice lends at least that many.
     """
     spark = keys.sparkSession
     for_all_cores = min(spark.sparkContext.defaultParallelism, row_count // min_rows)
-    for_size = math.ceil(row_count / slice_rows(spark))
-    wanted = min(max(for_all_cores, for_size), row_count // (2 * lookback), MAX_SLICES)
+    for_size = math.ceil(row_count / max_rows)
+    if for_size > MAX_SLICES:
+        raise ValueError(
+            f"{row_count} rows need more than {MAX_SLICES} slices of {max_rows} rows; "
+            f"set {SLICE_ROWS_SETTING} to at least {math.ceil(row_count / MAX_SLICES)}"
+        )
+    wanted = min(max(for_all_cores, for_size), row_count // (2 * lookback))
     if wanted <= 1:
         return []
 
@@ -246,4 +255,4 @@ def _choose_cuts(keys: DataFrame, row_count: int, lookback: int, min_rows: int)
         for part, place in sorted(found)
         if place % stride == 0 and (part, place + 1 - lookback) in found
     ]
-    return cuts[:MAX_SLICES][:-1]
+    return cuts[:-1]
