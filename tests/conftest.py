@@ -7,6 +7,7 @@ from tests import made_up, odd_tables
 from tickweir.operators.slicing import SLICE_ROWS_SETTING
 from tickweir.schemas import INPUT_TABLES
 from tickweir.session import build_session
+from tickweir.sinks.table import Table
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -29,13 +30,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def tables_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def sample_dir(tables_dir) -> str:
+    return str(tables_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(tables_dir) -> str:
+    return str(tables_dir / "sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -61,13 +69,16 @@ def work(tmp_path) -> str:
 
 @pytest.fixture
 def fail_once(monkeypatch):
-    """``fail_once(owner, name, when)`` fails the first call of a method that meets ``when``."""
+    """``fail_once(owner, name, when)`` fails the first call of a method that meets ``when``.
 
-    def patch(owner, name, when=lambda *arguments, **options: True):
+    With ``times``, that many calls fail.
+    """
+
+    def patch(owner, name, when=lambda *arguments, **options: True, times=1):
         original, failures = getattr(owner, name), []
 
         def flaky(*arguments, **options):
-            if not failures and when(*arguments, **options):
+            if len(failures) < times and when(*arguments, **options):
                 failures.append(name)
                 raise OSError("outage made up for the test")
             return original(*arguments, **options)
@@ -75,3 +86,28 @@ def fail_once(monkeypatch):
         monkeypatch.setattr(owner, name, flaky)
 
     return patch
+
+
+@pytest.fixture
+def crash_in_commit(monkeypatch):
+    """``crash_in_commit(path, pattern)`` ends the next write to a table after part of its commit.
+
+    The new files that match ``pattern`` never arrive.
+    """
+
+    def patch(path, pattern):
+        write, crashes = Table._write, []
+
+        def partial_write(table, *arguments):
+            before = set(Path(path).glob(pattern))
+            write(table, *arguments)
+            if table.path == path and not crashes:
+                crashes.extend(set(Path(path).glob(pattern)) - before)
+                assert crashes
+                for file in crashes:
+                    file.unlink()
+                raise RuntimeError("crash made up for the test")
+
+        monkeypatch.setattr(Table, "_write", partial_write)
+
+    return patch

@@ -2,10 +2,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.comparing import data_files, values
-from tickweir.files import Folder
+from tickweir.files import Folder, input_paths
+from tickweir.sinks.snapshots import KEPT_VERSIONS, Snapshots
 from tickweir.sinks.table import BatchId, Table
 from tickweir.workspace import shared_folder, side_by_side, staged
 
@@ -30,15 +32,36 @@ def test_a_repeated_batch_adds_nothing_and_another_query_is_kept_apart(spark, ta
     assert values(table.read(), "id") == [1, 2, 2, 3, 4]
 
 
-@pytest.mark.parametrize("step", ["write_note", "move"])
-def test_an_interrupted_batch_is_completed_by_its_repeat(spark, table, fail_once, step):
-    fail_once(Folder, step)
+@pytest.mark.parametrize("note", ["begun", "done"])
+def test_an_interrupted_batch_is_completed_by_its_repeat(spark, table, fail_once, note):
+    fail_once(Folder, "write_note", lambda _, name, line: note in name)
     with pytest.raises(OSError, match="outage"):
         table.append_once(rows(spark, range(9)), BatchId("a", 0))
     table.append_once(rows(spark, range(9)).repartition(2), BatchId("a", 0))
     assert values(table.read(), "id") == list(range(9))
 
 
+@pytest.mark.parametrize(("keys", "ids"), [(["id"], range(9)), ([], [1, 1, 1, 1, 2, 2, 2, 2])])
+def test_a_half_committed_batch_gets_only_what_it_lacks(spark, table, crash_in_commit, keys, ids):
+    table.keys = keys
+    table.append_once(rows(spark, ids), BatchId("a", 0))
+    crash_in_commit(table.path, "*/part-00001*")
+    with pytest.raises(RuntimeError, match="crash"):
+        table.append_once(rows(spark, ids).repartition(3), BatchId("a", 1))
+    committed = data_files(table.path)
+    with pytest.raises(ValueError, match="unfinished batch"):
+        table.replace_partitions(rows(spark, []), "shard", [1])
+    table.append_once(rows(spark, ids).repartition(2), BatchId("a", 1))
+    assert values(table.read(), "id") == sorted([*ids, *ids])
+    assert committed.items() <= data_files(table.path).items()
+
+
+def test_what_a_crashed_writer_left_is_never_published(spark, table):
+    rows(spark, [3]).write.parquet(f"{table.path}/_temporary/0/task_0_0000_m_000000/shard=0")
+    table.append_once(rows(spark, [1]), BatchId("a", 0))
+    assert values(table.read(), "id") == [1]
+
+
 def test_an_upsert_touches_only_the_partitions_of_its_keys(spark, table):
     table.overwrite(rows(spark, [None, 1, 2, 3]))
     untouched = data_files(f"{table.path}/shard=2")
@@ -48,14 +71,31 @@ def test_an_upsert_touches_only_the_partitions_of_its_keys(spark, table):
     assert data_files(f"{table.path}/shard=2") == untouched
 
 
-def test_an_interrupted_replacement_does_not_undo_later_appends(spark, table, fail_once):
-    table.overwrite(rows(spark, [1]))
-    fail_once(Table, "_write", lambda _, rows, path, **options: path == table.path)
-    with pytest.raises(OSError, match="outage"):
-        table.replace_partitions(rows(spark, [4]), "shard", [1])
+def test_a_failed_replacement_loses_nothing_and_undoes_no_later_append(spark, table):
+    table.overwrite(rows(spark, [1, 2]))
+    failing = F.when(F.col("id") == 2, F.raise_error("made up")).otherwise("new")
+    with pytest.raises(SparkRuntimeException, match="made up"):
+        table.replace_partitions(table.read().withColumn("note", failing), "shard", [1, 2])
     table.append_once(rows(spark, [7]), BatchId("a", 0))
-    table.recover()
-    assert values(table.read(), "id") == [4, 7]
+    assert values(table.read(), "id") == [1, 2, 7]
+    table.replace_partitions(table.read().where("id = 7"), "shard", [1, 2])
+    assert values(table.read(), "id") == [7]
+
+
+def test_readers_of_snapshots_get_only_whole_versions(spark, work, fail_once):
+    snapshots = Snapshots(spark, work, "id bigint")
+    assert snapshots.read().collect() == []
+    for number in range(KEPT_VERSIONS):
+        snapshots.publish(spark.range(number + 1), BatchId("a", number))
+    being_read = snapshots.read()
+
+    fail_once(Folder, "write_note")
+    with pytest.raises(OSError, match="outage"):
+        snapshots.publish(spark.range(99), BatchId("a", 99))
+    assert snapshots.read().count() == KEPT_VERSIONS
+    for size in (99, 5):
+        assert snapshots.publish(spark.range(size), BatchId("a", 99)).count() == 99
+    assert (snapshots.read().count(), being_read.count()) == (99, KEPT_VERSIONS)
 
 
 def test_replacing_refuses_foreign_folders_and_its_own_input(spark, table):
@@ -76,8 +116,8 @@ def test_a_batch_name_cannot_lead_out_of_the_table():
 
 
 def test_staged_rows_lie_in_the_shared_folder(spark):
-    (file,) = staged(spark.range(0, 3, 1, 1), "numbers").inputFiles()
-    assert Folder(spark, shared_folder(spark)).contains(file)
+    (path,) = input_paths(staged(spark.range(3), "numbers"))
+    assert Folder(spark, shared_folder(spark)).contains(path)
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -9,6 +9,9 @@ UNKNOWN_SYMBOL = "UNKNOWN"
 DASHBOARD_SYMBOLS = ("BTCUSDT", "ETHUSDT")
 SUBSCRIBED_TOPICS = tuple(TOPIC_PREFIX + symbol.lower() for symbol in DASHBOARD_SYMBOLS)
 
+# The symbols whose buying, selling and volume the dashboard draws.
+FLOW_SYMBOLS = ("BTCUSDT",)
+
 # A trade worth strictly more dollars than this is a whale.
 WHALE_LIMIT = 50_000.0
 
@@ -25,3 +28,6 @@ BACKLOG_PORTION = {"maxBytesPerTrigger": str(256 << 30)}
 
 # How long a failed streaming job waits before it starts again.
 RETRY_PAUSE_SECONDS = 5
+
+# How often a send that failed is tried again before its micro-batch fails.
+SEND_RETRIES = 5

@@ -2,15 +2,14 @@
 
 from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         given = self._new_path(path)
         self._system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._system.makeQualified(given)
@@ -23,27 +22,24 @@ class Folder:
         """Whether the path names a single file instead of a folder."""
         return self._system.isFile(self._root)
 
-    def contains(self, uri: str) -> bool:
-        """Whether a file, as ``DataFrame.inputFiles`` names it, lies in the folder."""
-        ours, theirs = urlsplit(self._root.toUri().toString()), urlsplit(uri)
+    def contains(self, path: str) -> bool:
+        """Whether a fully qualified path is this folder or lies in it."""
+        ours, theirs = (urlsplit(p.toUri().toString()) for p in (self._root, self._new_path(path)))
         return ours.netloc == theirs.netloc and f"{theirs.path}/".startswith(f"{ours.path}/")
 
-    def glob(self, pattern: str) -> list[str]:
-        """The names that match ``pattern``, sorted."""
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._system.exists(self._path(name))
+
+    def glob(self, pattern: str, limit: int | None = None) -> list[str]:
+        """The names that match ``pattern``, sorted; with a ``limit``, any that many of them."""
         prefix = len(self._root.toString()) + 1
         found = self._system.globStatus(self._path(pattern)) or []
-        return sorted(status.getPath().toString()[prefix:] for status in found)
-
-    def move(self, name: str, new_name: str) -> None:
-        """Give a file a new name, making the folders on the way."""
-        target = self._path(new_name)
-        self._system.mkdirs(target.getParent())
-        if not self._system.rename(self._path(name), target):
-            raise OSError(f"could not move {name} to {target.toString()}")
+        return sorted(found[n].getPath().toString()[prefix:] for n in range(len(found))[:limit])
 
     def read_note(self, name: str) -> str:
         """The text of a small file; empty if it is absent or its writer was interrupted."""
-        if not self._system.exists(self._path(name)):
+        if not self.has(name):
             return ""
         stream = self._system.open(self._path(name))
         try:
@@ -62,3 +58,15 @@ class Folder:
 
     def _path(self, name: str):
         return self._new_path(self._root, name)
+
+
+def input_paths(rows: DataFrame) -> list[str]:
+    """The paths that ``rows`` were read from. ``inputFiles`` would fetch every file's name."""
+
+    def items(sequence) -> list:
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    leaves = items(rows._jdf.queryExecution().analyzed().collectLeaves())
+    sources = [leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
+    in_files = [s for s in sources if s.getClass().getSimpleName() == "HadoopFsRelation"]
+    return [path.toString() for source in in_files for path in items(source.location().rootPaths())]

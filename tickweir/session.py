@@ -24,6 +24,15 @@ TUNING = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
+# Jobs that accept rows however late remember too much for the default store on the JVM's heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 # Row groups are the unit in which a file is split among tasks and skipped by filters.
 PARQUET_OPTIONS = {"parquet.block.row.count.limit": "131072", "parquet.block.size": str(32 << 20)}
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickweir import schemas
 from tickweir.functions import clock
@@ -21,6 +22,7 @@ _ALERTS = (
     "symbol string, row_date string, window_start timestamp, alert_type string, "
     "risk_level string, description string"
 )
+_REJECTED_FRAMES = "frame_id bigint, received_at timestamp, outcome string, payload string"
 _ROLLUPS = (
     "symbol string, bucket_start timestamp, trade_count bigint, whale_count bigint, "
     "first_price double, last_price double, min_price double, max_price double, "
@@ -56,6 +58,7 @@ class IndicatorStore(Table):
             path,
             f"{lineage}, exact_symbol string, {_INDICATORS}, symbol string, {DAY} date",
             {"symbol": folder_name(F.col("symbol")), DAY: clock.utc_day("event_time")},
+            keys=StructType.fromDDL(lineage).names,
         )
 
     def read(self, symbols: Sequence[str] | None = None) -> DataFrame:
@@ -84,20 +87,23 @@ class IndicatorStore(Table):
         return super()._as_stored(rows.withColumn("exact_symbol", F.col("symbol")))
 
 
-def daily_table(spark: SparkSession, path: str, schema: str, time_column: str) -> Table:
-    """A Parquet table partitioned by the UTC day of ``time_column``."""
-    return Table(spark, path, f"{schema}, {DAY} date", {DAY: clock.utc_day(time_column)})
+def daily_table(
+    spark: SparkSession, path: str, schema: str, time_column: str, lineage: str | None
+) -> Table:
+    """A Parquet table partitioned by the UTC day of ``time_column``. ``schema`` has the lineage."""
+    keys = StructType.fromDDL(lineage).names if lineage else ()
+    return Table(spark, path, f"{schema}, {DAY} date", {DAY: clock.utc_day(time_column)}, keys)
 
 
 def trade_store(spark: SparkSession, path: str, lineage: str | None = None) -> Table:
     """The landed trades, partitioned by UTC day."""
     schema = f"{schemas.TRADES}, {lineage}" if lineage else schemas.TRADES
-    return daily_table(spark, path, schema, "traded_at")
+    return daily_table(spark, path, schema, "traded_at", lineage)
 
 
 def alert_store(spark: SparkSession, path: str, lineage: str = "message_id bigint") -> Table:
     """The alerts, partitioned by UTC day."""
-    return daily_table(spark, path, f"{lineage}, {_ALERTS}", "window_start")
+    return daily_table(spark, path, f"{lineage}, {_ALERTS}", "window_start", lineage)
 
 
 def rollup_store(spark: SparkSession, path: str) -> Table:
@@ -112,11 +118,15 @@ def rollup_store(spark: SparkSession, path: str) -> Table:
 
 def frame_quarantine(spark: SparkSession, path: str) -> Table:
     """Feed frames that ingest did not publish, with their outcome."""
-    return Table(
-        spark, path, "frame_id bigint, received_at timestamp, outcome string, payload string"
-    )
+    return Table(spark, path, _REJECTED_FRAMES, keys=["frame_id"])
+
+
+def ingest_quarantine(spark: SparkSession, path: str) -> Table:
+    """A frame quarantine that also holds refused sends, with their topic, message and reason."""
+    return Table(spark, path, f"{_REJECTED_FRAMES}, topic string, reason string", keys=["frame_id"])
 
 
 def record_quarantine(spark: SparkSession, path: str) -> Table:
     """Topic records that a consumer could not use, with the reason."""
-    return Table(spark, path, f"{schemas.RECORD_ADDRESS}, reason string, payload string")
+    schema = f"{schemas.RECORD_ADDRESS}, reason string, payload string"
+    return Table(spark, path, schema, keys=schemas.ADDRESS_COLUMNS)

@@ -1,29 +1,33 @@
 """A partitioned folder of files, with writes that are safe to repeat after a failure.
 
-The layout is Spark's ordinary one, so any reader can use it. Work in progress is kept under
-``_incoming``, which readers skip because of its underscore.
+The layout is Spark's ordinary one, so any reader can use it, and Spark's own committer puts the
+files in place. As with Spark's file sink, one job at a time may write to a table, unless it is
+partitioned by ``BATCH``.
 """
 
-import json
-import posixpath
 import re
+import secrets
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickweir.files import Folder
+from tickweir.files import Folder, input_paths
+from tickweir.operators.joins import broadcast_if_small
 from tickweir.session import PARQUET_OPTIONS, tuned
 
+# The column that names the micro-batch in which a row was appended.
+BATCH = "batch"
+
 _VISIBLE = "[!_.]*"
-_INCOMING = "_incoming"
-_REPLACEMENT = f"{_INCOMING}/replacement"
-_JOURNAL = f"{_INCOMING}/replacement.journal"
-_MOVE_THREADS = 8
+_BEGUN = "_batches/begun"
+_DONE = "_batches/done"
+
+_APPEND = {"mode": "append"}
+_REPLACE_ALL = {"mode": "overwrite", "partitionOverwriteMode": "static"}
+_REPLACE_PARTITIONS = {"mode": "overwrite", "partitionOverwriteMode": "dynamic"}
 
 
 @dataclass(frozen=True)
@@ -37,12 +41,16 @@ class BatchId:
         if not re.fullmatch(r"[\w-]+", self.query):
             raise ValueError(f"{self.query!r} may hold only letters, digits, '_' and '-'")
 
+    def __str__(self) -> str:
+        return f"{self.query}-{self.number:010d}"
+
 
 class Table:
     """The files under ``path``. ``schema`` includes the partition columns.
 
     ``partitions`` maps each partition column to the expression that derives it from a row. Rows
     are written by the tasks that hold them; see ``gathered`` for when that makes too many files.
+    ``keys`` tell the rows of one micro-batch apart; without them, all columns are compared.
     """
 
     file_format = "parquet"
@@ -54,11 +62,13 @@ class Table:
         path: str,
         schema: str | StructType,
         partitions: Mapping[str, Column] | None = None,
+        keys: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partitions = dict(partitions or {})
+        self.keys = list(keys)
         self.folder = Folder(spark, path)
 
     def create(self) -> None:
@@ -67,11 +77,19 @@ class Table:
 
     def is_empty(self) -> bool:
         """Whether nothing has been written to the table yet."""
-        return not self.folder.glob(_VISIBLE)
+        return not self.folder.glob(_VISIBLE, limit=1)
+
+    def is_streamed(self) -> bool:
+        """Whether a streaming job has appended to the table."""
+        return self.folder.has(_BEGUN)
+
+    def holds(self, batch: BatchId) -> bool:
+        """Whether ``batch`` is the last one that its query has appended in full."""
+        return self.folder.read_note(f"{_DONE}/{batch.query}") == str(batch)
 
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
-        return self._load(self.path)
+        return self._load(self.schema)
 
     def with_stored_columns(self) -> "Table":
         """The table with any further columns that its files have, so that a rewrite keeps them."""
@@ -83,14 +101,13 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by ``rows``, which must not be read from it."""
         self._require_own_layout()
-        if not self.is_empty() and any(map(self.folder.contains, rows.inputFiles())):
+        if not self.is_empty() and any(map(self.folder.contains, input_paths(rows))):
             raise ValueError(f"{self.path} is the input, so it cannot be the output too")
-        self._write(self._as_stored(rows), self.path)
+        self._write(self._as_stored(rows), _REPLACE_ALL)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
-        self.recover()
-        self._write(self._as_stored(rows), self.path, "append")
+        self._write(self._as_stored(rows), _APPEND)
 
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Add those ``rows`` whose ``key`` the table does not hold yet."""
@@ -100,55 +117,44 @@ class Table:
     def append_once(self, rows: DataFrame, batch: BatchId) -> bool:
         """Add the rows of a micro-batch. Running the same batch again adds only what is missing.
 
-        The files are first written aside. A note then records that the batch is complete there,
-        and only after that are they moved into the table. Returns whether ``rows`` were computed.
+        No stored file is ever touched, so a stream that reads the table sees each row once too. In
+        a table partitioned by ``BATCH``, each folder of a batch appears whole or not at all.
+        Returns whether ``rows`` were computed.
         """
-        self.recover()
-        aside = f"{_INCOMING}/query-{batch.query}"
-        is_new = self.folder.read_note(f"{aside}.batch") != str(batch.number)
-        if is_new:
-            self._write(self._as_stored(rows), f"{self.path}/{aside}")
-            self.folder.write_note(f"{aside}.batch", str(batch.number))
-        self._move_in(aside, f"batch-{batch.number:010d}-")
-        return is_new
+        if self.holds(batch):
+            return False
+        label = {BATCH: F.lit(str(batch))}
+        rows = self._as_stored(rows.withColumns(label)).withColumns(label)
+        if self.folder.read_note(f"{_BEGUN}/{batch.query}") == str(batch):
+            rows = self._not_yet_stored(rows, batch)
+        else:
+            self.folder.write_note(f"{_BEGUN}/{batch.query}", str(batch))
+        self._write(rows, _REPLACE_PARTITIONS if BATCH in self.partitions else _APPEND)
+        self.folder.write_note(f"{_DONE}/{batch.query}", str(batch))
+        return True
 
     def replace_partitions(self, rows: DataFrame, column: str, values: Sequence) -> None:
         """Make ``rows`` the content of the partitions whose ``column`` has one of ``values``.
 
-        The values are dates or numbers. ``rows`` may be computed from the table itself if
-        ``recover`` was called before reading it: stored rows are given up only once their
-        replacement is complete and recorded in a journal. One job at a time may replace.
+        ``rows`` may be computed from the table itself, since Spark swaps the partitions' folders
+        only once all new files are written.
         """
         self._require_own_layout()
-        self.recover()
+        self._require_whole_batches()
         if not values:
             return
         choices = "{" + ",".join(str(value) for value in values) + "}"
         pattern = "/".join(f"{n}={choices if n == column else '*'}" for n in self.partitions)
         stored = self.folder.glob(pattern)
-        if not stored:
-            self._write(self._as_stored(rows), self.path, whole_table=False)
-            return
-        aside = f"{self.path}/{_REPLACEMENT}"
-        self._write(self._as_stored(rows), aside)
-        emptied = sorted(set(stored) - set(Folder(self.spark, aside).glob(pattern)))
-        self.folder.write_note(_JOURNAL, json.dumps({"emptied": emptied}))
-        self.recover()
-
-    def recover(self) -> None:
-        """Carry out the replacement that the journal records, if there is one.
+        one_file_of = {name: self.folder.glob(f"{name}/part-*", limit=1) for name in stored}
+        rows = self._as_stored(rows)
+        self._write(rows, _REPLACE_PARTITIONS)
 
-        Every change starts with this, since a replacement finished later would undo it.
-        """
-        journal = self.folder.read_note(_JOURNAL)
-        if not journal:
-            return
-        replacement = self._load(f"{self.path}/{_REPLACEMENT}")
-        self._write(replacement, self.path, whole_table=False)
-        nothing = replacement.drop(*self.partitions).limit(0)
-        for partition in json.loads(journal)["emptied"]:
-            nothing.write.save(f"{self.path}/{partition}", self.file_format, "overwrite")
-        self.folder.write_note(_JOURNAL, "")
+        # Spark leaves alone the partitions for which there are no rows any more.
+        nothing = rows.drop(*self.partitions).limit(0)
+        for partition, files in one_file_of.items():
+            if any(map(self.folder.has, files)):
+                nothing.write.save(f"{self.path}/{partition}", self.file_format, "overwrite")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows``, replacing stored rows with the same ``keys``.
@@ -156,7 +162,6 @@ class Table:
         The table has one partition column, which follows from the keys. Only the partitions that
         ``rows`` fall into are read and written.
         """
-        self.recover()
         ((column, derived),) = self.partitions.items()
         touched = rows.agg(F.collect_set(derived)).first()[0]
         stored = self.read().where(F.col(column).isin(touched))
@@ -170,36 +175,38 @@ class Table:
         keyed = rows.withColumns(dict(zip(names, self.partitions.values())))
         return keyed.hint("rebalance", *names).drop(*names)
 
+    def _not_yet_stored(self, rows: DataFrame, batch: BatchId) -> DataFrame:
+        if self.is_empty():
+            return rows
+        stored = self._load(rows.schema).where(F.col(BATCH) == str(batch))
+        if not self.keys:
+            return rows.exceptAll(stored.select(*rows.columns))
+        stored_keys = broadcast_if_small(stored.select(*self.keys).distinct())
+        return rows.join(stored_keys, self.keys, "anti")
+
     def _require_own_layout(self) -> None:
         """A mistyped path must not cost data, so only what looks like this table is replaced."""
         own = f"{next(iter(self.partitions))}=" if self.partitions else "part-"
         if self.folder.is_file() or not all(n.startswith(own) for n in self.folder.glob(_VISIBLE)):
             raise ValueError(f"{self.path} holds something other than this table")
 
+    def _require_whole_batches(self) -> None:
+        """The repeat of an interrupted batch would bring back rows that were replaced meanwhile."""
+        for note in self.folder.glob(f"{_BEGUN}/*"):
+            begun = self.folder.read_note(note)
+            if begun and begun != self.folder.read_note(note.replace(_BEGUN, _DONE)):
+                raise ValueError(f"{self.path} has an unfinished batch; run its job again first")
+
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[self.partitions.get(n, F.col(n)).alias(n) for n in self.schema.names])
 
-    def _write(
-        self, rows: DataFrame, path: str, mode: str = "overwrite", whole_table: bool = True
-    ) -> None:
-        scope = "static" if whole_table else "dynamic"
-        writer = rows.write.options(partitionOverwriteMode=scope, **self.options)
+    def _write(self, rows: DataFrame, how: Mapping[str, str]) -> None:
+        # Under an id used before, the committer would also publish a crashed write's leftovers.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        writer = rows.write.partitionBy(*self.partitions).options(**attempt, **self.options)
         with tuned(rows.sparkSession):
-            writer.save(path, self.file_format, mode, list(self.partitions))
+            writer.save(self.path, self.file_format, **how)
 
-    def _load(self, path: str) -> DataFrame:
+    def _load(self, schema: StructType) -> DataFrame:
         with tuned(self.spark):
-            return self.spark.read.load(path, self.file_format, self.schema, **self.options)
-
-    def _move_in(self, aside: str, prefix: str) -> None:
-        """Move the data files in: partitions side by side, the files of each one in order."""
-
-        def move_all(names: list[str]) -> None:
-            for name in names:
-                partition, file_name = posixpath.split(name.removeprefix(f"{aside}/"))
-                self.folder.move(name, posixpath.join(partition, prefix + file_name))
-
-        files = self.folder.glob(f"{aside}/{'*/' * len(self.partitions)}part-*")
-        by_partition = [list(names) for _, names in groupby(files, posixpath.dirname)]
-        with ThreadPoolExecutor(_MOVE_THREADS) as pool:
-            list(pool.map(move_all, by_partition))
+            return self.spark.read.load(self.path, self.file_format, schema, **self.options)

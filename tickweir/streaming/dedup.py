@@ -5,21 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickweir.operators.messages import arrival, names_a_trade
-from tickweir.session import tuned
+from tickweir.session import STATE_ON_DISK, tuned
 from tickweir.sinks.table import BatchId, Table
 from tickweir.streaming import runner
 
 _VALUES = ("price", "quantity", "trade_time", "is_buyer_maker")
 
-# The job remembers every trade, which is too much for the default store on the JVM's heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def passed_messages(spark: SparkSession, path: str) -> Table:
     """The table of the messages that were let through."""
@@ -28,6 +19,7 @@ def passed_messages(spark: SparkSession, path: str) -> Table:
         path,
         "message_id bigint, symbol string, trade_id bigint, price string, quantity string, "
         "trade_time bigint, is_buyer_maker boolean",
+        keys=["message_id"],
     )
 
 
@@ -62,5 +54,5 @@ def start_dedup(
             rows.write.format("noop").mode("append").save()
 
     writer = runner.each_batch(passing, handle).outputMode("update")
-    with tuned(messages.sparkSession, _STATE_ON_DISK):
+    with tuned(messages.sparkSession, STATE_ON_DISK):
         return runner.launch(writer, "dedup", checkpoint, continuous)
