@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickweir.functions.columns import bind, is_true
+from tickweir.functions.columns import bind, filled, is_true
 
 # Values that are safe to cut out of a text: their strings hold none of " , : \ }
 PLAIN_VALUE = r'(?:"[ !#-+\--9;-\[\]-|~-\x{D7FF}]*"|-?(?:[1-9]\d*|0)(?:\.\d+)?|true|false|null)'
@@ -27,7 +27,7 @@ FLAG = "(?:true|false)"
 
 
 def parse(text: Column) -> Column:
-    """``text`` as a variant; null unless it is exactly one JSON value.
+    """``text`` as a variant; null unless it is exactly one JSON value. See also ``large_json``.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore
     parsed as ``[text,seal]``: its hash comes back as the second element only if nothing trails it.
@@ -85,8 +85,8 @@ def is_number(token: Column) -> Column:
 def string(token: Column) -> Column:
     """The value of a JSON string, else null."""
     inner = F.substring(token, 2, F.length(token) - 2)
-    value = F.when(token.contains("\\"), F.parse_json(token).cast("string")).otherwise(inner)
-    return F.when(is_string(token), value)
+    unescaped = F.from_json(filled("[%s]", token), "array<string>", {"maxStringLen": 2**31 - 1})[0]
+    return F.when(is_string(token), F.when(token.contains("\\"), unescaped).otherwise(inner))
 
 
 def integer(token: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweir.defaults import TOPIC_PREFIX
-from tickweir.functions import json_values
+from tickweir.functions import json_values, large_json
 from tickweir.functions.columns import bind, computed_once, is_true
 from tickweir.operators import messages
 from tickweir.operators.messages import FIELDS, is_readable, token
@@ -21,6 +21,7 @@ BAD_JSON = "bad_json"
 NOT_ENVELOPED = "not_enveloped"
 MISSING_FIELDS = "missing_fields"
 OTHER_ERROR = "other_error"
+SEND_FAILED = "send_failed"
 
 # A trade is published only if it has these keys; their values may be null.
 REQUIRED_FIELDS = ("price", "quantity", "trade_time")
@@ -31,13 +32,16 @@ _USUAL_ENVELOPE = rf'\{{"stream": ?{json_values.PLAIN_VALUE}, ?"data": ?%s\}}'
 def classify(frames: DataFrame) -> DataFrame:
     """Add each frame's ``outcome`` and the tokens of its trade."""
     keys = [field.feed_key for field in FIELDS]
-    document = json_values.parse(F.col("payload"))
+    second_reading = large_json.reread(F.col("payload"), keys, envelope=("stream", "data"))
+    frames = frames.withColumn("_large", second_reading)
+    document = json_values.parse(F.coalesce("_large.outline", "payload"))
 
     def enveloped_trade(envelope: Column) -> Column:
         tokens = json_values.tokens_of(envelope, keys, "$.data")
         return F.when(json_values.has_key(envelope, "stream"), tokens)
 
-    parsed = messages.with_tokens(frames, keys, bind(document, enveloped_trade), _USUAL_ENVELOPE)
+    any_layout = F.coalesce("_large.tokens", bind(document, enveloped_trade))
+    parsed = messages.with_tokens(frames, keys, any_layout, _USUAL_ENVELOPE)
     outcome = F.when(is_readable(), _trade_outcome()).otherwise(bind(document, _stray_outcome))
     return computed_once(parsed, "outcome", outcome)
 
@@ -67,9 +71,16 @@ def route(classified: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFrame:
     )
 
 
+def mark_refused(routed: DataFrame, refusal: Column) -> DataFrame:
+    """Add ``reason``: why a topic would not take a frame. Such a frame's send has failed."""
+    judged = routed.withColumn("reason", F.when(is_published(), refusal))
+    outcome = F.when(F.col("reason").isNull(), F.col("outcome")).otherwise(SEND_FAILED)
+    return judged.withColumn("outcome", outcome)
+
+
 def to_records(routed: DataFrame) -> DataFrame:
-    """The published ones among routed frames, as topic records."""
-    names = {"frame_id": "record_offset", "received_at": "appended_at"}
+    """The published ones among routed frames, as records to send."""
+    names = {"frame_id": "source_id", "received_at": "appended_at"}
     return routed.where(is_published()).drop("outcome").withColumnsRenamed(names)
 
 

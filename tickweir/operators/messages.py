@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweir.defaults import TOPIC_PREFIX, UNKNOWN_KEY
-from tickweir.functions import clock, json_values
+from tickweir.functions import clock, json_values, large_json
 from tickweir.functions.columns import computed_once, is_true
 from tickweir.functions.json_values import FLAG, PLAIN_VALUE, POSITIVE_INTEGER, QUOTED_DIGITS, WORD
 from tickweir.functions.numbers import finite_decimal
@@ -112,7 +112,8 @@ def parse(records: DataFrame) -> DataFrame:
     """Add the tokens of each ``payload``. It is ``readable`` if it is a JSON object."""
     keys = [field.message_key for field in FIELDS]
     any_layout = json_values.tokens_of(json_values.parse(F.col("payload")), keys)
-    return with_tokens(records, keys, any_layout)
+    any_size = large_json.reread(F.col("payload"), keys)["tokens"]
+    return with_tokens(records, keys, F.coalesce(any_size, any_layout))
 
 
 def decode(records: DataFrame, *keep: str) -> DataFrame:
@@ -143,7 +144,7 @@ def encode(messages: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFrame:
     body = F.struct(*[F.col(f.column).alias(f.message_key) for f in FIELDS])
     return messages.select(
         *route(F.col("symbol"), prefix),
-        F.col("message_id").alias("record_offset"),
+        F.col("message_id").alias("source_id"),
         F.col("arrived_at").alias("appended_at"),
         F.to_json(body, {"ignoreNullFields": "false"}).alias("payload"),
     )
