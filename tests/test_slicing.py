@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tests.made_up import at
 from tickweir.functions.columns import with_rank
-from tickweir.operators.slicing import Slices, last_rows, numbered
+from tickweir.operators.slicing import MAX_SLICES, Slices, last_rows, numbered
 
 ORDER = ["at", "price", "id"]
 
@@ -31,15 +31,21 @@ def rows(spark):
 
 
 def test_a_hot_instant_is_spread_over_even_slices(rows):
-    in_order = Slices(rows, ["symbol"], ORDER).in_order(rows)
-    sizes = [row["count"] for row in in_order.groupBy(F.spark_partition_id()).count().collect()]
+    sliced = Slices(rows, ["symbol"], ORDER).with_lookback(rows)
+    sizes = [row["count"] for row in sliced.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) >= 11
     assert max(sizes) < 1300
 
 
 def test_slices_come_out_in_total_order(rows):
-    in_order = Slices(rows, ["symbol"], ORDER).in_order(rows)
-    assert in_order.collect() == rows.orderBy("symbol", *ORDER).collect()
+    slices = Slices(rows, ["symbol"], ORDER).one_by_one(rows)
+    in_order = [row for part in slices for row in part.orderBy("symbol", *ORDER).collect()]
+    assert in_order == rows.orderBy("symbol", *ORDER).collect()
+
+
+def test_too_many_slices_are_refused_instead_of_made_larger(rows):
+    with pytest.raises(ValueError, match="sliceRows to at least 1001"):
+        Slices(rows, ["symbol"], ORDER, row_count=1000 * MAX_SLICES + 1)
 
 
 @pytest.mark.parametrize("by", [["symbol"], []])
@@ -82,6 +88,14 @@ def test_last_rows_keeps_the_end_of_each_series(spark):
     assert sorted(row.id for row in kept.collect()) == [0, 1, 97, 98, 99]
 
 
+def test_a_long_lookback_still_splits_a_hot_series(spark, capsys):
+    series = spark.range(40_000).withColumn("symbol", F.col("id") < 2)
+    kept = last_rows(series, ["symbol"], ["id"], 1500)
+    kept.explain()
+    assert "pmod(xxhash64(id" in capsys.readouterr().out
+    assert sorted(row.id for row in kept.collect()) == [0, 1, *range(38_500, 40_000)]
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 7, 8])
 def test_binary_search_counts_the_smaller_elements(spark, size):
     ladder = [2 * step + 1 for step in range(size)]

@@ -1,5 +1,5 @@
-import logging
-from collections import defaultdict
+from collections import Counter, defaultdict
+from datetime import date
 from pathlib import Path
 from random import Random
 
@@ -9,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 from tests import brute_force, odd_tables
 from tests.brute_force import assert_indicators, second
 from tests.comparing import data_files, values
-from tests.made_up import MIDNIGHT_MS, add_rows, message, payload, record
-from tickweir.plans import risk
+from tests.made_up import DAY_MS, MIDNIGHT_MS, add_rows, message, payload, record
+from tickweir.jobs.indicators import backfill_day
+from tickweir.operators import risk
 from tickweir.sinks.stores import IndicatorStore, alert_store, record_quarantine
 from tickweir.sinks.table import Table
-from tickweir.sources.tables import stream_table
+from tickweir.sources.tables import read_table, stream_table
 from tickweir.sources.topics import topic_log
 from tickweir.streaming import runner
 from tickweir.streaming.risk import (
@@ -26,11 +27,15 @@ from tickweir.streaming.risk import (
 from tickweir.streaming.scorer import ScoringSettings, Watermark
 
 
-def score(spark, work, **options):
+def score(spark, work, totals=None, **options):
     """Work off the messages that have been added, and return all stored indicators."""
     stream = stream_table(spark, work, "trade_messages")
     paths = {"indicators_path": f"{work}/indicators", "late_path": f"{work}/late"}
-    runner.follow(start_message_scoring(stream, f"{work}/checkpoint", **paths, **options))
+    counters = runner.follow(
+        start_message_scoring(stream, f"{work}/checkpoint", **paths, **options)
+    )
+    if totals is not None:
+        totals.update(counters)
     return IndicatorStore(spark, f"{work}/indicators").read()
 
 
@@ -86,7 +91,7 @@ def test_a_failure_between_stores_loses_and_repeats_nothing(spark, work, fail_on
     assert values(message_trades(spark, stores["trades_path"]).read(), "message_id") == priced
 
 
-def test_a_watermark_per_symbol_ignores_batch_boundaries(spark, work, caplog):
+def test_a_watermark_per_symbol_ignores_batch_boundaries(spark, work):
     rows = sorted(odd_tables.trade_messages(), key=lambda m: (m["arrived_at"], m["message_id"]))
     newest, kept, late = defaultdict(int), [], []
     for row in filter(brute_force.is_scorable, rows):
@@ -95,15 +100,15 @@ def test_a_watermark_per_symbol_ignores_batch_boundaries(spark, work, caplog):
     scores = brute_force.indicators(kept)
     due = [row["message_id"] for row in kept if second(row) < newest[row["symbol"]]]
 
-    caplog.set_level(logging.INFO, "tickweir.streaming.scorer")
+    totals, settings = Counter(), ScoringSettings(watermark=Watermark.PER_SYMBOL)
     for part in (rows[:700], rows[700:1900], rows[1900:]):
         add_rows(work, "trade_messages", part)
-        stored = score(spark, work, settings=ScoringSettings(watermark=Watermark.PER_SYMBOL))
+        stored = score(spark, work, totals, settings=settings)
 
     assert_indicators(stored, {number: scores[number] for number in due})
     discarded = values(late_messages(spark, f"{work}/late").read(), "message_id")
     assert discarded == sorted(row["message_id"] for row in late)
-    assert sum(entry.args[1] for entry in caplog.records if "late" in entry.msg) == len(late)
+    assert totals == {"late": len(late)}
 
 
 @pytest.mark.parametrize(
@@ -111,7 +116,7 @@ def test_a_watermark_per_symbol_ignores_batch_boundaries(spark, work, caplog):
 )
 def test_shared_watermarks_set_late_and_unusable_records_aside(spark, work, watermark, late):
     def trade_at(offset, ms, symbol="BTCUSDT"):
-        return record(offset, payload(symbol=symbol, trade_time=MIDNIGHT_MS + ms))
+        return record(offset, payload(symbol=symbol, trade_time=MIDNIGHT_MS + ms), ms=20_000)
 
     first = [trade_at(1, 5000), trade_at(2, 10_000)]
     then = [trade_at(3, 4000), trade_at(4, 9999), trade_at(5, 0, "SLOW"), trade_at(6, 10_000)]
@@ -130,18 +135,68 @@ def test_shared_watermarks_set_late_and_unusable_records_aside(spark, work, wate
     assert dict(rejects.collect()) == dict.fromkeys(late, "late") | unusable
 
 
-def test_replayed_topics_lose_exactly_what_falls_behind_the_shared_watermark(spark, work):
+@pytest.mark.parametrize("batch_size", [900, 350])
+def test_every_arrival_moves_the_strict_watermark_unless_it_is_dated_ahead(spark, work, batch_size):
     random = Random(2)
     rows = shuffled_within_seconds(900)
     for row in random.sample(rows, 150):
         row["trade_time"] -= random.randrange(60_000)
+    ahead = rows[100]
+    ahead["trade_time"] += DAY_MS
     fields = [{key: row[key] for key in ("symbol", "price", "trade_time")} for row in rows]
-    add_rows(work, "topic_records", [record(n, payload(**f), ms=n) for n, f in enumerate(fields)])
-
-    kept = rows[:300]
-    for delivery in (rows[300:600], rows[600:]):
-        newest = max(map(second, kept))
-        kept += [row for row in delivery if second(row) >= newest]
-    assert len(kept) < len(rows)
-    stored = risk.stream_risk_shared_watermark(spark, work)
-    assert_indicators(stored, released(kept), key="record_offset")
+    records = [record(n, payload(**f), ms=n // 7 * 1000 + 999) for n, f in enumerate(fields)]
+
+    kept = []
+    for row in rows:
+        if row is not ahead and all(second(row) >= second(last) for last in kept[-1:]):
+            kept.append(row)
+    paths, totals = (f"{work}/indicators", f"{work}/rejects", f"{work}/checkpoint"), Counter()
+    settings = ScoringSettings(watermark=Watermark.SHARED_STRICT)
+    for start in range(0, len(records), batch_size):
+        add_rows(work, "topic_records", records[start : start + batch_size])
+        totals += runner.follow(
+            start_topic_scoring(topic_log(spark, work), *paths, settings=settings)
+        )
+    assert_indicators(topic_indicators(spark, paths[0]).read(), released(kept), key="record_offset")
+    assert totals["late"] == len(rows) - len(kept) - 1 > 100
+
+
+def test_the_history_of_an_idle_symbol_is_passed_on_without_being_scored(spark, work, monkeypatch):
+    rows = [message(n, 1000 * n, str(n % 7), symbol="AB"[20 <= n < 45]) for n in range(50)]
+    add_rows(work, "trade_messages", rows[:40])
+    score(spark, work)
+
+    seen, original = [], risk.score
+
+    def watched(trades, *arguments):
+        seen.append(set(values(trades, "symbol")))
+        return original(trades, *arguments)
+
+    monkeypatch.setattr(risk, "score", watched)
+    for delivery in (rows[40:45], rows[45:]):
+        add_rows(work, "trade_messages", delivery)
+        stored = score(spark, work)
+    assert seen == [{"B"}, {"A", "B"}]
+    assert_indicators(stored, released(rows))
+
+
+def test_a_backfill_between_two_runs_leaves_one_row_per_trade(spark, work):
+    rows = shuffled_within_seconds(90)
+    add_rows(work, "trade_messages", rows[:40])
+    score(spark, work)
+    add_rows(work, "trade_messages", rows[40:])
+    store = IndicatorStore(spark, f"{work}/indicators")
+    backfill_day(store, read_table(spark, work, "trade_messages"), date(2024, 3, 1))
+    assert_indicators(store.read(), released(rows[:40]))
+    assert_indicators(score(spark, work), released(rows))
+
+
+def test_a_store_scored_from_topics_refuses_a_backfill_from_messages(spark, work, odd_dir):
+    times = [MIDNIGHT_MS, MIDNIGHT_MS + 5000]
+    add_rows(work, "topic_records", [record(n, payload(trade_time=t)) for n, t in enumerate(times)])
+    paths = (f"{work}/indicators", f"{work}/rejects", f"{work}/checkpoint")
+    runner.follow(start_topic_scoring(topic_log(spark, work), *paths))
+    messages = read_table(spark, odd_dir, "trade_messages")
+    with pytest.raises(ValueError, match="not scored from messages"):
+        backfill_day(IndicatorStore(spark, paths[0]), messages, date(2024, 3, 1))
+    assert values(topic_indicators(spark, paths[0]).read(), "record_offset") == [0]

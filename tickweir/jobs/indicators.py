@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickweir.functions import clock
 from tickweir.operators import risk
+from tickweir.operators.joins import look_up
 from tickweir.operators.slicing import last_rows
 from tickweir.sinks.stores import DAY, IndicatorStore
 from tickweir.workspace import staged
@@ -31,11 +32,29 @@ def backfill_day(
 
     Of the past, only each symbol's last trades are scored along, however old they are. That is all
     that the day's values depend on, so they equal those of a run over everything.
+
+    A store that a stream fills gets only the trades that the stream is done with, so stop the
+    stream, backfill, and start it again. A store with other lineage than message ids is refused.
     """
+    if not store.is_empty() and "message_id" not in store.spark.read.parquet(store.path).columns:
+        raise ValueError(f"{store.path} was not scored from messages, so they cannot backfill it")
     start_ms = (day - clock.EPOCH.date()).days * _MS_PER_DAY
     trades, time = risk.scorable(messages), F.col("trade_time")
     order = ["trade_time", "message_id"]
     past = last_rows(trades.where(time < start_ms), ["symbol"], order, rules.lookback)
     of_day = trades.where((time >= start_ms) & (time < start_ms + _MS_PER_DAY))
     scored = risk.score(of_day.union(staged(past, "warm-up")), rules=rules)
-    store.replace_partitions(scored.where(time >= start_ms), DAY, [day])
+    scored = scored.where(time >= start_ms)
+    if store.is_streamed():
+        scored = _released(scored, store)
+    store.replace_partitions(scored, DAY, [day])
+
+
+def _released(scored: DataFrame, store: IndicatorStore) -> DataFrame:
+    """The trades that the stream has stored, or would discard as older than a stored one."""
+    stored = store.read()
+    newest = staged(stored.groupBy("symbol").agg(F.max("event_time").alias("newest")), "newest")
+    at_edge = look_up(stored, newest, ["symbol"]).where(F.col("event_time") == F.col("newest"))
+    at_edge = staged(at_edge.select("message_id", F.lit(True).alias("is_stored")), "edge")
+    marked = look_up(look_up(scored, newest, ["symbol"]), at_edge, ["message_id"])
+    return marked.where((F.col("event_time") < F.col("newest")) | F.col("is_stored"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from tickweir.operators.slicing import BORROWED, SLICE, Slices
 
@@ -24,6 +24,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STATISTICS = ("adapted_mean", "adapted_std", "z_score", "mean_abs_z")
 
+# True for the last rows of each symbol, as many as a frame can look back, and for few others.
+NEAR_END = "near_end"
+
 # The squares of prices larger or smaller than this power of two would not fit a double.
 _MAX_BINARY_EXPONENT = 400
 
@@ -35,7 +38,7 @@ def moving_statistics(
     z_frame: int,
     row_count: int | None = None,
 ) -> DataFrame:
-    """Add ``STATISTICS`` to rows with a non-null ``symbol`` and a double ``price``.
+    """Add ``STATISTICS`` and ``NEAR_END`` to rows of a non-null ``symbol`` and a ``price``.
 
     ``order`` must be unique within a symbol. A frame is the row itself and those just before it.
     Rows with a null price or z-score take their place in a frame but add nothing to it.
@@ -43,7 +46,8 @@ def moving_statistics(
     slices = Slices(trades, ["symbol"], order, price_frame + z_frame - 2, row_count)
     padded = slices.with_lookback(trades)
     in_order = padded.drop(SLICE).sortWithinPartitions("symbol", *order)
-    schema = StructType(trades.schema.fields + [StructField(s, DoubleType()) for s in STATISTICS])
+    added = [StructField(name, DoubleType()) for name in STATISTICS]
+    schema = StructType([*trades.schema, *added, StructField(NEAR_END, BooleanType())])
     return in_order.mapInArrow(partial(_fill_slice, price_frame, z_frame), schema)
 
 
@@ -61,6 +65,8 @@ def _fill_slice(
         for name, values in zip(STATISTICS, (mean, std, z_score, mean_abs_z)):
             own = values[len(series) - len(batch) :]
             batch = batch.append_column(name, pa.array(own, mask=np.isnan(own)))
+        near_end = _rows_after(depth)[len(series) - len(batch) :] < price_frame + z_frame
+        batch = batch.append_column(NEAR_END, pa.array(near_end))
         yield batch.filter(pc.invert(batch[BORROWED])).drop_columns([BORROWED])
 
 
@@ -71,6 +77,12 @@ def _rows_before(symbols: pa.ChunkedArray) -> np.ndarray:
     return index - np.maximum.accumulate(np.where(starts, index, 0))
 
 
+def _rows_after(depth: np.ndarray) -> np.ndarray:
+    """For each row, how many rows of the same symbol follow it, given ``_rows_before``."""
+    sizes = np.diff(np.flatnonzero(depth == 0), append=len(depth))
+    return np.repeat(sizes, sizes) - 1 - depth
+
+
 class _Sums(NamedTuple):
     """Per row, the number and the sum of the values in a span of rows ending there."""
 

@@ -10,7 +10,7 @@ task that is run again after a failure sees exactly the same input.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -53,7 +53,8 @@ class Slices:
     so ``order`` should end in a tie-breaker, or equal rows should be aggregated first. The methods
     take any DataFrame with the same set of keys as ``rows``, so the cuts can be chosen from a
     cheaper form of the data. Creating the object reads the key columns: once if their rough
-    ``row_count`` is given, else twice. ``max_rows`` replaces the session's slice size, for wide rows.
+    ``row_count`` is given, else twice. ``max_rows`` replaces the session's slice size, for wide
+    rows.
     """
 
     def __init__(
@@ -83,10 +84,14 @@ class Slices:
     def __len__(self) -> int:
         return len(self._cuts) + 1
 
-    def in_order(self, rows: DataFrame) -> DataFrame:
-        """Like ``orderBy``, which would compute all columns an extra time to find its ranges."""
-        sliced = self._label(rows).repartitionById(len(self), SLICE).drop(SLICE)
-        return sliced.sortWithinPartitions(*self.by, *self.order)
+    def one_by_one(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The rows of each slice in turn. They are stored by slice, so each is read only once."""
+        if len(self) == 1:
+            yield rows
+            return
+        stored = staged(self._label(rows).repartitionById(len(self), SLICE), "slices")
+        for number in range(len(self)):
+            yield stored.where(F.col(SLICE) == number).drop(SLICE)
 
     def with_lookback(self, rows: DataFrame) -> DataFrame:
         """One partition per slice, which also holds at least ``lookback`` rows from before it.
@@ -146,7 +151,7 @@ class Slices:
             )
             .where(F.col("_piece_no") > 1)
         )
-        # At most one series runs across each cut, so fewer than MAX_SLICES rows are broadcast.
+        # At most one series runs across each cut, so at most about MAX_SLICES rows are broadcast.
         same_piece = [F.col(key).eqNullSafe(F.col("_piece")[key]) for key in (SLICE, *self.by)]
         return (
             inside.join(F.broadcast(carried), same_piece, "left")
@@ -172,10 +177,22 @@ class Slices:
 
 
 def last_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
-    """The last ``count`` rows of each series. Every task trims its own rows before the shuffle."""
-    newest_first = Window.partitionBy(*by).orderBy(*[F.desc(name) for name in order])
-    ranked = rows.withColumn("_age", F.row_number().over(newest_first))
-    return ranked.where(F.col("_age") <= count).drop("_age")
+    """The last ``count`` rows of each series.
+
+    Up to a limit, Spark trims the rows of every task before the shuffle. Beyond it, each series is
+    first dealt out over all partitions and trimmed there.
+    """
+
+    def trimmed(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+        newest_first = Window.partitionBy(*keys).orderBy(*[F.desc(name) for name in order])
+        ranked = rows.withColumn("_age", F.row_number().over(newest_first))
+        return ranked.where(F.col("_age") <= count).drop("_age")
+
+    setting = rows.sparkSession.conf.get
+    if count > int(setting("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64(*order), int(setting("spark.sql.shuffle.partitions")))
+        rows = trimmed(rows, *by, salt)
+    return trimmed(rows, *by)
 
 
 def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -1,9 +1,6 @@
 """Playing stored rows into a streaming job in several deliveries, as they once arrived."""
 
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tickweir.session import PARQUET_OPTIONS, tuned
 
@@ -15,13 +12,6 @@ class Replay:
         self._rows = rows
         self.folder = folder
 
-    def periods(self, time_column: str, count: int) -> list[Column]:
-        """Conditions that divide the rows into ``count`` consecutive periods of equal length."""
-        micros = F.unix_micros(time_column)
-        first, last = self._rows.agg(F.min(micros), F.max(micros)).fillna(0).first()
-        edges = [first + (last + 1 - first) * index // count for index in range(count + 1)]
-        return [(micros >= start) & (micros < end) for start, end in pairwise(edges)]
-
     def deliver(self, condition: Column) -> None:
         """Add the rows that meet ``condition``, unchanged."""
         writer = self._rows.where(condition).write.options(**PARQUET_OPTIONS)

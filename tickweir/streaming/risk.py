@@ -1,14 +1,11 @@
 """The risk jobs: score streamed trades and store indicators and alerts, each exactly once."""
 
-from contextlib import nullcontext
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickweir.defaults import CHECKPOINT_INTERVAL
 from tickweir.operators import alerts, landing, messages, risk
-from tickweir.operators.risk import INDICATOR_COLUMNS
 from tickweir.schemas import ADDRESS_COLUMNS, RECORD_ADDRESS
 from tickweir.sinks.stores import IndicatorStore, alert_store, record_quarantine, trade_store
 from tickweir.sinks.table import BatchId, Table
@@ -36,7 +33,7 @@ def message_trades(spark: SparkSession, path: str) -> Table:
 def late_messages(spark: SparkSession, path: str) -> Table:
     """The messages that ``start_message_scoring`` discarded as late."""
     schema = "message_id bigint, arrived_at timestamp, symbol string, event_time timestamp"
-    return Table(spark, path, schema)
+    return Table(spark, path, schema, keys=["message_id"])
 
 
 def start_topic_scoring(
@@ -48,10 +45,13 @@ def start_topic_scoring(
     subscription: Subscription = ALL_TOPICS,
     settings: ScoringSettings = DEFAULT_SCORING,
     continuous: bool = False,
+    after_write: runner.BatchHandler | None = None,
 ) -> StreamingQuery:
     """Score the JSON trades in the topics into an indicator store at ``output``.
 
     ``quarantine`` gets the unusable records, and the addresses of those that came too late.
+    ``after_write`` is called with each batch once all of it is stored, set aside or saved as
+    pending.
     """
     indicators = topic_indicators(source.spark, output)
     rejected = record_quarantine(source.spark, quarantine)
@@ -59,19 +59,23 @@ def start_topic_scoring(
     rejected.create()
     scorer = Scorer(checkpoint, "appended_at", ADDRESS_COLUMNS, settings)
 
-    def handle(rows: DataFrame, batch: BatchId) -> None:
-        with (
-            cached(rows),
-            scorer.step(rows.where(landing.is_accepted()), batch.number) as step,
-            side_by_side(rows.sparkSession) as start,
-        ):
-            late = step.late.withColumn("reason", F.lit(LATE))
-            start(indicators.append_once, step.scored, batch)
-            start(rejected.append_once, landing.rejects(rows).union(landing.rejects(late)), batch)
+    def handle(rows: DataFrame, batch: BatchId) -> dict[str, int]:
+        with cached(rows):
+            with (
+                scorer.step(rows.where(landing.is_accepted()), batch.number) as step,
+                side_by_side(rows.sparkSession) as start,
+            ):
+                late = landing.rejects(step.late.withColumn("reason", F.lit(LATE)))
+                start(indicators.append_once, step.scored, batch)
+                start(rejected.append_once, landing.rejects(rows).union(late), batch)
+            if after_write:
+                after_write(rows, batch)
+        return {LATE: step.late_count}
 
     decoded = (
         messages.decode_for_scoring(source.stream(subscription, checkpoint))
         .withColumn("payload", F.when(~landing.is_accepted(), F.col("payload")))
+        .drop("record_key")
         .observe("scoring", F.count("*").alias("received"), F.count("reason").alias("unusable"))
     )
     writer = runner.each_batch(decoded, handle)
@@ -107,22 +111,23 @@ def start_message_scoring(
     trades = opened(message_trades, trades_path)
     late = opened(late_messages, late_path)
     scorer = Scorer(checkpoint, "arrived_at", ["message_id"], settings)
-    reusable = cached if indicators and alert_table else nullcontext
 
-    def handle(rows: DataFrame, batch: BatchId) -> None:
+    def handle(rows: DataFrame, batch: BatchId) -> dict[str, int]:
         with (
+            cached(rows),
             scorer.step(risk.scorable(rows, "arrived_at"), batch.number) as step,
-            reusable(step.scored.select("message_id", "z_score", *INDICATOR_COLUMNS)) as scored,
             side_by_side(rows.sparkSession) as start,
         ):
             if indicators:
-                start(indicators.append_once, scored, batch)
+                start(indicators.append_once, step.scored, batch)
             if alert_table:
-                start(alert_table.append_once, alerts.alerts(scored, rules=settings.rules), batch)
+                raised = alerts.alerts(step.scored, rules=settings.rules)
+                start(alert_table.append_once, raised, batch)
             if trades:
                 start(trades.append_once, _as_trades(rows), batch)
             if late:
                 start(late.append_once, step.late, batch)
+        return {LATE: step.late_count}
 
     # Spark does not prune columns across the boundary of a micro-batch.
     needed = [*_SCORED_FROM, *(_LANDED_FROM if trades else ())]

@@ -6,11 +6,16 @@ stopped in one mode and resumed in the other.
 """
 
 import logging
+import math
+import threading
 import time
 import zlib
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
+from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,11 +26,18 @@ from tickweir.sinks.table import BatchId
 
 log = logging.getLogger(__name__)
 
-BatchHandler = Callable[[DataFrame, BatchId], None]
+BatchHandler = Callable[[DataFrame, BatchId], Mapping[str, int] | None]
+Result = TypeVar("Result")
+
+# Failures that may pass: of a query, or of the broker or a store outside one.
+OUTAGES = (StreamingQueryException, Py4JJavaError, OSError)
 
 _POLL_SECONDS = 0.05
 _REPORT_SECONDS = 2
 
+# Per query id, the counters that its batch handler has returned and nobody has collected yet.
+_handled: dict[str, Counter] = {}
+
 
 def launch(
     writer: DataStreamWriter,
@@ -42,14 +54,15 @@ def launch(
 
 
 def each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
-    """A writer that calls ``handle`` per micro-batch.
+    """A writer that calls ``handle`` per micro-batch. Counters that it returns join the job's.
 
     After a failure the last batch comes again, with the same rows and the same id.
     """
 
     def with_id(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, BatchId(query_id, number))
+        if counters := handle(rows, BatchId(query_id, number)):
+            _handled[query_id] = _handled.pop(query_id, Counter()) + Counter(counters)
 
     return stream.writeStream.foreachBatch(with_id)
 
@@ -59,16 +72,16 @@ def append_to(stream: DataFrame, path: str, file_format: str = "parquet") -> Dat
     return stream.writeStream.format(file_format).option("path", path)
 
 
-def follow(*queries: StreamingQuery) -> Counter:
+def follow(*queries: StreamingQuery, until: threading.Event | None = None) -> Counter:
     """Log the queries' progress until all have ended, and return their summed counters.
 
-    If one query fails or the caller is interrupted, all are stopped gracefully.
+    If one query fails, the caller is interrupted or ``until`` is set, all are stopped gracefully.
     """
     tallies = [_Tally(query) for query in queries]
     try:
         # File sources plan their reads with the settings of the session that opened them.
         with tuned(SparkSession.active()):
-            while not _await_all(queries, _REPORT_SECONDS):
+            while not (_await_all(queries, _REPORT_SECONDS) or until and until.is_set()):
                 for tally in tallies:
                     tally.update()
     finally:
@@ -79,19 +92,45 @@ def follow(*queries: StreamingQuery) -> Counter:
     return sum((tally.totals for tally in tallies), Counter())
 
 
-def with_retries(
-    run: Callable[[], Counter], retries: int, pause_seconds: float = RETRY_PAUSE_SECONDS
-) -> Counter:
-    """Call ``run``, which starts and follows a job, and again each time that its query fails.
+def follow_apart(starts: Sequence[Callable[[], StreamingQuery]], retries: float) -> Counter:
+    """Start and follow independent jobs. One that fails is started again while the others go on.
 
-    The job resumes from its checkpoint, so an outage of the broker or a store costs no rows.
+    A job that has used up its ``retries`` raises once all have ended.
     """
-    for _ in range(retries):
+    stopping = threading.Event()
+
+    def run(start: Callable[[], StreamingQuery]) -> Counter:
+        def attempt() -> Counter:
+            return Counter() if stopping.is_set() else follow(start(), until=stopping)
+
+        return with_retries(attempt, retries)
+
+    with ThreadPoolExecutor(len(starts)) as pool:
+        try:
+            jobs = wait([pool.submit(run, start) for start in starts]).done
+        finally:
+            stopping.set()
+    return sum((job.result() for job in jobs), Counter())
+
+
+def allowed_retries(retries: int | None, continuous: bool) -> float:
+    """``retries`` if given. Otherwise a continuous job never gives up, and any other at once."""
+    if retries is not None:
+        return retries
+    return math.inf if continuous else 0
+
+
+def with_retries(
+    run: Callable[[], Result], retries: float, pause_seconds: float = RETRY_PAUSE_SECONDS
+) -> Result:
+    """Call ``run``, and again after each outage. It must be safe to repeat, as every job is."""
+    while retries > 0:
         try:
             return run()
-        except StreamingQueryException:
-            log.exception("the job failed; starting it again in %s seconds", pause_seconds)
+        except OUTAGES:
+            log.exception("failed; trying again in %s seconds", pause_seconds)
             time.sleep(pause_seconds)
+            retries -= 1
     return run()
 
 
@@ -125,7 +164,7 @@ def _last_batch(query: StreamingQuery) -> str | None:
 
 
 class _Tally:
-    """Sums the counters that a query observes, and the rows that its watermark drops."""
+    """Sums what a query observes, what its handler counts, and the rows its watermark drops."""
 
     def __init__(self, query: StreamingQuery):
         self.query = query
@@ -133,6 +172,7 @@ class _Tally:
         self._next_batch = 0
 
     def update(self) -> None:
+        self.totals.update(_handled.pop(self.query.id, {}))
         latest = self.query.lastProgress
         if latest is None:
             return

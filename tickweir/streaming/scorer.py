@@ -1,44 +1,40 @@
 """Risk scoring across micro-batches.
 
-Spark's keyed state would send all of a symbol's trades in a batch through one task, which a
-backlog of the busiest symbol cannot afford. Instead, each batch is scored by the sliced batch
-operator, together with a small carry from the batch before: each symbol's last scored trades, and
-the trades that the watermark has not yet released.
-
-The carry is a Parquet folder inside the checkpoint. Batches write to two such folders in turn, so
-a batch that is repeated after a failure still finds what its predecessor left.
+Each batch is scored by the sliced batch operator, together with a small carry from the batch
+before: each symbol's last scored trades, and the trades that the watermark has not yet released. A
+batch is sorted once, and the history of a symbol that has nothing to release is only passed on.
 """
 
-import logging
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from enum import Enum
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweir.defaults import LATENESS_SECONDS
 from tickweir.functions import clock
 from tickweir.functions.columns import is_true
 from tickweir.operators import risk
-from tickweir.operators.joins import broadcast_if_small
+from tickweir.operators.joins import broadcast_rows, look_up
+from tickweir.operators.moving import NEAR_END
 from tickweir.operators.slicing import Slices, last_rows
+from tickweir.streaming.carry import Carry
 from tickweir.workspace import cached, side_by_side
 
-log = logging.getLogger(__name__)
-
 
 class Watermark(Enum):
     """When a trade is released for scoring, and when it is too late.
 
     ``SHARED`` releases by the newest event time of all symbols. It discards only trades that
     belong before one of their symbol that is already scored.
-    ``SHARED_STRICT`` releases likewise, but discards every trade at or behind the watermark that
-    the previous batch left.
-    ``PER_SYMBOL`` gives each symbol its own watermark and moves it with every arrival, so the
-    result does not depend on batch boundaries.
+    ``SHARED_STRICT`` moves one watermark with every arrival, and discards each trade at or behind
+    it. A trade dated after its own arrival does not move it, so one wrong clock silences nobody.
+    ``PER_SYMBOL`` gives each symbol its own watermark, which every arrival moves.
+
+    With the last two, the result does not depend on batch boundaries.
     """
 
     SHARED = "shared"
@@ -63,6 +59,7 @@ class Step(NamedTuple):
 
     scored: DataFrame
     late: DataFrame
+    late_count: int
 
 
 @dataclass(frozen=True)
@@ -80,86 +77,95 @@ class Scorer:
 
     @contextmanager
     def step(self, arrivals: DataFrame, number: int) -> Iterator[Step]:
-        """Take in the scorable trades of batch ``number``. Write the results inside the block."""
-        arrivals = arrivals.withColumn("event_time", clock.event_time("trade_time"))
-        carry = self._load_carry(self._as_pending(arrivals), number - 1)
+        """Take in the cached, scorable trades of batch ``number``. Write results in the block."""
+        arrivals = self._with_times(arrivals)
+        carry = Carry(self._as_pending(arrivals), self.checkpoint, number)
+        history = carry.received.where("scored")
         with ExitStack() as stack:
-            judged = self._with_lateness(arrivals, carry)
-            if self.settings.watermark is Watermark.PER_SYMBOL:
-                stack.enter_context(cached(judged))
-            row_count, late_count, newest = _take_stock(judged, carry)
-            pool = carry.unionByName(self._as_pending(judged.where(~F.col("late"))))
-            pool = self._with_due(pool, F.timestamp_seconds(F.lit(newest or 0)), number)
+            if self.settings.watermark is Watermark.SHARED:
+                judged = self._judge_by_history(arrivals, history if number else None)
+            else:
+                judged = stack.enter_context(cached(self._judge_in_turn(arrivals, carry.received)))
+            symbols = stack.enter_context(cached(_take_stock(judged, carry.received)))
+            totals = F.count("*"), F.sum("trades"), F.sum("late"), F.unix_seconds(F.max("newest"))
+            symbol_count, row_count, late_count, newest = symbols.agg(*totals).first()
+
+            is_per_symbol = self.settings.watermark is Watermark.PER_SYMBOL
+            newest = F.col("newest") if is_per_symbol else F.timestamp_seconds(F.lit(newest))
+            pool = carry.received.unionByName(self._as_pending(judged.where(~F.col("late"))))
+            fits = symbol_count <= broadcast_rows(arrivals.sparkSession)
+            # A symbol's history is needed as soon as its oldest waiting trade is due.
+            time = F.when(F.col("scored"), F.col("oldest_waiting")).otherwise(F.col("event_time"))
+            pool = look_up(pool, symbols, ["symbol"], fits).select(
+                *pool.columns, self._is_behind(time, newest).alias("due")
+            )
 
-            start = stack.enter_context(side_by_side(arrivals.sparkSession))
-            start(self._save_carry, pool, number)
             due = pool.where("due").drop("due", "event_time")
-            scored = risk.score(due, self.tie_breakers, self.settings.rules, row_count)
+            scored = risk.score(due, self.tie_breakers, self.settings.rules, row_count or 0)
+            stack.enter_context(cached(scored))
+            start = stack.enter_context(side_by_side(arrivals.sparkSession))
+            start(carry.hand_on, self._left_over(scored, pool.where("not due").drop("due")))
             late = judged.where("late") if late_count else judged.limit(0)
-            yield Step(scored.where(~F.col("scored")), late)
-        log.info("batch %d: discarded %d late trades", number, late_count)
+            yield Step(scored.where(~F.col("scored")), late, late_count or 0)
 
     @property
     def _order(self) -> list[str]:
         return ["trade_time", *self.tie_breakers]
 
+    def _with_times(self, arrivals: DataFrame) -> DataFrame:
+        """Add ``event_time``, and again as ``clock_time`` where it may move the watermark."""
+        time = clock.event_time("trade_time")
+        is_strict = self.settings.watermark is Watermark.SHARED_STRICT
+        trusted = F.when(time <= F.col(self.arrival_time), time) if is_strict else time
+        return arrivals.withColumns({"event_time": time, "clock_time": trusted})
+
     def _as_pending(self, trades: DataFrame) -> DataFrame:
         unscored = F.lit(False).alias("scored")
-        return trades.select("symbol", *self._order, "price", "event_time", unscored)
-
-    def _carry_path(self, number: int) -> str:
-        return f"{self.checkpoint}/carry/{number % 2}"
-
-    def _save_carry(self, pool: DataFrame, number: int) -> None:
-        """Each waiting trade counts as a series of its own, so one pass finds all that is kept."""
-        series = pool.withColumn("waiting", F.when(~F.col("due"), F.struct(*self.tie_breakers)))
-        kept = last_rows(series, ["symbol", "waiting"], self._order, self.settings.rules.lookback)
-        carry = kept.withColumn("scored", F.col("due")).drop("due", "waiting")
-        carry.write.parquet(self._carry_path(number), mode="overwrite")
-
-    def _load_carry(self, like: DataFrame, number: int) -> DataFrame:
-        if number < 0:
-            return like.limit(0)
-        return like.sparkSession.read.schema(like.schema).parquet(self._carry_path(number))
-
-    def _is_behind(self, newest: Column) -> Column:
-        """Whether a trade is at or behind the watermark that the event time ``newest`` sets."""
-        watermark = clock.plus_seconds(newest.cast("timestamp"), -self.settings.lateness_seconds)
-        return is_true(F.col("event_time") <= watermark)
-
-    def _with_lateness(self, arrivals: DataFrame, carry: DataFrame) -> DataFrame:
-        """Add ``late`` to the batch's trades."""
-        if self.settings.watermark is Watermark.SHARED_STRICT:
-            newest_before = F.lit(clock.newest(carry, "event_time"))
-            return arrivals.withColumn("late", self._is_behind(newest_before))
-
-        if self.settings.watermark is Watermark.SHARED:
-            place = F.struct(*self._order)
-            marks = carry.where("scored").groupBy("symbol").agg(F.max(place).alias("mark"))
-            late = is_true(place < F.col("mark"))
-            ranked = arrivals
+        return trades.select("symbol", *self._order, "price", "event_time", "clock_time", unscored)
+
+    def _left_over(self, scored: DataFrame, untouched: DataFrame) -> DataFrame:
+        """The next batch's carry. The new history comes from the ends of the sorted slices."""
+        ends = self._as_pending(scored.where(NEAR_END)).withColumn("scored", F.lit(True))
+        history = last_rows(ends, ["symbol"], self._order, self.settings.rules.lookback)
+        return history.unionByName(untouched.hint("rebalance"))
+
+    def _is_behind(self, time: Column, newest: Column) -> Column:
+        """Whether ``time`` is at or behind the watermark that the event time ``newest`` sets."""
+        return is_true(time <= clock.plus_seconds(newest, -self.settings.lateness_seconds))
+
+    def _judge_by_history(self, arrivals: DataFrame, history: DataFrame | None) -> DataFrame:
+        """Add ``late``: whether a trade belongs before the last scored one of its symbol."""
+        if history is None:
+            return arrivals.withColumn("late", F.lit(False))
+        place = F.struct(*self._order)
+        marks = history.groupBy("symbol").agg(F.max(place).alias("mark"))
+        late = is_true(place < F.col("mark")).alias("late")
+        return look_up(arrivals, marks, ["symbol"]).select(*arrivals.columns, late)
+
+    def _judge_in_turn(self, arrivals: DataFrame, carried: DataFrame) -> DataFrame:
+        """Add ``late``: whether the arrivals before a trade had moved the watermark up to it."""
+        by = ["symbol"] if self.settings.watermark is Watermark.PER_SYMBOL else []
+        in_turn = Slices(arrivals, by, [self.arrival_time, *self.tie_breakers])
+        ranked = in_turn.with_max_before(arrivals, "clock_time", "newest_before")
+        if by:
+            marks = carried.groupBy(*by).agg(F.max("clock_time").alias("mark"))
+            marked = look_up(ranked, marks, by)
         else:
-            marks = carry.groupBy("symbol").agg(F.max("event_time").alias("mark"))
-            late = self._is_behind(F.greatest("mark", "newest_before"))
-            by_arrival = Slices(arrivals, ["symbol"], [self.arrival_time, *self.tie_breakers])
-            ranked = by_arrival.with_max_before(arrivals, "event_time", "newest_before")
-        marked = ranked.join(broadcast_if_small(marks), "symbol", "left")
+            marked = ranked.withColumn("mark", F.lit(clock.newest(carried, "clock_time")))
+        late = self._is_behind(F.col("event_time"), F.greatest("mark", "newest_before"))
         return marked.select(*arrivals.columns, late.alias("late"))
 
-    def _with_due(self, pool: DataFrame, newest: Column, number: int) -> DataFrame:
-        """Add ``due``: whether the watermark after this batch has passed a trade."""
-        if self.settings.watermark is not Watermark.PER_SYMBOL:
-            return pool.withColumn("due", self._is_behind(newest))
-        # The pool is read several times, and its marks should be computed only once.
-        path = f"{self.checkpoint}/marks/{number % 2}"
-        marks = pool.groupBy("symbol").agg(F.max("event_time").alias("mark"))
-        marks.write.parquet(path, mode="overwrite")
-        stored = pool.sparkSession.read.schema(marks.schema).parquet(path)
-        marked = pool.join(broadcast_if_small(stored), "symbol")
-        return marked.withColumn("due", self._is_behind(F.col("mark"))).drop("mark")
-
-
-def _take_stock(judged: DataFrame, carry: DataFrame) -> Row:
-    """The number of trades at hand, how many are late, and the newest event time in seconds."""
-    trades = judged.unionByName(carry, allowMissingColumns=True)
-    return trades.agg(F.count("*"), F.count_if("late"), F.unix_seconds(F.max("event_time"))).first()
+
+def _take_stock(judged: DataFrame, carried: DataFrame) -> DataFrame:
+    """Per symbol: the trades at hand, the late ones, the newest time and the oldest waiting."""
+    is_waiting = ~F.coalesce("late", "scored")
+    return (
+        judged.unionByName(carried, allowMissingColumns=True)
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("trades"),
+            F.count_if("late").alias("late"),
+            F.max("clock_time").alias("newest"),
+            F.min(F.when(is_waiting, F.col("event_time"))).alias("oldest_waiting"),
+        )
+    )
