@@ -11,17 +11,21 @@ from pyspark.errors import StreamingQueryException
 from tests import brute_force, odd_tables
 from tests.comparing import as_dicts, assert_same_rows, data_files, run_sql, values
 from tests.made_up import ABSENT, MIDNIGHT_MS, add_rows, envelope, frame, payload, record
-from tickweir.files import Folder
+from tickweir.defaults import SEND_RETRIES
 from tickweir.operators import messages
+from tickweir.operators.landing import coerce
 from tickweir.operators.messages import FIELDS
 from tickweir.plans import ingest, ingest_sql
-from tickweir.sinks.stores import frame_quarantine
+from tickweir.sinks.stores import frame_quarantine, ingest_quarantine
 from tickweir.sources.archive import write_archive
 from tickweir.sources.tables import read_table, stream_table
 from tickweir.sources.topics import TopicFolders
 from tickweir.streaming import decoding, runner
 from tickweir.streaming.ingest import start_ingest, start_ingest_metrics
 
+# Valid JSON beyond the limits of Spark's own parser.
+HUGE_VALUES = ["1." + "0" * 1200, json.dumps({"k" * 60_000: 1}), "[" * 50_000 + " ]" * 50_000]
+
 OUTCOMES = {
     "published": [
         envelope(),
@@ -31,12 +35,14 @@ OUTCOMES = {
         envelope(extra={"deep": [1, {"s": 5}]}),
         f" \n{envelope()}\t ",
         '{"data":{"\\u0070":1,"q":1,"T":1},"stream":null}',
+        *[envelope(x="?").replace('"?"', value) for value in HUGE_VALUES],
     ],
     "missing_fields": [
         envelope(p=ABSENT),
         envelope(q=ABSENT, Q="1"),
         envelope(T=ABSENT),
         '{"stream":"x","data":{}}',
+        f'{{"stream":{HUGE_VALUES[0]},"data":{{}}}}',
     ],
     "other_error": [
         envelope(s=None),
@@ -49,6 +55,9 @@ OUTCOMES = {
         "null",
         "true",
         "-1.5e3",
+        HUGE_VALUES[0],
+        f'{{"stream":1,"data":{HUGE_VALUES[2]}}}',
+        f'["data",{HUGE_VALUES[0]},"stream"]',
     ],
     "not_enveloped": [
         '{"result":null,"id":1}',
@@ -57,6 +66,7 @@ OUTCOMES = {
         '[["stream"],["data"]]',
         f"[{envelope()}]",
         '"stream"',
+        *HUGE_VALUES[1:],
     ],
     "bad_json": [
         "",
@@ -70,6 +80,10 @@ OUTCOMES = {
         envelope()[:-1],
         envelope() + "}",
         envelope() * 2,
+        *[value + junk for value in HUGE_VALUES for junk in ("]", ",", " 1", '"', "{}")],
+        HUGE_VALUES[2][:-1],
+        HUGE_VALUES[2].replace(" ", "NaN", 1),
+        HUGE_VALUES[2].replace("]", "}", 1),
         envelope(s="A\tB").replace("\\t", "\t"),
     ],
 }
@@ -118,6 +132,17 @@ def test_the_layout_of_a_payload_does_not_change_its_meaning(spark, odd_dir):
     assert_same_rows(*[messages.decode(rows, "record_offset") for rows in (records, indented)])
 
 
+def test_no_payload_is_unreadable_for_its_size(spark, work):
+    bare = payload(price="?").replace('"?"', HUGE_VALUES[0])
+    extras = [*HUGE_VALUES, "1", json.dumps("\n" * 21_000_000)]
+    texts = [bare, *(f'{bare[:-1]}, "x": {extra}}}' for extra in extras)]
+    texts.append(bare.replace("true", HUGE_VALUES[2]))
+    add_rows(work, "topic_records", [record(*pair) for pair in enumerate(texts)])
+    landed = coerce(read_table(spark, work, "topic_records"))
+    fields = landed.select("reason", "symbol", "price", "is_buyer_maker", "trade_id")
+    assert fields.collect() == [(None, "BTCUSDT", 1.0, 1, 7)] * len(texts)
+
+
 def test_decoding_agrees_with_a_strict_parser_on_randomly_damaged_payloads(spark, work):
     random, texts = Random(1), []
     scraps = [*'{}[]",:\\ \t\n0-+.eE/é😀\x00\x7f', "", "null", "true", "\\n", "\\u00e9", "9" * 20]
@@ -166,7 +191,7 @@ def test_typed_messages_survive_the_trip_through_json(spark, odd_dir):
         assert list(json.loads(row.message).items()) == members
 
 
-def test_ingest_resumes_after_a_failure_and_keeps_each_key_in_order(spark, work, fail_once):
+def test_ingest_resumes_after_a_failure_and_keeps_each_key_in_order(spark, work, crash_in_commit):
     frames = [
         frame(9999 - n, envelope(s="AB"[n % 7 == 0]) if n % 100 else "pong", ms=n)
         for n in range(4000)
@@ -181,20 +206,33 @@ def test_ingest_resumes_after_a_failure_and_keeps_each_key_in_order(spark, work,
     add_rows(work, "feed_frames", frames[:500])
     assert run() == {"published": 495, "rejected": 5}
     add_rows(work, "feed_frames", frames[:499:-1])
-    fail_once(Folder, "move", lambda _, name, new_name: "part-00002" in name)
-    with pytest.raises(StreamingQueryException, match="outage"):
+    crash_in_commit(topics.location, "topic=t_a/*/part-*")
+    with pytest.raises(StreamingQueryException, match="crash"):
         run()
     run()
 
     stored, expected = defaultdict(list), defaultdict(list)
     for name, content in sorted(data_files(topics.location).items()):
         lines = gzip.decompress(content).decode().splitlines()
-        stored[name.split("/")[0]] += [int(line.split("\t")[1]) for line in lines]
+        stored[name.split("/")[0]] += [tuple(map(int, line.split("\t")[1:5:3])) for line in lines]
     for n in range(4000):
         expected[f"topic=t_{'ab'[n % 7 == 0]}" if n % 100 else "rejected"].append(9999 - n)
     rejects = values(frame_quarantine(spark, f"{work}/rejects").read(), "frame_id")
     assert rejects == sorted(expected.pop("rejected"))
-    assert stored == expected
+    assert stored == {topic: list(enumerate(ids)) for topic, ids in expected.items()}
+
+
+def test_refused_and_faltering_sends_do_not_stop_ingest(spark, work, fail_once):
+    add_frames(work, [envelope(s=" padded"), envelope(), "pong"])
+    topics = TopicFolders(spark, f"{work}/topics", strict_names=True)
+    fail_once(TopicFolders, "publish", times=SEND_RETRIES)
+    frames = stream_table(spark, work, "feed_frames")
+    runner.follow(start_ingest(frames, topics, f"{work}/rejects", f"{work}/checkpoint"))
+    assert values(topics.read(), "topic") == ["crypto_trades_btcusdt"]
+    refused, junk = ingest_quarantine(spark, f"{work}/rejects").read().orderBy("frame_id").collect()
+    assert (refused.outcome, refused.reason) == ("send_failed", "illegal_topic")
+    assert junk.outcome == "bad_json"
+    assert json.loads(refused.payload)["symbol"] == " padded"
 
 
 def test_archive_replay_reads_each_file_once_and_quarantines_junk(spark, work):

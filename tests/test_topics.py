@@ -1,19 +1,17 @@
 """How topics are addressed. No broker is contacted; its address is made up for the tests."""
 
-import json
-
 import pytest
 
 from tests.made_up import at, record
 from tickweir.schemas import TOPIC_RECORDS
 from tickweir.sources.topics import (
     LATEST,
-    POSITIONS,
     PRODUCER_OPTIONS,
     KafkaTopics,
     Subscription,
     TopicDump,
     TopicFolders,
+    Unread,
     open_topics,
 )
 
@@ -31,10 +29,9 @@ def test_subscriptions_become_connector_options(spark):
     assert (listed["subscribe"], listed["startingOffsets"]) == ("a,b", "latest")
     assert options(Subscription(prefix="trades."))["subscribePattern"] == r"trades\..*"
 
-    positions = spark.createDataFrame([("a", 0, 5), ("a", 1, 9), ("b", 0, 2)], POSITIONS)
-    resumed = options(Subscription(["a"], positions=positions))
-    assert json.loads(resumed["startingOffsets"]) == {"a": {"0": 5, "1": 9}}
-    assert json.loads(resumed["assign"]) == {"a": [0, 1]}
+    resumed = options(Subscription(prefix="t_"), Unread(appended_from=77, files_until=0))
+    assert (resumed["startingTimestamp"], resumed["subscribePattern"]) == ("77", "t_.*")
+    assert not {"assign", "startingOffsets"} & resumed.keys()
 
 
 def test_client_settings_reach_both_the_consumer_and_the_producer(spark):
@@ -53,11 +50,29 @@ def test_an_unknown_start_is_refused():
         Subscription(start="newest")
 
 
-def test_records_are_sent_in_arrival_order_per_key(spark):
-    records = [record(offset, str(ms), ms=ms) for offset, ms in enumerate([3, 1, 2])]
-    sent = KafkaTopics.as_kafka_rows(spark.createDataFrame(records, TOPIC_RECORDS))
-    assert sent.columns == ["topic", "key", "value"]
-    assert sent.collect() == [("crypto_trades_btcusdt", "btcusdt", value) for value in "123"]
+def test_a_hot_key_is_sent_in_arrival_order_and_in_bounded_portions(spark):
+    records = spark.range(5000).selectExpr(
+        "'t' AS topic",
+        "'hot' AS record_key",
+        "string(4999 - id) AS payload",
+        "timestamp_millis(-id) AS appended_at",
+        "id AS source_id",
+    )
+    sends = [rows.collect() for rows in KafkaTopics.as_sends(records, in_order=True)]
+    assert sum(sends, []) == [("t", "hot", str(number)) for number in range(5000)]
+    assert max(map(len, sends)) < 1300
+    (unordered,) = KafkaTopics.as_sends(records, in_order=False)
+    assert unordered.columns == ["topic", "key", "value"]
+
+
+def test_what_a_broker_would_refuse_is_known_before_the_send(spark):
+    cases = [("a.B_9-", "{}", None), ("a" * 249, "{}", None)]
+    cases += [("a", "x" * 2**20, "message_too_large")]
+    cases += [(name, "{}", "illegal_topic") for name in ("", "..", "a b", "é", "a\n", "a" * 250)]
+    records = spark.createDataFrame(cases, "topic string, payload string, expected string")
+    refusal = open_topics(spark, "kafka://broker.example:9092").refusal()
+    reasons = records.selectExpr("*", "'key' AS record_key").select(refusal).collect()
+    assert [row[0] for row in reasons] == [case[2] for case in cases]
 
 
 def test_connector_rows_become_topic_records(spark):

@@ -1,10 +1,11 @@
 """Queries on the raw feed and on publishing."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickweir.operators import ingest, messages
-from tickweir.sinks.stores import frame_quarantine
+from tickweir.sinks.stores import frame_quarantine, ingest_quarantine
 from tickweir.sinks.table import BatchId
 from tickweir.sources.tables import read_table, stream_table
 from tickweir.sources.topics import TopicFolders
@@ -52,6 +53,23 @@ def ingest_feed_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(topics, "frame_id")
 
 
+def ingest_delivery_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest into topics with a broker's naming rules; each valid frame has an offset or failed."""
+    work = scratch_folder(spark, "receipts")
+    topics = TopicFolders(spark, f"{work}/topics", strict_names=True)
+    frames = stream_table(spark, data_dir, "feed_frames")
+    runner.follow(start_ingest(frames, topics, f"{work}/rejects", f"{work}/checkpoint"))
+    delivered = topics.read_with_source_ids().select(
+        F.col("source_id").alias("frame_id"),
+        "topic",
+        F.lit("delivered").alias("outcome"),
+        "record_offset",
+    )
+    rejects = ingest_quarantine(spark, f"{work}/rejects").read()
+    failed = rejects.where(F.col("outcome") == ingest.SEND_FAILED)["frame_id", "topic", "outcome"]
+    return delivered.unionByName(failed, allowMissingColumns=True)
+
+
 def stream_ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count streamed frames per minute and outcome, and read the final table."""
     work = scratch_folder(spark, "ingest-metrics")
@@ -72,5 +90,5 @@ def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published(topics: TopicFolders, id_column: str) -> DataFrame:
-    records = topics.read().withColumnsRenamed({"record_offset": id_column, "payload": "message"})
-    return records.select(id_column, "topic", "record_key", "message")
+    records = topics.read_with_source_ids().select("source_id", "topic", "record_key", "payload")
+    return records.withColumnsRenamed({"source_id": id_column, "payload": "message"})

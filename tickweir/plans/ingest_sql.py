@@ -44,6 +44,16 @@ SELECT 'crypto_trades_' || record_key AS topic, record_key, count(*) AS message_
 FROM frames WHERE outcome = 'published' GROUP BY ALL
 """
 
+DELIVERY_RECEIPTS = f"""{_FRAMES}
+SELECT frame_id, 'crypto_trades_' || record_key AS topic,
+    CASE WHEN regexp_full_match(topic, '[A-Za-z0-9._-]+') AND length(topic) <= 249
+        THEN 'delivered' ELSE 'send_failed' END AS outcome,
+    CASE WHEN regexp_full_match(topic, '[A-Za-z0-9._-]+') AND length(topic) <= 249
+        THEN row_number() OVER (PARTITION BY record_key ORDER BY received_at, frame_id) - 1
+        END AS record_offset
+FROM frames WHERE frames.outcome = 'published'
+"""
+
 OUTCOMES_PER_MINUTE = f"""{_FRAMES}
 SELECT {bucket("1 minute", "received_at")} AS bucket_start, outcome, count(*) AS frame_count
 FROM frames GROUP BY ALL

@@ -6,20 +6,23 @@ All three give rows of ``schemas.TOPIC_RECORDS``, so a job does not care which o
 import json
 import re
 from abc import ABC, abstractmethod
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweir import schemas
 from tickweir.files import Folder
+from tickweir.functions.columns import is_true
 from tickweir.operators import broker
-from tickweir.operators.joins import broadcast_if_small
-from tickweir.operators.slicing import Slices
+from tickweir.operators.joins import broadcast_if_small, broadcast_rows, look_up
+from tickweir.operators.slicing import Slices, slice_rows
+from tickweir.session import tuned
+from tickweir.sinks.snapshots import Snapshots
 from tickweir.sinks.stores import folder_name
-from tickweir.sinks.table import BatchId, Table
+from tickweir.sinks.table import BATCH, BatchId, Table
 from tickweir.sources.archive import GZIP_LINES
 from tickweir.sources.tables import stream_parquet, table_path
 
@@ -36,8 +39,17 @@ PRODUCER_OPTIONS = {
     "kafka.compression.type": "gzip",
 }
 
+# Why a send is refused.
+ILLEGAL_TOPIC = "illegal_topic"
+MESSAGE_TOO_LARGE = "message_too_large"
+
+# Kafka's rule for topic names, its producer's default size limit, and room for a record's framing.
+_LEGAL_TOPIC = r"\A(?!\.\.?\z)[A-Za-z0-9._-]{1,249}\z"
+_MAX_REQUEST_BYTES = 1 << 20
+_FRAMING_BYTES = 128
+
 _BROKER_SCHEME = "kafka://"
-_PUBLISH_ORDER = ("record_key", "appended_at", "record_offset")
+_ARRIVAL_ORDER = ("appended_at", "source_id")
 
 
 @dataclass(frozen=True)
@@ -67,6 +79,16 @@ class Subscription:
 ALL_TOPICS = Subscription()
 
 
+class Unread(NamedTuple):
+    """Where the unread records were at a job's first start, in epoch milliseconds.
+
+    None was appended before ``appended_from``. Files written after ``files_until`` were not there.
+    """
+
+    appended_from: int
+    files_until: int
+
+
 class Topics(ABC):
     """A set of topics. ``options`` go to Spark's stream reader, for instance to bound a batch."""
 
@@ -79,17 +101,60 @@ class Topics(ABC):
     def read(self) -> DataFrame:
         """All records that the topics hold now."""
 
-    @abstractmethod
     def stream(self, subscription: Subscription, checkpoint: str) -> DataFrame:
-        """The subscribed records as one stream, for the job that owns ``checkpoint``."""
+        """The subscribed records as one stream, for the job that owns ``checkpoint``.
+
+        Topics and partitions that appear after the first start are read from their beginning.
+        """
+        positions = self._positions(subscription)
+        if positions is None:
+            return self._stream(subscription, None)
+        # Only the first start's positions count. A restart must not skip ahead once more.
+        folder = Folder(self.spark, checkpoint)
+        saved = Table(self.spark, f"{checkpoint}/start", POSITIONS)
+        if not folder.read_note("start.unread"):
+            saved.overwrite(positions)
+            folder.write_note("start.unread", json.dumps(self._find_unread(saved.read())))
+        records = self._stream(subscription, Unread(*json.loads(folder.read_note("start.unread"))))
+        marked = records.join(broadcast_if_small(saved.read()), broker.PARTITION, "left")
+        return marked.where(_is_unread()).drop("next_offset")
 
     def create(self) -> None:
         """Make the topics ready for consumers that start before anything is published."""
 
-    def publish(self, records: DataFrame, batch: BatchId) -> None:
-        """Append records, keeping those of one key in order of ``appended_at``."""
+    def refusal(self) -> Column:
+        """Why a record could never be published here; null if it can."""
+        return F.when(~F.col("topic").rlike(_LEGAL_TOPIC), ILLEGAL_TOPIC)
+
+    def publish(self, records: DataFrame, batch: BatchId, in_order: bool = True) -> None:
+        """Append ``records`` (topic, record_key, payload, appended_at, source_id), none refused.
+
+        If they are wanted ``in_order``, those of one key follow ``appended_at``, then
+        ``source_id``.
+        """
         raise TypeError(f"{type(self).__name__} can only be read")
 
+    @abstractmethod
+    def _stream(self, subscription: Subscription, unread: Unread | None) -> DataFrame:
+        """The subscribed records, leaving out what ``unread`` allows to be skipped cheaply."""
+
+    def _positions(self, subscription: Subscription) -> DataFrame | None:
+        if subscription.positions is None and subscription.start == LATEST:
+            return broker.offsets(self.read()).withColumnRenamed("end_offset", "next_offset")
+        return subscription.positions
+
+    def _file_time(self, records: DataFrame) -> Column:
+        """When the file of each of ``records`` was written, where that can speed up a resume."""
+        return F.lit(None).cast("timestamp")
+
+    def _find_unread(self, positions: DataFrame) -> Unread:
+        records = self.read()
+        timed = records.withColumn("file_time", self._file_time(records))
+        oldest = F.min(F.when(_is_unread(), F.col("appended_at")))
+        times = F.coalesce(oldest, F.max("appended_at")), F.max("file_time")
+        bounds = look_up(timed, positions, broker.PARTITION).agg(*map(F.unix_millis, times))
+        return Unread(*[bound or 0 for bound in bounds.first()])
+
 
 class KafkaTopics(Topics):
     """The topics of the broker at ``location``. Needs Spark's Kafka connector on the class path.
@@ -102,28 +167,31 @@ class KafkaTopics(Topics):
         reader = self.spark.read.format("kafka").options(**self.consumer_options(ALL_TOPICS))
         return self.as_records(reader.load())
 
-    def stream(self, subscription: Subscription, checkpoint: str) -> DataFrame:
-        options = self.consumer_options(subscription)
-        return self.as_records(self.spark.readStream.format("kafka").options(**options).load())
+    def refusal(self) -> Column:
+        limit = int(self.options.get("kafka.max.request.size", _MAX_REQUEST_BYTES))
+        size = F.octet_length("record_key") + F.octet_length("payload") + _FRAMING_BYTES
+        return F.coalesce(super().refusal(), F.when(size > limit, MESSAGE_TOO_LARGE))
 
-    def publish(self, records: DataFrame, batch: BatchId) -> None:
-        self.as_kafka_rows(records).write.format("kafka").options(**self.producer_options()).save()
+    def publish(self, records: DataFrame, batch: BatchId, in_order: bool = True) -> None:
+        for rows in self.as_sends(records, in_order):
+            rows.write.format("kafka").options(**self.producer_options()).save()
 
-    def consumer_options(self, subscription: Subscription) -> dict[str, str]:
+    def consumer_options(
+        self, subscription: Subscription, unread: Unread | None = None
+    ) -> dict[str, str]:
         """``subscription`` in the connector's terms."""
         options = {
             "kafka.bootstrap.servers": self.location,
-            "startingOffsets": subscription.start,
             # Without this, all records of the busiest symbol would be read by one task.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
         }
-        if subscription.positions is not None:
-            offsets = defaultdict(dict)
-            for row in subscription.positions.where(subscription.covers(F.col("topic"))).collect():
-                offsets[row.topic][row.partition_id] = row.next_offset
-            options["startingOffsets"] = json.dumps(offsets)
-            options["assign"] = json.dumps({topic: sorted(at) for topic, at in offsets.items()})
-        elif subscription.topics is not None:
+        if unread is None:
+            options["startingOffsets"] = subscription.start
+        else:
+            # Starting from offsets would fix the set of partitions for good.
+            options["startingTimestamp"] = str(unread.appended_from)
+            options["startingOffsetsByTimestampStrategy"] = LATEST
+        if subscription.topics is not None:
             options["subscribe"] = ",".join(subscription.topics)
         else:
             options["subscribePattern"] = re.escape(subscription.prefix) + ".*"
@@ -147,91 +215,107 @@ class KafkaTopics(Topics):
         )
 
     @staticmethod
-    def as_kafka_rows(records: DataFrame) -> DataFrame:
-        """Records as the connector's rows. A key stays in order only if one task sends it."""
-        in_order = records.repartition("record_key").sortWithinPartitions(*_PUBLISH_ORDER)
-        return in_order.select("topic", "record_key", "payload").toDF("topic", "key", "value")
-
-
-class _FileTopics(Topics):
-    """Topics in files, where subscribing means filtering."""
-
-    @abstractmethod
-    def _stream_everything(self) -> DataFrame:
-        """All records as a stream, from the start."""
-
-    def stream(self, subscription: Subscription, checkpoint: str) -> DataFrame:
-        records = self._stream_everything().where(subscription.covers(F.col("topic")))
-        positions = subscription.positions
-        if positions is None and subscription.start == LATEST:
-            positions = broker.offsets(self.read()).withColumnRenamed("end_offset", "next_offset")
-        if positions is None:
-            return records
-        start = F.col("next_offset")
-        return (
-            records.join(self._first_positions(positions, checkpoint), broker.PARTITION, "left")
-            .where(start.isNull() | (F.col("record_offset") >= start))
-            .drop("next_offset")
-        )
-
-    def _first_positions(self, positions: DataFrame, checkpoint: str) -> DataFrame:
-        """The positions of the job's first start. A restart must not skip ahead once more."""
-        folder = Folder(self.spark, checkpoint)
-        saved = Table(self.spark, f"{checkpoint}/start", POSITIONS)
-        if not folder.read_note("start.saved"):
-            saved.overwrite(positions)
-            folder.write_note("start.saved", "yes")
-        return broadcast_if_small(saved.read())
+    def as_sends(records: DataFrame, in_order: bool) -> Iterator[DataFrame]:
+        """Records as the connector's rows, in portions that are sent one after another.
+
+        A key stays in order only if one task sends it, so a portion is no more than one task's
+        work.
+        """
+        columns = "topic", F.col("record_key").alias("key"), F.col("payload").alias("value")
+        if not in_order:
+            yield records.select(*columns)
+            return
+        portions = Slices(records, [], _ARRIVAL_ORDER, min_rows=slice_rows(records.sparkSession))
+        for portion in portions.one_by_one(records):
+            by_key = portion.repartition("record_key")
+            yield by_key.sortWithinPartitions("record_key", *_ARRIVAL_ORDER).select(*columns)
+
+    def _positions(self, subscription: Subscription) -> DataFrame | None:
+        return subscription.positions
+
+    def _stream(self, subscription: Subscription, unread: Unread | None) -> DataFrame:
+        options = self.consumer_options(subscription, unread)
+        return self.as_records(self.spark.readStream.format("kafka").options(**options).load())
 
 
-class TopicDump(_FileTopics):
+class TopicDump(Topics):
     """A broker's log that was saved as a Parquet table."""
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(schemas.TOPIC_RECORDS).parquet(self.location)
 
-    def _stream_everything(self) -> DataFrame:
-        return stream_parquet(self.spark, self.location, schemas.TOPIC_RECORDS, **self.options)
+    def _file_time(self, records: DataFrame) -> Column:
+        return records.metadataColumn("_metadata")["file_modification_time"]
+
+    def _stream(self, subscription: Subscription, unread: Unread | None) -> DataFrame:
+        records = stream_parquet(self.spark, self.location, schemas.TOPIC_RECORDS, **self.options)
+        if unread is not None:
+            # Apart, these conditions can skip files and row groups; joined by "or", they cannot.
+            is_new = self._file_time(records) > F.timestamp_millis(F.lit(unread.files_until))
+            is_recent = F.col("appended_at") >= F.timestamp_millis(F.lit(unread.appended_from))
+            records = records.where(is_new).union(records.where(~is_new & is_recent))
+        return records.where(subscription.covers(F.col("topic")))
 
 
-class TopicFolders(_FileTopics):
+class TopicFolders(Topics):
     """One folder of gzip-compressed text lines per topic, written exactly once.
 
-    A line holds topic, offset, append time in epoch microseconds, key and message, separated by
-    tabs; topic and key are URL-encoded. Each topic has one partition, and a record's offset is the
-    id that it had before publishing. A folder's files, in name order, are in arrival order.
+    A line holds topic, offset, append time in epoch microseconds, key, the id that the record had
+    before publishing, and message, separated by tabs; topic and key are URL-encoded. Each topic has
+    one partition, whose offsets count from 0 in order of publishing. With ``strict_names``, the
+    folders refuse the topic names that a broker would. One job at a time may publish.
     """
 
-    def __init__(self, spark: SparkSession, location: str, **options: str):
-        super().__init__(spark, location, **options)
-        folders = {"topic": folder_name(F.col("topic"))}
-        self._table = _TopicTable(spark, location, "value string, topic string", folders)
+    def __init__(
+        self, spark: SparkSession, location: str, strict_names: bool = False, **options: str
+    ):
+        super().__init__(spark, location, recursiveFileLookup="true", **options)
+        self._strict_names = strict_names
+        self._table = _TopicTable(spark, location)
+        schema = "topic string, first_offset bigint, end_offset bigint"
+        self._offsets = Snapshots(spark, f"{location}/_offsets", schema)
 
     def create(self) -> None:
         self._table.create()
 
     def read(self) -> DataFrame:
-        return self._as_records(self._table.read())
-
-    def publish(self, records: DataFrame, batch: BatchId) -> None:
-        self._table.append_once(records, batch)
-
-    def _stream_everything(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self._table.schema).options(**self.options)
-        return self._as_records(reader.text(self.location))
-
-    @staticmethod
-    def _as_records(lines: DataFrame) -> DataFrame:
-        cells = F.col("cells")
-        return lines.select(F.split("value", "\t", 5).alias("cells")).select(
-            F.url_decode(cells[0]).alias("topic"),
-            F.lit(0).cast("bigint").alias("partition_id"),
-            cells[1].cast("bigint").alias("record_offset"),
-            F.timestamp_micros(cells[2].cast("bigint")).alias("appended_at"),
-            F.url_decode(cells[3]).alias("record_key"),
-            cells[4].alias("payload"),
+        return self.read_with_source_ids().drop("source_id")
+
+    def read_with_source_ids(self) -> DataFrame:
+        """All records, each with the ``source_id`` that it was published with."""
+        with tuned(self.spark):
+            return _parse_lines(self.spark.read.text(self.location, recursiveFileLookup=True))
+
+    def refusal(self) -> Column:
+        return F.when(F.lit(self._strict_names), super().refusal())
+
+    def publish(self, records: DataFrame, batch: BatchId, in_order: bool = True) -> None:
+        """Offsets are counted in slices, so that many tasks write a busy topic, still in order."""
+        if self._table.holds(batch):
+            return
+        reserved = self._offsets.publish(self._reserve_offsets(records), batch)
+        totals = F.count("*"), F.zeroifnull(F.sum(F.col("end_offset") - F.col("first_offset")))
+        topic_count, record_count = reserved.agg(*totals).first()
+        placed = look_up(records, reserved, ["topic"], topic_count <= broadcast_rows(self.spark))
+        slices = Slices(records, ["topic"], _ARRIVAL_ORDER, row_count=record_count)
+        counted = slices.with_sum_before(placed, F.lit(1), "earlier")
+        offset = F.col("first_offset") + F.col("earlier")
+        self._table.append_once(counted.withColumn("record_offset", offset), batch)
+
+    def _reserve_offsets(self, records: DataFrame) -> DataFrame:
+        """The offsets that ``records`` take in every topic so far, be it none."""
+        ends = self._offsets.read().select("topic", "end_offset", F.lit(0).alias("added"))
+        first = F.sum("end_offset")
+        return (
+            ends.union(records.select("topic", F.lit(0), F.lit(1)))
+            .groupBy("topic")
+            .agg(first.alias("first_offset"), (first + F.sum("added")).alias("end_offset"))
         )
 
+    def _stream(self, subscription: Subscription, unread: Unread | None) -> DataFrame:
+        lines = self.spark.readStream.options(**self.options).text(self.location)
+        return _parse_lines(lines).drop("source_id").where(subscription.covers(F.col("topic")))
+
 
 def open_topics(spark: SparkSession, location: str, **options: str) -> Topics:
     """The topics at ``kafka://HOST:PORT``, in the dump ``PATH.parquet``, or in any other folder."""
@@ -251,16 +335,41 @@ class _TopicTable(Table):
     file_format = "text"
     options = GZIP_LINES
 
+    def __init__(self, spark: SparkSession, path: str):
+        # A topic's share of a batch appears at once, so consumers get its offsets in order.
+        folders = {"topic": folder_name(F.col("topic")), BATCH: F.col(BATCH)}
+        schema = f"value string, topic string, {BATCH} string"
+        super().__init__(spark, path, schema, folders, keys=["topic"])
+
     def _as_stored(self, rows: DataFrame) -> DataFrame:
-        """Sorted in slices, so that a busy topic is written by many tasks and still in order."""
         line = F.concat_ws(
             "\t",
             F.url_encode("topic"),
             "record_offset",
             F.unix_micros("appended_at"),
             F.url_encode("record_key"),
+            "source_id",
             "payload",
         )
-        filed = rows.withColumn("folder", self.partitions["topic"])
-        in_order = Slices(filed, ["folder"], ["appended_at", "record_offset"]).in_order(filed)
-        return in_order.select(line.alias("value"), F.col("folder").alias("topic"))
+        return (
+            rows.withColumn("folder", self.partitions["topic"])
+            .sortWithinPartitions("folder", BATCH, "record_offset")
+            .select(line.alias("value"), F.col("folder").alias("topic"), BATCH)
+        )
+
+
+def _parse_lines(lines: DataFrame) -> DataFrame:
+    cells = F.col("cells")
+    return lines.select(F.split("value", "\t", 6).alias("cells")).select(
+        F.url_decode(cells[0]).alias("topic"),
+        F.lit(0).cast("bigint").alias("partition_id"),
+        cells[1].cast("bigint").alias("record_offset"),
+        F.timestamp_micros(cells[2].cast("bigint")).alias("appended_at"),
+        F.url_decode(cells[3]).alias("record_key"),
+        cells[5].alias("payload"),
+        cells[4].cast("bigint").alias("source_id"),
+    )
+
+
+def _is_unread() -> Column:
+    return ~is_true(F.col("record_offset") < F.col("next_offset"))

@@ -1,13 +1,15 @@
 """The ingest job: validate raw feed frames and publish each trade to its symbol's topic."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickweir.defaults import TOPIC_PREFIX
+from tickweir.defaults import SEND_RETRIES, TOPIC_PREFIX
 from tickweir.functions import clock
 from tickweir.operators import ingest
-from tickweir.sinks.stores import frame_quarantine
+from tickweir.sinks.stores import ingest_quarantine
 from tickweir.sinks.table import BatchId
 from tickweir.sources.topics import Topics
 from tickweir.streaming import live, runner
@@ -15,6 +17,8 @@ from tickweir.workspace import cached
 
 INGEST_METRICS = "bucket_start timestamp, outcome string, frame_count bigint"
 
+_SEND_PAUSE_SECONDS = 0.1
+
 
 def start_ingest(
     frames: DataFrame,
@@ -25,17 +29,22 @@ def start_ingest(
     topic_prefix: str = TOPIC_PREFIX,
     continuous: bool = False,
 ) -> StreamingQuery:
-    """Publish the good frames of a stream in arrival order, and keep the rest in ``quarantine``."""
-    rejected = frame_quarantine(frames.sparkSession, quarantine)
+    """Publish the good frames of a stream in arrival order, and keep the rest in ``quarantine``.
+
+    A message that the destination refuses goes there too, and holds back no other.
+    """
+    rejected = ingest_quarantine(frames.sparkSession, quarantine)
     rejected.create()
     destination.create()
 
     def handle(rows: DataFrame, batch: BatchId) -> None:
         with cached(rows):
-            rejected.append_once(ingest.rejects(rows), batch)
-            destination.publish(ingest.to_records(rows), batch)
+            rejected.append_once(rows.where(~ingest.is_published()), batch)
+            send = partial(destination.publish, ingest.to_records(rows), batch)
+            runner.with_retries(send, SEND_RETRIES, _SEND_PAUSE_SECONDS)
 
-    writer = runner.each_batch(ingest.route(_classified(frames), topic_prefix), handle)
+    routed = ingest.route(ingest.classify(frames), topic_prefix)
+    writer = runner.each_batch(_counted(ingest.mark_refused(routed, destination.refusal())), handle)
     return runner.launch(writer, "ingest", checkpoint, continuous)
 
 
@@ -48,12 +57,12 @@ def start_ingest_metrics(
 
 def _outcomes_per_minute(frames: DataFrame) -> DataFrame:
     minute = clock.bucket_start("received_at", clock.MINUTE).alias("bucket_start")
-    return ingest.count_outcomes(_classified(frames), minute)
+    return ingest.count_outcomes(_counted(ingest.classify(frames)), minute)
 
 
-def _classified(frames: DataFrame) -> DataFrame:
-    """Classified frames, with counters that appear in the query's progress reports."""
-    return ingest.classify(frames).observe(
+def _counted(classified: DataFrame) -> DataFrame:
+    """The frames, with counters that appear in the query's progress reports."""
+    return classified.observe(
         "ingest",
         F.count_if(ingest.is_published()).alias("published"),
         F.count_if(~ingest.is_published()).alias("rejected"),
