@@ -5,7 +5,7 @@ from collections import Counter
 from datetime import date, timedelta
 
 import pytest
-from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.errors import AnalysisException
 
 from tests import odd_tables
 from tests.comparing import as_dicts, assert_same_rows, data_files, run_sql, values
@@ -15,7 +15,6 @@ from tests.made_up import (
     MIDNIGHT_MS,
     add_rows,
     at,
-    commit,
     message,
     payload,
     record,
@@ -30,7 +29,7 @@ from tickweir.sinks.table import Table
 from tickweir.sources.tables import read_table
 from tickweir.sources.topics import LATEST, Subscription, topic_log
 from tickweir.streaming import runner
-from tickweir.streaming.landing import GroupPositions, landed_table, resume_landing, start_landing
+from tickweir.streaming.landing import landed_table, start_landing
 
 LINE = re.compile(r"trades,symbol=(.*) price=(\S+),quantity=(\S+),is_buyer_maker=([01])i (-?\d+)")
 
@@ -98,36 +97,6 @@ def test_starting_at_the_end_skips_only_what_preceded_the_first_start(spark, wor
     assert days == {"day=2024-02-29", "day=2024-03-01"}
 
 
-def test_positions_move_only_after_the_trades_are_stored(spark, work, fail_once):
-    add_rows(work, "topic_records", [record(offset, payload()) for offset in range(5)])
-    add_rows(work, "offset_commits", [commit(1, "btcusdt", 4), commit(2, "btcusdt", 2)])
-    group = GroupPositions(read_table(spark, work, "offset_commits"), f"{work}/positions")
-    source, table = topic_log(spark, work), landed_table(spark, f"{work}/trades")
-
-    def run(checkpoint):
-        paths = (table.path, f"{work}/rejects", f"{work}/{checkpoint}")
-        runner.follow(resume_landing(source, group, *paths))
-        return values(table.read(), "record_offset")
-
-    fail_once(Table, "append_once")
-    with pytest.raises(StreamingQueryException, match="outage"):
-        run("first")
-    assert values(group.resume_from(source), "next_offset") == [2]
-    assert run("first") == [2, 3, 4]
-    assert values(group.resume_from(source), "next_offset") == [5]
-    assert run("second") == [2, 3, 4]
-
-
-def test_a_group_that_started_at_the_end_goes_on_from_there(spark, work):
-    add_rows(work, "offset_commits", [commit(1, "btcusdt", 99)])
-    group = GroupPositions(read_table(spark, work, "offset_commits"), f"{work}/positions")
-    for offset in (0, 1):
-        add_rows(work, "topic_records", [record(offset, payload())])
-        paths = (f"{work}/trades", f"{work}/rejects", f"{work}/checkpoint-{offset}")
-        runner.follow(resume_landing(topic_log(spark, work), group, *paths))
-    assert values(landed_table(spark, f"{work}/trades").read(), "record_offset") == [1]
-
-
 def test_exported_lines_read_back_as_the_trades(spark, odd_dir, work):
     complete = [r for r in odd_tables.trades() if None not in (r["price"], r["quantity"])]
     expected = sorted(map(line_values, complete))
@@ -171,7 +140,7 @@ def test_a_merge_rewrites_only_changed_days_and_survives_a_failure(spark, work,
         messages = read_table(spark, work, "trade_messages")
         return trade_jobs.merge_messages(table, messages, f"{work}/rejects")
 
-    fail_once(Table, "_write", lambda _, rows, path, *more, **options: path == table.path)
+    fail_once(Table, "_write", lambda written, *_: written is table)
     with pytest.raises(OSError, match="outage"):
         merge()
     merge()

@@ -14,6 +14,9 @@ from tickweir.workspace import staged
 
 PARTITION = ["topic", "partition_id"]
 
+# The lag report holds the positions of all groups in a partition as one list.
+MAX_GROUPS = 10_000
+
 
 def topic_list(records: DataFrame, subscribed: Sequence[str] = SUBSCRIBED_TOPICS) -> DataFrame:
     """Every topic with its size. A ``subscribed`` topic is listed even if it has no records."""
@@ -74,13 +77,17 @@ def resume_positions(records: DataFrame, committed: DataFrame) -> DataFrame:
     )
 
 
-def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
-    """What every consumer group has yet to read in every partition.
+def consumer_lag(records: DataFrame, commits: DataFrame, expected: Sequence[str] = ()) -> DataFrame:
+    """What every group that has commits or is ``expected`` has yet to read in every partition.
 
     The groups' positions cut each partition into a few stretches. Every record is counted once, in
     its stretch, and a group's backlog is the sum of the stretches from its position on.
     """
     positions = staged(committed_offsets(commits), "positions")
+    committing = positions.select("group_name").distinct().take(MAX_GROUPS + 1)
+    if len(committing) > MAX_GROUPS:
+        raise ValueError(f"ask for the lag of at most {MAX_GROUPS} consumer groups at a time")
+    groups = F.lit(sorted({*expected, *(row[0] for row in committing)})).cast("array<string>")
     cuts = positions.groupBy(*PARTITION).agg(F.collect_set("committed_offset").alias("cuts"))
     stretch_from = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("record_offset")))
     partitions = (
@@ -97,12 +104,10 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
             F.collect_list(F.struct("stretch_from", "records", "oldest_at")).alias("stretches"),
         )
     )
-    groups = positions.agg(F.collect_set("group_name")).scalar()
     position = F.col("committed_offset")
     unread = F.filter("stretches", lambda s: position.isNull() | (s.stretch_from >= position))
     return (
-        partitions.withColumn("groups", groups)
-        .withColumn("group_name", F.explode("groups"))
+        partitions.withColumn("group_name", F.explode(groups))
         .join(positions, ["group_name", *PARTITION], "left")
         .select(
             "group_name",

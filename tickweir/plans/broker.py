@@ -6,7 +6,8 @@ from tickweir.operators import broker
 from tickweir.sources.archive import write_archive
 from tickweir.sources.tables import read_table
 from tickweir.sources.topics import topic_log
-from tickweir.streaming import decoding, runner
+from tickweir.streaming import consumers, decoding, runner
+from tickweir.streaming.end_to_end import Layout
 from tickweir.workspace import scratch_folder
 
 
@@ -31,6 +32,29 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return broker.consumer_lag(topic_log(spark, data_dir).read(), commits)
 
 
+def consumers_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the landing and risk groups from their commits, and report all lags before and after."""
+    layout = Layout(scratch_folder(spark, "catch-up"))
+    source, commits = topic_log(spark, data_dir), read_table(spark, data_dir, "offset_commits")
+    log = consumers.commit_log(commits, layout.commits)
+    consumers.catch_up(source, log, layout)
+
+    keys = ["group_name", *broker.PARTITION]
+
+    def lag(positions: DataFrame, when: str) -> DataFrame:
+        running = (consumers.LANDING_GROUP, consumers.RISK_GROUP)
+        figures = broker.consumer_lag(source.read(), positions, running)
+        chosen = figures.select(*keys, "committed_offset", "unread_records")
+        return chosen.toDF(*keys, f"offset_{when}", f"unread_{when}")
+
+    return (
+        lag(commits, "before")
+        .join(consumers.consumption(log).drop("accepted"), keys, "left")
+        .fillna(0, ["consumed"])
+        .join(lag(log.read(), "after"), keys)
+    )
+
+
 def topic_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, whether keys match their topic and trades are in time order."""
     return broker.order_audit(topic_log(spark, data_dir).read())

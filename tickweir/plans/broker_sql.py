@@ -49,6 +49,28 @@ FROM to_read LEFT JOIN in_force USING (group_name, topic, partition_id)
 GROUP BY group_name, topic, partition_id, next_offset
 """
 
+LAG_BEFORE_AND_AFTER = """
+WITH in_force AS (
+    SELECT * FROM offset_commits
+    QUALIFY row_number() OVER (
+        PARTITION BY group_name, topic, partition_id ORDER BY committed_at DESC, commit_id DESC) = 1
+), names AS (
+    SELECT group_name FROM offset_commits UNION SELECT unnest(['landing', 'risk'])
+), lags AS (
+    SELECT group_name, topic, partition_id, next_offset AS offset_before,
+        count(*) FILTER (next_offset IS NULL OR record_offset >= next_offset) AS unread_before,
+        min(record_offset) AS first_offset, max(record_offset) + 1 AS end_offset,
+        group_name IN ('landing', 'risk') AS runs
+    FROM (SELECT *, unnest((SELECT list(group_name) FROM names)) AS group_name FROM topic_records)
+    LEFT JOIN in_force USING (group_name, topic, partition_id)
+    GROUP BY group_name, topic, partition_id, next_offset
+)
+SELECT group_name, topic, partition_id, offset_before, unread_before,
+    if(runs AND offset_before BETWEEN first_offset AND end_offset, unread_before, 0) AS consumed,
+    if(runs, end_offset, offset_before) AS offset_after, if(runs, 0, unread_before) AS unread_after
+FROM lags
+"""
+
 TOPIC_ORDER_AUDIT = f"""
 WITH {PARSED_RECORDS}, sent AS (
     SELECT *, {json_integer("body", "trade_time")} AS sent_time FROM parsed_records

@@ -10,14 +10,8 @@ from tickweir.schemas import ADDRESS_COLUMNS, TRADE_COLUMNS
 from tickweir.sinks.stores import DAY, record_quarantine, trade_store
 from tickweir.sources.tables import read_table
 from tickweir.sources.topics import topic_log
-from tickweir.streaming import runner
-from tickweir.streaming.landing import (
-    GroupPositions,
-    landed_table,
-    resume_landing,
-    start_landing,
-    start_line_export,
-)
+from tickweir.streaming import consumers, runner
+from tickweir.streaming.landing import landed_table, start_landing, start_line_export
 from tickweir.workspace import scratch_folder
 
 
@@ -33,17 +27,13 @@ def land_topics_to_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume the landing job from its group's commits, and report what each partition gave."""
     work = scratch_folder(spark, "landing-resume")
-    source = topic_log(spark, data_dir)
-    group = GroupPositions(read_table(spark, data_dir, "offset_commits"), f"{work}/positions")
-    # A DataFrame lists its files when it is made, so this one never sees the job's receipts.
-    before = group.resume_from(source).withColumnRenamed("next_offset", "resumed_from")
-    runner.follow(
-        resume_landing(source, group, f"{work}/trades", f"{work}/rejects", f"{work}/checkpoint")
-    )
-    counters = ["consumed", "landed"]
-    totals = [F.sum(name).alias(name) for name in counters]
-    done = group.receipts.read().groupBy(*broker.PARTITION).agg(*totals)
-    return before.join(done, broker.PARTITION, "left").fillna(0, counters)
+    log = consumers.commit_log(read_table(spark, data_dir, "offset_commits"), f"{work}/commits")
+    group = consumers.ConsumerGroup(topic_log(spark, data_dir), log, consumers.LANDING_GROUP)
+    paths = (f"{work}/trades", f"{work}/rejects", f"{work}/checkpoint")
+    runner.follow(group.start(start_landing, *paths))
+    done = consumers.consumption(log).where(F.col("group_name") == consumers.LANDING_GROUP)
+    report = group.resumed_at.join(done.drop("group_name"), broker.PARTITION)
+    return report.withColumnsRenamed({"next_offset": "resumed_from", "accepted": "landed"})
 
 
 def landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

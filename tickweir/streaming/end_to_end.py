@@ -33,6 +33,10 @@ class Layout:
     def indicators(self) -> str:
         return f"{self.root}/indicators"
 
+    @property
+    def commits(self) -> str:
+        return f"{self.root}/offset_commits.parquet"
+
     def rejects(self, job: str) -> str:
         return f"{self.root}/rejects/{job}"
 

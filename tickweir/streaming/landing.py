@@ -1,22 +1,16 @@
 """The landing job: append the trades in the topics to the day-partitioned time-series table."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickweir.operators import broker, landing
+from tickweir.operators import landing
 from tickweir.schemas import RECORD_ADDRESS
 from tickweir.sinks.stores import record_quarantine, trade_store
 from tickweir.sinks.table import BatchId, Table
-from tickweir.sources.topics import ALL_TOPICS, POSITIONS, Subscription, Topics
+from tickweir.sources.topics import ALL_TOPICS, Subscription, Topics
 from tickweir.streaming import runner
-from tickweir.workspace import cached, staged
-
-LANDING_GROUP = "landing"
-
-_RECEIPTS = f"{POSITIONS}, consumed bigint, landed bigint"
+from tickweir.workspace import cached
 
 
 def landed_table(spark: SparkSession, path: str) -> Table:
@@ -32,7 +26,7 @@ def start_landing(
     *,
     subscription: Subscription = ALL_TOPICS,
     continuous: bool = False,
-    after_write: Callable[[DataFrame, BatchId], None] | None = None,
+    after_write: runner.BatchHandler | None = None,
 ) -> StreamingQuery:
     """Land every valid record once, and keep the others in ``quarantine`` with their reason.
 
@@ -74,62 +68,3 @@ def start_line_export(
     trades = landing.coerce(source.stream(subscription, checkpoint)).where(landing.is_accepted())
     writer = runner.append_to(landing.line_protocol(trades).select("line"), output, "text")
     return runner.launch(writer, "line_export", checkpoint, continuous)
-
-
-class GroupPositions:
-    """How far a consumer group has landed: its ``commits`` on the broker, then its own receipts.
-
-    The receipts outlive any checkpoint, so the group can go on from them under a new one.
-    """
-
-    def __init__(self, commits: DataFrame, path: str, group: str = LANDING_GROUP):
-        self._commits = commits.where(F.col("group_name") == group)
-        self.receipts = Table(commits.sparkSession, path, _RECEIPTS)
-        self.receipts.create()
-
-    def resume_from(self, source: Topics) -> DataFrame:
-        """The ``next_offset`` to read, and the ``end_offset``, of every partition in ``source``."""
-        own = self.receipts.read().groupBy(*broker.PARTITION).agg(F.max("next_offset").alias("own"))
-        committed = (
-            broker.committed_offsets(self._commits)
-            .join(own, broker.PARTITION, "full")
-            .withColumn("committed_offset", F.coalesce("own", "committed_offset"))
-        )
-        return broker.resume_positions(source.read(), committed)
-
-    def settle(self, source: Topics) -> DataFrame:
-        """Like ``resume_from``, but on record: a start at the end of a partition is taken once."""
-        positions = staged(self.resume_from(source), "positions")
-        nothing_yet = dict.fromkeys(("consumed", "landed"), F.lit(0).cast("bigint"))
-        self.receipts.append(positions.withColumns(nothing_yet))
-        return positions
-
-    def save(self, written: DataFrame, batch: BatchId) -> None:
-        """Record the positions after a batch. Meant as ``after_write`` of ``start_landing``."""
-        receipt = written.groupBy(*broker.PARTITION).agg(
-            (F.max("record_offset") + 1).alias("next_offset"),
-            F.count("*").alias("consumed"),
-            F.count_if(landing.is_accepted()).alias("landed"),
-        )
-        self.receipts.append_once(receipt, batch)
-
-
-def resume_landing(
-    source: Topics,
-    group: GroupPositions,
-    destination: str,
-    quarantine: str,
-    checkpoint: str,
-    *,
-    continuous: bool = False,
-) -> StreamingQuery:
-    """Land from the group's positions on, and move them forward after each stored batch."""
-    return start_landing(
-        source,
-        destination,
-        quarantine,
-        checkpoint,
-        subscription=Subscription(positions=group.settle(source)),
-        continuous=continuous,
-        after_write=group.save,
-    )
