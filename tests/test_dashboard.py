@@ -2,11 +2,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparing import as_dicts, values
+from tests.comparing import as_dicts, assert_same_rows, run_sql, values
 from tests.made_up import DAY_MS, MINUTE_MS, add_rows, at, trade
-from tickweir.operators.dashboard import View
+from tickweir.operators import timeline
+from tickweir.operators.dashboard import PanelSymbols, View
 from tickweir.operators.panels import Selection
-from tickweir.plans import dashboard
+from tickweir.plans import dashboard, dashboard_sql
 from tickweir.sinks.stores import trade_store
 from tickweir.sources.tables import read_table
 
@@ -50,12 +51,32 @@ def test_the_default_refresh_reads_only_recent_days(spark, landed):
 
 
 def test_last_prices_ignore_the_range(spark, landed):
-    view = View(["BTCUSDT", "QUIET", "NONE"], at(0), at(10))
+    view = View(PanelSymbols(["BTCUSDT"], last_price=["BTCUSDT", "QUIET", "NONE"]), at(0), at(10))
     points = dashboard.dashboard_refresh(spark, landed, view=view)
     assert values(points.where("series = 'price'"), "point_time") == [at(0)]
     assert values(points.where("series = 'last_price'"), "point_value") == [8.0, 9.0]
 
 
+def test_each_panel_draws_its_own_symbols(spark, landed):
+    symbols = PanelSymbols([], [], ["BTCUSDT"], [], pressure=["SOLUSDT"], volume=["ETHUSDT"])
+    points = dashboard.dashboard_refresh(spark, landed, view=View(symbols))
+    assert set(points.select("series", "symbol").collect()) == {
+        ("quantity", "BTCUSDT"),
+        ("buy_volume", "SOLUSDT"),
+        *[(series, "ETHUSDT") for series in ("volume_5m", "volume_1h")],
+        ("trade_count", None),
+    }
+
+
+def test_ranges_are_answered_alike_when_a_minute_has_too_many_of_them(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(timeline, "MAX_MARKS_PER_BUCKET", 0)
+    for query, sql in [
+        (dashboard.trades_total_by_range, dashboard_sql.TRADES_TOTAL_BY_RANGE),
+        (dashboard.price_legend_by_range, dashboard_sql.PRICE_LEGEND_BY_RANGE),
+    ]:
+        assert_same_rows(query(spark, odd_dir), run_sql(sql, odd_dir))
+
+
 def test_a_refresh_does_not_see_trades_that_land_while_it_runs(spark, work):
     add_rows(work, "trades", [trade(1, 0)])
     points = dashboard.dashboard_refresh(spark, work)

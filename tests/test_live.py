@@ -1,22 +1,35 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import odd_tables
-from tests.comparing import as_dicts, assert_same_rows, run_sql
-from tests.made_up import MINUTE_MS, add_rows, at, trade
+from tests.comparing import as_dicts, assert_same_rows, data_files, run_sql, values
+from tests.made_up import HOUR_MS, MINUTE_MS, add_rows, at, trade
 from tickweir.commands import LIVE_PANELS
+from tickweir.files import Folder
 from tickweir.operators import panels
 from tickweir.plans import dashboard_sql, live_sql
+from tickweir.sinks.snapshots import Snapshots
 from tickweir.sinks.table import Table
 from tickweir.sources.tables import stream_table
 from tickweir.streaming import dedup, live, runner
 
 
+def read_panel(spark, work, name, shape):
+    if name == "dashboard":
+        return Snapshots(spark, f"{work}/output", live.DASHBOARD_POINTS).read()
+    schema = shape(stream_table(spark, work, "trades")).schema
+    if name == "tiles":
+        return Snapshots(spark, f"{work}/output", schema).read()
+    return live.read_result(spark, f"{work}/output", schema)
+
+
 def run_panel(spark, work, name, shape):
-    trades = stream_table(spark, work, "trades")
-    query = LIVE_PANELS[name](trades, f"{work}/output", f"{work}/checkpoint")
+    start = {**LIVE_PANELS, "dashboard": live.start_dashboard}[name]
+    query = start(stream_table(spark, work, "trades"), f"{work}/output", f"{work}/checkpoint")
     runner.follow(query)
-    return live.read_result(spark, f"{work}/output", shape(trades).schema), query
+    return read_panel(spark, work, name, shape), query
 
 
 @pytest.mark.parametrize(
@@ -26,9 +39,10 @@ def run_panel(spark, work, name, shape):
         ("volume-anomaly", panels.volume_anomaly, dashboard_sql.VOLUME_ANOMALY),
         ("last-price", panels.last_price, dashboard_sql.LAST_PRICE),
         ("tiles", live.tiles, live_sql.DASHBOARD_TILES),
+        ("dashboard", None, dashboard_sql.DASHBOARD_REFRESH),
         ("whales", panels.whales, dashboard_sql.WHALES),
     ],
-    ids=["volatility", "volume-anomaly", "last-price", "tiles", "whales"],
+    ids=["volatility", "volume-anomaly", "last-price", "tiles", "dashboard", "whales"],
 )
 def test_a_panel_is_current_after_every_disordered_delivery(spark, work, name, shape, sql):
     rows = odd_tables.trades()
@@ -42,19 +56,44 @@ def test_a_panel_is_current_after_every_disordered_delivery(spark, work, name, s
     [
         ("pressure", panels.pressure, dashboard_sql.PRESSURE_1M),
         ("tiles", live.tiles, live_sql.DASHBOARD_TILES),
+        ("dashboard", None, dashboard_sql.DASHBOARD_REFRESH),
     ],
-    ids=["pressure", "tiles"],
+    ids=["pressure", "tiles", "dashboard"],
 )
 def test_a_failed_write_counts_no_trade_twice(spark, work, fail_once, name, shape, sql):
     add_rows(work, "trades", [trade(1, 0), trade(2, MINUTE_MS)])
-    run_panel(spark, work, name, shape)
+    before = run_panel(spark, work, name, shape)[0].toArrow()
     add_rows(work, "trades", [trade(3, MINUTE_MS), trade(4, 31 * MINUTE_MS)])
-    fail_once(Table, "_write", lambda _, rows, path, **options: path == f"{work}/output")
+    fail_once(Table, "_write", lambda table, *_: table.path.startswith(f"{work}/output"))
     with pytest.raises(StreamingQueryException, match="outage"):
         run_panel(spark, work, name, shape)
+    assert_same_rows(read_panel(spark, work, name, shape), before)
     assert_same_rows(run_panel(spark, work, name, shape)[0], run_sql(sql, work))
 
 
+def test_a_new_trade_rewrites_only_its_hour_and_state_is_on_disk(spark, work):
+    add_rows(work, "trades", [trade(hour, hour * HOUR_MS) for hour in range(3)])
+    run_panel(spark, work, "volatility", panels.volatility)
+    before = data_files(f"{work}/output")
+    add_rows(work, "trades", [trade(9, HOUR_MS + 1)])
+    run_panel(spark, work, "volatility", panels.volatility)
+    changed = before.keys() ^ data_files(f"{work}/output").keys()
+    assert {name.split("/")[0] for name in changed} == {"hour=2024-03-01-01"}
+    assert "RocksDBStateStoreProvider" in Path(work, "checkpoint/offsets/0").read_text()
+
+
+def test_the_moving_range_rewrites_only_new_minutes_and_forgets_old_trades(spark, work):
+    def deliver(*trades):
+        add_rows(work, "trades", trades)
+        run_panel(spark, work, "tiles", live.tiles)
+        return data_files(f"{work}/checkpoint/recent")
+
+    first = deliver(trade(1, 0), trade(2, 20 * MINUTE_MS))
+    assert first.items() < deliver(trade(3, 21 * MINUTE_MS)).items()
+    deliver(trade(4, 51 * MINUTE_MS), trade(5, 0))
+    assert values(spark.read.parquet(f"{work}/checkpoint/recent"), "trade_id") == [3, 4]
+
+
 def test_a_bucket_is_emitted_once_when_it_closes_and_then_forgotten(spark, work):
     def deliver(*times):
         add_rows(work, "trades", [trade(1, ms) for ms in times])
@@ -79,7 +118,7 @@ def test_dedup_remembers_trades_across_restarts_and_failures(spark, work, fail_o
     add_rows(work, "trade_messages", rows[:1800])
     run()
     add_rows(work, "trade_messages", rows[1800:])
-    fail_once(Table, "_move_in")
+    fail_once(Folder, "write_note", lambda _, name, line: "done" in name)
     with pytest.raises(StreamingQueryException, match="outage"):
         run()
     run()

@@ -63,6 +63,12 @@ def row_date(at: ColumnOrName) -> Column:
     return utc_day(at).cast("string")
 
 
+def utc_hour(at: ColumnOrName) -> Column:
+    """The UTC hour of a timestamp as ``yyyy-MM-dd-HH``."""
+    hour = F.floor(F.pmod(F.unix_seconds(at), DAY) / HOUR)
+    return F.concat_ws("-", row_date(at), F.lpad(hour.cast("string"), 2, "0"))
+
+
 def instant(moment: datetime | Column) -> Column:
     """A moment as a column. A datetime without a zone is taken as UTC."""
     if isinstance(moment, datetime) and moment.tzinfo is None:

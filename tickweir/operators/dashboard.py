@@ -1,6 +1,5 @@
 """All panel series at once, and the figures that their legends show."""
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
@@ -8,7 +7,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweir.defaults import DASHBOARD_SYMBOLS, DEFAULT_RANGE_SECONDS
+from tickweir.defaults import DASHBOARD_SYMBOLS, DEFAULT_RANGE_SECONDS, FLOW_SYMBOLS
+from tickweir.files import Folder, input_paths
 from tickweir.functions import clock, market
 from tickweir.operators import panels
 
@@ -34,14 +34,26 @@ _SUMMARY_COLUMN = {
 }
 
 
+@dataclass(frozen=True)
+class PanelSymbols:
+    """The symbols that each panel draws. Trade counts and whales always cover all symbols."""
+
+    price: Sequence[str] = DASHBOARD_SYMBOLS
+    last_price: Sequence[str] = DASHBOARD_SYMBOLS
+    quantity: Sequence[str] = DASHBOARD_SYMBOLS
+    volatility: Sequence[str] = DASHBOARD_SYMBOLS
+    pressure: Sequence[str] = FLOW_SYMBOLS
+    volume: Sequence[str] = FLOW_SYMBOLS
+
+
 @dataclass(frozen=True)
 class View:
-    """The dashboard's settings. Pressure and volume are drawn for the first symbol only.
+    """The dashboard's settings.
 
     Without ``end`` the range runs up to the newest trade; without ``start`` it is 30 minutes long.
     """
 
-    symbols: Sequence[str] = DASHBOARD_SYMBOLS
+    symbols: PanelSymbols = PanelSymbols()
     start: datetime | None = None
     end: datetime | None = None
 
@@ -59,7 +71,12 @@ DEFAULT_VIEW = View()
 def refresh(trades: DataFrame, view: View = DEFAULT_VIEW) -> DataFrame:
     """Every point that the dashboard draws. The last prices ignore the time range."""
     view = view.pinned(trades)
-    last_prices = _last_prices(trades, view).select(
+    return points(trades, _last_prices(trades, view), view)
+
+
+def points(trades: DataFrame, last_prices: DataFrame, view: View) -> DataFrame:
+    """``refresh`` for a view with a start, given the rows of ``panels.last_price``."""
+    last_prices = last_prices.select(
         F.lit("last_price").alias("series"),
         "symbol",
         F.col("traded_at").alias("point_time"),
@@ -105,7 +122,8 @@ def series_summary(trades: DataFrame) -> DataFrame:
 def _newest_trade_time(trades: DataFrame) -> datetime | None:
     """In a table partitioned by day, only the newest day that has trades is opened."""
     if "day" in trades.columns:
-        days = {day for name in trades.inputFiles() for day in re.findall(r"/day=([\d-]+)/", name)}
+        folders = [Folder(trades.sparkSession, path) for path in input_paths(trades)]
+        days = {name.removeprefix("day=") for each in folders for name in each.glob("day=[0-9]*")}
         for day in sorted(days, reverse=True):
             if newest := clock.newest(trades.where(F.col("day") == day), "traded_at"):
                 return newest
@@ -114,27 +132,32 @@ def _newest_trade_time(trades: DataFrame) -> datetime | None:
 
 def _last_prices(trades: DataFrame, view: View) -> DataFrame:
     """The history before the range is searched only for symbols that have not traded since."""
-    since = panels.Selection(view.symbols, view.start).apply(trades)
+    since = panels.Selection(view.symbols.last_price, view.start).apply(trades)
     active = since.agg(F.collect_set("symbol")).first()[0]
-    quiet = panels.Selection([symbol for symbol in view.symbols if symbol not in active])
+    quiet = panels.Selection([name for name in view.symbols.last_price if name not in active])
     return panels.last_price(since.union(quiet.apply(trades)))
 
 
 def _ranged_points(trades: DataFrame, view: View) -> DataFrame:
     """The points of all series that follow the time range."""
     recent = panels.Selection(start=view.start, end=view.end).apply(trades)
-    shown = F.col("symbol").isin(list(view.symbols))
+    shown = {
+        panel: F.col("symbol").isin(list(names)) for panel, names in vars(view.symbols).items()
+    }
     no_symbol = F.lit(None).cast("string")
     per_trade = _unstack(
         recent.withColumnRenamed("traded_at", "point_time"),
         {
-            "price": (shown, F.col("price")),
-            "quantity": (shown, F.col("quantity")),
+            "price": (shown["price"], F.col("price")),
+            "quantity": (shown["quantity"], F.col("quantity")),
             "whale": (market.is_whale(), market.notional()),
         },
     ).withColumn("symbol", F.when(F.col("series") != "whale", F.col("symbol")))
-    per_bucket = _bucket_points(recent.where(shown)).where(
-        (F.col("series") == "volatility") | F.col("symbol").isin(list(view.symbols[:1]))
+    bucketed = recent.where(shown["volatility"] | shown["pressure"] | shown["volume"])
+    per_bucket = _bucket_points(bucketed).where(
+        F.when(F.col("series") == "volatility", shown["volatility"])
+        .when(F.col("series").isin("buy_volume", "sell_volume"), shown["pressure"])
+        .otherwise(shown["volume"])
     )
     counts = panels.trade_counts(recent).select(
         F.lit("trade_count").alias("series"),
@@ -179,21 +202,21 @@ def _bucket_points(trades: DataFrame) -> DataFrame:
 
 def _unstack(rows: DataFrame, series: Mapping[str, tuple[Column, Column]]) -> DataFrame:
     """One point per row and series. ``series`` gives when a row is drawn, and with what value."""
-    points = [
+    drawn_points = [
         F.struct(F.lit(name).alias("series"), drawn.alias("drawn"), value.alias("point_value"))
         for name, (drawn, value) in series.items()
     ]
     return (
-        rows.select("symbol", "point_time", "trade_id", F.inline(F.array(*points)))
+        rows.select("symbol", "point_time", "trade_id", F.inline(F.array(*drawn_points)))
         .where("drawn")
         .drop("drawn")
     )
 
 
-def _summarize(points: DataFrame) -> DataFrame:
+def _summarize(rows: DataFrame) -> DataFrame:
     value = F.col("point_value")
     return (
-        points.where(value.isNotNull())
+        rows.where(value.isNotNull())
         .groupBy("symbol", "series")
         .agg(*_reducers(value, "point_time"))
     )

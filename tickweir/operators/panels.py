@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 
 from tickweir.defaults import WHALE_LIMIT
 from tickweir.functions import clock, market
-from tickweir.operators.joins import look_up
 from tickweir.operators.slicing import numbered, staged_and_numbered
 from tickweir.schemas import TRADE_COLUMNS
-from tickweir.workspace import staged
 
 _BUCKETS_PER_HOUR = clock.HOUR // clock.FIVE_MINUTES
 _QUOTE_COIN = "USDT"
@@ -85,16 +83,6 @@ def last_price(trades: DataFrame) -> DataFrame:
     return trades.groupBy("symbol").agg(newest).select("symbol", "newest.*")
 
 
-def newest_instants(trades: DataFrame) -> DataFrame:
-    """The rows at each symbol's newest instant, which are all that ``last_price`` needs.
-
-    Spark sorts its input to find the greatest struct. On a long history, a second scan is cheaper.
-    """
-    newest = trades.groupBy("symbol").agg(F.max("traded_at").alias("newest"))
-    marked = look_up(trades, staged(newest, "newest"), ["symbol"])
-    return marked.where(F.col("traded_at") == F.col("newest")).drop("newest")
-
-
 def latest(trades: DataFrame, count: int = 20) -> DataFrame:
     """The ``count`` newest rows, numbered from the newest."""
     order = ["traded_at", "trade_id", "symbol", "price", "quantity", "is_buyer_maker"]

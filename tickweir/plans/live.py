@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickweir.operators import panels
+from tickweir.sinks.snapshots import Snapshots
 from tickweir.sources.tables import stream_table
 from tickweir.streaming import dedup, live, runner
 from tickweir.workspace import scratch_folder
 
 Panel = Callable[[DataFrame], DataFrame]
+Job = Callable[[DataFrame, str, str], StreamingQuery]
 
 
 def stream_trades_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,14 @@ def stream_last_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dashboard_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's live figures for the last 30 minutes."""
-    return _run(spark, data_dir, live.start_tiles, live.tiles)
+    trades = stream_table(spark, data_dir, "trades")
+    return Snapshots(spark, _work_off(trades, live.start_tiles), live.tiles(trades).schema).read()
+
+
+def stream_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live points of all fourteen panel series for the last 30 minutes."""
+    output = _work_off(stream_table(spark, data_dir, "trades"), live.start_dashboard)
+    return Snapshots(spark, output, live.DASHBOARD_POINTS).read()
 
 
 def stream_dedup_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +75,14 @@ def _run_panel(spark: SparkSession, data_dir: str, panel: Panel) -> DataFrame:
     return _run(spark, data_dir, partial(live.start_panel, panel), panel)
 
 
-def _run(
-    spark: SparkSession,
-    data_dir: str,
-    start: Callable[[DataFrame, str, str], StreamingQuery],
-    shape: Panel,
-) -> DataFrame:
+def _run(spark: SparkSession, data_dir: str, start: Job, shape: Panel) -> DataFrame:
     """Run a job over the trades. ``shape`` says which columns its output has."""
-    work = scratch_folder(spark, "live")
     trades = stream_table(spark, data_dir, "trades")
+    return live.read_result(spark, _work_off(trades, start), shape(trades).schema)
+
+
+def _work_off(trades: DataFrame, start: Job) -> str:
+    """Run a job to the end of its input, and return the folder of its output."""
+    work = scratch_folder(trades.sparkSession, "live")
     runner.follow(start(trades, f"{work}/output", f"{work}/checkpoint"))
-    return live.read_result(spark, f"{work}/output", shape(trades).schema)
+    return f"{work}/output"

@@ -1,7 +1,6 @@
 """Dashboard panels that stay current as trades stream in."""
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,13 +10,17 @@ from pyspark.sql.types import StructType
 
 from tickweir.defaults import DEFAULT_RANGE_SECONDS, LATENESS_SECONDS, WHALE_LIMIT
 from tickweir.functions import clock, market
-from tickweir.operators import panels
-from tickweir.sinks.stores import DAY
+from tickweir.operators import dashboard, panels
+from tickweir.session import STATE_ON_DISK, tuned
+from tickweir.sinks.snapshots import Snapshots
 from tickweir.sinks.table import BatchId, Table
 from tickweir.streaming import runner
+from tickweir.streaming.carry import Carry, RecentTrades
 
 CLOSED_WIDTHS = {"5m": clock.FIVE_MINUTES, "1h": clock.HOUR}
 
+DASHBOARD_POINTS = "series string, symbol string, point_time timestamp, point_value double"
+
 _SHARD = "shard"
 _SHARDS = 8
 
@@ -26,7 +29,7 @@ _FOUR_CENTURIES = 146_097 * clock.DAY
 
 
 def read_result(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
-    """The current rows of a job's ``output``, without its partition column."""
+    """The current rows of a job's ``output``. Tiles and the dashboard are read as ``Snapshots``."""
     return spark.read.schema(schema).parquet(output).select(*schema.names)
 
 
@@ -41,11 +44,12 @@ def start_panel(
     """Keep ``panel(rows)`` current in a table. Its columns up to ``bucket_start`` are the key.
 
     Any bucketed function of ``operators.panels`` will do. There is no watermark, so a row counts
-    however late it comes; the state holds one entry per bucket, not per trade.
+    however late it comes; the state holds one entry per bucket, on disk. The table is partitioned
+    by UTC hour, and a batch rewrites only the hours that it changes.
     """
     buckets = panel(rows)
     keys = buckets.columns[: buckets.columns.index("bucket_start") + 1]
-    partition = {DAY: clock.utc_day("bucket_start")}
+    partition = {"hour": clock.utc_hour("bucket_start")}
     return _start_upserts(buckets, keys, partition, output, checkpoint, continuous)
 
 
@@ -111,32 +115,56 @@ def start_tiles(
     range_seconds: int = DEFAULT_RANGE_SECONDS,
     continuous: bool = False,
 ) -> StreamingQuery:
-    """Keep each symbol's figures for the range that ends at the newest trade seen.
+    """Keep each symbol's figures for the range that ends at the newest trade, as ``Snapshots``.
 
-    The range's start is not rounded, so the job carries partial figures per symbol and instant from
-    batch to batch, and drops those that fall out. As in ``scorer``, batches write their carry to
-    two folders of the checkpoint in turn.
+    The job carries figures per symbol and minute. The range's start is not rounded, so its first
+    minute alone is counted anew from single trades.
     """
-    table = Table(trades.sparkSession, output, tiles(trades).schema)
-    table.create()
+    snapshots = Snapshots(trades.sparkSession, output, tiles(trades).schema)
+    recent = RecentTrades(trades.sparkSession, checkpoint, range_seconds)
+
+    def handle(rows: DataFrame, batch: BatchId) -> None:
+        start = recent.add(rows, batch.number)
+        carry = Carry(_tile_parts(rows), checkpoint, batch.number)
+        known = carry.received.union(_tile_parts(rows))
+        later = known.where(F.col("minute") > clock.instant(start))
+        minutes = carry.hand_on(_merge_tiles(later, "minute", "symbol"))
+        parts = minutes.union(_tile_parts(recent.first_minute(start)))
+        snapshots.publish(_finish_tiles(parts), batch)
+
+    return runner.launch(runner.each_batch(trades, handle), "tiles", checkpoint, continuous)
+
+
+def start_dashboard(
+    trades: DataFrame,
+    output: str,
+    checkpoint: str,
+    *,
+    symbols: dashboard.PanelSymbols = dashboard.PanelSymbols(),
+    range_seconds: int = DEFAULT_RANGE_SECONDS,
+    continuous: bool = False,
+) -> StreamingQuery:
+    """Keep the points of all panels for the range that ends at the newest trade, as ``Snapshots``.
 
-    def handle(parts: DataFrame, batch: BatchId) -> None:
-        def carry(number: int) -> Table:
-            return Table(parts.sparkSession, f"{checkpoint}/carry/{number % 2}", parts.schema)
+    The job remembers the trades in the range, and beyond it only the last prices.
+    """
+    snapshots = Snapshots(trades.sparkSession, output, DASHBOARD_POINTS)
+    recent = RecentTrades(trades.sparkSession, checkpoint, range_seconds)
 
-        known = parts.unionByName(carry(batch.number - 1).read()) if batch.number else parts
-        newest = clock.newest(known, "traded_at")
-        in_range = panels.Selection(start=newest and newest - timedelta(seconds=range_seconds))
-        carry(batch.number).overwrite(_merge_tiles(in_range.apply(known), "traded_at", "symbol"))
-        table.overwrite(_finish_tiles(carry(batch.number).read()))
+    def handle(rows: DataFrame, batch: BatchId) -> None:
+        start = recent.add(rows, batch.number)
+        newest = panels.last_price(panels.Selection(symbols.last_price).apply(rows))
+        carry = Carry(newest, checkpoint, batch.number)
+        last_prices = carry.hand_on(panels.last_price(carry.received.union(newest)))
+        view = dashboard.View(symbols, start)
+        snapshots.publish(dashboard.points(recent.since(start), last_prices, view), batch)
 
-    writer = runner.each_batch(_tile_parts(trades), handle)
-    return runner.launch(writer, "tiles", checkpoint, continuous)
+    return runner.launch(runner.each_batch(trades, handle), "dashboard", checkpoint, continuous)
 
 
 def _tile_parts(trades: DataFrame) -> DataFrame:
     return trades.select(
-        "traded_at",
+        clock.bucket_start("traded_at", clock.MINUTE).alias("minute"),
         "symbol",
         F.lit(1).cast("bigint").alias("trade_count"),
         F.when(market.is_whale(), 1).otherwise(0).cast("bigint").alias("whale_count"),
@@ -183,4 +211,5 @@ def _start_upserts(
             table.upsert(changes.read(), keys)
 
     writer = runner.each_batch(updates, handle).outputMode("update")
-    return runner.launch(writer, "panel", checkpoint, continuous)
+    with tuned(updates.sparkSession, STATE_ON_DISK):
+        return runner.launch(writer, "panel", checkpoint, continuous)
