@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweir.functions import clock
-from tickweir.operators import id_blocks, landing, rollups
+from tickweir.operators import landing, rollups
+from tickweir.operators.joins import fits_broadcast, look_up
 from tickweir.operators.messages import ARRIVAL_ORDER, arrival
 from tickweir.schemas import TRADE_COLUMNS
 from tickweir.sinks.stores import DAY, rollup_store, trade_store
@@ -21,7 +22,6 @@ def merge_messages(table: Table, messages: DataFrame, quarantine: str) -> list[d
     whose content would come out the same are not written, so merging the same messages again
     changes nothing. Messages that cannot land, or name no trade, are added to ``quarantine``.
     """
-    table.recover()
     usable = F.col("trade.trade_id").isNotNull()
     judged = landing.convert_messages(messages).select(
         "trade.*",
@@ -35,10 +35,12 @@ def merge_messages(table: Table, messages: DataFrame, quarantine: str) -> list[d
         start(rejected.append_new, judged.where("not usable").select("message.*"), "message_id")
         winners = _last_arrivals(judged.where("usable"))
 
-    stored = id_blocks.with_membership(table.read(), id_blocks.present(winners), "_replaced")
-    days = _changed_days(stored.where("_replaced"), winners)
-    kept = stored.where(F.col(DAY).isin(days) & ~F.col("_replaced"))
-    added = winners.where(clock.utc_day("traded_at").isin(days))
+    key = ["symbol", "trade_id"]
+    marks, fits = winners.select(*key, F.lit(True).alias("_replaced")), fits_broadcast(winners)
+    stored = table.read()
+    days = _changed_days(look_up(stored, marks, key, fits).where("_replaced"), winners)
+    kept = look_up(stored.where(F.col(DAY).isin(days)), marks, key, fits).where("_replaced is null")
+    added = table.gathered(winners.where(clock.utc_day("traded_at").isin(days)))
     table.replace_partitions(kept.unionByName(added, allowMissingColumns=True), DAY, days)
     return days
 
@@ -46,7 +48,7 @@ def merge_messages(table: Table, messages: DataFrame, quarantine: str) -> list[d
 def rewrite_without_replays(trades: DataFrame, output: str) -> Table:
     """Write ``trades`` with one row per trade to ``output``, replacing any earlier such copy."""
     table = trade_store(trades.sparkSession, output, "copies bigint")
-    table.overwrite(landing.drop_replays(trades))
+    table.overwrite(table.gathered(landing.drop_replays(trades)))
     return table
 
 
@@ -65,10 +67,8 @@ def export_lines(trades: DataFrame, output: str) -> DataFrame:
 
 
 def _last_arrivals(arrivals: DataFrame) -> DataFrame:
-    single, suspects = id_blocks.split_repeats(arrivals)
     last = F.max_by(F.struct(*TRADE_COLUMNS), arrival()).alias("trade")
-    winners = suspects.groupBy("trade_id", "symbol").agg(last).select("trade.*")
-    return single.select(*TRADE_COLUMNS).union(staged(winners.orderBy("traded_at"), "winners"))
+    return staged(arrivals.groupBy("trade_id", "symbol").agg(last).select("trade.*"), "winners")
 
 
 def _changed_days(leaving: DataFrame, entering: DataFrame) -> list[date]:

@@ -1,23 +1,23 @@
 """Checks on delivery: which trades came late, twice or not at all, and when the feed was down."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweir.defaults import LATENESS_SECONDS, UNKNOWN_SYMBOL
 from tickweir.functions import clock
-from tickweir.operators import id_blocks
-from tickweir.operators.messages import ARRIVAL_ORDER, arrival
-from tickweir.operators.risk import is_scorable
+from tickweir.functions.columns import is_true
+from tickweir.operators import risk
+from tickweir.operators.messages import ARRIVAL_ORDER, arrival, names_a_trade
 from tickweir.operators.slicing import Slices
 from tickweir.workspace import staged
 
 
 def late_messages(messages: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """The messages that arrive at or behind their symbol's watermark, and by how much."""
-    events = messages.where(is_scorable()).select(
+    events = messages.where(risk.is_scorable()).select(
         *ARRIVAL_ORDER, "symbol", clock.event_time("trade_time").alias("event_time")
     )
     behind = F.unix_seconds("watermark_at") - F.unix_seconds("event_time")
@@ -31,11 +31,38 @@ def late_messages(messages: DataFrame, lateness_seconds: int = LATENESS_SECONDS)
     )
 
 
+def alert_corrections(messages: DataFrame, rules: risk.RiskRules = risk.DEFAULT_RULES) -> DataFrame:
+    """The messages whose risk is critical without the late ones, with them, or both ways.
+
+    The first scoring's result travels through the second as a column, so no join is needed.
+    """
+    row_count = messages.count()
+    event_time = clock.event_time("trade_time").alias("event_time")
+    trades = risk.scorable(messages, "arrived_at", event_time)
+    full = risk.score(trades, rules=rules, row_count=row_count)
+    full = staged(full.select(*trades.columns, F.col("risk_score").alias("full_risk")), "full-risk")
+    by_arrival = Slices(full, ["symbol"], ARRIVAL_ORDER, row_count=row_count)
+    ranked = by_arrival.with_max_before(full, "event_time", "newest_before")
+    is_late = is_true(F.col("event_time") < F.col("newest_before")).alias("is_late")
+    judged = staged(ranked.select(*full.columns, is_late).drop("arrived_at"), "judged")
+
+    live = risk.score(judged.where("not is_late"), rules=rules, row_count=row_count)
+    alerted, deserved = (is_true(rules.is_outlier(name)) for name in ("live_risk", "full_risk"))
+    verdict = F.when(~alerted, "missed").when(deserved, "confirmed").otherwise("withdrawn")
+    return (
+        live.select(*judged.columns, F.col("risk_score").alias("live_risk"))
+        .unionByName(judged.where("is_late"), allowMissingColumns=True)
+        .where(alerted | deserved)
+        .select("message_id", "symbol", "event_time", "price", "is_late", "live_risk", "full_risk")
+        .withColumn("verdict", verdict)
+    )
+
+
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     """The trades that were delivered more than once, and in how many different versions."""
-    _, suspects = id_blocks.split_repeats(messages)
+    named = messages.where(names_a_trade())
     values = ("price", "quantity", "trade_time", "is_buyer_maker")
-    versions = suspects.groupBy("trade_id", "symbol", *values).agg(
+    versions = named.groupBy("trade_id", "symbol", *values).agg(
         F.count("*").alias("deliveries"),
         F.min(arrival()).alias("first"),
         F.max("arrived_at").alias("last_arrived_at"),
@@ -62,19 +89,14 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
 
 
 def trade_id_gaps(trades: DataFrame) -> DataFrame:
-    """The ranges of ids that are missing between the landed trades of each symbol.
-
-    Only the ids at the ends of unbroken runs are sorted. ``runs_on`` marks those that start a run,
-    since the ids between them and the next end are not missing.
-    """
+    """The ranges of ids that are missing between the landed trades of each symbol."""
     known = trades.where(F.col("trade_id").isNotNull() & (F.col("symbol") != UNKNOWN_SYMBOL))
-    ends = id_blocks.run_ends(known, "traded_at").withColumnRenamed("traded_at", "after_at")
-    ids = staged(ends, "run-ends")
+    first_seen = known.groupBy("symbol", "trade_id").agg(F.min("traded_at").alias("after_at"))
+    ids = staged(first_seen, "ids")
     first, last = F.col("previous_id") + 1, F.col("trade_id") - 1
-    end_of_run = F.when(~F.col("runs_on"), F.col("trade_id"))
     return (
-        Slices.of_staged(ids, ["symbol"], ["trade_id"])
-        .with_previous(ids, {"previous_id": end_of_run, "before_at": "after_at"})
+        Slices(ids, ["symbol"], ["trade_id"])
+        .with_previous(ids, {"previous_id": "trade_id", "before_at": "after_at"})
         .where(first < F.col("trade_id"))
         .select(
             "symbol",
@@ -90,48 +112,28 @@ def trade_id_gaps(trades: DataFrame) -> DataFrame:
 def reconcile(messages: DataFrame, trades: DataFrame) -> DataFrame:
     """Per symbol and hour, the trades that are in the stream, in the table, or in both.
 
-    Each side is reduced to one id bitmap per hour. A trade counts for the first hour that shows it.
+    A trade counts for the first hour that shows it.
     """
     key = [F.upper("symbol").alias("symbol"), "trade_id"]
-    streamed = messages.where(clock.is_storable_ms("trade_time")).select(
-        *key, F.timestamp_millis("trade_time").alias("traded_at")
+    timed = messages.where(clock.is_storable_ms("trade_time"))
+    sightings = trades.select(*key, "traded_at", F.lit(True).alias("is_landed")).union(
+        timed.select(*key, F.timestamp_millis("trade_time"), F.lit(False))
     )
-    landed = trades.select(*key, "traded_at")
-    hour = clock.bucket_start("traded_at", clock.HOUR).alias("bucket_start")
-    sets = {
-        "streamed": id_blocks.present(streamed, hour),
-        "landed": id_blocks.present(landed, hour),
-        "repeated": id_blocks.repeated(landed),
-    }
-    bitmaps = reduce(
-        partial(DataFrame.unionByName, allowMissingColumns=True),
-        [ids.withColumn(name, F.col("bits")) for name, ids in sets.items()],
-    )
-
-    by_hour = Window.partitionBy(*id_blocks.BLOCK).orderBy(F.asc_nulls_last("bucket_start"))
-    earlier = by_hour.rowsBetween(Window.unboundedPreceding, -1)
-    ever = by_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def without(ids: str, others: Column) -> Column:
-        return F.col(ids).bitwiseAND(F.bitwise_not(others))
-
-    def new_among(ids: Column) -> Column:
-        return F.sum(F.bit_count(F.col("new").bitwiseAND(ids)))
-
+    streamed, landings = F.col("streamed"), F.col("landings")
     return (
-        bitmaps.select(
-            "symbol",
-            "bucket_start",
-            without("bits", F.zeroifnull(F.bit_or("bits").over(earlier))).alias("new"),
-            *[F.zeroifnull(F.bit_or(name).over(ever)).alias(name) for name in sets],
+        sightings.where(names_a_trade())
+        .groupBy("symbol", "trade_id")
+        .agg(
+            F.min("traded_at").alias("first_at"),
+            F.bool_or(~F.col("is_landed")).alias("streamed"),
+            F.count_if("is_landed").alias("landings"),
         )
-        .where(F.col("new") != 0)
-        .groupBy("symbol", "bucket_start")
+        .groupBy("symbol", clock.bucket_start("first_at", clock.HOUR).alias("bucket_start"))
         .agg(
-            new_among(F.col("streamed").bitwiseAND(F.col("landed"))).alias("in_both"),
-            new_among(without("streamed", F.col("landed"))).alias("only_in_messages"),
-            new_among(without("landed", F.col("streamed"))).alias("only_in_table"),
-            new_among(F.col("repeated")).alias("landed_repeatedly"),
+            F.count_if(streamed & (landings > 0)).alias("in_both"),
+            F.count_if(landings == 0).alias("only_in_messages"),
+            F.count_if(~streamed).alias("only_in_table"),
+            F.count_if(landings > 1).alias("landed_repeatedly"),
         )
     )
 

@@ -7,7 +7,7 @@ from tickweir.defaults import UNKNOWN_SYMBOL
 from tickweir.functions import clock, json_values
 from tickweir.functions.columns import computed_once, filled, is_true
 from tickweir.functions.numbers import finite_decimal, is_integer_text
-from tickweir.operators import id_blocks, messages
+from tickweir.operators import messages
 from tickweir.operators.messages import UNREADABLE, token
 from tickweir.schemas import ADDRESS_COLUMNS, TRADE_COLUMNS
 
@@ -97,10 +97,9 @@ def convert_messages(typed_messages: DataFrame) -> DataFrame:
 def drop_replays(trades: DataFrame) -> DataFrame:
     """The earliest row of each trade, with the number of ``copies`` that it stands for.
 
-    Rows without a trade id or a real symbol cannot be matched, so they all stay. Only rows that
-    may have a copy are aggregated; the others keep their place, and with it their time order.
+    Rows without a trade id or a real symbol cannot be matched, so they all stay.
     """
-    single, suspects = id_blocks.split_repeats(trades, F.col("symbol") != UNKNOWN_SYMBOL)
+    matchable = messages.names_a_trade() & (F.col("symbol") != UNKNOWN_SYMBOL)
     preference = F.struct(
         "traded_at",
         F.isnull("price").alias("no_price"),
@@ -110,15 +109,13 @@ def drop_replays(trades: DataFrame) -> DataFrame:
         "is_buyer_maker",
     )
     kept = (
-        suspects.groupBy("trade_id", "symbol")
+        trades.where(matchable)
+        .groupBy("trade_id", "symbol")
         .agg(F.min(preference).alias("kept"), F.count("*").alias("copies"))
         .select("symbol", "trade_id", "kept.*", "copies")
-        .withColumn("day", clock.utc_day("traded_at"))
-        .hint("rebalance", "day")
         .select(*TRADE_COLUMNS, "copies")
     )
-    single = single.select(*TRADE_COLUMNS, F.lit(1).cast("bigint").alias("copies"))
-    return single.unionByName(kept)
+    return kept.union(trades.where(~matchable).select(*TRADE_COLUMNS, F.lit(1)))
 
 
 def line_protocol(trades: DataFrame) -> DataFrame:

@@ -39,9 +39,9 @@ class RiskRules:
         """How many earlier trades of its symbol can influence a trade's indicators."""
         return self.price_frame + self.threshold_frame - 2
 
-    def is_outlier(self) -> Column:
-        """Whether ``risk_score`` is above the critical level by more than rounding noise."""
-        risk = F.col("risk_score")
+    def is_outlier(self, column: str = "risk_score") -> Column:
+        """Whether a risk is above the critical level by more than rounding noise."""
+        risk = F.col(column)
         return (risk > self.critical_risk) & (F.round(risk, 4) > self.critical_risk)
 
 

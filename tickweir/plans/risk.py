@@ -15,7 +15,7 @@ from tickweir.operators.risk import INDICATOR_COLUMNS
 from tickweir.sinks.stores import DAY, IndicatorStore, alert_store
 from tickweir.sources.replay import Replay
 from tickweir.sources.tables import read_table, stream_table
-from tickweir.sources.topics import TopicDump, topic_log
+from tickweir.sources.topics import topic_log
 from tickweir.streaming import runner
 from tickweir.streaming.risk import (
     message_trades,
@@ -64,6 +64,11 @@ def critical_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerting.critical_episodes(_scored(spark, data_dir))
 
 
+def late_alert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which critical alerts stand once late trades are in, which fall, and which were missed."""
+    return delivery.alert_corrections(_messages(spark, data_dir))
+
+
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of trades that would alert under several threshold factors."""
     return alerting.threshold_sweep(_scored(spark, data_dir))
@@ -107,10 +112,7 @@ def indicators_backfill_day(
 
 def score_topics_to_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the risk job over all topics, and read the stored indicators."""
-    work = scratch_folder(spark, "scoring")
-    paths = (f"{work}/indicators", f"{work}/rejects", f"{work}/checkpoint")
-    runner.follow(start_topic_scoring(topic_log(spark, data_dir), *paths))
-    return topic_indicators(spark, f"{work}/indicators").read()
+    return _score_topics(spark, data_dir, ScoringSettings())
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,24 +150,9 @@ def stream_risk_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return IndicatorStore(spark, output).read()
 
 
-def stream_risk_shared_watermark(
-    spark: SparkSession, data_dir: str, *, deliveries: int = 3
-) -> DataFrame:
-    """Score all topics under one strict watermark, and read the stored indicators.
-
-    A watermark moves only between micro-batches, so the log is played in as several ``deliveries``,
-    in the order in which it was appended. Records that fall behind are quarantined as late.
-    """
-    work = scratch_folder(spark, "shared-watermark")
-    records = topic_log(spark, data_dir).read()
-    replay = Replay(records, f"{work}/topics")
-    source = TopicDump(spark, replay.folder)
-    paths = (f"{work}/indicators", f"{work}/rejects", f"{work}/checkpoint")
-    settings = ScoringSettings(watermark=Watermark.SHARED_STRICT)
-    for period in replay.periods("appended_at", deliveries):
-        replay.deliver(period)
-        runner.follow(start_topic_scoring(source, *paths, settings=settings))
-    return topic_indicators(spark, f"{work}/indicators").read()
+def stream_risk_shared_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all topics under one watermark that every arrival moves; late records are set aside."""
+    return _score_topics(spark, data_dir, ScoringSettings(watermark=Watermark.SHARED_STRICT))
 
 
 def multi_sink_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,6 +186,13 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.score_messages(_messages(spark, data_dir))
 
 
+def _score_topics(spark: SparkSession, data_dir: str, settings: ScoringSettings) -> DataFrame:
+    work = scratch_folder(spark, "scoring")
+    paths = (f"{work}/indicators", f"{work}/rejects", f"{work}/checkpoint")
+    runner.follow(start_topic_scoring(topic_log(spark, data_dir), *paths, settings=settings))
+    return topic_indicators(spark, f"{work}/indicators").read()
+
+
 def _newest_day(spark: SparkSession, data_dir: str) -> date:
     scorable = _messages(spark, data_dir).where(risk.is_scorable())
     return clock.newest_day(scorable, clock.event_time("trade_time"))

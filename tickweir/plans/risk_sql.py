@@ -155,24 +155,53 @@ SELECT symbol, count(*) FILTER ({_RELEASED}) AS indicator_rows,
 FROM scored GROUP BY symbol
 """
 
-ON_TIME_INDICATORS = f"""
+_ON_TIME_SCORED = f"""
 WITH {_USED}, on_time AS (
     SELECT * FROM used
     QUALIFY trade_time // 1000
         = max(trade_time // 1000) OVER (PARTITION BY symbol ORDER BY arrived_at, message_id)
-), {_scoring("on_time")}
+), {_scoring("on_time")}"""
+
+ON_TIME_INDICATORS = f"""{_ON_TIME_SCORED}
 SELECT message_id, {_INDICATORS} FROM scored
 QUALIFY event_time < max(event_time) OVER (PARTITION BY symbol)
 """
 
-TOPIC_INDICATORS = f"""
+LATE_ALERT_CORRECTIONS = f"""
+WITH live AS ({_ON_TIME_SCORED} SELECT message_id, risk_score AS live_risk FROM scored),
+    everything AS ({RISK_INDICATORS})
+SELECT message_id, symbol, event_time, price, live.message_id IS NULL AS is_late, live_risk,
+    risk_score AS full_risk,
+    CASE WHEN round(live_risk, 4) > 100 AND round(risk_score, 4) > 100 THEN 'confirmed'
+        WHEN round(live_risk, 4) > 100 THEN 'withdrawn' ELSE 'missed' END AS verdict
+FROM everything LEFT JOIN live USING (message_id)
+WHERE round(live_risk, 4) > 100 OR round(risk_score, 4) > 100
+"""
+
+_ADDRESS = "topic, partition_id, record_offset"
+
+_USED_RECORDS = f"""
 WITH {PARSED_RECORDS}, decoded AS MATERIALIZED (
-    SELECT topic, partition_id, record_offset, {json_string("body", "symbol")} AS symbol,
+    SELECT {_ADDRESS}, appended_at, {json_string("body", "symbol")} AS symbol,
         {json_integer("body", "trade_time")} AS trade_time,
         {finite_decimal("(body ->> '$.price')")} AS price
     FROM parsed_records
 ), used AS MATERIALIZED (
     SELECT * FROM decoded WHERE symbol IS NOT NULL AND trade_time {STORABLE}
-), {_scoring("used", "topic, partition_id, record_offset")}
-SELECT topic, partition_id, record_offset, {_INDICATORS} FROM scored WHERE {_RELEASED}
+)"""
+
+TOPIC_INDICATORS = f"""{_USED_RECORDS}, {_scoring("used", _ADDRESS)}
+SELECT {_ADDRESS}, {_INDICATORS} FROM scored WHERE {_RELEASED}
+"""
+
+SHARED_WATERMARK_INDICATORS = f"""{_USED_RECORDS}, clocked AS (
+    SELECT *, max(trade_time // 1000)
+        FILTER (trade_time // 1000 * 1000000 <= epoch_us(appended_at))
+        OVER (ORDER BY appended_at, {_ADDRESS}) AS newest_second
+    FROM used
+), on_time AS (
+    SELECT * FROM clocked WHERE newest_second IS NULL OR trade_time // 1000 >= newest_second
+), {_scoring("on_time", _ADDRESS)}
+SELECT {_ADDRESS}, {_INDICATORS} FROM scored
+WHERE trade_time // 1000 < (SELECT max(newest_second) FROM clocked)
 """
