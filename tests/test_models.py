@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tests import brute_force, odd_tables
 from tests.comparing import as_dicts, assert_same_rows, run_sql, values
-from tests.made_up import MINUTE_MS, add_rows, at, message, trade
+from tests.made_up import MIDNIGHT_MS, MINUTE_MS, add_rows, at, message, trade
 from tickweir.functions import clock
 from tickweir.models import trade_outliers, volatility_forecast
+from tickweir.operators import risk
 from tickweir.plans import health, signals, signals_sql
 from tickweir.plans.common_sql import STORABLE, bucket
 from tickweir.sources.tables import read_table
@@ -177,25 +178,54 @@ def test_planted_outliers_are_found_with_their_cause(spark, work):
         rows.append(message(number, ms, str(price), quantity=str(quantity)))
     add_rows(work, "trade_messages", rows)
 
-    outliers = signals.learned_trade_outliers(spark, work).where("is_outlier")
+    messages = read_table(spark, work, "trade_messages")
+    outliers = trade_outliers.score(messages, share=0.0045).where("is_outlier")
     causes = dict(outliers.select("message_id", "main_factor").collect())
     assert planted.items() <= causes.items()
     assert len(causes) < 15
 
 
+def test_outliers_of_every_kind_are_found_among_the_sample_trades(spark, large_dir):
+    messages = read_table(spark, large_dir, "trade_messages")
+    plain = trade_outliers.score(messages).toArrow().to_pandas().dropna()
+    assert plain.is_outlier.mean() == pytest.approx(trade_outliers.OUTLIER_SHARE, rel=0.1)
+    assert plain[plain.is_outlier].main_factor.value_counts(normalize=True).max() < 0.7
+
+    # Made-up trades after the last one of a symbol: one far out in each feature, then one in all.
+    usual = plain[plain.symbol == "BTCUSDT"][list(trade_outliers.FEATURES)]
+    middle, high = usual.quantile(0.5), usual.quantile(0.996)
+    planted = [{"size": middle["size"] + 20}, {"pace": -22}]
+    planted.append({**high, "pace": usual.pace.quantile(0.004)})
+    known = messages.where("symbol = 'BTCUSDT' and try_cast(price as double) > 0")
+    last = known.where(risk.is_scorable()).orderBy("trade_time", "message_id").tail(1)[0]
+    rows, price, ms = [], float(last.price), last.trade_time - MIDNIGHT_MS
+    for number, changes in enumerate(planted, start=10**15):
+        features = {**middle, **changes}
+        price *= math.exp(features["price_move"])
+        ms += math.ceil(1000 / math.exp(features["pace"]))
+        quantity = str(math.exp(features["size"]) / price)
+        rows.append(message(0, ms, str(price), quantity=quantity) | {"message_id": number})
+    scored = trade_outliers.score(messages.union(spark.createDataFrame(rows, messages.schema)))
+    found = scored.where(F.col("message_id") >= 10**15).orderBy("message_id").collect()
+    assert [row.is_outlier for row in found] == [True] * 3
+    assert [row.main_factor for row in found[:2]] == ["size", "pace"]
+
+
 def test_outlier_scores_cover_every_message_with_a_positive_value(spark, odd_dir):
     def is_used(row):
         numbers = [brute_force.decimal(row[name]) or 0 for name in ("price", "quantity")]
         return brute_force.is_scorable(row) and min(numbers) > 0
 
-    scored = trade_outliers.score(read_table(spark, odd_dir, "trade_messages"), refits=0)
+    scored = trade_outliers.score(read_table(spark, odd_dir, "trade_messages"))
     rows = scored.toArrow().to_pandas()
     used = list(filter(is_used, odd_tables.trade_messages()))
     assert sorted(rows.message_id) == [row["message_id"] for row in used]
     assert rows.outlier_score.isna().sum() == rows.symbol.nunique()
 
-    busiest = rows[rows.symbol == "BTCUSDT"].dropna()
-    centered = busiest[list(trade_outliers.FEATURES)].pipe(lambda x: x - x.mean()).to_numpy()
-    precision = np.linalg.inv(np.cov(centered.T, bias=True))
-    distances = np.sqrt((centered @ precision * centered).sum(axis=1))
-    assert busiest.outlier_score.to_numpy() == pytest.approx(distances, rel=0.01)
+    features = rows[rows.symbol == "BTCUSDT"][list(trade_outliers.FEATURES)]
+    cells = np.arcsinh((features - features.mean()) / features.std(ddof=0)).round(2)
+    normal = ((cells.rank() - 0.5) / cells.count()).dropna().map(statistics.NormalDist().inv_cdf)
+    precision = np.linalg.inv(normal.corr())
+    ordinary = normal[normal.abs().max(axis=1) < 2.8]
+    distances = np.sqrt((ordinary.to_numpy() @ precision * ordinary.to_numpy()).sum(axis=1))
+    np.testing.assert_allclose(rows.outlier_score[ordinary.index], distances, rtol=0.01, atol=0.002)

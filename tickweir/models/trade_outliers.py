@@ -1,61 +1,70 @@
 """Trades that are unusual in price move, size and pace together.
 
-Each symbol gets its own three-dimensional Gaussian, and a trade's score is its Mahalanobis distance
-from it. A second fit leaves out the trades that the first one found far away, so that gross
-outliers cannot widen the model and hide milder ones. A fit is a single aggregation.
+Each feature is replaced by its normal score: the value that its rank among the symbol's trades
+would have in a Gaussian. Price moves have far heavier tails than the other two, and would otherwise
+make all the outliers. A trade's score is the Mahalanobis distance of its three normal scores under
+its symbol's correlations, and the cut is learned so that a stated share of the trades lies beyond
+it. Ranks come from histograms, so the fit sorts no trades.
 """
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweir.functions import clock
 from tickweir.functions.columns import computed_once, is_true
-from tickweir.functions.numbers import finite_decimal
+from tickweir.functions.numbers import finite_decimal, rounded
 from tickweir.operators import risk
 from tickweir.operators.joins import fits_broadcast, look_up
 from tickweir.operators.slicing import Slices
 from tickweir.workspace import staged
 
 FEATURES = ("price_move", "size", "pace")
-
-# A Gaussian in three dimensions lies beyond this distance once in a thousand draws.
-OUTLIER_DISTANCE = 4.03
+OUTLIER_SHARE = 0.001
 
 # Floors that keep a pegged price, or features that move in lockstep, from dividing by zero.
 _MIN_SPREAD = {"price_move": 1e-4, "size": 0.05, "pace": 0.05}
 _CORRELATION_SHRINKAGE = 0.98
 
+# Ranks are read from a histogram with this many cells per unit of asinh(deviation). No deviation
+# exceeds the root of the number of trades, so even 10**12 trades need fewer than 3,000 cells.
+_CELLS_PER_UNIT = 100
+
+# A symbol's own trades cannot show how rare its few most extreme values are; all symbols' can.
+_EXTREME_RANKS = 3
+
+# Coefficients of the rational approximation of normal quantiles in Abramowitz and Stegun, 26.2.23.
+_NUMERATOR = (2.515517, 0.802853, 0.010328)
+_DENOMINATOR = (1.0, 1.432788, 0.189269, 0.001308)
+
 
-def score(messages: DataFrame, min_trades: int = 30, refits: int = 2) -> DataFrame:
-    """One row per message with a positive price and quantity.
+def score(messages: DataFrame, share: float = OUTLIER_SHARE, min_trades: int = 30) -> DataFrame:
+    """One row per message with a positive price and quantity; about ``share`` are outliers.
 
     ``outlier_score`` is null for a symbol's first trade and for symbols with fewer than
     ``min_trades`` trades to learn from. ``main_factor`` names the feature that is furthest out.
     """
     trades = staged(_features(messages), "features")
-    known = trades.where(F.col("price_move").isNotNull())
-    model = staged(_fit(known).where(F.col("trade_count") >= min_trades), "model")
-    fits = fits_broadcast(model)
-    for _ in range(refits):
-        ordinary = look_up(known, model, ["symbol"], fits).where(_distance() <= OUTLIER_DISTANCE)
-        model = staged(_fit(ordinary), "model")
+    scales = staged(_fit_scales(trades).where(F.col("trade_count") >= min_trades), "scales")
+    fits = fits_broadcast(scales)
+    ranked = _with_normal_scores(look_up(trades, scales, ["symbol"], fits))
+    ranked = staged(ranked.select(*trades.columns, *map(_z, FEATURES)), "normal-scores")
+    correlations = staged(_fit_correlations(ranked), "correlations")
+    scored = look_up(ranked, correlations, ["symbol"], fits)
+    scored = scored.withColumn("outlier_score", _distance())
 
-    factors = [F.struct(F.abs(_z(f)).alias("size"), F.lit(f).alias("name")) for f in FEATURES]
     distance = F.col("outlier_score")
-    return (
-        look_up(trades, model, ["symbol"], fits)
-        .withColumn("outlier_score", _distance())
-        .select(
-            "message_id",
-            "symbol",
-            "event_time",
-            *FEATURES,
-            "outlier_score",
-            is_true(distance > OUTLIER_DISTANCE).alias("is_outlier"),
-            F.when(distance.isNotNull(), F.greatest(*factors)["name"]).alias("main_factor"),
-        )
+    cut = scored.agg(F.percentile(rounded(distance, 3), 1 - share)).first()[0]
+    factors = [F.struct(F.abs(_z(f)).alias("size"), F.lit(f).alias("name")) for f in FEATURES]
+    return scored.select(
+        "message_id",
+        "symbol",
+        "event_time",
+        *FEATURES,
+        "outlier_score",
+        is_true(rounded(distance, 3) > cut).alias("is_outlier"),
+        F.when(distance.isNotNull(), F.greatest(*factors)["name"]).alias("main_factor"),
     )
 
 
@@ -79,23 +88,76 @@ def _features(messages: DataFrame) -> DataFrame:
     )
 
 
-def _fit(trades: DataFrame) -> DataFrame:
-    """Per symbol, each feature's mean and spread and each pair's correlation."""
+def _fit_scales(trades: DataFrame) -> DataFrame:
+    """Per symbol, each feature's mean and spread."""
     spread = {f: F.greatest(F.stddev_pop(f), F.lit(_MIN_SPREAD[f])) for f in FEATURES}
-    correlations = [
-        (_CORRELATION_SHRINKAGE * F.covar_pop(a, b) / (spread[a] * spread[b])).alias(f"{a}_{b}")
-        for a, b in combinations(FEATURES, 2)
-    ]
     return trades.groupBy("symbol").agg(
-        F.count("*").alias("trade_count"),
+        F.count("price_move").alias("trade_count"),
         *[F.avg(f).alias(f"{f}_mean") for f in FEATURES],
         *[spread[f].alias(f"{f}_spread") for f in FEATURES],
-        *correlations,
     )
 
 
+def _with_normal_scores(scaled: DataFrame) -> DataFrame:
+    """Add the columns behind ``_z``."""
+
+    def cell(feature: str) -> Column:
+        deviation = (F.col(feature) - F.col(f"{feature}_mean")) / F.col(f"{feature}_spread")
+        return F.rint(F.asinh(deviation) * _CELLS_PER_UNIT).cast("int")
+
+    cells = F.posexplode(F.array(*map(cell, FEATURES))).alias("feature", "cell")
+    placed = scaled.select("symbol", "trade_count", cells).dropna()
+    scores = staged(_score_cells(placed.groupBy(*placed.columns).count()), "cell-scores")
+    fits = fits_broadcast(scores)
+    for number, feature in enumerate(FEATURES):
+        table = scores.where(F.col("feature") == number).drop("feature")
+        found = look_up(scaled.withColumn("cell", cell(feature)), table, ["symbol", "cell"], fits)
+        scaled = found.withColumnRenamed("z", f"{feature}_z")
+    return scaled
+
+
+def _score_cells(histogram: DataFrame) -> DataFrame:
+    """The normal score ``z`` of each cell, whose trades share the middle one of their ranks."""
+
+    def mid_rank(*by: str) -> Column:
+        group = Window.partitionBy("feature", *by)
+        up_to = F.sum("count").over(group.orderBy("cell"))
+        return (up_to - F.col("count") / 2) / F.sum("count").over(group)
+
+    pooled = histogram.groupBy("feature", "cell").agg(F.sum("count").alias("count"))
+    ranks = histogram.withColumn("own", mid_rank("symbol")).join(
+        pooled.select("feature", "cell", mid_rank().alias("pooled")), ["feature", "cell"]
+    )
+    side = F.signum(F.col("own") - 0.5)
+    own_tail, pooled_tail = (0.5 - side * (F.col(name) - 0.5) for name in ("own", "pooled"))
+    is_extreme = own_tail * F.col("trade_count") < _EXTREME_RANKS
+    tail = F.least(own_tail, F.when(is_extreme, pooled_tail))
+    return ranks.select("symbol", "feature", "cell", (side * _normal_quantile(tail)).alias("z"))
+
+
+def _normal_quantile(tail: Column) -> Column:
+    """The value that a standard Gaussian exceeds with the chance ``tail``, up to one half."""
+    root = F.sqrt(-2 * F.log(tail))
+    above, below = (sum(c * root**n for n, c in enumerate(cs)) for cs in (_NUMERATOR, _DENOMINATOR))
+    return root - above / below
+
+
+def _fit_correlations(ranked: DataFrame) -> DataFrame:
+    """Per symbol, the correlation of each pair of normal scores; 0 where one is constant."""
+
+    def correlation(a: Column, b: Column) -> Column:
+        ratio = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+        return F.when((F.min(a) < F.max(a)) & (F.min(b) < F.max(b)), ratio).otherwise(0.0)
+
+    pairs = [
+        (_CORRELATION_SHRINKAGE * correlation(_z(a), _z(b))).alias(f"{a}_{b}")
+        for a, b in combinations(FEATURES, 2)
+    ]
+    return ranked.where(F.col("price_move").isNotNull()).groupBy("symbol").agg(*pairs)
+
+
 def _z(feature: str) -> Column:
-    return (F.col(feature) - F.col(f"{feature}_mean")) / F.col(f"{feature}_spread")
+    return F.col(f"{feature}_z")
 
 
 def _distance() -> Column:

@@ -22,7 +22,6 @@ from tickweir.workspace import staged
 _HORIZONS = (4, 16, 64)
 _FEATURES = (*(f"mean_{h}" for h in _HORIZONS), "mean_ever", "spike", "thin", "thin_gap")
 _RIDGE = 1e-3
-_MAX_CORRECTION = 50.0
 
 
 class Errors(NamedTuple):
@@ -95,5 +94,4 @@ def _fit_correction(training: DataFrame) -> Column:
     model = LinearRegression(labelCol="change", regParam=_RIDGE, solver="normal").fit(vectors)
     # Rounding hides the order in which partial sums were added, so reruns agree.
     terms = [round(float(w), 8) * F.col(name) for name, w in zip(_FEATURES, model.coefficients)]
-    correction = sum(terms, F.lit(round(model.intercept, 8)))
-    return F.greatest(F.least(correction, F.lit(_MAX_CORRECTION)), F.lit(-_MAX_CORRECTION))
+    return sum(terms, F.lit(round(model.intercept, 8)))

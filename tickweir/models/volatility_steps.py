@@ -81,6 +81,8 @@ def _settled_cuts(cells: pd.DataFrame) -> np.ndarray:
         previous, edges = edges, without_empty_bands(np.searchsorted(centers, midpoints))
         if np.array_equal(edges, previous):
             break
+    else:
+        raise RuntimeError(f"the steps of {cells['symbol'].iloc[0]!r} do not settle")
 
     # Keep each cut clear of the values on both sides, so that rounding cannot move one across.
     below, above = high[edges[1:-1] - 1], low[edges[1:-1]]
