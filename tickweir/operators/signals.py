@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tickweir.functions import clock, market
 from tickweir.functions.columns import is_true
 from tickweir.operators import panels
+from tickweir.operators.joins import look_up
+from tickweir.operators.slicing import Slices
+from tickweir.workspace import staged
 
 
 def trailing_volume_ratio(trades: DataFrame) -> DataFrame:
@@ -31,6 +34,34 @@ def trailing_volume_ratio(trades: DataFrame) -> DataFrame:
     )
 
 
+def volume_followthrough(trades: DataFrame) -> DataFrame:
+    """How far the median price moves in the next five minutes, by how unusual the volume was.
+
+    ``volume_multiple`` is a bucket's volume in whole multiples of its trailing hour's average, and
+    moves are in basis points.
+    """
+    by_clock = Window.partitionBy("symbol").orderBy(F.unix_seconds("bucket_start"))
+    hourly = F.sum("volume").over(by_clock.rangeBetween(1 - clock.HOUR, 0))
+    ratio = clock.HOUR // clock.FIVE_MINUTES * F.col("volume") / hourly
+    pause = clock.seconds_between("bucket_start", F.lead("bucket_start").over(by_clock))
+    return (
+        _volumes_and_median_prices(trades.where((F.col("price") > 0) & (F.col("quantity") > 0)))
+        .select(
+            "symbol",
+            F.floor(F.round(ratio, 6)).cast("int").alias("volume_multiple"),
+            (10_000 * F.abs(F.lead("level").over(by_clock) / F.col("level") - 1)).alias("move"),
+            (pause == clock.FIVE_MINUTES).alias("is_followed"),
+        )
+        .where("is_followed")
+        .groupBy("symbol", "volume_multiple")
+        .agg(
+            F.count("*").alias("bucket_count"),
+            F.avg("move").alias("mean_move"),
+            F.median("move").alias("median_move"),
+        )
+    )
+
+
 def sell_streaks(trades: DataFrame, min_minutes: int = 2) -> DataFrame:
     """Runs of adjacent minutes with more selling than buying, and whether it grew every minute."""
     sold, bought = (F.zeroifnull(market.side_volume(s)) for s in (market.SELLING, market.BUYING))
@@ -80,3 +111,18 @@ def count_drops(trades: DataFrame, baseline_minutes: int = 30, share: float = 0.
         )
         .where((count < F.col("baseline") * share) & (F.col("bucket_start") <= last_minute))
     )
+
+
+def _volumes_and_median_prices(trades: DataFrame) -> DataFrame:
+    """Per symbol and five minutes. Spark's ``median`` would hold a bucket's prices in one task."""
+    keys = ["symbol", "bucket_start"]
+    bucket = clock.bucket_start("traded_at", clock.FIVE_MINUTES).alias("bucket_start")
+    sums = F.count("*").alias("rows"), F.sum("quantity").alias("part")
+    prices = staged(trades.groupBy("symbol", bucket, "price").agg(*sums), "prices")
+    totals = prices.groupBy(*keys).agg(F.sum("rows").alias("total"), F.sum("part").alias("volume"))
+    ranked = Slices.of_staged(prices, keys, ["price"]).with_sum_before(prices, "rows", "below")
+    is_middle = F.col("total").between(2 * F.col("below"), 2 * (F.col("below") + F.col("rows")))
+    middles = look_up(ranked, staged(totals, "buckets"), keys).where(is_middle)
+    return middles.groupBy(*keys).agg(
+        F.max("volume").alias("volume"), F.avg("price").alias("level")
+    )

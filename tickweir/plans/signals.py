@@ -19,6 +19,11 @@ def trailing_volume_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.trailing_volume_ratio(read_table(spark, data_dir, "trades"))
 
 
+def volume_peak_followthrough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether abnormal volume announces a strong price move in the next five minutes."""
+    return signals.volume_followthrough(read_table(spark, data_dir, "trades"))
+
+
 def sell_pressure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of minutes in which selling dominates, and whether it accelerates."""
     return signals.sell_streaks(read_table(spark, data_dir, "trades"))

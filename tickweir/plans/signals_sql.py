@@ -17,6 +17,26 @@ SELECT symbol, bucket_start,
 FROM minutes WINDOW history AS (PARTITION BY symbol ORDER BY bucket_start)
 """
 
+VOLUME_PEAK_FOLLOWTHROUGH = f"""
+WITH buckets AS (
+    SELECT symbol, {bucket("5 minutes")} AS bucket_start, sum(quantity) AS volume,
+        median(price) AS level
+    FROM trades WHERE price > 0 AND quantity > 0 GROUP BY ALL
+), rated AS (
+    SELECT *, 12 * volume / sum(volume) OVER (
+        PARTITION BY symbol ORDER BY bucket_start RANGE INTERVAL 55 MINUTE PRECEDING) AS ratio
+    FROM buckets
+), moves AS (
+    SELECT rated.symbol, floor(round(ratio, 6))::INT AS volume_multiple,
+        10000 * abs(later.level / rated.level - 1) AS move
+    FROM rated JOIN buckets AS later ON later.symbol = rated.symbol
+        AND later.bucket_start = rated.bucket_start + INTERVAL 5 MINUTE
+)
+SELECT symbol, volume_multiple, count(*) AS bucket_count, avg(move) AS mean_move,
+    median(move) AS median_move
+FROM moves GROUP BY ALL
+"""
+
 SELL_PRESSURE_STREAKS = f"""
 WITH minutes AS (
     SELECT symbol, {_MINUTE} AS bucket_start,
