@@ -1,4 +1,5 @@
 import json
+import math
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -7,8 +8,10 @@ import pytest
 from tests.comparing import values
 from tests.made_up import MIDNIGHT_MS, add_rows, commit, envelope, frame, message, trade
 from tickweir import cli
+from tickweir.sinks.snapshots import Snapshots
 from tickweir.sinks.table import Table
 from tickweir.streaming import end_to_end, runner
+from tickweir.streaming.live import DASHBOARD_POINTS
 
 
 @pytest.fixture
@@ -51,7 +54,7 @@ def test_the_jobs_feed_one_another(spark, work, run, fail_once):
     run(f"land {source} --trades ~/trades.parquet --quarantine ~/q3 --checkpoint ~/c3")
     run("merge --messages ~/trade_messages.parquet --trades ~/trades.parquet --quarantine ~/q4")
     merged = spark.read.parquet(f"{work}/trades.parquet").select("price", "record_offset")
-    assert dict(merged.collect()) == {101: 1, 102: 2, 103: 3, 7: None}
+    assert dict(merged.collect()) == {101: 0, 102: 1, 103: 2, 7: None}
 
     run("live-panel --panel last-price --trades ~/trades.parquet --output ~/last --checkpoint ~/c4")
     assert values(spark.read.parquet(f"{work}/last"), "price") == [7]
@@ -65,7 +68,7 @@ def test_the_remaining_commands_write_their_outputs(spark, work, run):
     add_rows(work, "feed_frames", frames([1, 2]))
     add_rows(work, "trade_messages", [message(n, 1000 * n, str(n), trade_id=1) for n in (1, 2, 3)])
     add_rows(work, "trades", [trade(1, 0), trade(1, 0)])
-    add_rows(work, "offset_commits", [commit(1, "btcusdt", 2)])
+    add_rows(work, "offset_commits", [commit(1, "btcusdt", 1)])
     messages, trades = "--messages ~/trade_messages.parquet", "--trades ~/trades.parquet"
     group = "--commits ~/offset_commits.parquet --positions ~/positions --quarantine ~/q1"
     run(f"republish {messages} --topics ~/topics --label first")
@@ -89,6 +92,20 @@ def test_the_remaining_commands_write_their_outputs(spark, work, run):
         file_format = "text" if "-lines" in line else "parquet"
         assert spark.read.load(f"{work}/output-{number}", file_format).count() == row_count, line
 
+    caught_up = run("catch-up --topics ~/topics --commits ~/offset_commits.parquet --root ~/root")
+    assert json.loads(caught_up) == {"consumed": 2, "landed": 2}
+    run(f"live-dashboard {trades} --checkpoint ~/c8 --output ~/points --pressure-symbols ETHUSDT")
+    points = Snapshots(spark, f"{work}/points", DASHBOARD_POINTS).read()
+    assert {"price", "buy_volume"} & set(values(points, "series")) == {"price"}
+
+
+def test_only_continuous_jobs_retry_by_default(work, run, monkeypatch):
+    allowed = []
+    monkeypatch.setattr(cli, "with_retries", lambda job, retries: allowed.append(retries))
+    for options in ("", "--continuous", "--continuous --retries 0"):
+        run(f"dedup --messages ~/in --output ~/out --checkpoint ~/checkpoint {options}")
+    assert allowed == [0, math.inf, 0]
+
 
 def test_running_continuously_picks_up_new_frames_until_stopped(spark, work, run):
     layout = end_to_end.Layout(f"{work}/root")

@@ -32,12 +32,14 @@ STATED_IN_SQL = {
     ingest.raw_rejects: ingest_sql.RAW_REJECTS,
     ingest.raw_outcomes: ingest_sql.RAW_OUTCOMES,
     ingest.raw_routing: ingest_sql.RAW_ROUTING,
+    ingest.ingest_delivery_receipts: ingest_sql.DELIVERY_RECEIPTS,
     ingest.stream_ingest_metrics: ingest_sql.OUTCOMES_PER_MINUTE,
     ingest.feed_to_stores_end_to_end: ingest_sql.ROWS_PER_STAGE,
     broker.topic_list: broker_sql.TOPIC_LIST,
     broker.topic_peek: broker_sql.TOPIC_PEEK,
     broker.topic_offsets: broker_sql.TOPIC_OFFSETS,
     broker.consumer_lag: broker_sql.CONSUMER_LAG,
+    broker.consumers_catch_up: broker_sql.LAG_BEFORE_AND_AFTER,
     broker.topic_order_audit: broker_sql.TOPIC_ORDER_AUDIT,
     broker.read_subscribed_topics: broker_sql.SUBSCRIBED_MESSAGES,
     broker.replay_json_files: broker_sql.ARCHIVED_MESSAGES,
@@ -53,6 +55,7 @@ STATED_IN_SQL = {
     risk.risk_indicators: risk_sql.RISK_INDICATORS,
     risk.alerts_by_level: risk_sql.ALERTS_BY_LEVEL,
     risk.critical_alert_episodes: risk_sql.CRITICAL_ALERT_EPISODES,
+    risk.late_alert_corrections: risk_sql.LATE_ALERT_CORRECTIONS,
     risk.alert_threshold_sweep: risk_sql.ALERT_THRESHOLD_SWEEP,
     risk.alert_threshold_calibration: risk_sql.ALERT_THRESHOLD_CALIBRATION,
     risk.top_risk_trades_daily: risk_sql.TOP_RISK_TRADES_DAILY,
@@ -62,6 +65,7 @@ STATED_IN_SQL = {
     risk.score_topics_to_indicators: risk_sql.TOPIC_INDICATORS,
     risk.stream_risk_on_time: risk_sql.ON_TIME_INDICATORS,
     risk.stream_risk_restart: risk_sql.RELEASED_INDICATORS,
+    risk.stream_risk_shared_watermark: risk_sql.SHARED_WATERMARK_INDICATORS,
     risk.multi_sink_fanout: risk_sql.ROWS_PER_STORE,
     dashboard.dashboard_refresh: dashboard_sql.DASHBOARD_REFRESH,
     dashboard.dashboard_legends: dashboard_sql.DASHBOARD_LEGENDS,
@@ -93,8 +97,10 @@ STATED_IN_SQL = {
     live.stream_whales: dashboard_sql.WHALES,
     live.stream_last_price: dashboard_sql.LAST_PRICE,
     live.stream_dashboard_tiles: live_sql.DASHBOARD_TILES,
+    live.stream_dashboard: dashboard_sql.DASHBOARD_REFRESH,
     live.stream_dedup_trades: live_sql.FIRST_ARRIVALS,
     signals.trailing_volume_ratio: signals_sql.TRAILING_VOLUME_RATIO,
+    signals.volume_peak_followthrough: signals_sql.VOLUME_PEAK_FOLLOWTHROUGH,
     signals.sell_pressure_streaks: signals_sql.SELL_PRESSURE_STREAKS,
     signals.whale_price_impact: signals_sql.WHALE_PRICE_IMPACT,
     signals.whale_orders: signals_sql.WHALE_ORDERS,

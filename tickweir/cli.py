@@ -14,7 +14,7 @@ import tickweir
 from tickweir import commands
 from tickweir.session import build_session
 from tickweir.sources.topics import EARLIEST, LATEST
-from tickweir.streaming.runner import with_retries
+from tickweir.streaming.runner import allowed_retries, with_retries
 from tickweir.streaming.scorer import Watermark
 
 log = logging.getLogger(__name__)
@@ -25,6 +25,7 @@ COMMANDS = (
     commands.monitor_feed,
     commands.land,
     commands.land_from_commits,
+    commands.catch_up,
     commands.land_lines,
     commands.score_topics,
     commands.score_messages,
@@ -32,6 +33,7 @@ COMMANDS = (
     commands.decode,
     commands.replay_archive,
     commands.live_panel,
+    commands.live_dashboard,
     commands.archive_topics,
     commands.republish,
     commands.backfill,
@@ -56,7 +58,7 @@ _OPTIONS = {
     "output": {"help": "folder to write to"},
     "quarantine": {"help": "folder for the rows that the job cannot use"},
     "checkpoint": {"help": "folder in which this job, and no other, saves its progress"},
-    "positions": {"help": "folder in which the group's new positions are saved"},
+    "positions": {"help": "folder for a copy of the commits, to which the group adds its own"},
     "root": {"help": "folder for all outputs, rejects and checkpoints"},
     "data": {"help": "folder that holds the input tables as NAME.parquet"},
     "topic_prefix": {"help": "how the names of the trade topics begin"},
@@ -65,12 +67,16 @@ _OPTIONS = {
     "group": {"help": "name of the consumer group"},
     "label": {"help": "names this replay; topic folders take each label once"},
     "continuous": {"help": "go on after the backlog, until interrupted", "action": "store_true"},
+    "retries": {"help": "restarts after failures; by default endless if continuous", "type": int},
     "watermark": {"help": "which trades count as late", "choices": [w.value for w in Watermark]},
     "lateness": {"help": "allowed disorder in event time", "type": int, "metavar": "SECONDS"},
     "threshold_factor": {"help": "threshold as a multiple of the mean z-score size", "type": float},
     "panel": {"help": "the panel to keep current", "choices": list(commands.LIVE_PANELS)},
     "day": {"help": "UTC day, as YYYY-MM-DD", "type": date.fromisoformat},
     "symbols": {"help": "symbols to show", "nargs": "+", "metavar": "SYMBOL"},
+    "pressure_symbols": {"help": "of the pressure panel", "nargs": "+", "metavar": "SYMBOL"},
+    "volume_symbols": {"help": "of the volume panel", "nargs": "+", "metavar": "SYMBOL"},
+    "range_seconds": {"help": "length of the moving range", "type": int},
     "since": {"help": "start of the range; ISO 8601, UTC", "type": datetime.fromisoformat},
     "until": {"help": "inclusive end of the range", "type": datetime.fromisoformat},
     "legend": {"help": "give the legends' figures instead of the points", "action": "store_true"},
@@ -86,13 +92,16 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = subcommands.add_parser(
             _dashed(command.__name__), help=command.__doc__, description=command.__doc__
         )
-        subparser.set_defaults(command=command, retries=0)
+        subparser.set_defaults(command=command, restarts=0, continuous=False)
         for name, parameter in _settings_of(command).items():
             required = parameter.default is parameter.empty
             need = {"required": True} if required else {"default": parameter.default}
             subparser.add_argument(f"--{_dashed(name)}", **_OPTIONS[name], **need)
-        if "continuous" in _settings_of(command):
-            subparser.add_argument("--retries", type=int, help="restarts allowed after failures")
+        # A command that takes retries restarts its jobs itself; any other is restarted as a whole.
+        if "continuous" in _settings_of(command) and "retries" not in _settings_of(command):
+            subparser.add_argument(
+                "--retries", dest="restarts", default=None, **_OPTIONS["retries"]
+            )
         if inspect.signature(command).return_annotation is DataFrame:
             subparser.add_argument("--save", metavar="FOLDER", help="write all rows as Parquet")
             subparser.add_argument("--show", type=int, default=50, help="else print this many")
@@ -102,7 +111,8 @@ def build_parser() -> argparse.ArgumentParser:
 def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a parsed command, and print or save what it returns."""
     settings = {name: getattr(arguments, name) for name in _settings_of(arguments.command)}
-    result = with_retries(lambda: arguments.command(spark, **settings), arguments.retries)
+    retries = allowed_retries(arguments.restarts, arguments.continuous)
+    result = with_retries(lambda: arguments.command(spark, **settings), retries)
     if not isinstance(result, DataFrame):
         print(json.dumps(result or {}))
     elif arguments.save:
@@ -123,7 +133,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         try:
             execute(spark, arguments)
         except KeyboardInterrupt:
-            if not getattr(arguments, "continuous", False):
+            if not arguments.continuous:
                 raise
             log.info("stopped on request")
 

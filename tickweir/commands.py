@@ -15,11 +15,18 @@ from urllib.parse import parse_qsl
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweir import schemas
-from tickweir.defaults import DASHBOARD_SYMBOLS, LATENESS_SECONDS, SUBSCRIBED_TOPICS, TOPIC_PREFIX
+from tickweir.defaults import (
+    DASHBOARD_SYMBOLS,
+    DEFAULT_RANGE_SECONDS,
+    FLOW_SYMBOLS,
+    LATENESS_SECONDS,
+    SUBSCRIBED_TOPICS,
+    TOPIC_PREFIX,
+)
 from tickweir.jobs import indicators as indicator_jobs
 from tickweir.jobs import trades as trade_jobs
 from tickweir.operators import panels
-from tickweir.operators.dashboard import View, legends, refresh
+from tickweir.operators.dashboard import PanelSymbols, View, legends, refresh
 from tickweir.operators.messages import encode
 from tickweir.operators.risk import DEFAULT_RULES, RiskRules
 from tickweir.plans import broker, dashboard, health, ingest, landing, live, risk, signals
@@ -28,17 +35,11 @@ from tickweir.sinks.table import BatchId
 from tickweir.sources.archive import write_archive
 from tickweir.sources.tables import read_parquet, stream_parquet
 from tickweir.sources.topics import EARLIEST, Subscription, Topics, open_topics
-from tickweir.streaming import decoding, end_to_end
+from tickweir.streaming import consumers, decoding, end_to_end
 from tickweir.streaming import live as live_jobs
 from tickweir.streaming.dedup import start_dedup
 from tickweir.streaming.ingest import start_ingest, start_ingest_metrics
-from tickweir.streaming.landing import (
-    LANDING_GROUP,
-    GroupPositions,
-    resume_landing,
-    start_landing,
-    start_line_export,
-)
+from tickweir.streaming.landing import start_landing, start_line_export
 from tickweir.streaming.risk import start_message_scoring, start_topic_scoring
 from tickweir.streaming.runner import follow
 from tickweir.streaming.scorer import ScoringSettings, Watermark
@@ -142,13 +143,30 @@ def land_from_commits(
     trades: str,
     quarantine: str,
     checkpoint: str,
-    group: str = LANDING_GROUP,
+    group: str = consumers.LANDING_GROUP,
     continuous: bool = False,
 ) -> Counter:
     """Land trades from where a consumer group stopped."""
-    saved = GroupPositions(read_parquet(spark, commits, schemas.OFFSET_COMMITS), positions, group)
+    log = consumers.commit_log(read_parquet(spark, commits, schemas.OFFSET_COMMITS), positions)
+    member = consumers.ConsumerGroup(_topics(spark, topics), log, group)
     paths = trades, quarantine, checkpoint
-    return follow(resume_landing(_topics(spark, topics), saved, *paths, continuous=continuous))
+    return follow(member.start(start_landing, *paths, continuous=continuous))
+
+
+def catch_up(
+    spark: SparkSession,
+    *,
+    topics: str,
+    commits: str,
+    root: str,
+    continuous: bool = False,
+    retries: int | None = None,
+) -> Counter:
+    """Run the landing and risk groups from their commits, and commit their progress."""
+    layout = end_to_end.Layout(root)
+    log = consumers.commit_log(read_parquet(spark, commits, schemas.OFFSET_COMMITS), layout.commits)
+    source = _topics(spark, topics)
+    return consumers.catch_up(source, log, layout, continuous=continuous, retries=retries)
 
 
 def land_lines(
@@ -284,6 +302,30 @@ def live_panel(
     return follow(LIVE_PANELS[panel](stream, output, checkpoint, continuous=continuous))
 
 
+def live_dashboard(
+    spark: SparkSession,
+    *,
+    trades: str,
+    output: str,
+    checkpoint: str,
+    symbols: Sequence[str] = DASHBOARD_SYMBOLS,
+    pressure_symbols: Sequence[str] = FLOW_SYMBOLS,
+    volume_symbols: Sequence[str] = FLOW_SYMBOLS,
+    range_seconds: int = DEFAULT_RANGE_SECONDS,
+    continuous: bool = False,
+) -> Counter:
+    """Keep the points of all panels current as trades land."""
+    query = live_jobs.start_dashboard(
+        _stream(spark, trades, schemas.TRADES),
+        output,
+        checkpoint,
+        symbols=_panel_symbols(symbols, pressure_symbols, volume_symbols),
+        range_seconds=range_seconds,
+        continuous=continuous,
+    )
+    return follow(query)
+
+
 def archive_topics(spark: SparkSession, *, topics: str, archive: str) -> None:
     """Add what the topics hold to an archive of compressed JSON lines."""
     write_archive(_topics(spark, topics).read(), archive)
@@ -291,10 +333,13 @@ def archive_topics(spark: SparkSession, *, topics: str, archive: str) -> None:
 
 def republish(
     spark: SparkSession, *, messages: str, topics: str, label: str, topic_prefix: str = TOPIC_PREFIX
-) -> None:
-    """Publish stored typed messages as JSON records, for a replay."""
+) -> Counter:
+    """Publish stored typed messages as JSON records, for a replay, and count those refused."""
+    destination = _topics(spark, topics)
     records = encode(read_parquet(spark, messages, schemas.TRADE_MESSAGES), topic_prefix)
-    _topics(spark, topics).publish(records, BatchId(label, 0))
+    is_accepted = destination.refusal().isNull()
+    destination.publish(records.where(is_accepted), BatchId(label, 0), in_order=False)
+    return Counter(refused=records.where(~is_accepted).count())
 
 
 def backfill(
@@ -338,13 +383,16 @@ def refresh_dashboard(
     *,
     trades: str,
     symbols: Sequence[str] = DASHBOARD_SYMBOLS,
+    pressure_symbols: Sequence[str] = FLOW_SYMBOLS,
+    volume_symbols: Sequence[str] = FLOW_SYMBOLS,
     since: datetime | None = None,
     until: datetime | None = None,
     legend: bool = False,
 ) -> DataFrame:
     """Answer all panel queries, by default for the last 30 minutes."""
     answer = legends if legend else refresh
-    return answer(read_parquet(spark, trades, schemas.TRADES), View(symbols, since, until))
+    view = View(_panel_symbols(symbols, pressure_symbols, volume_symbols), since, until)
+    return answer(read_parquet(spark, trades, schemas.TRADES), view)
 
 
 def run_query(spark: SparkSession, *, name: str, data: str) -> DataFrame:
@@ -362,6 +410,13 @@ def _stream(spark: SparkSession, location: str, schema: str) -> DataFrame:
     return stream_parquet(spark, path, schema, **dict(parse_qsl(options)))
 
 
+def _panel_symbols(
+    shown: Sequence[str], pressure: Sequence[str], volume: Sequence[str]
+) -> PanelSymbols:
+    others = dict.fromkeys(("price", "last_price", "quantity", "volatility"), shown)
+    return PanelSymbols(**others, pressure=pressure, volume=volume)
+
+
 def _scoring(watermark: str, lateness: int, threshold_factor: float) -> ScoringSettings:
     rules = RiskRules(threshold_factor=threshold_factor)
     return ScoringSettings(rules, Watermark(watermark), lateness)
