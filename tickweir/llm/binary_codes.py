@@ -38,15 +38,16 @@ class Quantizer:
         return self.query_codes(vectors - self.mean)
 
     def query_codes(self, queries: np.ndarray) -> np.ndarray:
-        """The codes of queries. Moving all stored vectors keeps their order; moving a query would not."""
+        """The codes of queries. They are not centred, since that would change their ranking."""
         return np.packbits(queries @ self.rotation > 0, axis=1).view("<u2")
 
 
 class MultiIndex:
-    """One hash table per substring (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing").
+    """One hash table per substring of the codes.
 
     If two codes of m substrings differ in at most m * a + b bits, then by the pigeonhole principle
-    one of the first b + 1 substrings differs in at most a bits, or one of the others in fewer.
+    one of the first b + 1 substrings differs in at most a bits, or one of the others in fewer
+    (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing").
     """
 
     def __init__(self, codes: np.ndarray):

@@ -1,10 +1,10 @@
 """Splitting sets into blocks such that any two similar ones are in the same block.
 
-Similar sets differ in at most D elements. Cut the range of hashes into D + 1 + S parts, and at least
-S + 1 parts are the same in both (Deng et al., "An Efficient Partition Based Method for Exact Set
-Similarity Joins"). A part's signature covers several shingles from all over a text, so unrelated
-texts hardly ever share one. The S spare parts let each set ignore its commonest signatures, which
-come from boilerplate, and still lose no partner.
+Similar sets differ in at most D elements. Cut the range of hashes into D + 1 + S parts, and at
+least S + 1 parts are the same in both (Deng et al., "An Efficient Partition Based Method for Exact
+Set Similarity Joins"). A part's signature covers several shingles from all over a text, so
+unrelated texts hardly ever share one. The S spare parts let each set ignore its commonest
+signatures, which come from boilerplate, and still lose no partner.
 
 D depends on the size of the smaller set, so sizes are rounded up to classes. A set has signatures
 for every class that a partner of its own size or less can be in.
@@ -44,7 +44,7 @@ def part_signatures(hashes: np.ndarray, threshold: Fraction) -> np.ndarray:
 
 
 def find_blocks(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``set_no`` and ``block`` of those distinct ``sets`` (set_no, signatures) that may have a partner."""
+    """``set_no`` and ``block`` of the ``sets`` (set_no, signatures) that may have a partner."""
     entries = sets.select("set_no", F.explode("signatures").alias("signature"))
     holders = entries.groupBy("signature").agg(
         F.count("*").alias("holders"), F.min("set_no").alias("first_holder")

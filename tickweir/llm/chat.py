@@ -147,13 +147,15 @@ def read_turns(formatted: ColumnOrName, template: ChatTemplate = ChatTemplate())
     """The turns of a formatted conversation, as an array of their original role and text."""
 
     def role_and_text(turn: Column) -> Column:
-        role = F.substr(F.substring_index(turn, template.separator, 1), F.lit(len(template.start) + 1))
+        head = F.substring_index(turn, template.separator, 1)
+        role = F.substr(head, F.lit(len(template.start) + 1))
         text = F.substring_index(turn, template.separator, -1)
         return F.struct(
             template.unescape(role).alias("role"), template.unescape(text).alias("text")
         )
 
-    return F.transform(F.array_remove(F.split(formatted, re.escape(template.end)), ""), role_and_text)
+    turns = F.array_remove(F.split(formatted, re.escape(template.end)), "")
+    return F.transform(turns, role_and_text)
 
 
 def read_loss_text(

@@ -47,15 +47,13 @@ class InvertedIndex:
         set_aside = min(threshold - 1, int(threshold / (_PROBE_COST * math.log2(longest) + 1)))
         short, long = np.split(lists, [len(lists) - set_aside])
         members = (self._owners[self._ends[n] - self._lengths[n] : self._ends[n]] for n in short)
-        merged = merge_skip([each[required[each] > 0].tolist() for each in members], threshold - set_aside)
-        needs = required.tolist()
-        return [
-            record
-            for record, count in merged
-            if count >= needs[record]
-            or count + set_aside >= needs[record]
-            and count + self._probe(long, record) >= needs[record]
-        ]
+        short_lists = [each[required[each] > 0].tolist() for each in members]
+        matches = []
+        for record, count in merge_skip(short_lists, threshold - set_aside):
+            missing = required.item(record) - count
+            if missing <= 0 or (missing <= set_aside and self._probe(long, record) >= missing):
+                matches.append(record)
+        return matches
 
     def _lists_of(self, query: np.ndarray) -> np.ndarray:
         """The numbers of the query's lists, shortest first."""

@@ -9,10 +9,11 @@ from tickweir.llm.staging import stored
 class HashOrder:
     """The rows of each ``group`` sorted by ``key``, a 64-bit hash, each with a ``weight``.
 
-    Hashes are uniform, so ranges of equal width hold about equally many rows, and a range sort needs
-    no sampling. Each group is cut into at least as many ranges as there are shuffle partitions. One
-    pass sums the ranges; a second sorts each range and adds the total of those before it. Only rows
-    with the very same key have to meet in one task. The null group is a group like any other.
+    Hashes are uniform, so ranges of equal width hold about equally many rows, and a range sort
+    needs no sampling. Each group is cut into at least as many ranges as there are shuffle
+    partitions. One pass sums the ranges; a second sorts each range and adds the total of those
+    before it. Only rows with the very same key have to meet in one task. The null group is a group
+    like any other.
     """
 
     def __init__(self, rows: DataFrame, group: Column, key: Column, weight: Column):
@@ -32,7 +33,7 @@ class HashOrder:
         return self._ranges.groupBy("group").agg(F.sum("weight").alias("total"))
 
     def prefix_sums(self, per_group: DataFrame | None = None) -> DataFrame:
-        """Each input ``row`` as a struct, its ``weight``, and the weight ``before`` it in its group.
+        """Each ``row`` as a struct, its ``weight``, and the weight ``before`` it in its group.
 
         ``per_group`` has one row per ``group`` of ``totals``; its columns are added.
         """

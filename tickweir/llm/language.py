@@ -116,9 +116,11 @@ def train_language_model(
 
 
 def _dictionaries(examples: DataFrame, size: int) -> DataFrame:
-    """Per language, the words that most examples use. The commonest go last, where matches cost least."""
+    """Per language, the words of most examples. The commonest go last, where matches are cheap."""
     words = map_texts(lambda texts: map(_vocabulary, texts), pa.list_(pa.string()), "text")
-    commonest_first = Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word"), "word")
+    commonest_first = Window.partitionBy("lang").orderBy(
+        F.desc("count"), F.xxhash64("word"), "word"
+    )
     rarest_first = F.sort_array(F.collect_list(F.struct("filled", "word")), asc=False)
     return (
         examples.select("lang", F.explode(words).alias("word"))

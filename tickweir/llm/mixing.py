@@ -83,7 +83,8 @@ def mixed_documents(plan: DataFrame) -> DataFrame:
     )
     # Each piece is a word with the white space before it.
     pieces = F.split("doc.text", F.lit(f"(?<=[^{SPACE}])(?=[{SPACE}])"), words.cast("int") + 1)
-    text = F.when(words < size, F.array_join(F.slice(pieces, 1, words), "")).otherwise(F.col("doc.text"))
+    beginning = F.array_join(F.slice(pieces, 1, words), "")
+    text = F.when(words < size, beginning).otherwise(F.col("doc.text"))
     return copies.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
 
 

@@ -111,8 +111,9 @@ class VectorIndex:
         """query_id, rank (from 1), vec_id and score of the ``k`` nearest found for each query.
 
         ``queries`` has the columns of the index, and none finds the vector of its own id. The score
-        is the exact inner product in double precision; ties go to the smaller id. A query with fewer
-        than ``k`` codes within the radius searches wider, so only a smaller index gives fewer rows.
+        is the exact inner product in double precision; ties go to the smaller id. A query with
+        fewer than ``k`` codes within the radius searches wider, so only a smaller index gives fewer
+        rows.
         """
         queries = stored(_usable(queries), "queries")
         radius = self._calibrate(queries, k) if radius is None else radius

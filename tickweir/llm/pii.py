@@ -183,8 +183,8 @@ class Scanner:
         found = {kind: [] for kind in _RULES}
         resume = dict.fromkeys(_RULES, 0)
         for last, (kind, length, parser) in self._automaton.iter(text):
-            first = last + 1 - length
-            if first >= resume[kind] and (match := parser(text, range(first, last + 1), resume[kind])):
+            anchor = range(last + 1 - length, last + 1)
+            if anchor.start >= resume[kind] and (match := parser(text, anchor, resume[kind])):
                 resume[kind] = match.end
                 if match.is_valid:
                     found[kind].append(Span(kind, match.start, match.end))
@@ -211,4 +211,5 @@ def redacted(text: ColumnOrName) -> Column:
 
     Null stays null. Only the texts that change travel back from Python.
     """
-    return F.coalesce(map_texts(lambda texts: map(Scanner().masked, texts), pa.string(), text), text)
+    changed = map_texts(lambda texts: map(Scanner().masked, texts), pa.string(), text)
+    return F.coalesce(changed, text)

@@ -96,7 +96,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Where each piece of each document lies in the sequences, with a checksum of its ids."""
     pieces = document_pieces(read_corpus_table(spark, data_dir, "documents"))
     checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack_pieces(checked, SEQUENCE_LENGTH)

@@ -38,8 +38,9 @@ class Encoder:
     """Gives the ids of a ``tokenizers`` definition, without special tokens added.
 
     Text repeats its words. If the tokenizer lower-cases, and encodes each word and its closing
-    punctuation on their own, then every distinct word of a batch is encoded only once, which is about
-    ten times as fast. Whether it does is tried out on a probe; other tokenizers get whole texts.
+    punctuation on their own, then every distinct word of a batch is encoded only once, which is
+    about ten times as fast. Whether it does is tried out on a probe; other tokenizers get whole
+    texts.
     """
 
     def __init__(self, definition: str):
@@ -87,7 +88,7 @@ class Encoder:
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int) -> DataFrame:
-    """Encode each ``text``, append ``end_id``, and cut what exceeds ``max_length`` into full pieces.
+    """Encode each ``text``, append ``end_id``, and cut the ids into pieces of ``max_length``.
 
     Returns doc_id, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
     ``ids``. A null or empty text is one piece of just ``end_id``. Every row is a document, even

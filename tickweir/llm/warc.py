@@ -25,7 +25,7 @@ _BATCH_BYTES = 16 << 20
 
 
 def header_block(first_line: str, fields: Mapping[str, Column]) -> Column:
-    """A header and its closing blank line. Null fields are left out, and line breaks percent-encoded."""
+    """A header and its closing blank line, without null fields and with line breaks encoded."""
     lines = []
     for name, value in fields.items():
         value = value.cast("string")
@@ -51,7 +51,8 @@ def payload_digest(payload: ColumnOrName) -> Column:
         return F.concat(*[F.lpad(part, 8, "0") for part in parts])
 
     counting_order = string.digits + string.ascii_uppercase[:22]
-    return F.translate(bind(F.sha1(payload), base32), counting_order, string.ascii_uppercase + "234567")
+    alphabet = string.ascii_uppercase + "234567"
+    return F.translate(bind(F.sha1(payload), base32), counting_order, alphabet)
 
 
 def record_id(identity: Column) -> Column:
@@ -61,7 +62,7 @@ def record_id(identity: Column) -> Column:
 
 
 def write_warc_files(records: DataFrame, path: str) -> None:
-    """Write the binary column ``record`` to the new folder ``path``, one WARC file per partition."""
+    """Write the column ``record`` to the new folder ``path``, one WARC file per partition."""
     # Spark's text writer passes bytes through, and closes each record with the line separator.
     unclosed = F.substr("record", F.lit(1), F.length("record") - len(RECORD_END))
     records.select(unclosed.cast("string")).write.text(path, lineSep=RECORD_END.decode())

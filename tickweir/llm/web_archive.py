@@ -45,11 +45,12 @@ class WebArchive:
     def write_pages(self, pages: DataFrame, fetched_at: datetime, revisit_from: int = 0) -> None:
         """Store one record per row of ``pages`` (page_id, url, html), with the html in UTF-8.
 
-        Of pages with equal payloads of at least ``revisit_from`` bytes, that of the smallest id is a
-        response and the others, its own repeats included, are revisits of it. Null ids come last.
+        Of pages with equal payloads of at least ``revisit_from`` bytes, that of the smallest id is
+        a response and the others, its own repeats included, are revisits of it. Null ids come last.
         Null html is empty, a null id or url leaves its field out, and other columns are ignored.
         """
-        bodies = pages.select("page_id", "url", text_or_empty("html").cast("binary").alias("payload"))
+        payload = text_or_empty("html").cast("binary").alias("payload")
+        bodies = pages.select("page_id", "url", payload)
         page = F.struct(
             F.col("page_id").isNull().alias("is_null"),
             "page_id",
@@ -82,7 +83,8 @@ class WebArchive:
         join, so a query that does not ask for their bytes does not shuffle them.
         """
         is_intact = _address() == F.col("address")
-        payloads = self._table("payloads").where(_demand(is_intact, "damaged")).withColumns(
+        intact = self._table("payloads").where(_demand(is_intact, "damaged"))
+        payloads = intact.withColumns(
             {
                 "payload_bytes": F.length("payload").cast("long"),
                 "payload_digest": warc.payload_digest("payload"),
@@ -100,7 +102,7 @@ class WebArchive:
         )
 
     def _write(self, heads: DataFrame, bodies: DataFrame) -> None:
-        """Payloads go first, so that an interrupted write never leaves a head without its payload."""
+        """Payloads go first, so an interrupted write leaves no head without its payload."""
         payloads = bodies.select(_address(), "payload").dropDuplicates(["address"])
         for name, rows in (("payloads", payloads), ("heads", heads)):
             rows.write.options(**PARQUET_OPTIONS).parquet(f"{self._path}/{name}")
