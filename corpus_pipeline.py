@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables. All but the
-last return the columns that they were given, extra ones included, and no rows give no rows. The
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables. All but
+the last return the columns that they were given, extra ones included, and no rows give no rows. The
 operators say what becomes of nulls, ties and repeats.
 """
 
