@@ -34,10 +34,10 @@ def map_texts(
 ) -> Column:
     """A column of what ``function`` yields, one value per text, for each Arrow batch of texts."""
 
+    # Unlike functions over iterators of batches, several of these share one Python worker.
     @F.arrow_udf(from_arrow_type(result_type))
-    def for_each_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array(list(function(value.as_py() or "" for value in batch)), result_type)
+    def for_each_text(batch: pa.Array) -> pa.Array:
+        return pa.array(list(function(value.as_py() or "" for value in batch)), result_type)
 
     return for_each_text(text)
 
