@@ -19,7 +19,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of the smallest id in each group of exact and near copies."""
-    return jaccard.drop_near_duplicates(docs, queries.NEAR_DUPLICATES)
+    return jaccard.drop_near_duplicates(docs, jaccard.Similarity(width=5, threshold=0.8))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
