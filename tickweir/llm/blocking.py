@@ -26,6 +26,11 @@ from tickweir.llm.texts import GOLDEN
 _CLASS_LIMITS = [math.ceil(4 * (4 / 3) ** step) for step in range(75)]
 _CLASS_MASK = 0xFF
 
+# A signature is hot if this many sets of a sample hold it. That only decides how it is looked up.
+_SAMPLE_SETS = 20_000
+_HOT_FROM = 10
+_MAX_HOT_SIGNATURES = 200_000
+
 
 def part_signatures(hashes: np.ndarray, threshold: Fraction) -> np.ndarray:
     """The signatures of a sorted set of 64-bit hashes, as longs."""
@@ -43,30 +48,57 @@ def part_signatures(hashes: np.ndarray, threshold: Fraction) -> np.ndarray:
     return np.concatenate(signatures)
 
 
-def find_blocks(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``set_no`` and ``block`` of the ``sets`` (set_no, signatures) that may have a partner."""
-    entries = sets.select("set_no", F.explode("signatures").alias("signature"))
-    holders = entries.groupBy("signature").agg(
-        F.count("*").alias("holders"), F.min("set_no").alias("first_holder")
-    )
-    # Read back from files, this is a plain side of the join, so Spark can split a hot signature.
-    shared = stored(holders.where(F.col("holders") > 1), "shared-signatures")
+def find_blocks(sets: DataFrame, wanted: DataFrame, threshold: Fraction) -> DataFrame:
+    """``set_no`` and ``block`` of those ``wanted`` (set_no) that may have a partner among them.
 
+    ``sets`` (set_no, signatures) may also hold copies of the wanted ones, which can show up here.
+    """
     size_class = F.col("signature").bitwiseAND(_CLASS_MASK).cast("int")
     spare = [_spare_parts(_max_difference(each, threshold)) for each in range(len(_CLASS_LIMITS))]
     commonest_first = Window.partitionBy("set_no", size_class).orderBy(
         F.desc("holders"), "signature"
     )
-    # An edge to the first holder connects all holders of a signature without pairing them.
+    # An edge to its hub connects all holders of a signature without pairing them.
     edges = (
-        entries.join(shared, "signature")
+        _shared_signatures(sets)
+        .join(wanted, "set_no", "semi")
         .withColumn("rank", F.row_number().over(commonest_first))
         .where(F.col("rank") > F.get(F.lit(spare), size_class))
-        .select("set_no", "first_holder")
+        .select("set_no", "hub")
     )
     return connected_components(edges).toDF("set_no", "block")
 
 
+def _shared_signatures(sets: DataFrame) -> DataFrame:
+    """Each signature that a set shares, with the number of its ``holders`` and one as ``hub``.
+
+    The holders of a hot signature never meet: they read both figures from a broadcast sample.
+    """
+
+    def entries(rows: DataFrame) -> DataFrame:
+        return rows.select("set_no", F.explode("signatures").alias("signature"))
+
+    one_in = sets.count() // _SAMPLE_SETS + 1
+    hot = (
+        entries(sets.where(F.xxhash64("set_no") % one_in == 0))
+        .groupBy("signature")
+        .agg((F.count("*") * one_in).alias("holders"), F.min("set_no").alias("hub"))
+        .where(F.col("holders") >= _HOT_FROM * one_in)
+        .orderBy(F.desc("holders"), "signature")
+        .limit(_MAX_HOT_SIGNATURES)
+    )
+    hot = F.broadcast(stored(hot, "hot-signatures"))
+    together = Window.partitionBy("signature")
+    return (
+        entries(sets)
+        .join(hot, "signature", "anti")
+        .withColumn("holders", F.count("*").over(together))
+        .withColumn("hub", F.min("set_no").over(together))
+        .where(F.col("holders") > 1)
+        .unionByName(entries(sets).join(hot, "signature"))
+    )
+
+
 def _max_difference(size_class: int, threshold: Fraction) -> int:
     shared, union = threshold.as_integer_ratio()
     return _CLASS_LIMITS[size_class] * (union - shared) // shared

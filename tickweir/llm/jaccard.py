@@ -107,7 +107,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         ),
         "sets",
     )
-    blocks = find_blocks(profiles.join(sets, "set_no", "semi"), similarity.threshold)
+    blocks = find_blocks(profiles, sets, similarity.threshold)
     links = _search_blocks(docs, stored(sets.join(blocks, "set_no"), "blocks"), similarity)
     found = look_up(profiles.drop("signatures"), _set_groups(sets, links), ["digest"])
     return found.select(
@@ -119,7 +119,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _search_blocks(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per task and linked set: ``set_no``, its number of ``links``, and a set it is ``joined_to``."""
+    """Per task and linked set: ``set_no``, its number of ``links``, and one it is ``joined_to``."""
     weight = F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT)
     needed = F.least(F.ceil(weight / similarity.tile_shingles), F.count("*")).alias("tiles")
     large = stored(members.groupBy("block").agg(needed).where(F.col("tiles") > 1), "large-blocks")
@@ -163,17 +163,22 @@ def _set_groups(sets: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _profiles(similarity: Similarity, texts: Iterator[str]) -> Iterator[tuple]:
+    seen = set()
     for text in texts:
         hashes = sorted_set(shingle_parts(text, similarity.width))
         digest = xxhash.xxh3_128_digest(hashes.tobytes())
-        yield digest, len(hashes), part_signatures(hashes, similarity.threshold)
+        # The first row of a set stands for it, so a flood of copies needs no signatures.
+        signatures = None if digest in seen else part_signatures(hashes, similarity.threshold)
+        seen.add(digest)
+        yield digest, len(hashes), signatures
 
 
 def _search_cell(cell: pa.Table, similarity: Similarity) -> pa.Table:
     """Find all links between two tiles, or within one, and reduce them to a row per set."""
     sets = [sorted_set(shingle_parts(text.as_py(), similarity.width)) for text in cell["text"]]
     tile, numbers, copies = (cell[name].to_numpy() for name in ("tile", "set_no", "copies"))
-    asking, indexed = (np.flatnonzero(tile == cell[side][0].as_py()) for side in ("asking", "indexed"))
+    asking = np.flatnonzero(tile == cell["asking"].to_numpy())
+    indexed = np.flatnonzero(tile == cell["indexed"].to_numpy())
     links, group = np.zeros(len(sets), np.int64), np.arange(len(sets))
     for query, partners in _partners(sets, asking, indexed, similarity.threshold):
         links[query] += copies[partners].sum()
@@ -211,8 +216,9 @@ def _partners(
 def _departures(sets: Sequence[np.ndarray]) -> Sequence[np.ndarray]:
     """The sets as records for the index, with the shingles that most of them hold turned around.
 
-    Among thousands of near copies, nearly every inverted list would name nearly all of them. Listing
-    those that lack such a shingle instead keeps every list short and every distance as it was.
+    Among thousands of near copies, nearly every inverted list would name nearly all of them.
+    Listing those that lack such a shingle instead keeps every list short and every distance as it
+    was.
     """
     if len(sets) <= _SHORT_LIST:
         return sets
