@@ -8,9 +8,10 @@ import pytest
 
 from tests.llm.corpus import documents, in_any_order, prose, with_clashing_columns
 from tickweir.llm import blocking, queries
+from tickweir.llm.block_search import BlockSearch
 from tickweir.llm.components import connected_components
 from tickweir.llm.divide_skip import InvertedIndex, merge_skip
-from tickweir.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
+from tickweir.llm.jaccard import Similarity, drop_near_duplicates, jaccard_groups, jaccard_join
 
 
 def shingles(text, width):
@@ -103,10 +104,25 @@ def test_the_join_equals_comparing_all_pairs(spark, similarity):
     assert in_any_order(found.collect()) == brute_force(rows, similarity)
 
 
+def test_skipping_pairs_that_are_joined_already_changes_no_group(spark):
+    rows, similarity = families(Random(5)), Similarity(3, 0.9, tile_shingles=60_000)
+    found = jaccard_groups(documents(spark, rows), similarity)
+    assert in_any_order(found.collect()) == [row[:3] for row in brute_force(rows, similarity)]
+
+
+def test_a_flood_of_near_copies_is_joined_without_comparing_all_pairs(spark):
+    rows = [(0, n, 1, 99, f"{prose(100)} copy{n}") for n in range(3000)]
+    members = spark.createDataFrame(rows, ["block", "set_no", "copies", "n_shingles", "text"])
+    links = BlockSearch(3, Fraction(9, 10), tile_shingles=200_000).connecting_links(members)
+    assert links.groupBy().sum("links").first()[0] < 0.05 * len(rows) ** 2
+    groups = connected_components(links.select("set_no", "joined_to"))
+    assert groups.groupBy("component").count().collect() == [(0, len(rows))]
+
+
 def test_the_sample_table_equals_comparing_all_pairs(spark, sample_dir):
     rows = queries.read_corpus_table(spark, sample_dir, "documents")["doc_id", "text"].collect()
     found = queries.near_duplicate_groups(spark, sample_dir).collect()
-    assert in_any_order(found) == brute_force(rows, queries.NEAR_DUPLICATES)
+    assert in_any_order(found) == [row[:3] for row in brute_force(rows, queries.NEAR_DUPLICATES)]
 
 
 def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):

@@ -61,7 +61,8 @@ def find_blocks(sets: DataFrame, wanted: DataFrame, threshold: Fraction) -> Data
     # An edge to its hub connects all holders of a signature without pairing them.
     edges = (
         _shared_signatures(sets)
-        .join(wanted, "set_no", "semi")
+        # Spark would move a semi join down to the scan, and shuffle all signatures for it.
+        .join(wanted.select("set_no"), "set_no")
         .withColumn("rank", F.row_number().over(commonest_first))
         .where(F.col("rank") > F.get(F.lit(spare), size_class))
         .select("set_no", "hub")

@@ -3,37 +3,29 @@
 1. Documents with the same set of shingles are counted and searched as one set.
 2. ``blocking`` splits the sets into blocks without separating any similar pair. Most sets turn out
    to have no partner, and their texts are never shuffled.
-3. Large blocks are cut into tiles. For each pair of tiles, a task indexes one and runs the
-   T-occurrence search of ``divide_skip`` for every set of the other.
-4. Tasks report each set's number of links and its local group, never the pairs themselves.
+3. ``block_search`` finds the links inside the blocks by T-occurrence search.
+4. ``components`` joins them into groups.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit hashes.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickweir.llm.block_search import BlockSearch
 from tickweir.llm.blocking import find_blocks, part_signatures
 from tickweir.llm.components import connected_components
-from tickweir.llm.divide_skip import InvertedIndex
 from tickweir.llm.staging import stored
 from tickweir.llm.texts import map_texts, shingle_parts, sorted_set
 from tickweir.operators.joins import broadcast_if_small, look_up
 
-# A document weighs this many shingles more in a tile, which bounds the documents in it too.
-_DOCUMENT_WEIGHT = 250
-
-# Inverted lists up to this length are cheap, even if most sets of a task are on them.
-_SHORT_LIST = 32
-
 _PROFILE = pa.struct(
     [("digest", pa.binary()), ("n_shingles", pa.int64()), ("signatures", pa.list_(pa.int64()))]
 )
@@ -66,14 +58,17 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     row is a document, even with a repeated id; a null id names a group only if it has no other.
     Other columns are ignored, and no rows give no rows.
     """
-    return _grouped(docs, similarity).select(
-        "origin.doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links"
-    )
+    return _report(_grouped(docs, similarity, count_links=True))
+
+
+def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """``jaccard_join`` without ``n_links``, which spares it most pairs in a flood of copies."""
+    return _report(_grouped(docs, similarity, count_links=False)).drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group of ``jaccard_join``, that of the smallest id, with all its columns."""
-    linked = _grouped(docs, similarity).where(F.col("n_links") > 0)
+    linked = _grouped(docs, similarity, count_links=False).where(F.col("n_links") > 0)
     verdicts = linked.groupBy("origin", (F.col("origin") == F.col("leader")).alias("leads")).count()
     surplus = stored(verdicts.where(~F.col("leads") | (F.col("count") > 1)), "surplus")
     rows = docs.select(F.struct("*").alias("doc"), _origin())
@@ -88,8 +83,16 @@ def _origin() -> Column:
     return F.struct(is_null, "doc_id", F.xxhash64("text").alias("text_hash")).alias("origin")
 
 
-def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row: its ``origin``, n_shingles, n_links, and the origin of its group's ``leader``."""
+def _report(grouped: DataFrame) -> DataFrame:
+    component = F.col("leader.doc_id").alias("component_id")
+    return grouped.select("origin.doc_id", "n_shingles", component, "n_links")
+
+
+def _grouped(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Per row: its ``origin``, n_shingles, n_links, and the origin of its group's ``leader``.
+
+    Without ``count_links``, n_links only tells whether there are any.
+    """
     profile = map_texts(partial(_profiles, similarity), _PROFILE, "text").alias("profile")
     profiles = stored(
         docs.select(_origin(), profile).select(
@@ -108,7 +111,9 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         "sets",
     )
     blocks = find_blocks(profiles, sets, similarity.threshold)
-    links = _search_blocks(docs, stored(sets.join(blocks, "set_no"), "blocks"), similarity)
+    members = _block_members(docs, sets, blocks)
+    search = BlockSearch(similarity.width, similarity.threshold, similarity.tile_shingles)
+    links = search.all_links(members) if count_links else search.connecting_links(members)
     found = look_up(profiles.drop("signatures"), _set_groups(sets, links), ["digest"])
     return found.select(
         "origin",
@@ -118,29 +123,11 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _search_blocks(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per task and linked set: ``set_no``, its number of ``links``, and one it is ``joined_to``."""
-    weight = F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT)
-    needed = F.least(F.ceil(weight / similarity.tile_shingles), F.count("*")).alias("tiles")
-    large = stored(members.groupBy("block").agg(needed).where(F.col("tiles") > 1), "large-blocks")
-    texts = (
-        docs.select(_origin(), "text")
-        .join(broadcast_if_small(members.select("origin", "set_no", "copies", "block")), "origin")
-        .dropDuplicates(["set_no"])
-    )
-    tiles, own, other = F.coalesce("tiles", F.lit(1)), F.col("tile"), F.col("other")
-    cells = (
-        look_up(texts, large, ["block"])
-        .withColumn("tile", F.pmod(F.xxhash64("set_no"), tiles))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .withColumns({"asking": F.least(own, other), "indexed": F.greatest(own, other)})
-        .select("block", "asking", "indexed", "tile", "set_no", "copies", "text")
-        .groupBy("block", "asking", "indexed")
-    )
-    links = cells.applyInArrow(
-        lambda cell: _search_cell(cell, similarity), "set_no long, links long, joined_to long"
-    )
-    return stored(links, "links")
+def _block_members(docs: DataFrame, sets: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The sets that are in a block, each with one of its texts."""
+    members = stored(sets.drop("digest").join(blocks, "set_no"), "blocks")
+    texts = docs.select(_origin(), "text").join(broadcast_if_small(members), "origin")
+    return stored(texts.drop("origin").dropDuplicates(["set_no"]), "block-members")
 
 
 def _set_groups(sets: DataFrame, links: DataFrame) -> DataFrame:
@@ -171,57 +158,3 @@ def _profiles(similarity: Similarity, texts: Iterator[str]) -> Iterator[tuple]:
         signatures = None if digest in seen else part_signatures(hashes, similarity.threshold)
         seen.add(digest)
         yield digest, len(hashes), signatures
-
-
-def _search_cell(cell: pa.Table, similarity: Similarity) -> pa.Table:
-    """Find all links between two tiles, or within one, and reduce them to a row per set."""
-    sets = [sorted_set(shingle_parts(text.as_py(), similarity.width)) for text in cell["text"]]
-    tile, numbers, copies = (cell[name].to_numpy() for name in ("tile", "set_no", "copies"))
-    asking = np.flatnonzero(tile == cell["asking"].to_numpy())
-    indexed = np.flatnonzero(tile == cell["indexed"].to_numpy())
-    links, group = np.zeros(len(sets), np.int64), np.arange(len(sets))
-    for query, partners in _partners(sets, asking, indexed, similarity.threshold):
-        links[query] += copies[partners].sum()
-        links[partners] += copies[query]
-        merged = np.zeros(len(sets), bool)
-        merged[group[partners]] = True
-        group[merged[group]] = group[query]
-    found = pa.table({"set_no": numbers, "links": links, "joined_to": numbers[group]})
-    return found.filter(links > 0)
-
-
-def _partners(
-    sets: Sequence[np.ndarray], asking: np.ndarray, indexed: np.ndarray, threshold: Fraction
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each asking set with the indexed sets that it links with; every pair is found once."""
-    if not len(indexed):
-        return
-    records = _departures(sets)
-    sizes, lengths = (np.array([len(each) for each in form]) for form in (sets, records))
-    index = InvertedIndex([records[number] for number in indexed])
-    shared, union = threshold.as_integer_ratio()
-    is_open = np.ones(len(sets), bool)
-    for query in asking:
-        is_open[query] = False
-        overlap = -(-shared * (sizes[query] + sizes) // (shared + union))
-        # Two records differ in just as many tokens as their sets do.
-        required = overlap - (sizes[query] - lengths[query] + sizes - lengths) // 2
-        can_link = (is_open & (required <= np.minimum(lengths[query], lengths)))[indexed]
-        required = required[indexed].clip(min=0)
-        is_linked = can_link & (required == 0)
-        is_linked[index.search(records[query], required * can_link)] = True
-        yield query, indexed[is_linked]
-
-
-def _departures(sets: Sequence[np.ndarray]) -> Sequence[np.ndarray]:
-    """The sets as records for the index, with the shingles that most of them hold turned around.
-
-    Among thousands of near copies, nearly every inverted list would name nearly all of them.
-    Listing those that lack such a shingle instead keeps every list short and every distance as it
-    was.
-    """
-    if len(sets) <= _SHORT_LIST:
-        return sets
-    shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
-    usual = shingles[holders > max(len(sets) // 2, _SHORT_LIST)]
-    return [np.setxor1d(each, usual, assume_unique=True) for each in sets]

@@ -91,8 +91,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of near duplicates, and its number of links."""
-    return jaccard.jaccard_join(read_corpus_table(spark, data_dir, "documents"), NEAR_DUPLICATES)
+    """Every document's group of near duplicates, named by its smallest id."""
+    return jaccard.jaccard_groups(read_corpus_table(spark, data_dir, "documents"), NEAR_DUPLICATES)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
