@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickweir.llm import jaccard, language, mixing, packing, pii, quality, tokens, warc, web_archive
 from tickweir.llm.neighbours import VectorIndex
+from tickweir.llm.staging import limit_arrow_batches
 from tickweir.sources.tables import table_path
 from tickweir.workspace import scratch_folder
 
@@ -26,7 +27,8 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` with whatever columns it has."""
+    """The table ``name`` with whatever columns it has, in a session made ready for wide rows."""
+    limit_arrow_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -1,12 +1,24 @@
-"""Intermediate tables of the corpus operators."""
+"""How the corpus operators move and store wide rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickweir.workspace import scratch_folder
 
 # Small row groups bound a writer's memory, and let wide rows be split among many tasks.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches from now on, unless the session has its own limit.
+
+    A task holds several copies of a batch, all outside the JVM's heap. At Spark's default of 64 MB,
+    they outgrow the memory that executors usually have there.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, str(4 << 20))
+
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the cluster's shared folder and read them back.

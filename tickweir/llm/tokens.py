@@ -19,8 +19,8 @@ from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-# More text at once repeats more words, but takes more memory: some eight times this size.
-_CHUNK_BYTES = 16 << 20
+# More text at once repeats more words, but takes more memory: some ten times this size.
+_CHUNK_BYTES = 6 << 20
 
 _LATIN_LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha())
 
