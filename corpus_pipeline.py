@@ -9,21 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweir.llm import jaccard, mixing, packing, pii, quality, queries
-from tickweir.llm.staging import stored
+from tickweir.llm.staging import limit_arrow_batches, stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on the table ``labels``, rejects."""
+    limit_arrow_batches(spark)
     return quality.keep_good(docs, queries.fit_quality(docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of the smallest id in each group of exact and near copies."""
+    limit_arrow_batches(spark)
     return jaccard.drop_near_duplicates(docs, jaccard.Similarity(width=5, threshold=0.8))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put placeholders in place of personal data. Every document stays."""
+    limit_arrow_batches(spark)
     return _recounted(docs.withColumn("text", pii.redacted("text")))
 
 
@@ -34,6 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence."""
+    limit_arrow_batches(spark)
     return packing.pack_pieces(queries.document_pieces(docs), queries.SEQUENCE_LENGTH)
 
 
