@@ -5,7 +5,7 @@ with every dictionary, and the smallest result names its language. If the runner
 small, as for mixed, unknown or very short texts, the answer is rejected.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -98,23 +98,33 @@ def train_language_model(
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-    by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = [row.lang for row in by_size.take(settings.max_languages + 1)]
-    if len(languages) > settings.max_languages:
+    sizes = labelled.groupBy("lang").agg(
+        F.count("*").alias("rows"), F.approx_count_distinct("draw")
+    )
+    commonest = sizes.orderBy(F.desc("rows"), "lang").take(settings.max_languages + 1)
+    if len(commonest) > settings.max_languages:
         raise ValueError(f"the documents have more than {settings.max_languages} languages")
 
-    drawn = (
-        labelled.select("lang", "draw")
-        .distinct()
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("rank") <= settings.examples_per_language)
-    )
-    examples = labelled.join(F.broadcast(drawn), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
+    distinct_texts = {language: texts for language, _, texts in commonest}
+    examples = _draw_examples(labelled, distinct_texts, settings.examples_per_language)
     contents = dict(_dictionaries(examples, settings.dictionary_bytes).collect())
-    dictionaries = {name: f" {contents[name]} ".encode() for name in languages}
+    dictionaries = {name: f" {contents.get(name, '')} ".encode() for name in distinct_texts}
     return LanguageModel(dictionaries, settings.min_margin)
 
 
+def _draw_examples(labelled: DataFrame, distinct_texts: Mapping[str, int], count: int) -> DataFrame:
+    """Each language's ``count`` lowest draws. The scan drops those that are far too high."""
+    generous = 1.5 * count + 20
+    shares = [F.lit(x) for name, texts in distinct_texts.items() for x in (name, generous / texts)]
+    share = F.create_map(*shares).cast("map<string, double>")[F.col("lang")]
+    return (
+        labelled.where(F.col("draw") / 2.0**64 + 0.5 <= share)
+        .dropDuplicates(["lang", "draw"])
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .where(F.col("rank") <= count)
+    )
+
+
 def _dictionaries(examples: DataFrame, size: int) -> DataFrame:
     """Per language, the words of most examples. The commonest go last, where matches are cheap."""
     words = map_texts(lambda texts: map(_vocabulary, texts), pa.list_(pa.string()), "text")
