@@ -53,7 +53,11 @@ class ChatTemplate:
 
     def _control_opening(self) -> str:
         """A pattern for the first character of a control string, escaped or not."""
-        return "|".join(rf"{re.escape(c[0])}(?=\\*+{re.escape(c[1:])})" for c in self._controls())
+        halves = [(re.escape(control[0]), re.escape(control[1:])) for control in self._controls()]
+        openers = "".join(dict.fromkeys(opener for opener, _ in halves))
+        rests = "|".join(rf"(?<={opener})\\*+{rest}" for opener, rest in halves)
+        # The character class comes first, so that ordinary text is passed over with one test.
+        return f"[{openers}](?={rests})"
 
 
 def fold_events(events: DataFrame) -> DataFrame:
