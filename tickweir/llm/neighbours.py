@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tickweir.llm.binary_codes import SUBSTRING_BITS, MultiIndex, Quantizer, hamming
@@ -28,6 +28,9 @@ log = logging.getLogger(__name__)
 # With more pairs of a shard and a block than this, a task works through several in turn.
 _MAX_TASKS = 100_000
 
+# Fewer queries than this are not worth a copy of a shard.
+_MIN_BLOCK_ROWS = 256
+
 
 @dataclass(frozen=True)
 class IndexSettings:
@@ -119,8 +122,10 @@ class VectorIndex:
         radius = self._calibrate(queries, k) if radius is None else radius
         found = stored(self._scan(queries, k, radius), "neighbours")
         served = found.where(F.col("rank") == k).select("query_id")
-        short = queries.join(served.toDF("vec_id"), "vec_id", "anti")
-        widened = self._scan(stored(short, "queries"), k, radius, widen=True)
+        short = stored(queries.join(served.toDF("vec_id"), "vec_id", "anti"), "queries")
+        if short.isEmpty():
+            return found.drop("distance")
+        widened = self._scan(short, k, radius, widen=True)
         return found.join(served, "query_id", "semi").unionByName(widened).drop("distance")
 
     def exact_search(self, queries: DataFrame, k: int) -> DataFrame:
@@ -137,26 +142,33 @@ class VectorIndex:
         log.info("radius %d has a recall of %.3f", radius, np.mean(distances <= radius))
         return radius
 
-    def _scan(self, queries: DataFrame, k: int, radius: int | None, widen=False) -> DataFrame:
+    def _scan(
+        self, queries: DataFrame, k: int, radius: int | None, widen: bool = False
+    ) -> DataFrame:
         """Search every shard for every block of queries, and merge each query's best."""
-        counts = {
-            "shard": math.ceil(self.size / self.settings.shard_rows),
-            "block": math.ceil(queries.count() / self.settings.block_rows),
-        }
-
-        def in_cells(rows: DataFrame, own: str, other: str):
-            home = F.pmod(F.xxhash64("vec_id"), F.lit(max(counts[own], 1))).cast("int")
-            visited = F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1)))
-            dealt = rows.where(F.lit(counts[other] > 0)).withColumn(own, home)
-            dealt = dealt.withColumn(other, visited)
-            cell = F.col("shard").cast("long") * counts["block"] + F.col("block")
+        shards = max(1, math.ceil(self.size / self.settings.shard_rows))
+        for_all_cores = queries.sparkSession.sparkContext.defaultParallelism // shards
+        query_count = queries.count()
+        for_size = math.ceil(query_count / self.settings.block_rows)
+        blocks = max(1, for_size, min(for_all_cores, query_count // _MIN_BLOCK_ROWS))
+        tasks = min(shards * blocks, _MAX_TASKS)
+
+        def own(count: int) -> Column:
+            return F.pmod(F.xxhash64("vec_id"), count)
+
+        def every(count: int) -> Column:
+            return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+
+        def in_cells(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
+            dealt = rows.select("*", shard.alias("shard"), block.alias("block"))
+            task = ((F.col("shard") * blocks + F.col("block")) % tasks).cast("int")
             # Cells are small but costly, so Spark must not pool them by their size.
-            tasks = max(1, min(counts["shard"] * counts["block"], _MAX_TASKS))
-            dealt = dealt.withColumn("task", (cell % tasks).cast("int"))
-            return dealt.repartitionById(tasks, "task").groupBy("task", "shard", "block")
+            placed = dealt.withColumn("task", task).repartitionById(tasks, "task")
+            return placed.groupBy("task", "shard", "block")
 
         probe = _Probe(self.quantizer, k, radius, widen)
-        cells = in_cells(queries, "block", "shard").cogroup(in_cells(self.rows, "shard", "block"))
+        asking = in_cells(queries, every(shards), own(blocks))
+        cells = asking.cogroup(in_cells(self.rows, own(shards), every(blocks)))
         found = cells.applyInArrow(
             lambda block, shard: probe.search(block, shard),
             "query_id long, vec_id long, score double, distance int",
