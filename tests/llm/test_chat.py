@@ -3,6 +3,7 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import in_any_order, runs_python, with_clashing_columns
 from tickweir.llm import chat
@@ -11,9 +12,9 @@ EVENTS = "conv_id long, seq long, message_id string, kind string, role string, t
 MESSAGES = "conv_id long, turn long, role string, text string"
 
 
-def fold(spark, events):
+def fold(spark, events, events_per_task):
     log = with_clashing_columns(spark.createDataFrame(events, EVENTS))
-    return in_any_order(chat.fold_events(log).collect())
+    return in_any_order(chat.fold_events(log, events_per_task).collect())
 
 
 def render(spark, messages, template=chat.ChatTemplate(), **options):
@@ -25,7 +26,8 @@ def render(spark, messages, template=chat.ChatTemplate(), **options):
     return chat.render(rows, template, **options).withColumns(read_back).orderBy("conv_id", "part")
 
 
-def test_folding_equals_replaying_the_log_event_by_event(spark):
+@pytest.mark.parametrize("events_per_task", [chat.EVENTS_PER_TASK, 20])
+def test_folding_equals_replaying_the_log_event_by_event(spark, events_per_task):
     random, events, expected = Random(1), [], []
     for conv_id in range(60):
         thread = {}
@@ -40,10 +42,20 @@ def test_folding_equals_replaying_the_log_event_by_event(spark):
         expected += [(conv_id, turn, *message) for turn, message in enumerate(thread.items())]
     redelivered = events + random.sample(events, 200)
     random.shuffle(redelivered)
-    assert fold(spark, redelivered) == in_any_order(expected)
+    assert fold(spark, redelivered, events_per_task) == in_any_order(expected)
 
 
-def test_odd_events_have_a_defined_effect(spark):
+def test_a_regeneration_reaches_across_the_slices_of_a_huge_conversation(spark):
+    events = [(1, n, str(n), "message", "user", str(n)) for n in range(6000) if n != 4000]
+    events.append((1, 4000, "1000", "regenerate", None, "again"))
+    folded = chat.fold_events(spark.createDataFrame(events, EVENTS), events_per_task=500)
+    texts = [*map(str, range(1000)), "again", *map(str, range(4001, 6000))]
+    assert sorted(folded.select("turn", "text").collect()) == list(enumerate(texts))
+    assert max(count for _, count in folded.groupBy(F.spark_partition_id()).count().collect()) < 700
+
+
+@pytest.mark.parametrize("events_per_task", [chat.EVENTS_PER_TASK, 1])
+def test_odd_events_have_a_defined_effect(spark, events_per_task):
     events = [
         (None, 1, None, "delta", None, "b"),
         (None, None, None, "delta", None, "a"),
@@ -53,8 +65,8 @@ def test_odd_events_have_a_defined_effect(spark):
         (1, 3, "m", "rating", None, "ignored"),
         (2, 1, "m", None, "user", "ignored"),
     ]
-    assert fold(spark, events) == [(1, 0, "user", "new+"), (None, 0, None, "ab")]
-    assert fold(spark, []) == []
+    assert fold(spark, events, events_per_task) == [(1, 0, "user", "new+"), (None, 0, None, "ab")]
+    assert fold(spark, [], events_per_task) == []
 
 
 def test_the_format_escapes_control_strings_and_nothing_else(spark):
@@ -107,6 +119,7 @@ def test_markers_that_could_form_across_a_boundary_are_refused():
         chat.ChatTemplate(start="<<SYS>>")
 
 
-def test_the_plan_runs_no_python(spark):
+@pytest.mark.parametrize("events_per_task", [chat.EVENTS_PER_TASK, 1])
+def test_the_plan_runs_no_python(spark, events_per_task):
     events = spark.sql("SELECT 1 conv_id, 1 seq, 1 message_id, 'message' kind, '' role, '' text")
-    assert not runs_python(chat.render(chat.fold_events(events)))
+    assert not runs_python(chat.render(chat.fold_events(events.union(events), events_per_task)))

@@ -11,9 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweir.functions.columns import ColumnOrName, as_column, bind, is_true
+from tickweir.llm.staging import stored
 from tickweir.llm.texts import text_or_empty
+from tickweir.operators.joins import broadcast_if_small
+from tickweir.operators.slicing import Slices
 
 EVENT_KINDS = ("message", "delta", "edit", "regenerate")
+EVENTS_PER_TASK = 200_000
+
+_EVENT_COLUMNS = ("conv_id", "seq", "message_id", "kind", "role", "text")
+_MESSAGE_ORDER = ("opened", "message_id")
 
 
 @dataclass(frozen=True)
@@ -60,7 +67,7 @@ class ChatTemplate:
         return f"[{openers}](?={rests})"
 
 
-def fold_events(events: DataFrame) -> DataFrame:
+def fold_events(events: DataFrame, events_per_task: int = EVENTS_PER_TASK) -> DataFrame:
     """The final messages (conv_id, turn, role, text) of a log; ``turn`` counts from 0.
 
     ``events`` has conv_id, seq (any sortable type), message_id, kind, role and text:
@@ -73,32 +80,17 @@ def fold_events(events: DataFrame) -> DataFrame:
     event is a redelivery and counts once. A null ``seq`` comes first; at equal ``seq``, replacing
     comes before appending, then texts sort ascending. A null text is empty and a null id is an id
     like any other. Events of other or null kinds, and other columns, are ignored.
-    """
-    kind = F.col("kind")
-    step = F.struct("seq", (kind == "delta").alias("appends"), text_or_empty("text").alias("text"))
-    claim = F.when(F.col("role").isNotNull(), F.struct("seq", "role"))
-    # Grouping by message as well spreads the events of even the busiest conversation.
-    messages = (
-        events.where(kind.isin(*EVENT_KINDS))
-        .groupBy("conv_id", "message_id")
-        .agg(
-            F.min("seq").alias("opened"),
-            F.max(F.when(kind == "regenerate", F.col("seq"))).alias("regenerated"),
-            F.min(claim)["role"].alias("role"),
-            F.max(F.when(kind != "delta", step)).alias("last_reset"),
-            F.sort_array(F.collect_set(step)).alias("steps"),
-        )
-    )
-    current = F.filter("steps", lambda each: ~is_true(each < F.col("last_reset")))
-    folded = messages.withColumn("text", F.array_join(current["text"], ""))
 
-    in_order = Window.partitionBy("conv_id").orderBy("opened", "message_id")
-    branched_at = F.max("regenerated").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        folded.withColumn("abandoned", is_true(F.col("opened") < branched_at))
-        .where(~F.col("abandoned"))
-        .select("conv_id", (F.row_number().over(in_order) - 1).alias("turn"), "role", "text")
-    )
+    A conversation of more than ``events_per_task`` events is split among tasks, to the same result.
+    """
+    events = events.where(F.col("kind").isin(*EVENT_KINDS)).select(*_EVENT_COLUMNS)
+    sizes = events.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ones = stored(sizes.where(F.col("count") > events_per_task), "long-conversations")
+    if long_ones.isEmpty():
+        return _thread_whole(_final_messages(events))
+    long_ones, is_long = broadcast_if_small(long_ones), F.equal_null("conv_id", "long_id")
+    usual, long = (_final_messages(events.join(long_ones, is_long, by)) for by in ("anti", "semi"))
+    return _thread_whole(usual).union(_thread_in_slices(long, events_per_task))
 
 
 def render(
@@ -176,3 +168,44 @@ def read_loss_text(
 
     # Cutting by code points would read the conversation from its start for every turn.
     return bind(as_column(formatted).cast("binary"), masked)
+
+
+def _final_messages(events: DataFrame) -> DataFrame:
+    """Each message's role and text, and when it was ``opened`` and last ``regenerated``."""
+    kind = F.col("kind")
+    step = F.struct("seq", (kind == "delta").alias("appends"), text_or_empty("text").alias("text"))
+    claim = F.when(F.col("role").isNotNull(), F.struct("seq", "role"))
+    # Grouping by message as well spreads the events of even the busiest conversation.
+    messages = events.groupBy("conv_id", "message_id").agg(
+        F.min("seq").alias("opened"),
+        F.max(F.when(kind == "regenerate", F.col("seq"))).alias("regenerated"),
+        F.min(claim)["role"].alias("role"),
+        F.max(F.when(kind != "delta", step)).alias("last_reset"),
+        F.sort_array(F.collect_set(step)).alias("steps"),
+    )
+    current = F.filter("steps", lambda each: ~is_true(each < F.col("last_reset")))
+    folded = messages.withColumn("text", F.array_join(current["text"], ""))
+    return folded.drop("steps", "last_reset")
+
+
+def _thread_whole(messages: DataFrame) -> DataFrame:
+    """Number the messages that still stand, with one task for each conversation."""
+    in_order = Window.partitionBy("conv_id").orderBy(*_MESSAGE_ORDER)
+    branched_at = F.max("regenerated").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    standing = _without_abandoned(messages.withColumn("branched_at", branched_at))
+    turn = (F.row_number().over(in_order) - 1).cast("long")
+    return standing.select("conv_id", turn.alias("turn"), "role", "text")
+
+
+def _thread_in_slices(messages: DataFrame, slice_rows: int) -> DataFrame:
+    """The same, with each slice handed the last regeneration and the count of those before it."""
+    messages = stored(messages, "messages")
+    slices = Slices(messages, ["conv_id"], _MESSAGE_ORDER, max_rows=slice_rows)
+    marked = slices.with_max_before(messages, "regenerated", "branched_at")
+    standing = stored(_without_abandoned(marked), "standing-messages")
+    numbered = slices.with_sum_before(standing, F.lit(1), "turn")
+    return numbered.select("conv_id", "turn", "role", "text")
+
+
+def _without_abandoned(messages: DataFrame) -> DataFrame:
+    return messages.where(~is_true(F.col("opened") < F.col("branched_at")))
