@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import in_any_order, with_clashing_columns
 from tickweir.llm import queries, warc
 from tickweir.llm.web_archive import WebArchive
+from tickweir.session import tuned
 
 FETCHED_AT = datetime(2024, 3, 1, tzinfo=UTC)
 PAGES = [
@@ -52,6 +53,16 @@ def test_the_report_equals_hashing_every_page(spark, work, sample_dir):
     assert in_any_order(queries.archived_pages(spark, work).collect()) == in_any_order(expected)
 
 
+def test_the_records_of_a_very_common_payload_are_read_by_several_tasks(spark, work):
+    archive = WebArchive(spark, f"{work}/archive")
+    copies = spark.range(8000, numPartitions=8).selectExpr("id page_id", "'' url", "'gone' html")
+    archive.write_pages(copies, FETCHED_AT)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.files.minPartitionNum": "8"}
+    with tuned(spark, settings):
+        loads = [n for _, n in archive.read().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 8000 and max(loads) <= 4000
+
+
 def test_payloads_are_stored_once_and_records_survive_the_trip_through_files(spark, work):
     archive = WebArchive(spark, f"{work}/archive")
     archive.write_pages(pages(spark), FETCHED_AT, revisit_from=1)

@@ -80,7 +80,8 @@ class WebArchive:
 
         The last three describe the stored bytes; for a revisit made by ``write_pages``, those that
         it refers to. A damaged or missing payload fails the job. Payloads are measured before the
-        join, so a query that does not ask for their bytes does not shuffle them.
+        join, so a query that does not ask for their bytes does not shuffle them. The records of a
+        very common payload are dealt out over several tasks.
         """
         is_intact = _address() == F.col("address")
         intact = self._table("payloads").where(_demand(is_intact, "damaged"))
@@ -91,7 +92,7 @@ class WebArchive:
             }
         )
         # Payloads can be far larger than their files, so they must never be broadcast.
-        joined = self._table("heads").join(payloads.hint("merge"), "address", "left")
+        joined = look_up(self._table("heads"), payloads, ["address"], fits=False)
         block = F.when(F.col("holds_payload"), F.col("payload")).otherwise(F.lit(b""))
         return joined.where(_demand(F.col("payload_bytes").isNotNull(), "missing")).select(
             "head",
