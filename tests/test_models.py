@@ -107,9 +107,10 @@ def test_fitted_steps_lie_midway_between_their_bands(spark, tables):
     assert all(len(minutes) < 20 for minutes in logs.values())
 
 
-def test_clipping_uncovers_outliers_that_hide_behind_greater_ones(spark, work):
+@pytest.mark.parametrize("ordinary, steps", [(200, 50), (1500, 1500)])
+def test_clipping_uncovers_outliers_that_hide_behind_greater_ones(spark, work, ordinary, steps):
     rows = [trade(n, n, 100 + n / 1000, symbol="CALM") for n in range(2000)]
-    rows += [trade(n, n, 100 + n % 50 / 100) for n in range(200)]
+    rows += [trade(n, n, 100 + n % steps / 100) for n in range(ordinary)]
     rows += [trade(None, 0, 10.0**exponent) for exponent in (3, 6, 9, 12)]
     add_rows(work, "trades", rows)
     baseline = signals.clipped_price_baseline(spark, work)

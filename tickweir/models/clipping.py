@@ -1,10 +1,15 @@
 """Each hour's ordinary price level, found by clipping outliers until none is left."""
 
-from functools import reduce
+import sys
+from functools import partial, reduce
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tickweir.functions import clock
 from tickweir.functions.columns import is_true
@@ -13,20 +18,76 @@ from tickweir.operators.joins import broadcast_rows, look_up
 from tickweir.operators.slicing import slice_rows
 from tickweir.workspace import staged
 
+# The task code travels with the plan, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _HOUR = ["symbol", "bucket_start"]
 _SHRINK_FACTOR = 4
+_BASELINE = pa.struct(
+    [
+        ("rounds", pa.int32()),
+        ("kept_count", pa.int64()),
+        ("removed_count", pa.int64()),
+        ("mean_price", pa.float64()),
+        ("std_price", pa.float64()),
+    ]
+)
 
 
 def clipped_baseline(trades: DataFrame, sigmas: float = 5.0) -> DataFrame:
     """Per symbol and hour, the mean and spread of the prices that survive repeated clipping.
 
-    The trades are read once, into a histogram of each hour's prices. Every pass is a distributed
-    aggregation of that histogram, over only the hours that still had an outlier. Once most of a
-    large histogram is settled it is written anew without that part, so late passes read little.
+    The trades are read once, into a histogram of each hour's prices. An hour whose histogram fits
+    one task goes through all its rounds there. Larger ones are clipped by the whole cluster.
     """
     hour = clock.bucket_start("traded_at", clock.HOUR).alias("bucket_start")
     priced = trades.where(F.col("price").isNotNull())
     histogram = staged(priced.groupBy("symbol", hour, "price").count(), "histogram")
+    limit = slice_rows(trades.sparkSession)
+    sizes = histogram.groupBy(*_HOUR).agg((F.count("*") > limit).alias("is_large"))
+    large = staged(sizes.where("is_large"), "large-hours")
+    if large.isEmpty():
+        return _clipped_in_tasks(histogram, sigmas)
+    marked, is_large = look_up(histogram, large, _HOUR), is_true(F.col("is_large"))
+    of_large = staged(marked.where(is_large).drop("is_large"), "histogram")
+    in_tasks = _clipped_in_tasks(marked.where(~is_large), sigmas)
+    return in_tasks.unionByName(_clipped_in_passes(of_large, sigmas))
+
+
+def _clipped_in_tasks(histogram: DataFrame, sigmas: float) -> DataFrame:
+    @F.arrow_udf(from_arrow_type(_BASELINE))
+    def clip(hours: pa.Array) -> pa.Array:
+        ends = np.cumsum(hours.value_lengths().to_numpy())
+        prices, counts = (np.split(c.to_numpy(), ends)[:-1] for c in hours.flatten().flatten())
+        return pa.array(map(partial(_clip_hour, sigmas), prices, counts), _BASELINE)
+
+    hours = histogram.groupBy(*_HOUR).agg(F.collect_list(F.struct("price", "count")).alias("bars"))
+    clipped = hours.select(*_HOUR, clip(F.sort_array("bars")).alias("baseline"))
+    return clipped.select(*_HOUR, "baseline.*")
+
+
+def _clip_hour(sigmas: float, prices: np.ndarray, counts: np.ndarray) -> tuple:
+    """The fields of ``_BASELINE`` for distinct ``prices`` that occur ``counts`` times."""
+    total = int(counts.sum())
+    for rounds in count():
+        kept = int(counts.sum())
+        if len(prices) == 1:
+            return rounds, kept, total - kept, prices[0], 0.0 if kept > 1 else None
+        mean = (prices * counts).sum() / kept
+        std = np.sqrt((np.square(prices - mean) * counts).sum() / (kept - 1))
+        is_outlier = np.round(np.abs(prices - mean) / (std or np.inf), 6) > sigmas
+        if not is_outlier.any() or is_outlier.all():
+            return rounds, kept, total - kept, mean, std
+        prices, counts = prices[~is_outlier], counts[~is_outlier]
+
+
+def _clipped_in_passes(histogram: DataFrame, sigmas: float) -> DataFrame:
+    """Every round is a distributed aggregation, over only the hours that still had an outlier.
+
+    Once most of the histogram is settled it is written anew without that part, so late passes read
+    little.
+    """
+    spark = histogram.sparkSession
 
     def is_outlier(price: str) -> Column:
         distance = F.try_divide(F.abs(F.col(price) - F.col("mean_price")), F.col("std_price"))
@@ -41,10 +102,10 @@ def clipped_baseline(trades: DataFrame, sigmas: float = 5.0) -> DataFrame:
         hour_count, unsettled_count = unsettled.agg(F.count("*"), F.sum("different_prices")).first()
         if not hour_count:
             break
-        fits = hour_count <= broadcast_rows(trades.sparkSession)
+        fits = hour_count <= broadcast_rows(spark)
         still_in = F.col("price").between(F.col("min_price"), F.col("max_price"))
         kept = look_up(histogram, unsettled, _HOUR, fits).where(still_in & ~is_outlier("price"))
-        if stored_count > max(_SHRINK_FACTOR * unsettled_count, slice_rows(trades.sparkSession)):
+        if stored_count > max(_SHRINK_FACTOR * unsettled_count, slice_rows(spark)):
             histogram = kept = staged(kept.select(*histogram.columns), "histogram")
             stored_count = unsettled_count
 
