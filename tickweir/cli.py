@@ -37,6 +37,7 @@ COMMANDS = (
     commands.archive_topics,
     commands.republish,
     commands.backfill,
+    commands.compact,
     commands.merge,
     commands.rewrite,
     commands.roll_up,
@@ -73,6 +74,8 @@ _OPTIONS = {
     "threshold_factor": {"help": "threshold as a multiple of the mean z-score size", "type": float},
     "panel": {"help": "the panel to keep current", "choices": list(commands.LIVE_PANELS)},
     "day": {"help": "UTC day, as YYYY-MM-DD", "type": date.fromisoformat},
+    "file_bytes": {"help": "the size toward which files are merged", "type": int},
+    "across_days": {"help": "merge days too, which rules out a backfill", "action": "store_true"},
     "symbols": {"help": "symbols to show", "nargs": "+", "metavar": "SYMBOL"},
     "pressure_symbols": {"help": "of the pressure panel", "nargs": "+", "metavar": "SYMBOL"},
     "volume_symbols": {"help": "of the volume panel", "nargs": "+", "metavar": "SYMBOL"},

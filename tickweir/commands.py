@@ -23,6 +23,7 @@ from tickweir.defaults import (
     SUBSCRIBED_TOPICS,
     TOPIC_PREFIX,
 )
+from tickweir.jobs import compaction
 from tickweir.jobs import indicators as indicator_jobs
 from tickweir.jobs import trades as trade_jobs
 from tickweir.operators import panels
@@ -356,6 +357,18 @@ def backfill(
     indicator_jobs.backfill_day(IndicatorStore(spark, indicators), stored, day, rules)
 
 
+def compact(
+    spark: SparkSession,
+    *,
+    indicators: str,
+    output: str,
+    file_bytes: int = compaction.FILE_BYTES,
+    across_days: bool = False,
+) -> None:
+    """Copy the indicator store into few large files, or add what an earlier copy lacks."""
+    compaction.compact(spark, indicators, output, file_bytes, across_days)
+
+
 def merge(spark: SparkSession, *, messages: str, trades: str, quarantine: str) -> Counter:
     """Upsert replayed messages into the trade table."""
     stored = read_parquet(spark, messages, schemas.TRADE_MESSAGES)

@@ -18,6 +18,14 @@ class Folder:
         """Make the folder unless it is there."""
         self._system.mkdirs(self._root)
 
+    def location(self) -> str:
+        """The fully qualified path."""
+        return self._root.toString()
+
+    def exists(self) -> bool:
+        """Whether anything is at the path."""
+        return self._system.exists(self._root)
+
     def is_file(self) -> bool:
         """Whether the path names a single file instead of a folder."""
         return self._system.isFile(self._root)

@@ -34,10 +34,13 @@ def backfill_day(
     that the day's values depend on, so they equal those of a run over everything.
 
     A store that a stream fills gets only the trades that the stream is done with, so stop the
-    stream, backfill, and start it again. A store with other lineage than message ids is refused.
+    stream, backfill, and start it again. A store with other lineage than message ids is refused,
+    and so is one whose files mix days.
     """
     if not store.is_empty() and "message_id" not in store.spark.read.parquet(store.path).columns:
         raise ValueError(f"{store.path} was not scored from messages, so they cannot backfill it")
+    if store.mixes_days():
+        raise ValueError(f"{store.path} was compacted across days, so no day can be replaced")
     start_ms = (day - clock.EPOCH.date()).days * _MS_PER_DAY
     trades, time = risk.scorable(messages), F.col("trade_time")
     order = ["trade_time", "message_id"]

@@ -17,6 +17,7 @@ DAY = "day"
 DIGEST_MARK = "~"
 
 _MAX_NAME_BYTES = 240
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _INDICATORS = "price double, risk_score double, dynamic_threshold double, event_time timestamp"
 _ALERTS = (
     "symbol string, row_date string, window_start timestamp, alert_type string, "
@@ -60,6 +61,22 @@ class IndicatorStore(Table):
             {"symbol": folder_name(F.col("symbol")), DAY: clock.utc_day("event_time")},
             keys=StructType.fromDDL(lineage).names,
         )
+        self.lineage = lineage
+
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> "IndicatorStore":
+        """The store at ``path``, with whichever lineage its files have."""
+        store = cls(spark, path)
+        if store.folder.exists():
+            stored = store.schema if store.is_empty() else spark.read.parquet(path).schema
+            for candidate in (store, cls(spark, path, schemas.RECORD_ADDRESS)):
+                if set(candidate.schema.names) <= set(stored.names):
+                    return candidate
+        raise ValueError(f"there is no indicator store at {path}")
+
+    def mixes_days(self) -> bool:
+        """Whether some files hold several days, and so lie in the folder of no day."""
+        return bool(self.folder.glob(f"symbol=*/{DAY}={_NULL_FOLDER}", limit=1))
 
     def read(self, symbols: Sequence[str] | None = None) -> DataFrame:
         """The indicators of all symbols, or of some without opening the files of the others."""

@@ -87,6 +87,17 @@ class Table:
         """Whether ``batch`` is the last one that its query has appended in full."""
         return self.folder.read_note(f"{_DONE}/{batch.query}") == str(batch)
 
+    def stream_progress(self) -> dict[str, str]:
+        """The notes on which batch each streaming job has finished and begun last."""
+        notes = [note for kind in (_DONE, _BEGUN) for note in self.folder.glob(f"{kind}/*")]
+        return {note: self.folder.read_note(note) for note in notes}
+
+    def adopt_progress(self, progress: Mapping[str, str]) -> None:
+        """Take over the ``stream_progress`` of a table whose rows were copied here, if newer."""
+        for note, batch in sorted(progress.items()):
+            if batch > self.folder.read_note(note):
+                self.folder.write_note(note, batch)
+
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
         return self._load(self.schema)
