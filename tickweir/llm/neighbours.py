@@ -38,6 +38,7 @@ class IndexSettings:
 
     The radius is set to find the share ``recall`` of the true neighbours of at most
     ``calibration_queries``. A task holds about ``shard_rows`` vectors and ``block_rows`` queries.
+    The index is shuffled once for each block, so blocks should be nearly as large as shards.
     """
 
     substrings: int = 4
@@ -45,7 +46,7 @@ class IndexSettings:
     recall: float = 0.97
     calibration_queries: int = 200
     shard_rows: int = 65_536
-    block_rows: int = 1024
+    block_rows: int = 32_768
     seed: int = 0
 
 
