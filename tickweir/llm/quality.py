@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tickweir.functions.columns import ColumnOrName
-from tickweir.llm.staging import stored
 from tickweir.llm.texts import GOLDEN, PART_SIZE, map_texts, text_or_empty, word_hashes
 
 KEEP_FROM = 0.5
@@ -28,8 +27,7 @@ class QualitySettings:
     """The shape of the model, and how it is trained.
 
     ``max_examples`` and ``max_characters`` bound the training sample, and with it the memory that
-    training needs: at most some 30 bytes per character. A text of over a sixteenth of
-    ``max_characters`` is not learned from, since it would crowd the others out.
+    training needs: at most some 30 bytes per character.
     """
 
     bucket_bits: int = 19
@@ -115,19 +113,19 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, settings: QualitySettings
         .orderBy(*draw)
         .limit(settings.max_examples)
     )
-    texts = (
+    return (
         docs.select("doc_id", text_or_empty("text").alias("text"))
         .join(F.broadcast(drawn), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.min("text").alias("text"))
-        .withColumn("length", F.length("text"))
+        # No single text may crowd the others out of the sample.
+        .where(F.length("text") <= settings.max_characters // 16)
+        .withColumn("so_far", F.sum(F.length("text")).over(Window.orderBy(*draw)))
+        .where(F.col("so_far") <= settings.max_characters)
+        .orderBy(*draw)
+        .select("text", "label")
+        .collect()
     )
-    texts = stored(texts.where(F.col("length") <= settings.max_characters // 16), "examples")
-    # The running total takes a single task, so that task gets the lengths without the texts.
-    so_far = F.sum("length").over(Window.orderBy(*draw)).alias("so_far")
-    chosen = texts.select("doc_id", so_far).where(F.col("so_far") <= settings.max_characters)
-    sample = texts.join(F.broadcast(chosen), "doc_id")
-    return sample.orderBy(*draw).select("text", "label").collect()
 
 
 def _feature_buckets(text: str, settings: QualitySettings) -> Iterator[np.ndarray]:
