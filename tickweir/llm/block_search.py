@@ -6,13 +6,13 @@ group, never the pairs themselves.
 
 Counting all links takes every pair of tiles. Groups need less: a first pass over small
 neighbouring tiles joins up nearly all of a flood of near copies, and sets that are joined already
-need not be compared. Only the others are then searched against the whole block.
+need not be compared. Only the others are then searched against their whole block, once
+``prefix_filter`` has split it as far as it can.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from tickweir.functions.columns import is_true
 from tickweir.llm.components import connected_components
 from tickweir.llm.divide_skip import InvertedIndex
+from tickweir.llm.prefix_filter import split_blocks
 from tickweir.llm.staging import stored
-from tickweir.llm.texts import map_texts, shingle_parts, sorted_set
+from tickweir.llm.texts import shingle_parts, sorted_set
 from tickweir.operators.joins import look_up
 
 # A document weighs this many shingles more in a tile, which bounds the documents in it too.
@@ -50,7 +51,8 @@ class BlockSearch:
 
     def all_links(self, members: DataFrame) -> DataFrame:
         """Every link, each counted once at both its ends."""
-        tiled = _tiled(self._without_loners(members), F.lit(False), self.tile_shingles)
+        finer = split_blocks(members, self.width, self.threshold)
+        tiled = _tiled(finer, F.lit(False), self.tile_shingles)
         return self._search(tiled, _tiles_to_meet())
 
     def connecting_links(self, members: DataFrame) -> DataFrame:
@@ -62,32 +64,11 @@ class BlockSearch:
         unfinished = tiled.where(last > 1).select(*members.columns)
         if unfinished.isEmpty():
             return first
-        joined = _largest_groups(unfinished, first)
-        marked = look_up(self._without_loners(unfinished), joined, ["set_no"])
+        finer = split_blocks(unfinished, self.width, self.threshold)
+        marked = look_up(finer, _largest_groups(finer, first), ["set_no"])
         retiled = _tiled(marked, is_true(F.col("is_joined")), self.tile_shingles)
         return first.union(self._search(retiled, _tiles_to_meet()))
 
-    def _without_loners(self, members: DataFrame) -> DataFrame:
-        """Leave out the sets with so many shingles of their own that no overlap can be enough.
-
-        That empties the large blocks of texts that only share a long passage.
-        """
-        shingles = map_texts(partial(_signed_sets, self.width), pa.list_(pa.int64()), "text")
-        shared, union = self.threshold.as_integer_ratio()
-        size = F.col("n_shingles")
-        loners = (
-            members.select("block", "set_no", F.explode(shingles).alias("shingle"))
-            .groupBy("block", "shingle")
-            .agg(F.count("*").alias("holders"), F.min("set_no").alias("set_no"))
-            .where(F.col("holders") == 1)
-            .groupBy("set_no")
-            .count()
-            .join(members, "set_no")
-            .where((size - F.col("count")) * union < size * shared)
-            .select("set_no", F.lit(True).alias("is_loner"))
-        )
-        return look_up(members, stored(loners, "loners"), ["set_no"]).where("is_loner is null")
-
     def _search(self, tiled: DataFrame, tiles_to_meet: Column) -> DataFrame:
         own, other, width, threshold = F.col("tile"), F.col("other"), self.width, self.threshold
         cells = (
@@ -138,10 +119,6 @@ def _largest_groups(members: DataFrame, links: DataFrame) -> DataFrame:
     return stored(look_up(groups, marks, ["group"]).where("is_joined").drop("group"), "joined")
 
 
-def _signed_sets(width: int, texts: Iterator[str]) -> Iterator[np.ndarray]:
-    return (sorted_set(shingle_parts(text, width)).view(np.int64) for text in texts)
-
-
 def _search_cell(cell: pa.Table, width: int, threshold: Fraction) -> pa.Table:
     """Find all links between two tiles, or within one, and reduce them to a row per set."""
     sets = [sorted_set(shingle_parts(text.as_py(), width)) for text in cell["text"]]
