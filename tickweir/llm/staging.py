@@ -1,7 +1,10 @@
 """How the corpus operators move and store wide rows."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tickweir.session import tuned
 from tickweir.workspace import scratch_folder
 
 # Small row groups bound a writer's memory, and let wide rows be split among many tasks.
@@ -9,6 +12,9 @@ PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# By default, the files of a finished shuffle stay on disk until some later garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Send texts to Python in small batches from now on, unless the session has its own limit.
@@ -23,11 +29,17 @@ def limit_arrow_batches(spark: SparkSession) -> None:
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the cluster's shared folder and read them back.
 
-    This cuts the lineage and fixes generated ids, so a lost executor changes nothing. Unlike
-    ``workspace.staged``, which is tuned for narrow rows, it keeps Spark's limit on the bytes of an
-    Arrow batch.
+    This cuts the lineage and fixes generated ids, so a lost executor changes nothing, and Spark
+    frees the shuffles that led there. Unlike ``workspace.staged``, which is tuned for narrow rows,
+    it keeps Spark's limit on the bytes of an Arrow batch.
     """
-    spark = rows.sparkSession
+    return stored_in_turn(rows.sparkSession, [rows], label)
+
+
+def stored_in_turn(spark: SparkSession, parts: Iterable[DataFrame], label: str) -> DataFrame:
+    """``stored`` for the union of one or more ``parts``. Their shuffles never pile up."""
     path = scratch_folder(spark, label)
-    rows.write.options(**PARQUET_OPTIONS).parquet(path)
+    for rows in parts:
+        with tuned(spark, _FREE_SHUFFLES):
+            rows.write.options(**PARQUET_OPTIONS).parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)
