@@ -6,7 +6,7 @@ import pytest
 from tests.llm.corpus import with_clashing_columns
 from tickweir.llm import queries
 from tickweir.llm.binary_codes import MultiIndex, Quantizer
-from tickweir.llm.neighbours import IndexSettings, VectorIndex, recall
+from tickweir.llm.neighbours import IndexSettings, VectorIndex, _Grid, recall
 
 
 def embeddings(spark, rows):
@@ -72,6 +72,29 @@ def test_shards_and_blocks_with_uneven_lengths_and_a_crowd_of_equal_vectors(spar
     assert index.search(asked, 8, radius=0).count() == len(expected)
 
 
+@pytest.mark.parametrize(
+    "rows, asked, cores, expected",
+    [
+        (0, 0, 8, _Grid(shards=1, blocks=1, passes=1)),
+        (60_000, 3000, 8, _Grid(shards=8, blocks=1, passes=1)),
+        (1000, 30_000, 4, _Grid(shards=1, blocks=4, passes=1)),
+        (100 << 16, 1000 << 15, 400, _Grid(shards=100, blocks=4, passes=250)),
+        (5000 << 16, 500 << 15, 400, _Grid(shards=5000, blocks=1, passes=500)),
+    ],
+)
+def test_a_pass_copies_the_index_no_more_often_than_the_cores_need(rows, asked, cores, expected):
+    assert _Grid.plan(rows, asked, cores, IndexSettings()) == expected
+
+
+def test_many_passes_find_what_one_does(spark):
+    rows = embeddings(spark, enumerate(np.random.default_rng(4).normal(size=(600, 8))))
+    asked = rows.where("vec_id % 10 = 0")
+    shard_rows = max(1, 600 // spark.sparkContext.defaultParallelism)
+    in_one = VectorIndex(rows).search(asked, 5, radius=30)
+    in_three = VectorIndex(rows, IndexSettings(shard_rows=shard_rows, block_rows=20))
+    assert sorted(in_three.search(asked, 5, radius=30).collect()) == sorted(in_one.collect())
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable, 10), (None, [1.0, 1.0]), (0, [1.0, 0.0]), (3, [2.0, 5.0])]

@@ -55,6 +55,7 @@ class MultiIndex:
         self._rows = [np.argsort(keys, kind="stable") for keys in codes.T]
         self._sizes = [np.bincount(keys, minlength=1 << SUBSTRING_BITS) for keys in codes.T]
         self._ends = [np.cumsum(sizes) for sizes in self._sizes]
+        self._filled = [np.flatnonzero(sizes) for sizes in self._sizes]
         flipped = np.bitwise_count(np.arange(1 << SUBSTRING_BITS))
         self._flips_below = [np.flatnonzero(flipped < bits) for bits in range(SUBSTRING_BITS + 2)]
 
@@ -63,10 +64,21 @@ class MultiIndex:
         each, extra = divmod(min(radius, len(code) * SUBSTRING_BITS), len(code))
         is_hit = np.zeros(len(self._codes), bool)
         for table, key in enumerate(code):
-            is_hit[self._look_up(table, key ^ self._flips_below[each + (table <= extra)])] = True
+            buckets = self._buckets_near(table, key, each + (table <= extra))
+            is_hit[self._look_up(table, buckets)] = True
         hits = np.flatnonzero(is_hit)
         return hits[hamming(self._codes.take(hits, axis=0), code) <= radius]
 
+    def _buckets_near(self, table: int, key: np.uint16, bits: int) -> np.ndarray:
+        """The buckets whose keys differ from ``key`` in fewer than ``bits`` bits.
+
+        Where there are more such keys than filled buckets, the empty ones are passed over.
+        """
+        flips, filled = self._flips_below[bits], self._filled[table]
+        if len(flips) <= len(filled):
+            return key ^ flips
+        return filled.compress(np.bitwise_count(filled ^ key) < bits)
+
     def _look_up(self, table: int, keys: np.ndarray) -> np.ndarray:
         sizes = self._sizes[table][keys]
         shifts = np.repeat(self._ends[table][keys] - np.cumsum(sizes), sizes)

@@ -5,7 +5,8 @@ the query's, and ranks them by their exact inner product. The radius is the smal
 the wanted recall, measured against brute force for a sample of the queries.
 
 Vectors are dealt into shards by id and queries into blocks, so a crowd of equal vectors is spread
-like any other. A task searches one shard for one block and passes on only each query's best.
+like any other. A task searches one shard for one block and passes on only each query's best. One
+pass takes just enough blocks to keep the cores busy, so more queries need no more disk space.
 """
 
 import logging
@@ -13,6 +14,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +23,15 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tickweir.llm.binary_codes import SUBSTRING_BITS, MultiIndex, Quantizer, hamming
-from tickweir.llm.staging import stored
+from tickweir.llm.staging import stored, stored_in_turn
 
 log = logging.getLogger(__name__)
 
 # With more pairs of a shard and a block than this, a task works through several in turn.
 _MAX_TASKS = 100_000
 
-# Fewer queries than this are not worth a copy of a shard.
-_MIN_BLOCK_ROWS = 256
+# A shard or block of this size is not worth cutting to keep one more core busy.
+_SMALL_ROWS = 4096
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,27 @@ class IndexSettings:
     seed: int = 0
 
 
+class _Grid(NamedTuple):
+    """How a search is divided: each of ``passes`` takes ``blocks`` of queries to all ``shards``."""
+
+    shards: int
+    blocks: int
+    passes: int
+
+    @classmethod
+    def plan(cls, rows: int, queries: int, cores: int, settings: IndexSettings) -> "_Grid":
+        shards = max(1, math.ceil(rows / settings.shard_rows))
+        blocks = max(1, math.ceil(queries / settings.block_rows))
+        # Cutting one side copies the other, so idle cores are served from the larger one.
+        while shards * blocks < cores and max(rows / shards, queries / blocks) > _SMALL_ROWS:
+            if rows / shards >= queries / blocks:
+                shards += 1
+            else:
+                blocks += 1
+        passes = math.ceil(blocks / math.ceil(cores / shards))
+        return cls(shards, math.ceil(blocks / passes), passes)
+
+
 @dataclass(frozen=True)
 class _Probe:
     """What a task does: find ``k`` within ``radius``, or among all rows if that is None."""
@@ -102,14 +125,16 @@ class VectorIndex:
 
     def __init__(self, embeddings: DataFrame, settings: IndexSettings = IndexSettings()):
         self.settings = settings
-        vectors = _usable(embeddings)
-        self.size, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
-        sample = self._draw(vectors, settings.sample_rows).toArrow()["embedding"]
-        points = _matrix(sample, width) if self.size else np.zeros((1, 1))
+        # The codes are learned before repeated ids are merged, so the vectors are shuffled once.
+        valid, vectors = _valid(embeddings), _usable(embeddings)
+        width = valid.agg(F.max(F.size("embedding"))).first()[0]
+        sample = self._draw(valid, settings.sample_rows).toArrow()["embedding"]
+        points = _matrix(sample, width) if width else np.zeros((1, 1))
         self.quantizer = Quantizer.fit(points, settings.substrings, settings.seed)
         schema = vectors.withColumn("code", F.lit(None).cast("array<int>")).schema
         coded = vectors.mapInArrow(partial(_add_codes, self.quantizer), schema)
         self.rows = stored(coded, "vector-index")
+        self.size = self.rows.count()
 
     def search(self, queries: DataFrame, k: int, radius: int | None = None) -> DataFrame:
         """query_id, rank (from 1), vec_id and score of the ``k`` nearest found for each query.
@@ -121,7 +146,7 @@ class VectorIndex:
         """
         queries = stored(_usable(queries), "queries")
         radius = self._calibrate(queries, k) if radius is None else radius
-        found = stored(self._scan(queries, k, radius), "neighbours")
+        found = self._scan(queries, k, radius)
         served = found.where(F.col("rank") == k).select("query_id")
         short = stored(queries.join(served.toDF("vec_id"), "vec_id", "anti"), "queries")
         if short.isEmpty():
@@ -131,7 +156,7 @@ class VectorIndex:
 
     def exact_search(self, queries: DataFrame, k: int) -> DataFrame:
         """Like ``search``, but by brute force."""
-        return self._scan(_usable(queries), k, radius=None).drop("distance")
+        return self._scan(stored(_usable(queries), "queries"), k, radius=None).drop("distance")
 
     def _calibrate(self, queries: DataFrame, k: int) -> int:
         sample = stored(self._draw(queries, self.settings.calibration_queries), "queries")
@@ -146,12 +171,19 @@ class VectorIndex:
     def _scan(
         self, queries: DataFrame, k: int, radius: int | None, widen: bool = False
     ) -> DataFrame:
+        """Search the whole index for all ``queries``, and store what each pass finds."""
+        spark = queries.sparkSession
+        # How far a probe widens depends on its shard, and results must not depend on the cluster.
+        cores = 1 if widen else spark.sparkContext.defaultParallelism
+        grid = _Grid.plan(self.size, queries.count(), cores, self.settings)
+        probe = _Probe(self.quantizer, k, radius, widen)
+        turn = F.pmod(F.hash("vec_id"), grid.passes)
+        passes = (self._one_pass(queries.where(turn == n), probe, grid) for n in range(grid.passes))
+        return stored_in_turn(spark, passes, "neighbours")
+
+    def _one_pass(self, queries: DataFrame, probe: _Probe, grid: _Grid) -> DataFrame:
         """Search every shard for every block of queries, and merge each query's best."""
-        shards = max(1, math.ceil(self.size / self.settings.shard_rows))
-        for_all_cores = queries.sparkSession.sparkContext.defaultParallelism // shards
-        query_count = queries.count()
-        for_size = math.ceil(query_count / self.settings.block_rows)
-        blocks = max(1, for_size, min(for_all_cores, query_count // _MIN_BLOCK_ROWS))
+        shards, blocks = grid.shards, grid.blocks
         tasks = min(shards * blocks, _MAX_TASKS)
 
         def own(count: int) -> Column:
@@ -167,7 +199,6 @@ class VectorIndex:
             placed = dealt.withColumn("task", task).repartitionById(tasks, "task")
             return placed.groupBy("task", "shard", "block")
 
-        probe = _Probe(self.quantizer, k, radius, widen)
         asking = in_cells(queries, every(shards), own(blocks))
         cells = asking.cogroup(in_cells(self.rows, own(shards), every(blocks)))
         found = cells.applyInArrow(
@@ -176,12 +207,13 @@ class VectorIndex:
         )
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         ranked = found.withColumn("rank", F.row_number().over(nearest_first))
-        return ranked.where(F.col("rank") <= k).select(
+        return ranked.where(F.col("rank") <= probe.k).select(
             "query_id", "rank", "vec_id", "score", "distance"
         )
 
     def _draw(self, rows: DataFrame, count: int) -> DataFrame:
-        return rows.orderBy(F.xxhash64("vec_id", F.lit(self.settings.seed)), "vec_id").limit(count)
+        draw = F.xxhash64("vec_id", F.lit(self.settings.seed))
+        return rows.orderBy(draw, "vec_id", "embedding").limit(count)
 
 
 def recall(found: DataFrame, truth: DataFrame) -> float:
@@ -190,14 +222,15 @@ def recall(found: DataFrame, truth: DataFrame) -> float:
     return truth.join(found, ["query_id", "vec_id"], "semi").count() / wanted if wanted else 1.0
 
 
-def _usable(rows: DataFrame) -> DataFrame:
+def _valid(rows: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda part: F.abs(part) < math.inf)
     has_direction = F.exists("embedding", lambda part: part != 0)
-    return (
-        rows.where(F.col("vec_id").isNotNull() & is_finite & has_direction)
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.min("embedding").alias("embedding"))
-    )
+    valid = rows.where(F.col("vec_id").isNotNull() & is_finite & has_direction)
+    return valid.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    return _valid(rows).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
