@@ -6,6 +6,9 @@ from random import Random
 import pytest
 
 from tests.llm.corpus import prose
+from tickweir.llm import prefix_filter
+from tickweir.llm.block_search import BlockSearch
+from tickweir.llm.components import connected_components
 from tickweir.llm.prefix_filter import split_blocks
 from tickweir.llm.staging import stored
 
@@ -55,3 +58,42 @@ def test_no_similar_pair_is_parted_even_at_the_threshold(spark, threshold):
 
 def test_no_members_give_no_blocks(spark):
     assert finer_blocks(spark, [], 5, Fraction(4, 5)) == {}
+
+
+def test_floods_that_share_a_block_are_not_listed_shingle_by_shingle(spark, monkeypatch):
+    texts = []
+    for number in range(900):
+        # Made up for the test: three floods, whose copies each have another word replaced.
+        words = prose(100, number % 3).split()
+        words[number // 3 % 100] = f"edit{number}"
+        texts.append(" ".join([prose(150, seed=1000), *words]))
+    rows = [(0, number, 1, len(shingles(text, 5)), text) for number, text in enumerate(texts)]
+    members = spark.createDataFrame(rows, ["block", "set_no", "copies", "n_shingles", "text"])
+    held_bundles, listed = prefix_filter._held_bundles, []
+
+    def counted(*arguments):
+        bundles = held_bundles(*arguments)
+        listed.append(bundles.count())
+        return bundles
+
+    monkeypatch.setattr(prefix_filter, "_held_bundles", counted)
+    search = BlockSearch(5, Fraction(4, 5), tile_shingles=200_000)
+    links = search.connecting_links(stored(members, "members"))
+    groups = connected_components(links.select("set_no", "joined_to"))
+    assert dict(groups.collect()) == {number: number % 3 for number in range(900)}
+    assert 0 < sum(listed) < len(texts)
+
+
+def test_a_unit_keeps_the_partner_of_its_smallest_set_and_leaves_if_it_has_none(spark):
+    def words(stem, count):
+        return " ".join(f"{stem}{n}" for n in range(count))
+
+    # Set 3 links with set 0 alone, right at the threshold, and set 4 only with set 3.
+    sets = [(0, words("a", 20)), (0, words("a", 25)), (0, words("a", 31)), (3, words("a", 16))]
+    sets += [(4, words("a", 13)), (5, words("b", 20)), (5, words("b", 21))]
+    sets += [(number, words(f"own{number}-", 20)) for number in range(7, 12)]
+    rows = [(0, number, unit, len(text.split()), text) for number, (unit, text) in enumerate(sets)]
+    members = spark.createDataFrame(rows, ["block", "set_no", "unit", "n_shingles", "text"])
+    finer = split_blocks(stored(members, "members"), 1, Fraction(4, 5), "unit")
+    blocks = dict(finer.select("set_no", "block").collect())
+    assert sorted(blocks) == [0, 1, 2, 3, 4] and len(set(blocks.values())) == 1

@@ -16,7 +16,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweir.functions.columns import is_true
@@ -61,11 +61,13 @@ class BlockSearch:
         own, last = F.col("tile"), F.col("open_tiles") - 1
         neighbours = F.sequence(F.greatest(own - 1, F.lit(0)), F.least(own + 1, last))
         first = self._search(tiled, neighbours)
-        unfinished = tiled.where(last > 1).select(*members.columns)
+        unfinished = tiled.where(last > 1)
         if unfinished.isEmpty():
             return first
-        finer = split_blocks(unfinished, self.width, self.threshold)
-        marked = look_up(finer, _largest_groups(finer, first), ["set_no"])
+        groups = connected_components(first.select("set_no", "joined_to")).toDF("set_no", "group")
+        united = _with_units(unfinished, groups)
+        finer = split_blocks(united, self.width, self.threshold, "unit").select(*members.columns)
+        marked = look_up(finer, _largest_groups(finer, groups), ["set_no"])
         retiled = _tiled(marked, is_true(F.col("is_joined")), self.tile_shingles)
         return first.union(self._search(retiled, _tiles_to_meet()))
 
@@ -110,9 +112,19 @@ def _tiles_to_meet() -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1))
 
 
-def _largest_groups(members: DataFrame, links: DataFrame) -> DataFrame:
+def _with_units(tiled: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add ``unit``: the smallest set_no of the same group in a stretch of the first pass's tiles.
+
+    A stretch is as large as a full tile, so a task can hold a unit however large its group is.
+    """
+    stretch = Window.partitionBy("group", F.floor(F.col("tile") / _FIRST_PASS_SCALE))
+    unit = F.min("set_no").over(stretch).alias("unit")
+    units = stored(tiled.join(groups, "set_no").select("set_no", unit), "set-units")
+    return look_up(tiled, units, ["set_no"]).withColumn("unit", F.coalesce("unit", "set_no"))
+
+
+def _largest_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The ``set_no`` of each member that ``is_joined`` to the largest group of its block."""
-    groups = connected_components(links.select("set_no", "joined_to")).toDF("set_no", "group")
     sizes = members.join(groups, "set_no").groupBy("block", "group").count()
     largest = sizes.groupBy("block").agg(F.max_by("group", "count").alias("group"))
     marks = stored(largest.select("group", F.lit(True).alias("is_joined")), "largest-groups")

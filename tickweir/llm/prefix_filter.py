@@ -6,7 +6,12 @@ Primitive Operator for Similarity Joins in Data Cleaning"). So it is enough to k
 sets that share such an early shingle, and a common passage comes too late to tie anything.
 
 Shingles with the very same holders form a bundle, which counts for all of them. Those that most of
-the block holds form one last bundle, so a flood of near copies is never listed shingle by shingle.
+the block holds form one last bundle.
+
+Scattered edits give each shingle in a flood of near copies other holders, so they do not bundle.
+Sets that are known to be connected therefore count as one unit, which holds each of their shingles
+once. A unit overlaps another at least as much as any of its sets does, and needs only the overlap
+of its smallest set, so no link between units is lost.
 """
 
 import math
@@ -27,49 +32,65 @@ from tickweir.operators.joins import look_up
 _SIGN_BIT = -(2**63)
 
 
-def split_blocks(members: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def split_blocks(
+    members: DataFrame, width: int, threshold: Fraction, unit: str = "set_no"
+) -> DataFrame:
     """``members`` (block, set_no, n_shingles, text) in finer blocks that part no similar sets.
 
-    Sets with too many shingles of their own for any overlap to be enough are left out. No set_no
-    may be negative.
+    Sets with the same value in the column ``unit`` stay together, and links among them are not
+    wanted. Units with too many shingles of their own for any overlap to be enough are left out. No
+    unit may be negative or span blocks.
     """
-    size = F.max("n_shingles").over(Window.partitionBy("set_no"))
-    rare_first = Window.partitionBy("set_no").orderBy("cost", "shingle")
+    size, smallest = (F.max(name).over(Window.partitionBy("unit")) for name in ("size", "smallest"))
+    rare_first = Window.partitionBy("unit").orderBy("cost", "shingle")
     earlier = F.sum("weight").over(rare_first.rowsBetween(Window.unboundedPreceding, -1))
     shared, union = threshold.as_integer_ratio()
     # A bundle is a node too, a negative one, which connects its holders without pairing them.
     edges = (
-        _held_bundles(members, width)
-        .withColumn("is_early", (size - F.zeroifnull(earlier)) * union >= size * shared)
+        _held_bundles(_units(members, width, unit))
+        .withColumn("is_early", (size - F.zeroifnull(earlier)) * union >= smallest * shared)
         .where(F.col("is_early") & (F.col("cost") > 0))
-        .select("set_no", F.xxhash64("block", "shingle").bitwiseOR(_SIGN_BIT).alias("bundle"))
+        .select("unit", F.xxhash64("block", "shingle").bitwiseOR(_SIGN_BIT).alias("bundle"))
     )
-    blocks = connected_components(edges).toDF("set_no", "block").where(F.col("set_no") >= 0)
-    moved = look_up(members.drop("block"), stored(blocks, "finer-blocks"), ["set_no"])
+    blocks = connected_components(edges).toDF(unit, "block").where(F.col(unit) >= 0)
+    moved = look_up(members.drop("block"), stored(blocks, "finer-blocks"), [unit])
     return moved.where(F.col("block").isNotNull())
 
 
-def _held_bundles(members: DataFrame, width: int) -> DataFrame:
-    """The bundles of each set, named by a ``shingle``, with ``weight`` in shingles and ``cost``.
+def _units(members: DataFrame, width: int, unit: str) -> DataFrame:
+    """Each ``unit`` with all the ``shingles`` of its sets, and the size of the ``smallest``."""
+    shingles = map_texts(partial(_signed_sets, width), pa.list_(pa.int64()), "text")
+    units = (
+        members.withColumn("shingles", shingles)
+        .groupBy("block", F.col(unit).alias("unit"))
+        .agg(
+            F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("shingles"),
+            F.min("n_shingles").alias("smallest"),
+        )
+    )
+    return stored(units.withColumn("size", F.size("shingles").cast("long")), "units")
+
+
+def _held_bundles(units: DataFrame) -> DataFrame:
+    """The bundles of each unit, named by a ``shingle``, with ``weight`` in shingles and ``cost``.
 
-    The cost is the other holders per shingle. Every set gets a row for the last bundle, which has
-    no name and an infinite cost, and carries the set's ``n_shingles``.
+    The cost is the other holders per shingle. Every unit gets a row for the last bundle, which has
+    no name and an infinite cost, and carries the unit's ``size`` and ``smallest``.
     """
-    sizes = stored(members.groupBy("block").agg(F.count("*").alias("sets")), "block-sizes")
-    shingles = map_texts(partial(_signed_sets, width), pa.list_(pa.int64()), "text")
-    entries = look_up(members, sizes, ["block"]).select(
-        "block", "sets", "set_no", F.explode(shingles).alias("shingle")
+    sizes = stored(units.groupBy("block").agg(F.count("*").alias("units")), "block-sizes")
+    entries = look_up(units, sizes, ["block"]).select(
+        "block", "units", "unit", F.explode("shingles").alias("shingle")
     )
     holders = F.col("holders")
     bundles = stored(
-        entries.groupBy("block", "sets", "shingle")
+        entries.groupBy("block", "units", "shingle")
         .agg(
             F.count("*").alias("holders"),
-            F.min("set_no").alias("set_no"),
-            F.bit_xor(F.xxhash64("set_no")).alias("holders_hash"),
+            F.min("unit").alias("unit"),
+            F.bit_xor(F.xxhash64("unit")).alias("holders_hash"),
         )
-        .where(holders * 2 <= F.col("sets"))
-        .groupBy("block", "holders", "set_no", "holders_hash")
+        .where(holders * 2 <= F.col("units"))
+        .groupBy("block", "holders", "unit", "holders_hash")
         .agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight"))
         .withColumn("cost", (holders - 1) / F.col("weight"))
         .drop("holders", "holders_hash"),
@@ -77,9 +98,9 @@ def _held_bundles(members: DataFrame, width: int) -> DataFrame:
     )
     own = bundles.where(F.col("cost") == 0)
     shared = look_up(
-        entries.drop("sets"), bundles.where(F.col("cost") > 0).drop("set_no"), ["block", "shingle"]
+        entries.drop("units"), bundles.where(F.col("cost") > 0).drop("unit"), ["block", "shingle"]
     )
-    last = members.select("block", "set_no", "n_shingles", F.lit(math.inf).alias("cost"))
+    last = units.select("block", "unit", "size", "smallest", F.lit(math.inf).alias("cost"))
     rare = own.unionByName(shared.where(F.col("cost").isNotNull()))
     return rare.unionByName(last, allowMissingColumns=True)
 
